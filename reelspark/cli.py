@@ -6,6 +6,7 @@ import argparse
 import importlib
 import inspect
 import json
+import logging
 import pkgutil
 import typing
 from collections.abc import Callable, Mapping, Sequence
@@ -14,11 +15,13 @@ from decimal import Decimal
 from functools import partial
 from types import NoneType, UnionType
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reelspark import plans
 from reelspark.operators.ordering import ascending, descending
-from reelspark.session import build_session
+from reelspark.session import build_session, literal_rows
+from reelspark.sources.tables import DataFolder
+from reelspark.sources.warehouse import Warehouse
 
 
 def available_plans() -> dict[str, Callable[..., DataFrame]]:
@@ -31,11 +34,20 @@ def available_plans() -> dict[str, Callable[..., DataFrame]]:
     return dict(sorted(found.items()))
 
 
+def show_table(spark: SparkSession, data_dir: str, *, table: str | None = None) -> DataFrame:
+    """Show a stored table or, without one, list the tables of a target with their folders."""
+    if table:
+        return DataFolder(spark, data_dir).table(table, as_stored=True)
+    folders = Warehouse(spark, data_dir).folders()
+    listing = [(name, folder) for name in sorted(folders) for folder in folders[name] or [None]]
+    return literal_rows(spark, listing, "table_name string, folder string")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One command per plan, with an option for each of its keyword parameters."""
     parser = argparse.ArgumentParser(prog="reelspark", description="Run a report or a job.")
     commands = parser.add_subparsers(required=True, metavar="plan")
-    for name, plan in available_plans().items():
+    for name, plan in (available_plans() | {"show": show_table}).items():
         command = commands.add_parser(name, help=plan.__doc__, description=plan.__doc__)
         command.set_defaults(run=plan)
         command.add_argument("data_dir", help="the folder to read")
@@ -58,6 +70,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     run, data_dir, output, show, order_by = (
         options.pop(name) for name in ("run", "data_dir", "output", "show", "order_by")
     )
+    logging.basicConfig(format="%(name)s: %(message)s")
+    logging.getLogger("reelspark").setLevel(logging.INFO)
     result = run(build_session(), data_dir, **options)
     if order_by:
         keys = (key.partition(":") for key in order_by)

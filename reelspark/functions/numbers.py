@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,6 +36,11 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def number_array(values: Iterable[float], element_type: str) -> Column:
+    """An array literal that stays one small expression, even with thousands of elements."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{element_type}>")
+
+
 def pretty_size(size_bytes: Column) -> Column:
     """A size such as '10239 bytes' or '10 kB', rounded half up to a whole number of units."""
     choices = []

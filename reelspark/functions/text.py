@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The look-behind keeps the search linear on long runs of inner white space.
-_SURROUNDING_SPACE = r"\A\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
+# Unicode has no white space beyond U+3000.
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 
 def strip_space(text: Column) -> Column:
     """Remove surrounding Unicode white space; `trim` removes only plain spaces."""
-    return F.regexp_replace(text, _SURROUNDING_SPACE, "")
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def tidy_genre_list(genres: Column) -> Column:

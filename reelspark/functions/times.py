@@ -23,9 +23,9 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18,6)")
 
 
-def epoch_seconds(moment: Column) -> Column:
-    """Whole seconds from 1970-01-01 to a date or timestamp."""
-    return (moment.cast("timestamp_ntz") - instant(EPOCH)).cast("bigint")
+def second_number(moment: Column) -> Column:
+    """The second in which a date or timestamp falls, counted from the start of the year 1."""
+    return (moment.cast("timestamp_ntz") - instant(datetime.min)).cast("bigint")
 
 
 def month_start(moment: Column | str) -> Column:

@@ -114,6 +114,13 @@ def edited_documents(users: DataFrame, accepted: DataFrame) -> DataFrame:
     return assembled.withColumn("preferences", J.json_text(F.parse_json("preferences")))
 
 
+def with_documents(users: DataFrame, documents: DataFrame) -> DataFrame:
+    """Users with `edited_documents` put in, also in `preferences_json` if they have that column."""
+    if "preferences_json" in users.columns:
+        documents = documents.withColumn("preferences_json", F.col("preferences"))
+    return update_from(users, documents, "user_id")
+
+
 def apply_edits(warehouse: Warehouse, edits: DataFrame) -> DataFrame:
     """Merge the edits not handled before into the documents in `users`.
 
@@ -123,9 +130,7 @@ def apply_edits(warehouse: Warehouse, edits: DataFrame) -> DataFrame:
     fresh = unhandled(warehouse, edits, "edit_id", [ACCEPTED, REJECTED])
     staged = stage_edits(warehouse, flag_matches(fresh, users, "user_id", "user_known"))
     documents = edited_documents(users, warehouse.read(staged[ACCEPTED]))
-    warehouse.commit(
-        Changes(replace={"users": update_from(users, documents, "user_id")}, append=staged)
-    )
+    warehouse.commit(Changes(replace={"users": with_documents(users, documents)}, append=staged))
     return (
         warehouse.read("users")
         .select("user_id", "preferences")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelspark.operators.joins import flag_matches, union_all
+from reelspark.operators.joins import flag_matches, hot_values, union_all
 from reelspark.operators.ordering import Order, number_rows
 from reelspark.schema import DEFAULTS, TABLES, Field, Table
 from reelspark.session import literal_rows
@@ -92,13 +92,14 @@ def mark_cascade(
     marked = {root: flagged.withColumn("cause", F.when(F.col("cause"), cause))}
     deleted = {root: doomed}
     for name, table in TABLES.items():
-        links = [field for field in table.foreign_keys if field.parent in deleted]
+        links = {key.name: key.parent for key in table.foreign_keys if key.parent in deleted}
         if name not in tables or not links:
             continue
         rows, causes = tables[name], []
-        for link in links:
-            rows = flag_matches(rows, deleted[link.parent], link.name, f"_lost_{link.name}")
-            causes.append(F.when(F.col(f"_lost_{link.name}"), link.name.removesuffix("_id")))
+        hot = hot_values(rows, list(links))
+        for key, parent in links.items():
+            rows = flag_matches(rows, deleted[parent], key, f"_lost_{key}", hot[key])
+            causes.append(F.when(F.col(f"_lost_{key}"), key.removesuffix("_id")))
         marked[name] = rows.select(*tables[name].columns, F.coalesce(*causes).alias("cause"))
         deleted[name] = marked[name].where(F.col("cause").isNotNull())
     return marked

@@ -106,25 +106,21 @@ def with_broken_rules(
     The good rows together break no rule: of otherwise good rows that share a unique value, only
     the one with the lowest id is good, and of those that share the id, the one read first.
     """
-    columns = rows.columns
-    rules = row_rules(table, now)
+    columns, rules = rows.columns, row_rules(table, now)
+    hot = hot_values(rows, [table.key, *(field.name for field in table.foreign_keys)])
     for field in table.foreign_keys:
-        rows = flag_matches(rows, parents[field.parent], field.name, f"_known_{field.name}")
-        orphaned = F.col(field.name).isNotNull() & ~F.col(f"_known_{field.name}")
+        known = f"_known_{field.name}"
+        rows = flag_matches(rows, parents[field.parent], field.name, known, hot[field.name])
+        orphaned = F.col(field.name).isNotNull() & ~F.col(known)
         rules.append(RowRule(field.name, "foreign_key", orphaned))
     names = [F.when(rule.broken, f"{rule.column}:{rule.kind}") for rule in rules]
-    judged = materialize(
-        rows.select(
-            *columns,
-            F.concat_ws(", ", *names).alias("broken_rules"),
-            F.monotonically_increasing_id().alias("_row"),
-        )
-    )
+    verdicts = {"broken_rules": F.concat_ws(", ", *names), "_row": F.monotonically_increasing_id()}
+    judged = materialize(rows.withColumns(verdicts).select(*columns, *verdicts))
+
     broken = F.col("broken_rules")
-    for field in table.fields:
-        if field.unique:
-            order = F.col("_row" if field.name == table.key else table.key)
-            judged = flag_repeats(judged, [field.name], order, broken == "", "_repeat")
-            verdict = F.when(F.col("_repeat"), f"{field.name}:unique").otherwise(broken)
-            judged = judged.withColumn("broken_rules", verdict).drop("_repeat")
+    for key in (field.name for field in table.fields if field.unique):
+        order = F.col("_row" if key == table.key else table.key)
+        judged = flag_repeats(judged, [key], order, broken == "", "_repeat", hot.get(key, ()))
+        verdict = F.when(F.col("_repeat"), f"{key}:unique").otherwise(broken)
+        judged = judged.withColumn("broken_rules", verdict).drop("_repeat")
     return judged.drop("_row")

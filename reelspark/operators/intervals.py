@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelspark.functions.times import epoch_seconds
+from reelspark.functions.numbers import number_array
+from reelspark.functions.times import second_number
 from reelspark.operators.aggregates import count_by
-from reelspark.operators.joins import lookup
+from reelspark.operators.hot_keys import by_key_size
+from reelspark.operators.joins import HOT_ABOVE, lookup
 
 _NEVER = 2**62
 
@@ -81,17 +83,30 @@ def _meeting_points(
 
 
 def peak_overlap(
-    spans: DataFrame, key: str, member: str, start: str, end: str, slices: int = 512
+    spans: DataFrame,
+    key: str,
+    member: str,
+    start: str,
+    end: str,
+    slices: int = 1024,
+    hot_above: int = HOT_ABOVE,
 ) -> DataFrame:
     """Per key, the most distinct members with a span running at once (`peak`), and when first.
 
     Spans include their start but not their end; they must be non-empty and free of nulls. Each
-    slice is swept on its own with all the spans that touch it. Its count is right inside the
-    slice and never too high outside it, so the highest count of any slice is the peak.
+    slice of a hot key is swept on its own with all the spans that touch it. Its count is right
+    inside the slice and never too high outside it, so the highest count of any slice is the peak.
     """
-    longest = spans.groupBy(key, member, start).agg(F.max(end).alias(end))
-    spread = _spread_over_slices(longest, start, end, _time_cuts(spans, start, slices))
 
+    def whole(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_slice", F.lit(0))
+
+    def sliced(rows: DataFrame) -> DataFrame:
+        longest = rows.groupBy(key, member, start).agg(F.max(end).alias(end))
+        spread = _spread_over_slices(longest, start, end, _time_cuts(rows, start, slices))
+        return spread.drop("_first_slice")
+
+    spread = by_key_size(spans.select(key, member, start, end), key, whole, sliced, hot_above)
     same_member = Window.partitionBy(key, "_slice", member).orderBy(start)
     busy_until = F.max(end).over(same_member.rowsBetween(Window.unboundedPreceding, -1))
     disjoint = (
@@ -118,31 +133,28 @@ def peak_overlap(
 
 
 def _time_cuts(df: DataFrame, moment: str, slices: int) -> list[int]:
-    """Fewer than `slices` points in time, in epoch seconds, that divide a column evenly."""
-    fractions = F.expr(f"array({', '.join(f'{n / slices}D' for n in range(1, slices))})")
-    quantiles = df.agg(F.percentile_approx(epoch_seconds(F.col(moment)), fractions, 4 * slices))
+    """Fewer than `slices` points in time, each a `second_number`, that divide a column evenly."""
+    fractions = number_array([n / slices for n in range(1, slices)], "double")
+    quantiles = df.agg(F.percentile_approx(second_number(F.col(moment)), fractions, 4 * slices))
     return sorted(set(quantiles.first()[0] or ()))
 
 
 def _spread_over_slices(df: DataFrame, start: str, end: str, cuts: list[int]) -> DataFrame:
     """One row per interval and `_slice` it touches, with `_first_slice`. Null bounds are open."""
-    bounds = F.expr(f"array({', '.join(f'{cut}L' for cut in [-_NEVER, *cuts])})")
-    strides = F.lit([2**power for power in range(len(cuts).bit_length(), -1, -1)])
-
-    def slice_of(seconds: str) -> Column:
-        def bisect(found: Column, stride: Column) -> Column:
-            reached = F.get(bounds, found + stride) <= F.col(seconds)
-            return F.when(reached, found + stride).otherwise(found)
-
-        return F.aggregate(strides, F.lit(0), bisect)
-
+    bounds = number_array([-_NEVER, *cuts], "bigint")
     seconds = {
-        "_from": F.coalesce(epoch_seconds(F.col(start)), F.lit(-_NEVER)),
-        "_to": F.coalesce(epoch_seconds(F.col(end)), F.lit(_NEVER)),
+        "_from": F.coalesce(second_number(F.col(start)), F.lit(-_NEVER)),
+        "_to": F.coalesce(second_number(F.col(end)), F.lit(_NEVER)),
     }
+    slices = {"_first_slice": "_from", "_last_slice": "_to"}
+
+    def advanced(found: str, stride: int) -> Column:
+        reached = F.get(bounds, F.col(found) + stride) <= F.col(slices[found])
+        return F.when(reached, F.col(found) + stride).otherwise(F.col(found))
+
+    # A binary search with one projection per step, which unlike a lambda is compiled.
+    searched = df.withColumns(seconds | dict.fromkeys(slices, F.lit(0)))
+    for power in reversed(range(len(cuts).bit_length())):
+        searched = searched.withColumns({found: advanced(found, 2**power) for found in slices})
     touched = F.sequence("_first_slice", F.greatest("_first_slice", "_last_slice"))
-    return (
-        df.withColumns(seconds)
-        .withColumns({"_first_slice": slice_of("_from"), "_last_slice": slice_of("_to")})
-        .select(*df.columns, "_first_slice", F.explode(touched).alias("_slice"))
-    )
+    return searched.select(*df.columns, "_first_slice", F.explode(touched).alias("_slice"))

@@ -8,6 +8,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelspark.functions.numbers import number_array
+from reelspark.operators.hot_keys import by_key_size
+from reelspark.operators.joins import HOT_ABOVE
 from reelspark.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -39,21 +42,28 @@ def number_rows(df: DataFrame, order: Order, name: str, start: int = 1) -> DataF
     # One row per shuffle partition, whatever the size of the table.
     sizes = dict(placed.groupBy(range_no).count().collect())
     earlier = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
-    firsts = ", ".join(f"{first}L" for first in accumulate(earlier, initial=start))
+    firsts = number_array(accumulate(earlier, initial=start), "bigint")
     place = F.col(name).bitwiseAND(2**_PLACE_BITS - 1)
-    return placed.withColumn(name, F.get(F.expr(f"array({firsts})"), range_no) + place)
+    return placed.withColumn(name, F.get(firsts, range_no) + place)
 
 
-def with_previous(df: DataFrame, key: str, order: Order, value: str, name: str) -> DataFrame:
+def with_previous(
+    df: DataFrame, key: str, order: Order, value: str, name: str, hot_above: int = HOT_ABOVE
+) -> DataFrame:
     """Add column `name`: `value` in the row before with the same non-null key, else null.
 
     This is `lag` over a window by key, except that a hot key's rows stay spread over many tasks.
     """
-    numbered = number_rows(df, [key, *order], "_position")
-    shifted = numbered.select(
-        key, (F.col("_position") + 1).alias("_position"), F.col(value).alias(name)
-    )
-    return numbered.join(shifted, [key, "_position"], "left").select(*df.columns, name)
+
+    def by_window(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(name, F.lag(value).over(Window.partitionBy(key).orderBy(*order)))
+
+    def by_position(rows: DataFrame) -> DataFrame:
+        numbered = number_rows(rows, [key, *order], "_position")
+        shifted = numbered.select(key, F.col("_position") + 1, value).toDF(key, "_position", name)
+        return numbered.join(shifted, [key, "_position"], "left").drop("_position")
+
+    return by_key_size(df, key, by_window, by_position, hot_above).select(*df.columns, name)
 
 
 def top_per_group(

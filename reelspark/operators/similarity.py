@@ -18,6 +18,7 @@ from reelspark.functions.numbers import or_zero
 from reelspark.operators.aggregates import count_by
 from reelspark.operators.joins import lookup
 from reelspark.operators.ordering import top_per_group
+from reelspark.session import shuffle_partitions
 from reelspark.sources.scratch import materialize
 
 MASK_BITS = 64
@@ -89,7 +90,7 @@ def _counted_pairs(edges: DataFrame, min_shared: int, block_size: int) -> DataFr
     )
     partners = blocks.toDF("member", "other_block", "other_items")
     # Blocks are small but stand for much work, so Spark must not merge their partitions by size.
-    tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(edges.sparkSession)
     overlaps = (
         lookup(blocks, partners, "member")
         .where(F.col("block") <= F.col("other_block"))

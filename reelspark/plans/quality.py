@@ -23,7 +23,7 @@ def constraint_report(
 def schema_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns found in the stored files, with their rules and defaults."""
     data = DataFolder(spark, data_dir)
-    stored = {name: spark.read.parquet(data.location(name)) for name in BASE_TABLES}
+    stored = {name: data.table(name, as_stored=True) for name in BASE_TABLES}
     return inventory.schema_metadata(stored)
 
 

@@ -29,6 +29,12 @@ def json_export_tables(
     return exports.export_json(spark, tables, target or scratch_folder(spark))
 
 
+def json_array_dump(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+    """Dump the base tables as JSON array files to restore from, with control totals."""
+    tables = DataFolder(spark, data_dir).tables()
+    return exports.export_json_arrays(spark, tables, target or scratch_folder(spark))
+
+
 def csv_import(
     spark: SparkSession, csv_dir: str, *, now: datetime = SNAPSHOT_TIME, target: str | None = None
 ) -> DataFrame:

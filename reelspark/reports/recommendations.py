@@ -4,23 +4,28 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelspark.operators.joins import lookup, union_all
+from reelspark.operators.joins import hot_values, lookup, union_all
 from reelspark.operators.ordering import number_rows, top_per_group
 from reelspark.operators.similarity import nearest_by_audience
 from reelspark.reports.catalogue import busiest_director
+from reelspark.session import shuffle_partitions
 from reelspark.sources.scratch import materialize
 
 PATH_SEPARATOR = " -> "
 
+_MASK_SLOTS = 64
+_RUN_SLOTS = 10_000
+
 
 def similar_movies(
     movies: DataFrame, views: DataFrame, partners: int = 5, min_shared: int = 3
 ) -> DataFrame:
     """For each movie, those whose audiences overlap most with its own. Every viewer counts."""
-    watched = lookup(views, movies.select("movie_id"), "movie_id", "left_semi")
+    hits = hot_values(views, ["movie_id"])["movie_id"]
+    watched = lookup(views, movies.select("movie_id"), "movie_id", "left_semi", hits)
     nearest = nearest_by_audience(watched, "movie_id", "user_id", partners, min_shared)
     return nearest.toDF(
         "movie_id", "similar_rank", "similar_movie_id", "shared_viewers", "similarity"
@@ -33,9 +38,9 @@ def director_picks(
     """For each user, unseen movies by the directors of whom they have seen most movies.
 
     Ties go to the higher rating, then the lower id. Users are not paired with whole filmographies.
-    With each director's movies on a shelf, best first, one of a user's best `picks` unseen movies
-    lies at most `picks` places after the shelf's start or after a movie they have seen. So the
-    candidates are a fixed multiple of what was watched, even for a director with most movies.
+    With each director's movies on a shelf, best first, a user who has seen n of them finds their
+    best `picks` unseen ones in its first n + `picks` places. So the candidates are a fixed
+    multiple of what was watched, even for a director with most of the catalogue.
     """
     directed = movies.where(F.col("director").isNotNull())
     best_first = [F.desc_nulls_last("imdb_rating"), "movie_id"]
@@ -43,27 +48,21 @@ def director_picks(
         directed.select("movie_id", "director", "imdb_rating"), ["director", *best_first], "place"
     )
     shelves = placed.groupBy("director").agg(
-        F.min("place").alias("shelf_start"), F.max("place").alias("shelf_end")
-    )
-    shelved = lookup(placed.select("movie_id", "director", "place"), shelves, "director")
-    watched = views.select("user_id", "movie_id").dropna().distinct()
-    seen = lookup(watched, shelved.drop("director"), "movie_id")
-
-    shelf = ["user_id", "shelf_start", "shelf_end"]
-    affinities = seen.groupBy(shelf).agg(F.count("*").alias("affinity"))
-    anchors = affinities.withColumn("place", F.col("shelf_start") - 1).unionByName(
-        lookup(seen.select(*shelf, "place"), affinities, shelf)
+        F.min("place").alias("shelf"), F.count("*").alias("shelf_length")
     )
-    horizon = F.least("shelf_end", F.col("shelf_start") + F.col("affinity") + picks - 1)
-    following = F.sequence(F.col("place") + 1, F.least(F.col("place") + picks, horizon))
-    candidates = (
-        anchors.where(F.col("place") < horizon)
-        .select("user_id", "affinity", F.explode(following).alias("place"))
-        .groupBy("user_id", "place")
-        .agg(F.max("affinity").alias("affinity"))
-        .join(seen, ["user_id", "place"], "left_anti")
+    shelved = lookup(placed, shelves, "director").select(
+        "movie_id", "shelf", "shelf_length", (F.col("place") - F.col("shelf")).alias("slot")
     )
-    rated = lookup(candidates, placed.select("place", "movie_id", "imdb_rating"), "place")
+    watched = views.select("user_id", "movie_id").dropna()
+    is_long = F.col("shelf_length") > _MASK_SLOTS
+    hits = hot_values(watched, ["movie_id"])["movie_id"]
+    unseen = _unseen_by_mask(lookup(watched, shelved.where(~is_long), "movie_id", hot=hits), picks)
+    if not shelves.where(is_long).isEmpty():
+        seen = lookup(watched.distinct(), shelved.where(is_long), "movie_id")
+        unseen = unseen.unionByName(_unseen_by_join(materialize(seen), picks))
+
+    candidates = unseen.withColumn("place", F.col("shelf") + F.col("slot"))
+    rated = lookup(candidates, placed.drop("director"), "place")
     best = top_per_group(rated, ["user_id"], [F.desc("affinity"), *best_first], picks, "pick_rank")
     known = best.join(users.select("user_id"), "user_id")
     return lookup(known, directed, "movie_id").select(
@@ -71,6 +70,36 @@ def director_picks(
     )
 
 
+def _last_useful_slot(picks: int) -> Column:
+    return F.least("shelf_length", F.col("affinity") + picks) - 1
+
+
+def _unseen_by_mask(seen: DataFrame, picks: int) -> DataFrame:
+    """The useful unseen slots of short shelves, on which a user's seen slots fit in one number."""
+    return (
+        seen.groupBy("user_id", "shelf", "shelf_length")
+        .agg(F.expr("bit_or(shiftleft(1L, int(slot)))").alias("mask"))
+        .withColumn("affinity", F.bit_count("mask").cast("bigint"))
+        .withColumn("slot", F.explode(F.sequence(F.lit(0), _last_useful_slot(picks))))
+        .where(F.getbit("mask", F.col("slot").cast("int")) == 0)
+        .select("user_id", "shelf", "slot", "affinity")
+    )
+
+
+def _unseen_by_join(seen: DataFrame, picks: int) -> DataFrame:
+    """The useful unseen slots of shelves of any length, listed in runs of bounded length."""
+    last = _last_useful_slot(picks)
+    run = F.sequence("run_start", F.least(F.col("run_start") + _RUN_SLOTS - 1, last))
+    return (
+        seen.groupBy("user_id", "shelf", "shelf_length")
+        .agg(F.count("*").alias("affinity"))
+        .withColumn("run_start", F.explode(F.sequence(F.lit(0), last, F.lit(_RUN_SLOTS))))
+        .repartition("user_id", "shelf", "run_start")
+        .select("user_id", "shelf", F.explode(run).alias("slot"), "affinity")
+        .join(seen, ["user_id", "shelf", "slot"], "left_anti")
+    )
+
+
 def recommendation_paths(
     movies: DataFrame, start_movie_id: int | None = None, depth: int = 3, block_size: int = 1000
 ) -> DataFrame:
@@ -95,7 +124,7 @@ def recommendation_paths(
         F.collect_list(F.struct("movie_id", "title")).alias("stops")
     )
     # A walk and a block are small but yield many rows, so partitions must not be merged by size.
-    tasks = int(movies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(movies.sparkSession)
 
     levels = [start]
     for level in range(1, depth + 1):

@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.functions.times import month_start, seconds_between
-from reelspark.operators.joins import lookup
+from reelspark.operators.joins import hot_values, lookup
 
 # 2**14 registers: at most 16 kB per sketch, for a standard error of 0.8%.
 SKETCH_BITS = 14
+# The tasks' sketches are first merged in this many lanes, so that no task merges them all.
+MERGE_LANES = 256
 QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 
 
@@ -54,8 +56,9 @@ def watch_time_quantiles(views: DataFrame, devices: DataFrame, accuracy: int = 2
     timed = views.where("end_time >= start_time").select(
         "device_id", month_start("start_time").alias("month_start"), seconds.alias("seconds")
     )
+    types = devices.select("device_id", "device_type").dropna()
     return (
-        lookup(timed, devices.select("device_id", "device_type").dropna(), "device_id")
+        lookup(timed, types, "device_id", hot=hot_values(views, ["device_id"])["device_id"])
         .groupBy("month_start", "device_type")
         .agg(
             F.count("*").alias("view_count"),
@@ -75,11 +78,20 @@ def heavy_movies(views: DataFrame, share: float = 0.002) -> DataFrame:
     if not 0.0001 <= share <= 1:
         raise ValueError("the share must be from 0.0001 to 1")
     reported, tracked = math.ceil(2 / share), math.ceil(16 / share)
+    merged = f"approx_top_k_combine(sketch, {tracked})"
     return (
         views.where(F.col("movie_id").isNotNull())
+        .withColumn("lane", F.spark_partition_id() % MERGE_LANES)
+        .groupBy("lane")
         .agg(
-            F.expr(f"approx_top_k(movie_id, {reported}, {tracked})").alias("top"),
-            F.count("*").alias("all_views"),
+            F.expr(f"approx_top_k_accumulate(movie_id, {tracked})").alias("sketch"),
+            F.count("*").alias("views"),
+        )
+        # Merging no sketches at all is an error; with a grouping key it just gives no row.
+        .groupBy(F.lit("all lanes"))
+        .agg(
+            F.expr(f"approx_top_k_estimate({merged}, {reported})").alias("top"),
+            F.sum("views").alias("all_views"),
         )
         .select(F.inline("top").alias("movie_id", "approx_views"), "all_views")
         .where(F.col("approx_views") >= 0.75 * share * F.col("all_views"))

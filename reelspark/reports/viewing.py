@@ -7,9 +7,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelspark.functions.times import epoch_seconds, viewing_time, viewing_time_text
+from reelspark.functions.times import second_number, viewing_time, viewing_time_text
 from reelspark.operators.duplicates import keep_first
-from reelspark.operators.joins import lookup
+from reelspark.operators.hot_keys import by_key_size
+from reelspark.operators.joins import HOT_ABOVE, hot_values, lookup
 
 SESSION_PAUSE = timedelta(minutes=30)
 
@@ -51,10 +52,11 @@ def viewing_chains(
     chains = candidates.groupBy("user_id").agg(
         *(F.min_by(name, "view_id").alias(f"{name}_1") for name in fields)
     )
+    hot_users = hot_values(candidates, ["user_id"])["user_id"]
     for length in range(2, max_length + 1):
         later_id = F.when(F.col("start_time") > F.col(f"start_time_{length - 1}"), F.col("view_id"))
         chains = (
-            lookup(candidates, chains, "user_id")
+            lookup(candidates, chains, "user_id", hot=hot_users)
             .groupBy(chains.columns)
             .agg(*(F.min_by(name, later_id).alias(f"{name}_{length}") for name in fields))
         )
@@ -85,37 +87,46 @@ def view_spans(views: DataFrame) -> DataFrame:
     )
 
 
-def viewing_sessions(spans: DataFrame, pause: timedelta = SESSION_PAUSE) -> DataFrame:
+def viewing_sessions(
+    spans: DataFrame, pause: timedelta = SESSION_PAUSE, hot_above: int = HOT_ABOVE
+) -> DataFrame:
     """Group distinct `view_spans` into sittings, separated by more than `pause` without a view.
 
-    Views that start within one pause-long cell of the clock are certainly in one sitting, so they
-    are aggregated first. The window then sorts a number of cells per user that the calendar
-    bounds, however many views the user has.
+    A hot user's views are first aggregated by pause-long cells of the clock, since views that
+    start in one cell are certainly in one sitting. What is then sorted in one task is a number of
+    cells that the calendar bounds.
     """
     if pause < timedelta(seconds=1):
         raise ValueError("the pause must be at least a second")
-    cell = ["user_id", "cell"]
-    placed = spans.withColumn(
-        "cell", F.floor(epoch_seconds(F.col("start_time")) / int(pause.total_seconds()))
-    )
-    per_movie = placed.groupBy(*cell, "movie_id").agg(F.count("*").alias("views"))
-    cells = placed.groupBy(cell).agg(
-        F.min("start_time").alias("start"), F.max("end_time").alias("end")
-    )
 
-    by_time = Window.partitionBy("user_id").orderBy("cell")
-    busy_until = F.max("end").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
-    continues = F.coalesce(F.col("start") - busy_until <= F.lit(pause), F.lit(False))
-    so_far = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    in_sessions = cells.withColumn("opened", F.when(~continues, F.col("start"))).select(
-        *cell, "end", F.max("opened").over(so_far).alias("session_start")
-    )
-    return (
-        lookup(per_movie, in_sessions, cell)
-        .groupBy("user_id", "session_start")
-        .agg(
-            F.max("end").alias("session_end"),
-            F.sum("views").alias("view_count"),
-            F.count_distinct("movie_id").alias("movie_count"),
+    def view_by_view(rows: DataFrame) -> DataFrame:
+        return _session_figures(_with_session_start(rows, pause).withColumn("views", F.lit(1)))
+
+    def cell_by_cell(rows: DataFrame) -> DataFrame:
+        cell = F.floor(second_number(F.col("start_time")) / int(pause.total_seconds()))
+        per_movie = rows.groupBy("user_id", cell.alias("cell"), "movie_id").agg(
+            F.count("*").alias("views")
         )
+        cells = rows.groupBy("user_id", cell.alias("cell")).agg(
+            F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time")
+        )
+        placed = lookup(per_movie, _with_session_start(cells, pause), ["user_id", "cell"])
+        return _session_figures(placed)
+
+    return by_key_size(spans, "user_id", view_by_view, cell_by_cell, hot_above)
+
+
+def _with_session_start(spans: DataFrame, pause: timedelta) -> DataFrame:
+    by_time = Window.partitionBy("user_id").orderBy("start_time")
+    busy_until = F.max("end_time").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.coalesce(F.col("start_time") - busy_until <= F.lit(pause), F.lit(False))
+    opened = spans.withColumn("session_start", F.when(~continues, F.col("start_time")))
+    return opened.withColumn("session_start", F.max("session_start").over(by_time))
+
+
+def _session_figures(placed: DataFrame) -> DataFrame:
+    return placed.groupBy("user_id", "session_start").agg(
+        F.max("end_time").alias("session_end"),
+        F.sum("views").alias("view_count"),
+        F.count_distinct("movie_id").alias("movie_count"),
     )

@@ -8,35 +8,41 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from reelspark.schema import BASE_TABLES, TABLES
+from reelspark.sources.warehouse import Warehouse
 
 
 class DataFolder:
-    """A folder in which each table is a file or folder `<name>.parquet`.
+    """A folder in which each table is a file or folder `<name>.parquet`, or else a `Warehouse`.
 
-    Tables are read with their declared schemas, and are also attributes: `data.movies`.
+    Plain tables are read with their declared schemas. Tables are also attributes: `data.movies`.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._warehouse = Warehouse(spark, path)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in TABLES:
             raise AttributeError(f"no table is called {name!r}")
         return self.table(name)
 
-    def location(self, name: str) -> str:
-        return f"{self.path}/{name}.parquet"
+    def locations(self, name: str) -> list[str]:
+        return self._warehouse.folders().get(name, [f"{self.path}/{name}.parquet"])
 
-    def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name].schema).parquet(self.location(name))
+    def table(self, name: str, as_stored: bool = False) -> DataFrame:
+        """One table; `as_stored` takes the columns from its files instead of its declaration."""
+        if self._warehouse.has(name):
+            return self._warehouse.read(name)
+        reader = self.spark.read if as_stored else self.spark.read.schema(TABLES[name].schema)
+        return reader.parquet(*self.locations(name))
 
     def tables(self, names: Iterable[str] = tuple(BASE_TABLES)) -> dict[str, DataFrame]:
         """Several tables by name; the five base tables unless others are named."""
         return {name: self.table(name) for name in names}
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream of the files it has and gains, `files_per_batch` at a time."""
+        """A plain table as a stream of the files it has and gains, `files_per_batch` at a time."""
         reader = self.spark.readStream.schema(TABLES[name].schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -47,4 +53,4 @@ class DataFolder:
     def files(self, name: str) -> DataFrame:
         """The `path` and `length` of each of a table's data files. No file is opened."""
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return reader.load(self.location(name)).select("path", "length")
+        return reader.load(self.locations(name)).select("path", "length")

@@ -36,7 +36,10 @@ class Files:
 
 @dataclass(frozen=True)
 class Changes:
-    """Tables to replace and tables to append to, by name. Combine several with `|`."""
+    """Tables to replace and tables to append to, by name. Combine several with `|`.
+
+    Appended rows may lack some of their table's columns, which are then null.
+    """
 
     replace: Mapping[str, DataFrame | Files] = field(default_factory=dict)
     append: Mapping[str, DataFrame | Files] = field(default_factory=dict)
@@ -60,6 +63,10 @@ def by_month(moment: str) -> Partitioning:
     return Partitioning(f"{moment}_month", F.year(moment) * 100 + F.month(moment))
 
 
+def _typed_columns(files: Files) -> set[tuple[str, str]]:
+    return {(column.name, column.dataType.simpleString()) for column in files.schema}
+
+
 class Warehouse:
     """The tables under `root`, for one writer at a time.
 
@@ -160,8 +167,8 @@ class Warehouse:
             if name in changes.replace or not self.has(name):
                 return staged
             earlier = self._tables.get(name) or self.stage(self._initial[name])
-            if staged.schema.simpleString() != earlier.schema.simpleString():
-                raise ValueError(f"the rows to append do not have the columns of {name}")
+            if not _typed_columns(staged) <= _typed_columns(earlier):
+                raise ValueError(f"the rows to append do not fit the columns of {name}")
             return Files(earlier.schema, earlier.folders + staged.folders)
 
         tables = self._tables | concurrently(self.spark, content, wanted)
@@ -174,6 +181,19 @@ class Warehouse:
         self._manifests.create_text(f"{version:012d}.json", manifest)
         self._version, self._runs, self._tables = version, runs, tables
 
+    def compact(self, name: str, min_folders: int) -> None:
+        """Merge the folders appended to a table since it was last compacted, if there are enough.
+
+        This keeps a stream's small files few, and rewrites no row more than once.
+        """
+        stored = self._tables[name]
+        appended = tuple(folder for folder in stored.folders if "=" not in folder)
+        if len(appended) >= min_folders:
+            rows = self.read(Files(stored.schema, appended))
+            merged = self.stage(rows, Partitioning("compacted", F.lit(1)))
+            others = tuple(folder for folder in stored.folders if "=" in folder)
+            self.commit(Changes(replace={name: Files(stored.schema, others + merged.folders)}))
+
     def _paths(self, files: Files) -> list[str]:
         return [f"{self.root}/{folder}" for folder in files.folders]
 

@@ -181,7 +181,7 @@ class _Batch:
             .unionByName(created, allowMissingColumns=True)
         )
         rows = update_from(changed, latest_plans(requests), "user_id")
-        rows = update_from(rows, documents, "user_id")
+        rows = preferences.with_documents(rows, documents)
         partitioning = by_hash("user_id", self.buckets)
         return self.warehouse.stage_upsert("users", rows, ["user_id"], partitioning)
 

@@ -91,3 +91,17 @@ def stopped_before_commit():
     with mock.patch.object(Folder, "create_text", side_effect=OSError("simulated stop")):
         with pytest.raises(Exception, match="simulated stop"):
             yield
+
+
+@contextmanager
+def stopped_after_commit():
+    """Make the job inside fail just after it has published, before it can note its progress."""
+    publish = Folder.create_text
+
+    def publish_and_stop(*arguments):
+        publish(*arguments)
+        raise OSError("simulated stop")
+
+    with mock.patch.object(Folder, "create_text", publish_and_stop):
+        with pytest.raises(Exception, match="simulated stop"):
+            yield

@@ -17,6 +17,7 @@ ROWS_WITHOUT_INPUT = {
     "constraint_report": 57,
     "csv_export_tables": 40,
     "dataset_size": 6,
+    "json_array_dump": 40,
     "maintenance_run": 30,
     "monthly_stats": 12,
     "movie_insert_defaults": 1,
