@@ -22,6 +22,7 @@ from reelspark.operators.ordering import ascending, descending
 from reelspark.session import build_session, literal_rows
 from reelspark.sources.tables import DataFolder
 from reelspark.sources.warehouse import Warehouse
+from reelspark.sql_names import register_names
 
 
 def available_plans() -> dict[str, Callable[..., DataFrame]]:
@@ -43,11 +44,18 @@ def show_table(spark: SparkSession, data_dir: str, *, table: str | None = None)
     return literal_rows(spark, listing, "table_name string, folder string")
 
 
+def run_query(spark: SparkSession, data_dir: str, *, query: str = "SHOW VIEWS") -> DataFrame:
+    """Run Spark SQL over the tables, with the library's views and functions."""
+    data = DataFolder(spark, data_dir)
+    register_names(spark, data.tables(data.names()))
+    return spark.sql(query)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One command per plan, with an option for each of its keyword parameters."""
     parser = argparse.ArgumentParser(prog="reelspark", description="Run a report or a job.")
     commands = parser.add_subparsers(required=True, metavar="plan")
-    for name, plan in (available_plans() | {"show": show_table}).items():
+    for name, plan in (available_plans() | {"show": show_table, "sql": run_query}).items():
         command = commands.add_parser(name, help=plan.__doc__, description=plan.__doc__)
         command.set_defaults(run=plan)
         command.add_argument("data_dir", help="the folder to read")

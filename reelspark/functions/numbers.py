@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 SIZE_UNITS = ("bytes", "kB", "MB", "GB", "TB")
 SIZE_UNIT_LIMIT = 10240
 
+# monotonically_increasing_id() keeps a row's place within its partition in the lower 33 bits.
+_PLACE_BITS = 33
+
 
 def exact_ratio(total: Column, count: Column) -> Column:
     """`total / count` to 18 decimals, null for a zero count. `total` has at most one decimal.
@@ -41,6 +44,16 @@ def number_array(values: Iterable[float], element_type: str) -> Column:
     return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{element_type}>")
 
 
+def partition_of(row_id: Column) -> Column:
+    """The partition in which a `monotonically_increasing_id` was given out."""
+    return F.shiftright(row_id, _PLACE_BITS).cast("int")
+
+
+def place_in_partition(row_id: Column) -> Column:
+    """How many rows of its partition came before a `monotonically_increasing_id`."""
+    return row_id.bitwiseAND(2**_PLACE_BITS - 1)
+
+
 def pretty_size(size_bytes: Column) -> Column:
     """A size such as '10239 bytes' or '10 kB', rounded half up to a whole number of units."""
     choices = []

@@ -13,16 +13,19 @@ MIN_LENGTH = 8
 # The characters that count as special in a password.
 SPECIAL_CHARACTERS = r'!@#$%^&*()_+-=[]{};:"\|,.<>/?'
 
+# Each rule is met by a password in which its pattern is found.
+RULE_PATTERNS = {
+    "long_enough": rf"(?s)\A.{{{MIN_LENGTH}}}",
+    "has_digit": r"\p{Nd}",
+    "has_lowercase": "[a-z]",
+    "has_special": f"[{re.escape(SPECIAL_CHARACTERS)}]",
+}
+
 
 def password_rules(password: Column) -> dict[str, Column]:
     """Whether the password meets each rule, by rule name. A null password meets none."""
     text = F.coalesce(password, F.lit(""))
-    return {
-        "long_enough": F.length(text) >= MIN_LENGTH,
-        "has_digit": text.rlike(r"\p{Nd}"),
-        "has_lowercase": text.rlike("[a-z]"),
-        "has_special": text.rlike(f"[{re.escape(SPECIAL_CHARACTERS)}]"),
-    }
+    return {name: text.rlike(pattern) for name, pattern in RULE_PATTERNS.items()}
 
 
 def is_strong_password(password: Column) -> Column:

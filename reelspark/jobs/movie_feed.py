@@ -91,9 +91,10 @@ def _unquoted(field: Column) -> Column:
 
 
 def _whole_number(text: Column) -> Column:
-    return F.regexp_extract(text, r"\A[+-]?[0-9]+\z", 0).try_cast("int")
+    return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("int"))
 
 
 def _decimal_number(text: Column) -> Column:
-    whole_part = F.regexp_extract(text, r"\A([+-]?[0-9]+)(?:\.[0-9]+)?\z", 1)
-    return F.when(whole_part.try_cast("int").isNotNull(), text.try_cast("double"))
+    well_formed = text.rlike(r"\A[+-]?[0-9]+(\.[0-9]+)?\z")
+    fits = F.substring_index(text, ".", 1).try_cast("int").isNotNull()
+    return F.when(well_formed & fits, text.try_cast("double"))

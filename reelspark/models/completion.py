@@ -63,11 +63,13 @@ def predict_completion(
 
 def _quality(scores: DataFrame) -> DataFrame:
     labelled = scores.withColumn("label", F.col("completed").cast("double"))
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="completion_probability")
+    # The curve is drawn from the views per probability to four decimals, not from every view.
+    tallies = labelled.groupBy(F.round("completion_probability", 4).alias("score"), "label").count()
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="count")
     both_outcomes = F.min("label") < F.max("label")
     return labelled.agg(
         F.count("*").alias("scored_views"),
-        F.when(both_outcomes, evaluator.evaluate(labelled)).alias("area_under_roc"),
+        F.when(both_outcomes, evaluator.evaluate(tallies)).alias("area_under_roc"),
         F.avg("completion_probability").alias("mean_probability"),
         F.avg("label").alias("completed_share"),
     )

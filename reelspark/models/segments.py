@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelspark.functions.text import genre_set
 from reelspark.operators.aggregates import count_by
+from reelspark.operators.hot_keys import per_key
 from reelspark.operators.joins import lookup
 from reelspark.sources.scratch import materialize
 from reelspark.sources.warehouse import Changes, Warehouse
@@ -19,13 +20,13 @@ NAMED_GENRES = 63
 
 def genre_profiles(views: DataFrame, movies: DataFrame) -> DataFrame:
     """Per viewer and genre, its `share` of the genres of the distinct movies they watched."""
-    watched = views.select("user_id", "movie_id").dropna().distinct()
-    counts = (
-        lookup(watched, movies.select("movie_id", genre_set("genres").alias("genres")), "movie_id")
-        .select("user_id", F.explode("genres").alias("genre"))
-        .groupBy("user_id", "genre")
-        .count()
-    )
+    genres = movies.select("movie_id", genre_set("genres").alias("genres"))
+
+    def genre_counts(watched: DataFrame) -> DataFrame:
+        listed = lookup(watched.distinct(), genres, "movie_id")
+        return listed.withColumn("genre", F.explode("genres")).groupBy("user_id", "genre").count()
+
+    counts = per_key(views.select("user_id", "movie_id").dropna(), "user_id", genre_counts)
     totals = counts.groupBy("user_id").agg(F.sum("count").alias("total"))
     share = (F.col("count") / F.col("total")).alias("share")
     return lookup(counts, totals, "user_id").select("user_id", "genre", share)

@@ -1,4 +1,4 @@
-"""Inserts, updates and deletes as DataFrame transformations; the input is never modified."""
+"""Inserts and updates as DataFrame transformations; the input is never modified."""
 
 from __future__ import annotations
 
@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelspark.operators.joins import flag_matches, hot_values, union_all
+from reelspark.operators.joins import union_all
 from reelspark.operators.ordering import Order, number_rows
-from reelspark.schema import DEFAULTS, TABLES, Field, Table
+from reelspark.schema import DEFAULTS, Field, Table
 from reelspark.session import literal_rows
 
 
@@ -77,29 +77,3 @@ def changed_values(before: DataFrame, after: DataFrame, key: str, column: str) -
     old = before.select(key, F.col(column).alias("old_value"))
     new = after.select(key, F.col(column).alias("new_value"))
     return old.join(new, key).where(F.col("old_value") != F.col("new_value"))
-
-
-def mark_cascade(
-    tables: Mapping[str, DataFrame], root: str, doomed: DataFrame, cause: str
-) -> dict[str, DataFrame]:
-    """Work out what deleting the `doomed` keys of table `root` takes along through foreign keys.
-
-    Returns each table that the delete reaches with a `cause` column, which is null for the rows
-    that stay. In dependent tables it names the first foreign key that lost its parent: 'user',
-    'movie' or 'device'. A foreign key that is null or never had a parent deletes nothing.
-    """
-    flagged = flag_matches(tables[root], doomed, TABLES[root].key, "cause")
-    marked = {root: flagged.withColumn("cause", F.when(F.col("cause"), cause))}
-    deleted = {root: doomed}
-    for name, table in TABLES.items():
-        links = {key.name: key.parent for key in table.foreign_keys if key.parent in deleted}
-        if name not in tables or not links:
-            continue
-        rows, causes = tables[name], []
-        hot = hot_values(rows, list(links))
-        for key, parent in links.items():
-            rows = flag_matches(rows, deleted[parent], key, f"_lost_{key}", hot[key])
-            causes.append(F.when(F.col(f"_lost_{key}"), key.removesuffix("_id")))
-        marked[name] = rows.select(*tables[name].columns, F.coalesce(*causes).alias("cause"))
-        deleted[name] = marked[name].where(F.col("cause").isNotNull())
-    return marked

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 from typing import NamedTuple
@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.functions.numbers import or_zero
-from reelspark.operators.aggregates import aggregate_to_rows, count_by
+from reelspark.operators.aggregates import aggregate_to_rows
 from reelspark.operators.duplicates import flag_repeats
+from reelspark.operators.hot_keys import hot_keys_by_column
 from reelspark.operators.joins import flag_matches, union_all
 from reelspark.schema import TABLES, Table
 from reelspark.sources.scratch import materialize
@@ -55,15 +56,17 @@ def row_rules(table: Table, now: datetime) -> list[RowRule]:
     return rules
 
 
-def count_violations(tables: Mapping[str, DataFrame], now: datetime) -> DataFrame:
-    """One row per rule of the given tables, with the number of rows that break it.
+def count_violations(
+    tables: Mapping[str, DataFrame], now: datetime, only: Sequence[str] = ()
+) -> DataFrame:
+    """One row per rule of the tables, or `only` of some, with the number of rows that break it.
 
     'unique' counts the rows beyond each value's first, and 'foreign_key' those whose value is not
     in the parent, which must be among `tables`. Ids are taken to be present. All the row rules of
-    a table share one scan; the others read one column and are reduced to counts per value first.
+    a table share one scan; the others read only their key, and count its values before any join.
     """
     return union_all(
-        part for name in tables for part in _violation_counts(TABLES[name], tables, now)
+        part for name in only or tables for part in _violation_counts(TABLES[name], tables, now)
     )
 
 
@@ -78,8 +81,8 @@ def _violation_counts(
             "violations": or_zero(violations),
         }
 
-    def value_counts(column: str) -> DataFrame:
-        return count_by(tables[table.name].where(F.col(column).isNotNull()), column, "rows")
+    def value_counts(*columns: str) -> DataFrame:
+        return tables[table.name].select(*columns).dropna().groupBy(*columns).count()
 
     lines = [
         line(rule.column, rule.kind, F.count_if(rule.broken))
@@ -87,14 +90,12 @@ def _violation_counts(
         if rule.column != table.key
     ]
     parts = [aggregate_to_rows(tables[table.name], lines)]
-    for field in table.fields:
-        if field.unique:
-            surplus = line(field.name, "unique", F.sum(F.col("rows") - 1))
-            parts.append(aggregate_to_rows(value_counts(field.name), [surplus]))
-        if field.parent:
-            orphans = value_counts(field.name).join(tables[field.parent], field.name, "left_anti")
-            orphan_rows = line(field.name, "foreign_key", F.sum("rows"))
-            parts.append(aggregate_to_rows(orphans, [orphan_rows]))
+    for key in table.unique_keys:
+        surplus = line(", ".join(key), "unique", F.sum(F.col("count") - 1))
+        parts.append(aggregate_to_rows(value_counts(*key), [surplus]))
+    for field in table.foreign_keys:
+        orphans = value_counts(field.name).join(tables[field.parent], field.name, "left_anti")
+        parts.append(aggregate_to_rows(orphans, [line(field.name, "foreign_key", F.sum("count"))]))
     return parts
 
 
@@ -107,7 +108,7 @@ def with_broken_rules(
     the one with the lowest id is good, and of those that share the id, the one read first.
     """
     columns, rules = rows.columns, row_rules(table, now)
-    hot = hot_values(rows, [table.key, *(field.name for field in table.foreign_keys)])
+    hot = hot_keys_by_column(rows, [table.key, *(field.name for field in table.foreign_keys)])
     for field in table.foreign_keys:
         known = f"_known_{field.name}"
         rows = flag_matches(rows, parents[field.parent], field.name, known, hot[field.name])
@@ -118,9 +119,9 @@ def with_broken_rules(
     judged = materialize(rows.withColumns(verdicts).select(*columns, *verdicts))
 
     broken = F.col("broken_rules")
-    for key in (field.name for field in table.fields if field.unique):
-        order = F.col("_row" if key == table.key else table.key)
-        judged = flag_repeats(judged, [key], order, broken == "", "_repeat", hot.get(key, ()))
-        verdict = F.when(F.col("_repeat"), f"{key}:unique").otherwise(broken)
+    for key in table.unique_keys:
+        order = F.col("_row" if key == (table.key,) else table.key)
+        judged = flag_repeats(judged, key, order, broken == "", "_repeat", hot.get(key[0], ()))
+        verdict = F.when(F.col("_repeat"), f"{'+'.join(key)}:unique").otherwise(broken)
         judged = judged.withColumn("broken_rules", verdict).drop("_repeat")
     return judged.drop("_row")

@@ -1,34 +1,73 @@
-"""Giving the few keys with very many rows a treatment of their own."""
+"""Finding the keys that hold too many rows for one task, and treating their rows apart.
+
+A key is hot if it alone would fill more than half of an average task. So there are fewer hot keys
+than twice the shuffle partitions, whatever the size of the table. Which keys are taken to be hot
+only decides how work is spread; it never changes a result.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelspark.operators.aggregates import count_by
-from reelspark.operators.joins import HOT_ABOVE, lookup
-from reelspark.sources.scratch import materialize
+from reelspark.session import shuffle_partitions
+
+Work = Callable[[DataFrame], DataFrame]
+
+# A key with fewer rows than this is not worth extra steps, whatever its share.
+FEWEST_HOT_ROWS = 50_000
+
+_SAMPLED_SHARE = 0.002
+
+
+def hot_keys_by_column(facts: DataFrame, columns: Sequence[str]) -> dict[str, list]:
+    """The hot values of several id columns of one type, estimated from one sample."""
+    most = 2 * shuffle_partitions(facts.sparkSession)
+    fullest = (
+        facts.select(*columns)
+        .sample(_SAMPLED_SHARE, seed=0)
+        .unpivot([], list(columns), "column", "value")
+        .groupingSets([["column"], ["column", "value"]], "column", "value")
+        .agg(F.count("*").alias("rows"), F.grouping("value").alias("is_total"))
+        .where(F.col("rows") > FEWEST_HOT_ROWS * _SAMPLED_SHARE)
+        .orderBy(F.desc("rows"))
+        .limit(most * len(columns))
+        .collect()
+    )
+    hot = [row for row in fullest if not row.is_total and row.rows > fullest[0].rows / most]
+    return {name: [row.value for row in hot if row.column == name] for name in columns}
+
 
+def hot_keys(facts: DataFrame, key: str) -> list:
+    """The hot values of one column; null may be among them."""
+    return hot_keys_by_column(facts, [key])[key]
 
-def by_key_size(
-    df: DataFrame,
-    key: str,
-    ordinary: Callable[[DataFrame], DataFrame],
-    hot: Callable[[DataFrame], DataFrame],
-    hot_above: int = HOT_ABOVE,
+
+def is_hot(key: str, hot: Sequence) -> Column:
+    """Whether a row's key is one of `hot`. A null key is taken to be, which does no harm."""
+    return F.col(key).isNull() | F.col(key).isin([value for value in hot if value is not None])
+
+
+def split_hot(
+    df: DataFrame, key: str, ordinary: Work, spread: Work, hot: Sequence | None = None
 ) -> DataFrame:
-    """`hot` applied to the rows of keys with more than `hot_above` rows, `ordinary` to the rest.
+    """`spread` applied to the rows of hot keys, and `ordinary` to all others.
 
     Both must compute the same thing. `ordinary` may gather a key's rows in one task, which usually
-    takes a single shuffle; only the hot keys pay for the further shuffles that keep them spread.
-    The key must not be null.
+    takes a single shuffle; only the hot keys pay for the further steps that keep them spread.
+    They are looked for unless `hot` lists them.
     """
-    hot_keys = count_by(df, key, "rows").where(F.col("rows") > hot_above).select(key)
-    if hot_keys.isEmpty():
+    hot = hot_keys(df, key) if hot is None else hot
+    if not hot:
         return ordinary(df)
-    hot_keys = materialize(hot_keys)
-    return ordinary(lookup(df, hot_keys, key, "left_anti")).unionByName(
-        hot(lookup(df, hot_keys, key, "left_semi"))
-    )
+    return ordinary(df.where(~is_hot(key, hot))).unionByName(spread(df.where(is_hot(key, hot))))
+
+
+def per_key(df: DataFrame, key: str, work: Work, hot: Sequence | None = None) -> DataFrame:
+    """Apply `work`, whose successive groupings all include `key`, with one shuffle for all of them.
+
+    Hot keys keep a shuffle per grouping instead, and so are reduced before they come together.
+    """
+    return split_hot(df, key, lambda rows: work(rows.repartition(key)), work, hot)

@@ -7,15 +7,19 @@ more slices than there are, however long it is.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelspark.functions.numbers import number_array
 from reelspark.functions.times import second_number
 from reelspark.operators.aggregates import count_by
-from reelspark.operators.hot_keys import by_key_size
-from reelspark.operators.joins import HOT_ABOVE, lookup
+from reelspark.operators.hot_keys import split_hot
+from reelspark.operators.joins import lookup
+from reelspark.sources.scratch import materialize
 
+_JOIN_SLICES = 64
 _NEVER = 2**62
 
 
@@ -36,30 +40,14 @@ def intersect_periods(
         .where((F.col("_left") > crowd) & (F.col("_right") > crowd))
         .select(key)
     )
-    crowded_left = lookup(left, crowded, key, "left_semi")
-    crowded_right = lookup(right, crowded, key, "left_semi")
-    renamed = {start: "_right_start", end: "_right_end"}
-
     if crowded.isEmpty():
-        pairs = lookup(left, right.withColumnsRenamed(renamed), key)
+        pairs = lookup(left, _as_right(right, start, end), key)
     else:
-        starts = crowded_left.select(start).union(crowded_right.select(start))
-        cuts = _time_cuts(starts, start, slices=64)
-        left_is_later = F.col(start).isNotNull() & (
-            F.col("_right_start").isNull() | (F.col(start) > F.col("_right_start"))
-        )
-        sliced = lookup(
-            _meeting_points(crowded_left, start, end, cuts, is_left=True),
-            _meeting_points(crowded_right, start, end, cuts, is_left=False).withColumnsRenamed(
-                renamed
-            ),
-            [key, "_slice", "_left_is_later"],
-        ).where(F.col("_left_is_later") == left_is_later)
-        plain = lookup(
-            lookup(left, crowded, key, "left_anti"),
-            lookup(right, crowded, key, "left_anti").withColumnsRenamed(renamed),
-            key,
-        )
+        crowded = materialize(crowded)
+        few_left, few_right = (lookup(df, crowded, key, "left_anti") for df in (left, right))
+        many_left, many_right = (lookup(df, crowded, key, "left_semi") for df in (left, right))
+        plain = lookup(few_left, _as_right(few_right, start, end), key)
+        sliced = _pairs_by_slice(many_left, many_right, key, start, end)
         pairs = plain.unionByName(sliced.select(plain.columns))
 
     carried = [name for name in left.columns + right.columns if name not in (key, start, end)]
@@ -67,6 +55,23 @@ def intersect_periods(
     return pairs.select(key, *carried, *common).where(F.col(start) <= F.col(end))
 
 
+def _as_right(periods: DataFrame, start: str, end: str) -> DataFrame:
+    return periods.withColumnsRenamed({start: "_right_start", end: "_right_end"})
+
+
+def _pairs_by_slice(left: DataFrame, right: DataFrame, key: str, start: str, end: str) -> DataFrame:
+    """The pairs that may overlap, each once: in the slice in which the later of the two starts."""
+    cuts = _time_cuts(left.select(start).union(right.select(start)), start, _JOIN_SLICES)
+    left_is_later = F.col(start).isNotNull() & (
+        F.col("_right_start").isNull() | (F.col(start) > F.col("_right_start"))
+    )
+    return lookup(
+        _meeting_points(left, start, end, cuts, is_left=True),
+        _as_right(_meeting_points(right, start, end, cuts, is_left=False), start, end),
+        [key, "_slice", "_left_is_later"],
+    ).where(F.col("_left_is_later") == left_is_later)
+
+
 def _meeting_points(
     periods: DataFrame, start: str, end: str, cuts: list[int], is_left: bool
 ) -> DataFrame:
@@ -89,7 +94,7 @@ def peak_overlap(
     start: str,
     end: str,
     slices: int = 1024,
-    hot_above: int = HOT_ABOVE,
+    hot: Sequence | None = None,
 ) -> DataFrame:
     """Per key, the most distinct members with a span running at once (`peak`), and when first.
 
@@ -106,12 +111,18 @@ def peak_overlap(
         spread = _spread_over_slices(longest, start, end, _time_cuts(rows, start, slices))
         return spread.drop("_first_slice")
 
-    spread = by_key_size(spans.select(key, member, start, end), key, whole, sliced, hot_above)
+    spread = split_hot(spans.select(key, member, start, end), key, whole, sliced, hot)
+    by_start = Window.partitionBy(key, "_slice").orderBy(start)
     same_member = Window.partitionBy(key, "_slice", member).orderBy(start)
-    busy_until = F.max(end).over(same_member.rowsBetween(Window.unboundedPreceding, -1))
+    earlier = (Window.unboundedPreceding, -1)
+    # Most spans touch no other, and of those only the very first can be where the peak is reached.
+    alone = (F.max(end).over(by_start.rowsBetween(*earlier)) <= F.col(start)) & (
+        F.coalesce(F.lead(start).over(by_start), end) >= F.col(end)
+    )
     disjoint = (
-        spread.repartition(key, "_slice")
-        .withColumn(start, F.greatest(start, busy_until))
+        spread.withColumn("_alone", alone.eqNullSafe(True))
+        .where(~F.col("_alone"))
+        .withColumn(start, F.greatest(start, F.max(end).over(same_member.rowsBetween(*earlier))))
         .where(F.col(start) < F.col(end))
     )
 

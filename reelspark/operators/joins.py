@@ -9,35 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from reelspark.operators.hot_keys import hot_keys_by_column, is_hot
 from reelspark.session import shuffle_partitions
 
-# The most rows of one key that a single task is asked to handle.
-HOT_ABOVE = 50_000
-
-_SAMPLED_SHARE = 0.002
-_MOST_HOT_VALUES = 1000
-
-
-def hot_values(
-    facts: DataFrame, keys: Sequence[str], hot_above: int = HOT_ABOVE
-) -> dict[str, list]:
-    """For id columns of one type, the most frequent of their values with over `hot_above` rows.
-
-    The counts are estimated from a sample. That is enough, as they only decide what is salted.
-    """
-    frequent = (
-        facts.select(*keys)
-        .sample(_SAMPLED_SHARE, seed=0)
-        .unpivot([], list(keys), "key", "value")
-        .groupBy("key", "value")
-        .count()
-        .where(F.col("count") > hot_above * _SAMPLED_SHARE)
-        .orderBy(F.desc("count"))
-        .limit(_MOST_HOT_VALUES)
-        .collect()
-    )
-    return {key: [row.value for row in frequent if row.key == key] for key in keys}
-
 
 def lookup(
     facts: DataFrame,
@@ -54,23 +28,21 @@ def lookup(
     its bitwise complement, and any other key together with its hash.
 
     Adaptive execution also judges by compressed size, and so overlooks masses of identical rows.
-    Where `facts` may hold such copies, pass the first key's `hot_values` to have them salted.
+    Where `facts` may hold such copies, pass the first key's `hot_keys` to have them salted.
     Small `entries` are still broadcast, by their size.
     """
     keys = [on] if isinstance(on, str) else list(on)
     for key in keys:
         if facts.schema[key].dataType != entries.schema[key].dataType:
             raise TypeError(f"{key} must have the same type on both sides of a lookup")
-    first = F.col(keys[0])
     if hot:
-        is_hot = first.isNull() | first.isin(list(hot))
-        salts = F.when(is_hot, shuffle_partitions(facts.sparkSession)).otherwise(1)
+        salts = F.when(is_hot(keys[0], hot), shuffle_partitions(facts.sparkSession)).otherwise(1)
         # Unlike a random number, a row's partition is the same when its task is retried.
         facts = facts.withColumn("_salt", F.spark_partition_id() % salts)
         entries = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return lookup(facts, entries, [*keys, "_salt"], how).drop("_salt")
     if isinstance(facts.schema[keys[0]].dataType, IntegralType):
-        flip = {keys[0]: F.bitwise_not(first)}
+        flip = {keys[0]: F.bitwise_not(keys[0])}
         return facts.withColumns(flip).join(entries.withColumns(flip), keys, how).withColumns(flip)
     route = {"_route": F.hash(*keys)}
     joined = facts.withColumns(route).join(entries.withColumns(route), [*keys, *route], how)
@@ -92,7 +64,7 @@ def remap_keys(facts: DataFrame, maps: Mapping[str, DataFrame]) -> DataFrame:
     Adds `unmapped`, the names of the columns that have no translation. A row with any keeps all
     its old keys, so that it can be traced in the source.
     """
-    joined, hot = facts, hot_values(facts, list(maps))
+    joined, hot = facts, hot_keys_by_column(facts, list(maps))
     for key, ids in maps.items():
         new_ids = ids.select(key, F.col("new_id").alias(f"_new_{key}"))
         joined = lookup(joined, new_ids, key, "left", hot[key])

@@ -8,16 +8,12 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelspark.functions.numbers import number_array
-from reelspark.operators.hot_keys import by_key_size
-from reelspark.operators.joins import HOT_ABOVE
+from reelspark.functions.numbers import number_array, partition_of, place_in_partition
+from reelspark.operators.hot_keys import split_hot
 from reelspark.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
-# monotonically_increasing_id() keeps a row's place within its partition in the lower 33 bits.
-_PLACE_BITS = 33
-
 
 def ascending(column: Column | str) -> Column:
     """Ascending order in which null is the highest value."""
@@ -38,21 +34,21 @@ def number_rows(df: DataFrame, order: Order, name: str, start: int = 1) -> DataF
     """
     ranged = df.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin")
     placed = materialize(ranged.drop("_origin").withColumn(name, F.monotonically_increasing_id()))
-    range_no = F.shiftright(name, _PLACE_BITS).cast("int")
+    range_no = partition_of(F.col(name))
     # One row per shuffle partition, whatever the size of the table.
     sizes = dict(placed.groupBy(range_no).count().collect())
     earlier = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
     firsts = number_array(accumulate(earlier, initial=start), "bigint")
-    place = F.col(name).bitwiseAND(2**_PLACE_BITS - 1)
-    return placed.withColumn(name, F.get(firsts, range_no) + place)
+    return placed.withColumn(name, F.get(firsts, range_no) + place_in_partition(F.col(name)))
 
 
 def with_previous(
-    df: DataFrame, key: str, order: Order, value: str, name: str, hot_above: int = HOT_ABOVE
+    df: DataFrame, key: str, order: Order, value: str, name: str, hot: Sequence | None = None
 ) -> DataFrame:
     """Add column `name`: `value` in the row before with the same non-null key, else null.
 
     This is `lag` over a window by key, except that a hot key's rows stay spread over many tasks.
+    `hot` is as for `split_hot`.
     """
 
     def by_window(rows: DataFrame) -> DataFrame:
@@ -63,7 +59,7 @@ def with_previous(
         shifted = numbered.select(key, F.col("_position") + 1, value).toDF(key, "_position", name)
         return numbered.join(shifted, [key, "_position"], "left").drop("_position")
 
-    return by_key_size(df, key, by_window, by_position, hot_above).select(*df.columns, name)
+    return split_hot(df, key, by_window, by_position, hot).select(*df.columns, name)
 
 
 def top_per_group(

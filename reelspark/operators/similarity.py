@@ -1,16 +1,20 @@
 """Exact nearest neighbours of items by the overlap of their audiences.
 
-Counting, for each member, all pairs of that member's items is hopeless when one member has most
-items. So the busiest members count no pairs at all:
+A row for every pair of every member's items would be far too many, and hopeless once one member
+has most items. Three things avoid that:
 
-* Each item records them in a 64-bit mask, and two masks give their share of an overlap exactly.
-* Only the other members, each less busy than all of those, count pairs, in blocks of bounded size.
+* The busiest members form no pairs at all. Each item records them in a 64-bit mask, and two masks
+  give their share of an overlap exactly.
+* The other members hand each of their items a list of the rest. An item sorts its lists together
+  and drops the partners that turn up too seldom to qualify, which is nearly all of them.
 * Neighbours that share nothing but busy members are found by a search of their own, which needs
   only a few items per mask.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,30 +28,41 @@ from reelspark.sources.scratch import materialize
 MASK_BITS = 64
 
 
+@dataclass(frozen=True)
+class WorkLimits:
+    """How the work is divided. No limit changes the result: what exceeds one goes another way."""
+
+    # Up to this many members are busy, provided that they have more than `busy_above` items.
+    busy_members: int = MASK_BITS
+    busy_above: int = 256
+    # About how many items one list holds; a member with more has several lists.
+    list_size: int = 256
+    # The most partners that an item sorts together; beyond that they are counted as plain rows.
+    sorted_partners: int = 1_000_000
+
+
 def nearest_by_audience(
     memberships: DataFrame,
     item: str,
     member: str,
     neighbours: int,
     min_shared: int = 1,
-    busy_members: int = MASK_BITS,
-    block_size: int = 256,
+    limits: WorkLimits = WorkLimits(),
 ) -> DataFrame:
     """For each item, the `neighbours` others with the highest Jaccard similarity of audiences.
 
     Only pairs with at least `min_shared` common members count, and ties go to the lowest item.
-    Returns `item`, `rank`, `neighbour`, `shared` and `similarity`. `busy_members` and `block_size`
-    only move work around; they never change the result.
+    Returns `item`, `rank`, `neighbour`, `shared` and `similarity`.
     """
-    if min_shared < 1 or not 0 <= busy_members <= MASK_BITS:
+    if min_shared < 1 or not 0 <= limits.busy_members <= MASK_BITS:
         raise ValueError(f"min_shared must be positive and busy_members from 0 to {MASK_BITS}")
     named = memberships.select(F.col(item).alias("item"), F.col(member).alias("member"))
     edges = materialize(named.dropna().distinct())
     degrees = count_by(edges, "member", "degree")
-    busiest = degrees.orderBy(F.desc("degree"), "member").limit(busy_members).collect()
+    busy, quiet_degree = _busy_members(degrees, limits)
     # The busiest member has bit 0; members that are not busy get -1.
-    busy = F.lit([row.member for row in busiest]).cast(f"array<{dict(edges.dtypes)['member']}>")
-    edges = edges.withColumn("bit", (F.array_position(busy, F.col("member")) - 1).cast("int"))
+    busy_array = F.lit(busy).cast(f"array<{dict(edges.dtypes)['member']}>")
+    edges = edges.withColumn("bit", (F.array_position(busy_array, F.col("member")) - 1).cast("int"))
 
     mask = F.bit_or(F.when(F.col("bit") >= 0, F.expr("shiftleft(1L, bit)")))
     items = materialize(
@@ -55,18 +70,26 @@ def nearest_by_audience(
         .agg(F.count("*").alias("size"), or_zero(mask).alias("mask"))
         .where(F.col("size") >= min_shared)
     )
-    quiet_edges = lookup(edges.where(F.col("bit") < 0), items, "item")
-    counted = _counted_pairs(lookup(quiet_edges, degrees, "member"), min_shared, block_size)
-    masked = _pairs_by_mask(items, neighbours, min_shared)
-
-    # A pair found both ways has its full overlap in `counted`; in `masked` it can only be smaller.
-    shortlist = (
-        _best(counted, neighbours)
-        .unionByName(_best(masked, neighbours))
-        .groupBy("item", "neighbour", "sizes")
-        .agg(F.max("shared").alias("shared"))
-    )
-    return _best(shortlist, neighbours).select("item", "rank", "neighbour", "shared", "similarity")
+    quiet_edges = lookup(lookup(edges.where(F.col("bit") < 0), items, "item"), degrees, "member")
+    lists = _partner_lists(quiet_edges, limits.list_size)
+    thinned = _without_rare_partners(lists, min_shared, limits.sorted_partners // quiet_degree)
+    pairs = _counted_pairs(thinned, items, min_shared)
+    if len(busy) >= min_shared:
+        # A pair found both ways has its full overlap where it was counted; the other is smaller.
+        pairs = (
+            _best(pairs, neighbours)
+            .unionByName(_best(_pairs_by_mask(items, neighbours, min_shared), neighbours))
+            .groupBy("item", "neighbour", "sizes")
+            .agg(F.max("shared").alias("shared"))
+        )
+    return _best(pairs, neighbours).select("item", "rank", "neighbour", "shared", "similarity")
+
+
+def _busy_members(degrees: DataFrame, limits: WorkLimits) -> tuple[list, int]:
+    """The busy members, busiest first, and the most items that any other member has."""
+    top = degrees.orderBy(F.desc("degree"), "member").limit(limits.busy_members + 1).collect()
+    busy = [row.member for row in top[: limits.busy_members] if row.degree > limits.busy_above]
+    return busy, top[len(busy)].degree if len(top) > len(busy) else 1
 
 
 def _best(pairs: DataFrame, neighbours: int) -> DataFrame:
@@ -74,6 +97,10 @@ def _best(pairs: DataFrame, neighbours: int) -> DataFrame:
     return top_per_group(scored, ["item"], [F.desc("similarity"), "neighbour"], neighbours, "rank")
 
 
+def _item() -> Column:
+    return F.struct("item", "size", "mask")
+
+
 def _pair_figures() -> list[Column]:
     """For the items in columns `a` and `b`: their summed sizes and their common busy members."""
     return [
@@ -82,32 +109,59 @@ def _pair_figures() -> list[Column]:
     ]
 
 
-def _counted_pairs(edges: DataFrame, min_shared: int, block_size: int) -> DataFrame:
-    """The overlap, in both directions, of items that have a member in common who is not busy."""
-    block = F.pmod(F.xxhash64("item"), F.ceil(F.col("degree") / block_size)).alias("block")
-    blocks = edges.groupBy("member", block).agg(
-        F.collect_list(F.struct("item", "size", "mask")).alias("items")
+def _partner_lists(edges: DataFrame, list_size: int) -> DataFrame:
+    """For each item of a member, that member's higher items as lists of `partners`."""
+    part = F.pmod(F.xxhash64("item"), F.ceil(F.col("degree") / list_size)).alias("part")
+    parts = edges.groupBy("member", part).agg(F.collect_list(_item()).alias("items"))
+    others = parts.select(
+        "member", F.col("part").alias("other_part"), F.array_compact("items.item").alias("others")
     )
-    partners = blocks.toDF("member", "other_block", "other_items")
-    # Blocks are small but stand for much work, so Spark must not merge their partitions by size.
+    # Parts are small but stand for much work, so Spark must not merge their partitions by size.
     tasks = shuffle_partitions(edges.sparkSession)
+    return (
+        lookup(parts, others, "member")
+        .repartition(tasks, "member", "part", "other_part")
+        .select(F.inline("items"), "others")
+        .withColumn("partners", F.filter("others", lambda other: other > F.col("item")))
+        .drop("others")
+    )
+
+
+def _without_rare_partners(lists: DataFrame, min_shared: int, largest_size: int) -> DataFrame:
+    """The lists without the first `skipped` mentions of each partner.
+
+    As many are skipped as could not make a pair qualify even if it shared all the item's busy
+    members. Items with an audience above `largest_size` are not gathered, and skip none.
+    """
+    too_few = F.greatest(min_shared - 1 - F.bit_count("mask"), F.lit(0))
+    lists = lists.withColumn("skipped", F.when(F.col("size") <= largest_size, too_few).otherwise(0))
+    gathered = (
+        lists.where(F.col("skipped") > 0)
+        .groupBy("item", "size", "mask", "skipped")
+        .agg(F.sort_array(F.flatten(F.collect_list("partners"))).alias("partners"))
+    )
+    repeats = F.filter(
+        "partners", lambda partner, index: partner == F.get("partners", index + F.col("skipped"))
+    )
+    return gathered.withColumn("partners", repeats).unionByName(lists.where(F.col("skipped") == 0))
+
+
+def _counted_pairs(lists: DataFrame, items: DataFrame, min_shared: int) -> DataFrame:
+    """The overlap, in both directions, of items that have a member in common who is not busy."""
+    counts = (
+        lists.withColumn("partner", F.explode("partners"))
+        .groupBy("item", "size", "mask", "skipped", "partner")
+        .agg((F.count("*") + F.col("skipped")).alias("quiet"))
+        .select(_item().alias("a"), "partner", "quiet")
+    )
+    partners = items.select(F.col("item").alias("partner"), _item().alias("b"))
     overlaps = (
-        lookup(blocks, partners, "member")
-        .where(F.col("block") <= F.col("other_block"))
-        .repartition(tasks, "member", "block", "other_block")
-        .withColumn("a", F.explode("items"))
-        .withColumn("b", F.explode("other_items"))
-        .where((F.col("block") < F.col("other_block")) | (F.col("a.item") < F.col("b.item")))
-        .groupBy(
-            F.least("a.item", "b.item").alias("low"),
-            F.greatest("a.item", "b.item").alias("high"),
-            *_pair_figures(),
-        )
-        .count()
-        .withColumn("shared", F.col("shared") + F.col("count"))
+        lookup(counts, partners, "partner")
+        .select("a.item", "partner", "quiet", *_pair_figures())
+        .withColumn("shared", F.col("shared") + F.col("quiet"))
         .where(F.col("shared") >= min_shared)
     )
-    both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias("item", "neighbour")
+    both_ways = F.stack(F.lit(2), "item", "partner", "partner", "item").alias("item", "neighbour")
     return overlaps.select(both_ways, "sizes", "shared")
 
 
@@ -126,8 +180,7 @@ def _pairs_by_mask(items: DataFrame, neighbours: int, min_shared: int) -> DataFr
         all_bits = F.sequence(F.lit(0), F.lit(MASK_BITS - 1))
         bits = F.filter(all_bits, lambda bit: F.getbit("mask", bit) == 1)
         return df.select(
-            F.struct("item", "size", "mask").alias(name),
-            F.explode(F.slice(bits, min_shared, MASK_BITS)).alias("bit"),
+            _item().alias(name), F.explode(F.slice(bits, min_shared, MASK_BITS)).alias("bit")
         )
 
     return (

@@ -88,6 +88,11 @@ def plan_period_audit(
     return periods.plan_period_audit(history, SERVICE_OPENED, now.date())
 
 
+def plan_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's plan history without overlaps, and with equal neighbours merged."""
+    return periods.plan_timeline(DataFolder(spark, data_dir).plan_periods)
+
+
 def concurrent_views_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most devices that each account ever played on at once."""
     return sharing.concurrent_devices_peak(DataFolder(spark, data_dir).viewing_history)

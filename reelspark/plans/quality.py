@@ -20,6 +20,14 @@ def constraint_report(
     return count_violations(DataFolder(spark, data_dir).tables(), now)
 
 
+def review_constraint_report(
+    spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """How many submitted reviews break each rule of the review table."""
+    tables = DataFolder(spark, data_dir).tables(["users", "movies", "user_reviews"])
+    return count_violations(tables, now, only=["user_reviews"])
+
+
 def schema_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns found in the stored files, with their rules and defaults."""
     data = DataFolder(spark, data_dir)

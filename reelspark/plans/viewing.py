@@ -18,6 +18,11 @@ def users_statistic(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def views_beside_user_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each view's completion beside its user's mean, lowest and highest."""
+    return engagement.views_beside_user_figures(DataFolder(spark, data_dir).viewing_history)
+
+
 def users_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account with its numbers of devices and distinct views."""
     data = DataFolder(spark, data_dir)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from reelspark.functions.numbers import exact_mean, or_zero, two_decimals
 from reelspark.functions.times import instant, month_start, seconds_between
 from reelspark.operators.aggregates import count_by
+from reelspark.operators.hot_keys import hot_keys, per_key
 from reelspark.operators.joins import lookup
 from reelspark.reports.accounts import on_plan
 
@@ -23,6 +24,15 @@ def _watch_seconds() -> Column:
     return F.sum(seconds_between(F.col("start_time"), F.col("end_time")))
 
 
+def _user_figures(views: DataFrame, count: str) -> DataFrame:
+    return views.groupBy("user_id").agg(
+        F.count("*").alias(count),
+        F.avg("viewed_percentage").alias("avg_percentage"),
+        F.min("viewed_percentage").alias("min_percentage"),
+        F.max("viewed_percentage").alias("max_percentage"),
+    )
+
+
 def _joined_rows(count: str, *others: str) -> Column:
     """What a count becomes when its rows are outer-joined with other independent sets of rows."""
     product = F.col(count)
@@ -40,15 +50,9 @@ def users_statistic(
     run over every combination of the three, so 3 views on 2 devices give 6 and 6; they are
     multiplied out rather than joined.
     """
-    viewing = views.groupBy("user_id").agg(
-        F.count("*").alias("true_views"),
-        F.avg("viewed_percentage").alias("avg_percentage"),
-        F.min("viewed_percentage").alias("min_percentage"),
-        F.max("viewed_percentage").alias("max_percentage"),
-    )
     counts = watched, active, stored = ["true_views", "true_devices", "true_payment_methods"]
     return (
-        users.join(viewing, "user_id", "left")
+        users.join(_user_figures(views, watched), "user_id", "left")
         .join(count_by(devices.where("is_active"), "user_id", active), "user_id", "left")
         .join(count_by(payment_methods, "user_id", stored), "user_id", "left")
         .fillna(0, counts)
@@ -69,13 +73,27 @@ def users_statistic(
     )
 
 
+def views_beside_user_figures(views: DataFrame) -> DataFrame:
+    """Each view row with a user, beside that user's number of views and range of completion.
+
+    This is what aggregates over a window by user give, without moving a user's views to one task.
+    """
+    figures = _user_figures(views, "user_views")
+    shown = views.select("user_id", "view_id", "viewed_percentage")
+    return lookup(shown, figures, "user_id", hot=hot_keys(views, "user_id"))
+
+
 def users_summary(users: DataFrame, devices: DataFrame, views: DataFrame) -> DataFrame:
     """Each account with its numbers of devices and of distinct views."""
-    distinct_views = views.select("user_id", "view_id").distinct()
+    view_counts = per_key(
+        views.select("user_id", "view_id"),
+        "user_id",
+        lambda rows: count_by(rows.distinct(), "user_id", "total_views"),
+    )
     return (
         users.select("user_id", "email", "full_name", "subscription_type", "registration_date")
         .join(count_by(devices, "user_id", "device_count"), "user_id", "left")
-        .join(count_by(distinct_views, "user_id", "total_views"), "user_id", "left")
+        .join(view_counts, "user_id", "left")
         .fillna(0, ["device_count", "total_views"])
     )
 

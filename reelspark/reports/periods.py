@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,10 +10,14 @@ from pyspark.sql import functions as F
 
 from reelspark.functions.numbers import or_zero
 from reelspark.functions.times import month_start
+from reelspark.operators.hot_keys import per_key
 from reelspark.operators.intervals import intersect_periods
 
 START, END = "valid_from_dttm", "valid_to_dttm"
 
+# A day number beyond that of any date, which stands for an open bound.
+_OPEN = 2**32
+
 
 def plan_billing_overlap(plan_periods: DataFrame, billing_periods: DataFrame) -> DataFrame:
     """The spans in which one of a user's plans and one of their billing cycles both held."""
@@ -64,43 +69,82 @@ def plan_period_audit(plan_periods: DataFrame, first_day: date, last_day: date)
     )
 
 
-def views_by_plan_in_force(views: DataFrame, plan_periods: DataFrame) -> DataFrame:
-    """Distinct views per month and the plan their user had that day, or 'none'.
+def plan_timeline(plan_periods: DataFrame) -> DataFrame:
+    """Each user's plan history as the fewest periods that do not overlap; a null bound is open.
 
-    Among periods that hold the day, the latest start wins, then the lowest name. Views are reduced
-    to one row per user and day, and periods to one per user, start and plan, so the calendar
-    bounds the work for any one user.
+    Among periods that hold a day, the latest start wins, then the lowest name. The winner can only
+    change on a day on which a period starts or has just ended, so only those days are examined.
+    Periods are first reduced to one per start and plan, so the calendar bounds a user's work.
     """
-    user_days = (
-        views.where(F.col("start_time").isNotNull())
-        .select("view_id", "user_id", F.to_date("start_time").alias("day"), "viewed_percentage")
-        .distinct()
-        .groupBy("user_id", "day")
-        .agg(
-            F.count("*").alias("views"),
-            F.sum("viewed_percentage").alias("percent_sum"),
-            F.count("viewed_percentage").alias("percent_count"),
-        )
-    )
+    first, beyond, day = F.col("first"), F.col("beyond"), F.col("day")
+    day_after = F.coalesce(F.unix_date(END).cast("bigint") + 1, F.lit(_OPEN))
     spans = (
         plan_periods.dropna(subset=["user_id", "plan_name"])
-        .groupBy(
-            F.col("user_id").alias("holder"),
-            F.coalesce(F.unix_date(START), F.lit(-(2**32))).alias("first"),
+        .withColumn("first", F.coalesce(F.unix_date(START), F.lit(-_OPEN)))
+        .groupBy("user_id", "first", "plan_name")
+        .agg(F.max(day_after).alias("beyond"))
+        .repartition("user_id")
+    )
+    turning_days = spans.select("user_id", F.explode(F.array(first, beyond)).alias("day"))
+    holds_day = (F.col("user_id") == F.col("holder")) & (first <= day) & (day < beyond)
+    by_day = Window.partitionBy("user_id").orderBy("day")
+    next_change = F.lead("day").over(by_day)
+    return (
+        turning_days.distinct()
+        .join(spans.withColumnRenamed("user_id", "holder"), holds_day, "left")
+        .groupBy("user_id", "day")
+        .agg(F.min(F.struct(-first, "plan_name"))["plan_name"].alias("plan_name"))
+        .withColumn("unchanged", F.col("plan_name").eqNullSafe(F.lag("plan_name").over(by_day)))
+        .where(~F.col("unchanged"))
+        .select(
+            "user_id",
             "plan_name",
+            F.date_from_unix_date(F.when(F.abs(day) < _OPEN, day)).alias(START),
+            F.date_from_unix_date(F.when(next_change < _OPEN, next_change - 1)).alias(END),
         )
-        .agg(F.max(F.coalesce(F.unix_date(END), F.lit(2**32))).alias("last"))
+        .where(F.col("plan_name").isNotNull())
     )
-    holds_day = F.unix_date("day").between(F.col("first"), F.col("last"))
-    winner = F.min(F.struct(-F.col("first"), "plan_name"))["plan_name"]
-    return (
-        user_days.join(spans, (F.col("user_id") == F.col("holder")) & holds_day, "left")
-        .groupBy(user_days.columns)
-        .agg(F.coalesce(winner, F.lit("none")).alias("plan_name"))
-        .groupBy(month_start("day").alias("month_start"), "plan_name")
-        .agg(
-            F.sum("views").alias("view_count"),
-            F.count_distinct("user_id").alias("viewer_count"),
-            F.try_divide(F.sum("percent_sum"), F.sum("percent_count")).alias("avg_completion"),
+
+
+def views_by_plan_in_force(
+    views: DataFrame, plan_periods: DataFrame, hot: Sequence | None = None
+) -> DataFrame:
+    """Distinct views per month and the plan that the `plan_timeline` has that day, or 'none'.
+
+    Views are reduced to one row per user and day before they meet the timeline. `hot` is as for
+    `split_hot`.
+    """
+    day = F.col("day")
+    timeline = plan_timeline(plan_periods).withColumnRenamed("user_id", "holder")
+    in_force = (F.col("user_id") == F.col("holder")) & day.between(
+        F.coalesce(START, day), F.coalesce(END, day)
+    )
+    group = ["month_start", "plan_name"]
+    sums = [F.sum(name).alias(name) for name in ("view_count", "percent_sum", "percent_count")]
+
+    def per_viewer(rows: DataFrame) -> DataFrame:
+        return (
+            rows.distinct()
+            .groupBy("user_id", "day")
+            .agg(
+                F.count("*").alias("view_count"),
+                F.sum("viewed_percentage").alias("percent_sum"),
+                F.count("viewed_percentage").alias("percent_count"),
+            )
+            .join(timeline, in_force, "left")
+            .fillna("none", ["plan_name"])
+            .withColumn("month_start", month_start(day))
+            .groupBy("user_id", *group)
+            .agg(*sums)
         )
+
+    dated = views.where(F.col("start_time").isNotNull()).select(
+        "view_id", "user_id", F.to_date("start_time").alias("day"), "viewed_percentage"
+    )
+    completion = F.try_divide("percent_sum", "percent_count").alias("avg_completion")
+    return (
+        per_key(dated, "user_id", per_viewer, hot)
+        .groupBy(group)
+        .agg(*sums, F.count("user_id").alias("viewer_count"))
+        .select(*group, "view_count", "viewer_count", completion)
     )

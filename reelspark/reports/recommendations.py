@@ -7,7 +7,8 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelspark.operators.joins import hot_values, lookup, union_all
+from reelspark.operators.hot_keys import hot_keys
+from reelspark.operators.joins import lookup, union_all
 from reelspark.operators.ordering import number_rows, top_per_group
 from reelspark.operators.similarity import nearest_by_audience
 from reelspark.reports.catalogue import busiest_director
@@ -24,8 +25,7 @@ def similar_movies(
     movies: DataFrame, views: DataFrame, partners: int = 5, min_shared: int = 3
 ) -> DataFrame:
     """For each movie, those whose audiences overlap most with its own. Every viewer counts."""
-    hits = hot_values(views, ["movie_id"])["movie_id"]
-    watched = lookup(views, movies.select("movie_id"), "movie_id", "left_semi", hits)
+    watched = lookup(views, movies, "movie_id", "left_semi", hot_keys(views, "movie_id"))
     nearest = nearest_by_audience(watched, "movie_id", "user_id", partners, min_shared)
     return nearest.toDF(
         "movie_id", "similar_rank", "similar_movie_id", "shared_viewers", "similarity"
@@ -55,7 +55,7 @@ def director_picks(
     )
     watched = views.select("user_id", "movie_id").dropna()
     is_long = F.col("shelf_length") > _MASK_SLOTS
-    hits = hot_values(watched, ["movie_id"])["movie_id"]
+    hits = hot_keys(watched, "movie_id")
     unseen = _unseen_by_mask(lookup(watched, shelved.where(~is_long), "movie_id", hot=hits), picks)
     if not shelves.where(is_long).isEmpty():
         seen = lookup(watched.distinct(), shelved.where(is_long), "movie_id")

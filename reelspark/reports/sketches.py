@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.functions.times import month_start, seconds_between
-from reelspark.operators.joins import hot_values, lookup
+from reelspark.operators.hot_keys import hot_keys
+from reelspark.operators.joins import lookup
 
 # 2**14 registers: at most 16 kB per sketch, for a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -58,7 +59,7 @@ def watch_time_quantiles(views: DataFrame, devices: DataFrame, accuracy: int = 2
     )
     types = devices.select("device_id", "device_type").dropna()
     return (
-        lookup(timed, types, "device_id", hot=hot_values(views, ["device_id"])["device_id"])
+        lookup(timed, types, "device_id", hot=hot_keys(views, "device_id"))
         .groupBy("month_start", "device_type")
         .agg(
             F.count("*").alias("view_count"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from reelspark.functions.times import second_number, viewing_time, viewing_time_text
 from reelspark.operators.duplicates import keep_first
-from reelspark.operators.hot_keys import by_key_size
-from reelspark.operators.joins import HOT_ABOVE, hot_values, lookup
+from reelspark.operators.hot_keys import hot_keys, split_hot
+from reelspark.operators.joins import lookup, union_all
+from reelspark.sources.scratch import materialize
 
 SESSION_PAUSE = timedelta(minutes=30)
 
@@ -37,45 +39,70 @@ def viewing_time_labels(views: DataFrame) -> DataFrame:
 
 
 def viewing_chains(
-    views: DataFrame, users: DataFrame, movies: DataFrame, max_length: int = 3
+    views: DataFrame,
+    users: DataFrame,
+    movies: DataFrame,
+    max_length: int = 3,
+    hot: Sequence | None = None,
 ) -> DataFrame:
     """Per user, a chain of views with the title that began it.
 
     The first link is the user's lowest `view_id`; each further link is the lowest `view_id` among
     their views that start later than the link before. A link with an unknown movie gives no row
-    but keeps its number. Each link costs one aggregation, and no user's views are ever gathered.
+    but keeps its number. `hot` is as for `split_hot`.
     """
     if max_length < 1:
         raise ValueError("a chain has at least one link")
-    fields = ["view_id", "start_time", "movie_id"]
-    candidates = views.where(F.col("user_id").isNotNull()).select("user_id", *fields)
-    chains = candidates.groupBy("user_id").agg(
-        *(F.min_by(name, "view_id").alias(f"{name}_1") for name in fields)
+    candidates = views.where(F.col("user_id").isNotNull()).select(
+        "user_id", "view_id", "start_time", "movie_id"
     )
-    hot_users = hot_values(candidates, ["user_id"])["user_id"]
-    for length in range(2, max_length + 1):
-        later_id = F.when(F.col("start_time") > F.col(f"start_time_{length - 1}"), F.col("view_id"))
-        chains = (
-            lookup(candidates, chains, "user_id", hot=hot_users)
-            .groupBy(chains.columns)
-            .agg(*(F.min_by(name, later_id).alias(f"{name}_{length}") for name in fields))
-        )
-    links = [
-        F.struct(
-            F.lit(length).alias("chain_length"),
-            *(F.col(f"{name}_{length}").alias(name) for name in fields),
+    hot = hot_keys(candidates, "user_id") if hot is None else hot
+    links = split_hot(
+        candidates,
+        "user_id",
+        lambda rows: _links_in_one_pass(rows, max_length),
+        lambda rows: _links_one_by_one(rows, max_length, hot),
+        hot,
+    )
+    titles = movies.select("movie_id", "title", F.lit(True).alias("known"))
+    in_order = Window.partitionBy("user_id").orderBy("chain_length")
+    return (
+        lookup(links, titles, "movie_id", "left")
+        .withColumn("root_title", F.first("title").over(in_order))
+        .where("known")
+        .join(users.select("user_id", "full_name"), "user_id")
+        .select(
+            "user_id", "chain_length", "full_name", "view_id", "start_time", "title", "root_title"
         )
-        for length in range(1, max_length + 1)
-    ]
-    titles = movies.select("movie_id", "title")
-    named = chains.join(users.select("user_id", "full_name"), "user_id")
-    rooted = lookup(named, titles.toDF("movie_id_1", "root_title"), "movie_id_1", "left")
-    rows = rooted.select("user_id", "full_name", "root_title", F.inline(F.array(*links)))
-    return lookup(rows, titles, "movie_id").select(
-        "user_id", "chain_length", "full_name", "view_id", "start_time", "title", "root_title"
     )
 
 
+def _links_in_one_pass(views: DataFrame, max_length: int) -> DataFrame:
+    """Read in the order of their ids, the links are the views that start after all before them."""
+    by_id = Window.partitionBy("user_id").orderBy("view_id")
+    earlier = by_id.rowsBetween(Window.unboundedPreceding, -1)
+    is_first = F.count("*").over(earlier) == 0
+    goes_on = F.first("start_time").over(earlier).isNotNull()
+    is_latest = F.col("start_time") > F.max("start_time").over(earlier)
+    return (
+        views.withColumn("is_link", is_first | (goes_on & is_latest))
+        .where("is_link")
+        .select(*views.columns, F.row_number().over(by_id).alias("chain_length"))
+        .where(F.col("chain_length") <= max_length)
+    )
+
+
+def _links_one_by_one(views: DataFrame, max_length: int, hot: Sequence) -> DataFrame:
+    """One aggregation per link, which never gathers a user's views."""
+    links, later = [], views
+    for length in range(1, max_length + 1):
+        link = materialize(keep_first(later, ["user_id"], "view_id"))
+        links.append(link.withColumn("chain_length", F.lit(length)))
+        after = link.select("user_id", F.col("start_time").alias("after"))
+        later = lookup(views, after, "user_id", hot=hot).where("start_time > after").drop("after")
+    return union_all(links)
+
+
 def view_spans(views: DataFrame) -> DataFrame:
     """The views that can belong to a session, with a missing or early end moved to the start."""
     return views.dropna(subset=["user_id", "start_time"]).select(
@@ -88,7 +115,7 @@ def view_spans(views: DataFrame) -> DataFrame:
 
 
 def viewing_sessions(
-    spans: DataFrame, pause: timedelta = SESSION_PAUSE, hot_above: int = HOT_ABOVE
+    spans: DataFrame, pause: timedelta = SESSION_PAUSE, hot: Sequence | None = None
 ) -> DataFrame:
     """Group distinct `view_spans` into sittings, separated by more than `pause` without a view.
 
@@ -113,7 +140,7 @@ def viewing_sessions(
         placed = lookup(per_movie, _with_session_start(cells, pause), ["user_id", "cell"])
         return _session_figures(placed)
 
-    return by_key_size(spans, "user_id", view_by_view, cell_by_cell, hot_above)
+    return split_hot(spans, "user_id", view_by_view, cell_by_cell, hot)
 
 
 def _with_session_start(spans: DataFrame, pause: timedelta) -> DataFrame:

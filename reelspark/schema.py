@@ -47,10 +47,11 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A table; its first column identifies its rows."""
+    """A table; its first column identifies its rows, as do the columns `unique_together`."""
 
     name: str
     fields: tuple[Field, ...]
+    unique_together: tuple[str, ...] = ()
 
     @property
     def key(self) -> str:
@@ -64,6 +65,12 @@ class Table:
     def foreign_keys(self) -> list[Field]:
         return [field for field in self.fields if field.parent]
 
+    @property
+    def unique_keys(self) -> list[tuple[str, ...]]:
+        """The single columns and the combination whose values must not repeat, the id first."""
+        single = [(field.name,) for field in self.fields if field.unique]
+        return single + ([self.unique_together] if self.unique_together else [])
+
     @property
     def schema(self) -> T.StructType:
         """The Spark schema. All columns are nullable, so that raw rows can be read and judged."""
@@ -99,8 +106,8 @@ def _primary_key(name: str) -> Field:
     return Field(name, BIGINT, required=True, unique=True)
 
 
-def _table(name: str, *fields: Field) -> Table:
-    return Table(name, fields)
+def _table(name: str, *fields: Field, unique_together: tuple[str, ...] = ()) -> Table:
+    return Table(name, fields, unique_together)
 
 
 _USER = Field("user_id", BIGINT, required=True, parent="users")
@@ -184,6 +191,7 @@ USER_REVIEWS = _table(
     Field("rating", INT, required=True, check=_between(1, 10)),
     Field("review_text", TEXT),
     Field("created_at", TIMESTAMP, default="current_timestamp"),
+    unique_together=("user_id", "movie_id"),
 )
 
 MOVIE_FEED = _table("movie_feed", Field("line_no", BIGINT), Field("csv_line", TEXT))

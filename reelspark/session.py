@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -59,6 +60,9 @@ def concurrently(
     if len(items) < 2:
         return {item: action(item) for item in items}
     with ThreadPoolExecutor(len(items)) as pool:
-        # Wrapping once per item gives each thread its own copy of the job properties.
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        # Each thread gets its own copy of the caller's job properties and context variables.
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
     return {item: future.result() for item, future in zip(items, futures)}

@@ -9,7 +9,7 @@ from __future__ import annotations
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 # A file with line breaks inside fields is read by one task, so no file may grow without limit.
 ROWS_PER_FILE = 1_000_000
@@ -35,12 +35,16 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a CSV file or folder; a wrong header or a field of the wrong type fails the job."""
+    """Read a CSV file or folder; a wrong header or a field of the wrong type fails the job.
+
+    Only text can hold line breaks. The files of a table without any, such as the viewing history,
+    are split among tasks however large they are.
+    """
     return (
         spark.read.schema(schema)
         .options(
             **_DIALECT,
-            multiLine=True,
+            multiLine=any(isinstance(column.dataType, StringType) for column in schema),
             mode="FAILFAST",
             enforceSchema=False,
             unescapedQuoteHandling="RAISE_ERROR",

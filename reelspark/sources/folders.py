@@ -11,6 +11,7 @@ class Folder:
     """Listing a folder, and reading and writing the small text files in it."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._jvm = spark._jvm
         self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -43,12 +44,19 @@ class Folder:
         if self.holds(name) or not self._system.rename(draft, self._entry(name)):
             raise FileExistsError(f"another writer has created {self._entry(name)}")
 
-    def temporary_subfolder(self) -> str:
-        """Create a subfolder with a new name, which is removed when the application ends."""
-        created = self._entry(f"reelspark-{uuid4().hex}")
-        self._system.mkdirs(created)
-        self._system.deleteOnExit(created)
-        return created.toString()
-
     def _entry(self, name: str):
         return self._path.suffix(f"/{name}")
+
+
+class TemporaryFolder(Folder):
+    """A folder created under a new name in `parent`, and removed at the application's end."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/reelspark-{uuid4().hex}")
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder before the application ends."""
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

@@ -4,15 +4,21 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelspark.sources.folders import Folder
+from reelspark.sources.folders import TemporaryFolder
+from reelspark.sources.parquet_files import write_parquet
+
+_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder under `spark.checkpoint.dir` that lasts as long as the application.
+    """A new folder under `spark.checkpoint.dir`, for as long as the application or `scratch_scope`.
 
     Only a local session may leave the setting out; it then uses the machine's temporary folder.
     """
@@ -21,7 +27,18 @@ def scratch_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         shared = Path(tempfile.gettempdir()).as_uri()
-    return Folder(spark, shared).temporary_subfolder()
+    folder = TemporaryFolder(spark, shared)
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in this block at its end, so that a stream hoards none."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -32,5 +49,5 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    df.write.parquet(path)
+    write_parquet(df, path)
     return spark.read.schema(df.schema).parquet(path)

@@ -8,6 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from reelspark.schema import BASE_TABLES, TABLES
+from reelspark.sources.folders import Folder
 from reelspark.sources.warehouse import Warehouse
 
 
@@ -27,6 +28,12 @@ class DataFolder:
             raise AttributeError(f"no table is called {name!r}")
         return self.table(name)
 
+    def names(self) -> list[str]:
+        """The tables that are present."""
+        entries = Folder(self.spark, self.path).names()
+        plain = [name for name in TABLES if f"{name}.parquet" in entries]
+        return sorted({*plain, *self._warehouse.folders()})
+
     def locations(self, name: str) -> list[str]:
         return self._warehouse.folders().get(name, [f"{self.path}/{name}.parquet"])
 

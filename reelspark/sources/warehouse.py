@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from reelspark.session import concurrently, literal_rows
 from reelspark.sources.folders import Folder
+from reelspark.sources.parquet_files import write_parquet
 from reelspark.sources.scratch import materialize
 
 
@@ -117,9 +118,9 @@ class Warehouse:
         folder = f"data/{uuid4().hex}"
         path = f"{self.root}/{folder}"
         if partitioning is None:
-            df.write.parquet(path)
+            write_parquet(df, path)
             return Files(df.schema.toNullable(), (folder,))
-        df.withColumn(*partitioning).write.partitionBy(partitioning.name).parquet(path)
+        write_parquet(df.withColumn(*partitioning), path, partitioning.name)
         parts = Folder(self.spark, path).names()
         return Files(df.schema.toNullable(), tuple(f"{folder}/{part}" for part in parts))
 

@@ -32,7 +32,7 @@ def track_sessions(
     """
 
     def changes_for(batch: DataFrame) -> Changes:
-        fresh = warehouse.stage(unhandled(warehouse, view_spans(batch), "view_id", [SESSION_VIEWS]))
+        fresh = warehouse.stage(unhandled(warehouse, batch, "view_id", [SESSION_VIEWS]))
         spans, reopened = warehouse.read(fresh), None
         if warehouse.has(SESSIONS):
             reopened = _sessions_near(warehouse.read(SESSIONS), spans, pause)
@@ -46,7 +46,7 @@ def track_sessions(
         )
         return Changes(replace={SESSIONS: table}, append={SESSION_VIEWS: fresh})
 
-    return follow(views, warehouse, SESSIONS, changes_for, every)
+    return follow(view_spans(views), warehouse, SESSIONS, changes_for, every)
 
 
 def _sessions_near(sessions: DataFrame, spans: DataFrame, pause: timedelta) -> DataFrame:

@@ -31,10 +31,10 @@ def track_popular_movies(
 ) -> StreamingQuery:
     """Keep `popular_movies_live`: views, completion and the last view of each well-rated movie."""
     counted = f"{POPULAR}_views"
+    needed = views.select("view_id", "movie_id", "start_time", "viewed_percentage")
 
     def changes_for(batch: DataFrame) -> Changes:
-        needed = batch.select("view_id", "movie_id", "start_time", "viewed_percentage")
-        fresh = warehouse.stage(unhandled(warehouse, needed, "view_id", [counted]))
+        fresh = warehouse.stage(unhandled(warehouse, batch, "view_id", [counted]))
         well_rated = warehouse.read("movies").where(F.col("imdb_rating") > rated_above)
         gains = (
             warehouse.read(fresh)
@@ -55,7 +55,7 @@ def track_popular_movies(
         table = warehouse.stage_upsert(POPULAR, rows, ["movie_id"], by_hash("movie_id", buckets))
         return Changes(replace={POPULAR: table}, append={counted: fresh})
 
-    return follow(views, warehouse, POPULAR, changes_for, every)
+    return follow(needed, warehouse, POPULAR, changes_for, every)
 
 
 def track_daily_activity(
@@ -66,17 +66,17 @@ def track_daily_activity(
     A batch rewrites only the months that its views started in.
     """
     counted, key = f"{DAILY}_views", ["view_date", "device_type"]
+    start = F.col("start_time")
+    needed = views.where(start.isNotNull()).select(
+        "view_id",
+        "device_id",
+        F.to_date(start).alias("view_date"),
+        F.greatest(seconds_between(start, F.col("end_time")), F.lit(0)).alias("seconds"),
+        (F.col("created_at") - start > F.lit(LATE_AFTER)).alias("late"),
+    )
 
     def changes_for(batch: DataFrame) -> Changes:
-        start = F.col("start_time")
-        needed = batch.where(start.isNotNull()).select(
-            "view_id",
-            "device_id",
-            F.to_date(start).alias("view_date"),
-            F.greatest(seconds_between(start, F.col("end_time")), F.lit(0)).alias("seconds"),
-            (F.col("created_at") - start > F.lit(LATE_AFTER)).alias("late"),
-        )
-        fresh = warehouse.stage(unhandled(warehouse, needed, "view_id", [counted]))
+        fresh = warehouse.stage(unhandled(warehouse, batch, "view_id", [counted]))
         types = warehouse.read("devices").select("device_id", "device_type")
         gains = (
             lookup(warehouse.read(fresh), types, "device_id", "left")
@@ -92,7 +92,7 @@ def track_daily_activity(
         table = warehouse.stage_upsert(DAILY, rows, key, by_month("view_date"))
         return Changes(replace={DAILY: table}, append={counted: fresh})
 
-    return follow(views, warehouse, DAILY, changes_for, every)
+    return follow(needed, warehouse, DAILY, changes_for, every)
 
 
 def _added_to_stored(

@@ -41,3 +41,11 @@ def test_stored_tables_can_be_listed_and_shown(odd_dir, target, capsys):
     main(["show", target, "--table", "feed_rejects", "--show", "100"])
     printed = capsys.readouterr().out
     assert "feed_movies" in printed and "broken_quoting" in printed
+
+
+def test_sql_sees_plain_and_stored_tables(odd_dir, target, capsys):
+    main(["sql", odd_dir, "--query", "SELECT count(*) || ' accounts' FROM users_summary"])
+    main(["movie_insert_defaults", odd_dir, "--target", target, "--show", "0"])
+    main(["sql", target, "--query", "SELECT max(movie_id) || ' is new' FROM movies"])
+    printed = capsys.readouterr().out
+    assert "60 accounts" in printed and "31 is new" in printed

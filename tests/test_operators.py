@@ -17,7 +17,7 @@ from reelspark.operators.joins import lookup
 from reelspark.operators.ordering import descending, number_rows, with_previous
 from reelspark.operators.quantified import greater_than_all
 from reelspark.operators.sampling import sample_pairs
-from reelspark.operators.similarity import nearest_by_audience
+from reelspark.operators.similarity import WorkLimits, nearest_by_audience
 from reelspark.schema import DEVICES
 from reelspark.session import literal_rows
 from tests.support import NOW, assert_same_rows, rows, table
@@ -38,15 +38,15 @@ def test_number_rows_counts_across_partitions(spark, rng):
     assert_same_rows(number_rows(df, [descending("value"), "tag"], "n", start=2**40), expected)
 
 
-@pytest.mark.parametrize("hot_above", [0, 80, 1000])
-def test_with_previous_follows_a_key_across_partitions(spark, rng, hot_above):
+@pytest.mark.parametrize("hot", [[1, 2, 3], [1], []])
+def test_with_previous_follows_a_key_across_partitions(spark, rng, hot):
     events = [(rng.choice([1, 1, 1, 2, 3]), at, rng.choice(["a", "b", None])) for at in range(200)]
     expected, last = [], {}
     for key, at, value in events:
         expected.append((key, at, value, last.get(key)))
         last[key] = value
     df = literal_rows(spark, rng.sample(events, len(events)), "key int, at int, value string")
-    assert_same_rows(with_previous(df, "key", ["at"], "value", "before", hot_above), expected)
+    assert_same_rows(with_previous(df, "key", ["at"], "value", "before", hot), expected)
 
 
 def test_lookup_refuses_keys_of_different_types(spark):
@@ -106,8 +106,10 @@ def test_intersect_periods(spark, rng, crowd):
     assert_same_rows(intersect_periods(*sides, "key", "first", "last", crowd), expected)
 
 
-@pytest.mark.parametrize(("slices", "hot_above"), [(2, 0), (7, 0), (512, 0), (8, 150), (8, 1000)])
-def test_peak_overlap(spark, rng, slices, hot_above):
+@pytest.mark.parametrize(
+    ("slices", "hot"), [(2, [1, 2, 3]), (7, [1, 2, 3]), (512, [1, 2, 3]), (8, [1]), (8, [])]
+)
+def test_peak_overlap(spark, rng, slices, hot):
     spans = []
     for _ in range(400):
         start = datetime(2024, 3, 9) + timedelta(minutes=10 * rng.randrange(400))
@@ -122,7 +124,7 @@ def test_peak_overlap(spark, rng, slices, hot_above):
         fewest, moment = min((-running(key, span[2]), span[2]) for span in spans)
         expected.append((key, -fewest, moment))
     df = literal_rows(spark, spans, "key int, member int, start timestamp_ntz, end timestamp_ntz")
-    assert_same_rows(peak_overlap(df, "key", "member", "start", "end", slices, hot_above), expected)
+    assert_same_rows(peak_overlap(df, "key", "member", "start", "end", slices, hot), expected)
 
 
 def test_connected_components(spark, rng):
@@ -135,9 +137,17 @@ def test_connected_components(spark, rng):
 
 
 @pytest.mark.parametrize(
-    ("min_shared", "busy_members", "block_size"), [(3, 0, 4), (3, 6, 256), (3, 64, 2), (1, 4, 256)]
+    ("min_shared", "limits"),
+    [
+        (3, WorkLimits(busy_members=0, list_size=4)),
+        (3, WorkLimits(busy_members=6, busy_above=0)),
+        (3, WorkLimits(busy_members=64, busy_above=0, list_size=2)),
+        (1, WorkLimits(busy_members=4, busy_above=0)),
+        (6, WorkLimits(busy_members=4, busy_above=0)),
+        (6, WorkLimits(busy_members=1, busy_above=0, sorted_partners=8 * 71)),
+    ],
 )
-def test_nearest_by_audience_is_exact(spark, rng, min_shared, busy_members, block_size):
+def test_nearest_by_audience_is_exact(spark, rng, min_shared, limits):
     reach = [1.0] * 3 + [0.6] * 3 + [0.04] * 80
     edges = [(i, m) for m, share in enumerate(reach) for i in range(70) if rng.random() < share]
     edges += [(70, 0), (70, 1), (71, 50)]
@@ -154,7 +164,7 @@ def test_nearest_by_audience_is_exact(spark, rng, min_shared, busy_members, bloc
         for rank, (distance, other, shared) in enumerate(sorted(scored)[:4], 1):
             expected.append((item, rank, other, shared, -distance))
     df = literal_rows(spark, edges + edges[:50] + [(1, None), (None, 1)], "i bigint, m bigint")
-    nearest = nearest_by_audience(df, "i", "m", 4, min_shared, busy_members, block_size)
+    nearest = nearest_by_audience(df, "i", "m", 4, min_shared, limits)
     assert_same_rows(nearest, expected)
 
 

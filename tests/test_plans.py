@@ -24,6 +24,7 @@ ROWS_WITHOUT_INPUT = {
     "password_rule_failures": 4,
     "per_user_averages": 1,
     "report_suite_run": 6,
+    "review_constraint_report": 8,
     "schema_metadata": 40,
     "table_counts": 1,
 }

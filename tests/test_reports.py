@@ -1,5 +1,6 @@
 """Hand-computed cases, and parameters other than the defaults."""
 
+from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -8,7 +9,7 @@ import pytest
 from reelspark.plans import equivalent_sql
 from reelspark.reports import accounts, engagement, periods, popularity, recommendations, viewing
 from reelspark.sources.tables import DataFolder
-from tests.support import assert_matches_sql, rows, table
+from tests.support import assert_matches_sql, records, rows, table
 
 
 def movies_by(spark, director, *titles):
@@ -57,8 +58,9 @@ def test_daily_activity_of_one_user(spark):
     assert rows(engagement.user_daily_activity(views, user_id=0)) == [(0, None, 1, None, 0.0)]
 
 
+@pytest.mark.parametrize("hot", [[], [1]])
 @pytest.mark.parametrize(("length", "chain"), [(1, [1]), (3, [1, 2, 4]), (6, [1, 2, 4, 6])])
-def test_a_chain_takes_the_lowest_later_id_not_the_next_time(spark, length, chain):
+def test_a_chain_takes_the_lowest_later_id_not_the_next_time(spark, length, chain, hot):
     views = [
         {"view_id": view_id, "user_id": 1, "movie_id": 1, "start_time": datetime(2024, 1, day)}
         for view_id, day in enumerate([1, 4, 2, 5, 5, 9], 1)
@@ -68,6 +70,7 @@ def test_a_chain_takes_the_lowest_later_id_not_the_next_time(spark, length, chai
         table(spark, "users", {"user_id": 1}),
         movies_by(spark, "x", "A"),
         length,
+        hot,
     )
     assert rows(chains.select("chain_length", "view_id")) == list(enumerate(chain, 1))
 
@@ -100,8 +103,40 @@ def test_director_picks_skip_long_runs_of_seen_movies(spark, length):
     assert rows(picks) == [(1, k, n, "t", "x", length - 6) for k, n in enumerate(unseen[:5], 1)]
 
 
+def test_the_timeline_returns_to_an_outer_period(spark):
+    def day(number):
+        return number and date(2024, 1, number)
+
+    spans = [("basic", None, 20), ("premium", 5, 9), ("basic", 21, 22), ("standard", 25, None)]
+    spans += [("premium", 25, 26), ("premium", 24, 23), (None, 1, 31)]
+    fields = ("user_id", "plan_name", "valid_from_dttm", "valid_to_dttm")
+    history = [dict(zip(fields, (1, plan, day(first), day(last)))) for plan, first, last in spans]
+    assert rows(periods.plan_timeline(table(spark, "plan_periods", *history))) == [
+        (1, "basic", None, day(4)),
+        (1, "basic", day(10), day(22)),
+        (1, "premium", day(5), day(9)),
+        (1, "premium", day(25), day(26)),
+        (1, "standard", day(27), None),
+    ]
+
+
+REPORTS_WITH_HOT_USERS = {
+    "viewing_sessions_stream": lambda data, hot: viewing.viewing_sessions(
+        viewing.view_spans(data.viewing_history).distinct(), hot=hot
+    ),
+    "viewing_chains": lambda data, hot: viewing.viewing_chains(
+        data.viewing_history, data.users, data.movies, hot=hot
+    ),
+    "views_by_plan_in_force": lambda data, hot: periods.views_by_plan_in_force(
+        data.viewing_history, data.plan_periods, hot
+    ),
+}
+
+
 @pytest.mark.parametrize("hot_above", [0, 50])
-def test_sessions_of_hot_users_follow_the_same_rules(spark, data_dir, hot_above):
-    spans = viewing.view_spans(DataFolder(spark, data_dir).viewing_history).distinct()
-    sessions = viewing.viewing_sessions(spans, hot_above=hot_above)
-    assert_matches_sql(sessions, data_dir, equivalent_sql()["viewing_sessions_stream"])
+@pytest.mark.parametrize("name", REPORTS_WITH_HOT_USERS)
+def test_hot_users_follow_the_same_rules(spark, data_dir, name, hot_above):
+    counts = Counter(view["user_id"] for view in records(data_dir, "viewing_history"))
+    hot = [user_id for user_id, views in counts.items() if views > hot_above]
+    result = REPORTS_WITH_HOT_USERS[name](DataFolder(spark, data_dir), hot)
+    assert_matches_sql(result, data_dir, equivalent_sql()[name])

@@ -1,10 +1,11 @@
+from pathlib import Path
 from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from reelspark.session import literal_rows
-from reelspark.sources.scratch import materialize, scratch_folder
+from reelspark.session import concurrently, literal_rows
+from reelspark.sources.scratch import materialize, scratch_folder, scratch_scope
 from reelspark.sources.warehouse import Changes, Warehouse, by_hash
 from tests.support import rows, stopped_before_commit
 
@@ -81,6 +82,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
+    earlier = scratch_folder(spark)
+    with scratch_scope():
+        made = list(concurrently(spark, lambda _: scratch_folder(spark), range(2)).values())
+        assert all(Path(folder).is_dir() for folder in made)
+    assert not any(Path(folder).exists() for folder in made)
+    assert Path(earlier).is_dir() and Path(scratch_folder(spark)).is_dir()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
