@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +13,9 @@ from reelspark.operators.aggregates import count_by
 from reelspark.operators.changes import update_from
 from reelspark.operators.constraints import first_failure
 from reelspark.operators.joins import flag_matches, lookup
-from reelspark.reports.preferences import with_document
+from reelspark.reports.preferences import patch_preferences, with_document
 from reelspark.schema import PREFERENCE_EDITS
+from reelspark.sources.scratch import materialize
 from reelspark.sources.warehouse import Changes, Files, Warehouse
 
 ACCEPTED, REJECTED = "accepted_edits", "rejected_edits"
@@ -121,6 +124,20 @@ def with_documents(users: DataFrame, documents: DataFrame) -> DataFrame:
     return update_from(users, documents, "user_id")
 
 
+def store_patch(
+    warehouse: Warehouse, assign: Mapping[str, object], drop: Collection[str]
+) -> DataFrame:
+    """Set and drop the same keys in every document in `users`, and return `patch_preferences`.
+
+    Text that the patch does not change, or that is no document, is kept as it is.
+    """
+    users = warehouse.read("users")
+    patched = materialize(patch_preferences(users, assign, drop))
+    changed = patched.where("changed").drop("changed")
+    warehouse.commit(Changes(replace={"users": with_documents(users, changed)}))
+    return patched
+
+
 def apply_edits(warehouse: Warehouse, edits: DataFrame) -> DataFrame:
     """Merge the edits not handled before into the documents in `users`.
 

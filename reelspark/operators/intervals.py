@@ -17,9 +17,10 @@ from reelspark.functions.times import second_number
 from reelspark.operators.aggregates import count_by
 from reelspark.operators.hot_keys import split_hot
 from reelspark.operators.joins import lookup
+from reelspark.session import shuffle_partitions
 from reelspark.sources.scratch import materialize
 
-_JOIN_SLICES = 64
+_JOIN_SLICES, _MOST_SWEEP_SLICES = 64, 4096
 _NEVER = 2**62
 
 
@@ -93,7 +94,7 @@ def peak_overlap(
     member: str,
     start: str,
     end: str,
-    slices: int = 1024,
+    slices: int | None = None,
     hot: Sequence | None = None,
 ) -> DataFrame:
     """Per key, the most distinct members with a span running at once (`peak`), and when first.
@@ -101,7 +102,9 @@ def peak_overlap(
     Spans include their start but not their end; they must be non-empty and free of nulls. Each
     slice of a hot key is swept on its own with all the spans that touch it. Its count is right
     inside the slice and never too high outside it, so the highest count of any slice is the peak.
+    There are a few `slices` per shuffle partition by default; `hot` is as for `split_hot`.
     """
+    slices = slices or min(4 * shuffle_partitions(spans.sparkSession), _MOST_SWEEP_SLICES)
 
     def whole(rows: DataFrame) -> DataFrame:
         return rows.withColumn("_slice", F.lit(0))

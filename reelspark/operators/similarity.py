@@ -34,7 +34,7 @@ class WorkLimits:
 
     # Up to this many members are busy, provided that they have more than `busy_above` items.
     busy_members: int = MASK_BITS
-    busy_above: int = 256
+    busy_above: int = 1024
     # About how many items one list holds; a member with more has several lists.
     list_size: int = 256
     # The most partners that an item sorts together; beyond that they are counted as plain rows.
@@ -72,8 +72,8 @@ def nearest_by_audience(
     )
     quiet_edges = lookup(lookup(edges.where(F.col("bit") < 0), items, "item"), degrees, "member")
     lists = _partner_lists(quiet_edges, limits.list_size)
-    thinned = _without_rare_partners(lists, min_shared, limits.sorted_partners // quiet_degree)
-    pairs = _counted_pairs(thinned, items, min_shared)
+    counts = _partner_counts(lists, min_shared, limits.sorted_partners // quiet_degree)
+    pairs = _counted_pairs(counts, items, min_shared)
     if len(busy) >= min_shared:
         # A pair found both ways has its full overlap where it was counted; the other is smaller.
         pairs = (
@@ -110,7 +110,7 @@ def _pair_figures() -> list[Column]:
 
 
 def _partner_lists(edges: DataFrame, list_size: int) -> DataFrame:
-    """For each item of a member, that member's higher items as lists of `partners`."""
+    """For each item of a member, all that member's items as lists of `others`."""
     part = F.pmod(F.xxhash64("item"), F.ceil(F.col("degree") / list_size)).alias("part")
     parts = edges.groupBy("member", part).agg(F.collect_list(_item()).alias("items"))
     others = parts.select(
@@ -122,38 +122,37 @@ def _partner_lists(edges: DataFrame, list_size: int) -> DataFrame:
         lookup(parts, others, "member")
         .repartition(tasks, "member", "part", "other_part")
         .select(F.inline("items"), "others")
-        .withColumn("partners", F.filter("others", lambda other: other > F.col("item")))
-        .drop("others")
     )
 
 
-def _without_rare_partners(lists: DataFrame, min_shared: int, largest_size: int) -> DataFrame:
-    """The lists without the first `skipped` mentions of each partner.
+def _partner_counts(lists: DataFrame, min_shared: int, largest_size: int) -> DataFrame:
+    """Per item `a` and higher `partner`: their common members who are not busy, as `quiet`.
 
-    As many are skipped as could not make a pair qualify even if it shared all the item's busy
-    members. Items with an audience above `largest_size` are not gathered, and skip none.
+    The first mentions of each partner are skipped before they become rows: as many as could not
+    make a pair qualify even if it shared all the item's busy members. Items with an audience above
+    `largest_size` are not gathered, and skip none.
     """
+    owner, skipped = ["item", "size", "mask", "skipped"], F.col("skipped")
+
+    def counted(df: DataFrame, partners: Column) -> DataFrame:
+        return (
+            df.withColumn("partner", F.explode(partners))
+            .groupBy(*owner, "partner")
+            .agg((F.count("*") + skipped).alias("quiet"))
+            .select(_item().alias("a"), "partner", "quiet")
+        )
+
     too_few = F.greatest(min_shared - 1 - F.bit_count("mask"), F.lit(0))
     lists = lists.withColumn("skipped", F.when(F.col("size") <= largest_size, too_few).otherwise(0))
-    gathered = (
-        lists.where(F.col("skipped") > 0)
-        .groupBy("item", "size", "mask", "skipped")
-        .agg(F.sort_array(F.flatten(F.collect_list("partners"))).alias("partners"))
-    )
-    repeats = F.filter(
-        "partners", lambda partner, index: partner == F.get("partners", index + F.col("skipped"))
-    )
-    return gathered.withColumn("partners", repeats).unionByName(lists.where(F.col("skipped") == 0))
+    higher = F.filter("others", lambda other: other > F.col("item"))
+    mentions = F.sort_array(F.flatten(F.collect_list(higher))).alias("mentions")
+    gathered = lists.where(skipped > 0).groupBy(owner).agg(mentions)
+    repeated = F.filter("mentions", lambda other, at: other == F.get("mentions", at + skipped))
+    return counted(gathered, repeated).unionByName(counted(lists.where(skipped == 0), higher))
 
 
-def _counted_pairs(lists: DataFrame, items: DataFrame, min_shared: int) -> DataFrame:
+def _counted_pairs(counts: DataFrame, items: DataFrame, min_shared: int) -> DataFrame:
     """The overlap, in both directions, of items that have a member in common who is not busy."""
-    counts = (
-        lists.withColumn("partner", F.explode("partners"))
-        .groupBy("item", "size", "mask", "skipped", "partner")
-        .agg((F.count("*") + F.col("skipped")).alias("quiet"))
-        .select(_item().alias("a"), "partner", "quiet")
-    )
     partners = items.select(F.col("item").alias("partner"), _item().alias("b"))
     overlaps = (
         lookup(counts, partners, "partner")

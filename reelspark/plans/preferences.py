@@ -7,7 +7,7 @@ from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelspark.jobs.preferences import apply_edits, backfill_documents
+from reelspark.jobs.preferences import apply_edits, backfill_documents, store_patch
 from reelspark.plans import open_target
 from reelspark.reports import preferences
 from reelspark.sources.tables import DataFolder
@@ -59,8 +59,11 @@ def preference_bulk_patch(
     *,
     assign: Mapping[str, object] = DEFAULT_PATCH,
     drop: Sequence[str] = ("autoplay",),
+    target: str | None = None,
 ) -> DataFrame:
-    """Every document with the same keys set and dropped."""
+    """Every document with the same keys set and dropped; stored only if there is a target."""
+    if target:
+        return store_patch(open_target(spark, data_dir, target, ["users"]), assign, drop)
     return preferences.patch_preferences(DataFolder(spark, data_dir).users, assign, drop)
 
 

@@ -1,7 +1,8 @@
 """Streams over the files of a table.
 
 Each takes the files that have arrived since its last run with the same `target`, at most
-`files_per_batch` at a time, and returns its table as it then stands.
+`files_per_batch` at a time, and returns its table as it then stands. Tables that are updated by
+key are kept in `buckets` parts, of which a batch rewrites only those it changes.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from reelspark.plans import SNAPSHOT_TIME, open_target
 from reelspark.sources.tables import DataFolder
 from reelspark.streaming import replay, sessions, subscriptions, totals, views
+from reelspark.streaming.runner import DEFAULT_BUCKETS
 
 
 def view_ingest_stream(
@@ -38,12 +40,13 @@ def device_login_stream(
     *,
     now: datetime = SNAPSHOT_TIME,
     files_per_batch: int | None = None,
+    buckets: int = DEFAULT_BUCKETS,
     target: str | None = None,
 ) -> DataFrame:
     """Move each device's last login forward as its views arrive."""
     warehouse = open_target(spark, data_dir, target, ["devices"])
     arriving = DataFolder(spark, data_dir).stream("viewing_history", files_per_batch)
-    views.track_logins(arriving, warehouse, now.date())
+    views.track_logins(arriving, warehouse, now.date(), buckets=buckets)
     devices = views.tracked_logins(warehouse)
     return devices.select("device_id", "user_id", "last_login_date", "touched")
 
@@ -53,12 +56,13 @@ def popular_movies_stream(
     data_dir: str,
     *,
     files_per_batch: int | None = None,
+    buckets: int = DEFAULT_BUCKETS,
     target: str | None = None,
 ) -> DataFrame:
     """Keep the figures of well-rated movies current."""
     warehouse = open_target(spark, data_dir, target, ["movies"])
     arriving = DataFolder(spark, data_dir).stream("viewing_history", files_per_batch)
-    totals.track_popular_movies(arriving, warehouse)
+    totals.track_popular_movies(arriving, warehouse, buckets=buckets)
     popular = warehouse.read(totals.POPULAR)
     return popular.select("movie_id", "title", "total_views", "avg_completion_rate", "last_view_at")
 
@@ -112,11 +116,12 @@ def service_change_replay_stream(
     *,
     now: datetime = SNAPSHOT_TIME,
     files_per_batch: int | None = None,
+    buckets: int = DEFAULT_BUCKETS,
     target: str | None = None,
 ) -> DataFrame:
     """Apply signups, requests, edits, views and reviews together; show each event's outcome."""
     warehouse = open_target(spark, data_dir, target, ["users", "movies", "devices"])
     data = DataFolder(spark, data_dir)
     feeds = {name: data.stream(name, files_per_batch) for name in replay.FEEDS}
-    replay.replay_changes(feeds, warehouse, now)
+    replay.replay_changes(feeds, warehouse, now, buckets=buckets)
     return replay.event_outcomes(warehouse)

@@ -92,6 +92,8 @@ def plan_timeline(plan_periods: DataFrame) -> DataFrame:
     return (
         turning_days.distinct()
         .join(spans.withColumnRenamed("user_id", "holder"), holds_day, "left")
+        .groupBy("user_id", "day", "plan_name")
+        .agg(F.max(first).alias("first"))
         .groupBy("user_id", "day")
         .agg(F.min(F.struct(-first, "plan_name"))["plan_name"].alias("plan_name"))
         .withColumn("unchanged", F.col("plan_name").eqNullSafe(F.lag("plan_name").over(by_day)))

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from reelspark.session import build_session
-from tests.odd_data import odd_tables
+from tests.odd_data import extreme_tables, odd_tables
 from tests.support import write_tables
 
 
@@ -13,7 +13,9 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
+            # On tables this small, optimising the JVM's code takes longer than running it.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # A zone with daylight saving time, to show that no result depends on it.
@@ -36,6 +38,12 @@ def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), odd_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def extreme_dir(tmp_path_factory):
+    """Other odd tables, which also hold values at the limits of their types."""
+    return write_tables(tmp_path_factory.mktemp("extreme"), extreme_tables(seed=2))
+
+
 @pytest.fixture(scope="session", params=["sample_dir", "odd_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)

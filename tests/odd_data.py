@@ -50,6 +50,31 @@ PASSWORDS = [
     *(None, "", "strongpass123!", "1239aa!", "STRONGPASS123!", "no digits here!", "pass word ~`'1"),
     *("пароль٣٤!a", "🎬🎬🎬🎬a1!", "🎬🎬🎬🎬🎬a1\\", "abcdefg1]", "abcdefg1-", "abcdefg²&"),
 ]
+EXTREMES = {
+    "int": [-(2**31), 2**31 - 1],
+    "decimal(2,1)": [Decimal("-9.9"), Decimal("9.9")],
+    "decimal(4,0)": [Decimal(-9999)],
+    "date": [date.min, date(1582, 10, 10), date.max],
+    "timestamp_ntz": [datetime.min, datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime.max],
+    "string": ["\0", "a\rb\r", "\ufeff\x1f\x7f", "\u2028,\x85", "\U0010ffff", "long " * 3000],
+}
+
+
+def extreme_tables(seed: int) -> dict[str, list[dict]]:
+    """`odd_tables` with huge ids of both signs, and one in twenty other values an extreme."""
+
+    def stretched(name: str, record: dict) -> dict:
+        # Seeded by the record, so that copies stay copies.
+        rng, values = random.Random(repr(record)), dict(record)
+        for column in TABLES[name].schema:
+            kind = column.dataType.simpleString()
+            if kind == "bigint" and values[column.name] not in (None, 0, 1):
+                values[column.name] = (values[column.name] - 20) * 2**52 + 2
+            elif kind in EXTREMES and rng.random() < 0.05:
+                values[column.name] = rng.choice(EXTREMES[kind])
+        return values
+
+    return {name: [stretched(name, row) for row in rows] for name, rows in odd_tables(seed).items()}
 
 
 def odd_tables(seed: int) -> dict[str, list[dict]]:

@@ -40,6 +40,16 @@ def test_plan_matches_its_sql(spark, data_dir, name):
     assert_matches_sql(PLANS[name](spark, data_dir), data_dir, STATEMENTS[name])
 
 
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+def test_plan_matches_its_sql_on_extreme_values(spark, extreme_dir, name):
+    assert_matches_sql(PLANS[name](spark, extreme_dir), extreme_dir, STATEMENTS[name])
+
+
+@pytest.mark.parametrize("name", sorted(PLANS.keys() - STATEMENTS.keys() - READ_OTHER_FORMATS))
+def test_plan_without_sql_runs_on_extreme_values(spark, extreme_dir, name):
+    assert PLANS[name](spark, extreme_dir).toArrow().num_rows
+
+
 @pytest.mark.parametrize("name", sorted(PLANS.keys() - READ_OTHER_FORMATS))
 def test_plan_runs_on_empty_tables(spark, empty_dir, name):
     assert len(PLANS[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)

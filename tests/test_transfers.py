@@ -50,6 +50,15 @@ def test_csv_export_reads_back_without_loss(spark, data_dir, target):
     assert_same_rows(totals, expected)
 
 
+@pytest.mark.parametrize("name", ["users", "movies", "viewing_history"])
+def test_extreme_values_survive_both_formats(spark, extreme_dir, tmp_path, name):
+    df, expected = DataFolder(spark, extreme_dir).table(name), records(extreme_dir, name)
+    write_csv(df, f"{tmp_path}/csv")
+    write_json_arrays(df, f"{tmp_path}/json")
+    assert_same_rows(read_csv(spark, f"{tmp_path}/csv", df.schema), expected)
+    assert_same_rows(read_json(spark, f"{tmp_path}/json", df.schema, arrays=True), expected)
+
+
 def test_an_export_replaces_the_earlier_one_only_when_complete(spark, target):
     with pytest.raises(FileNotFoundError):
         current_export(spark, target)
