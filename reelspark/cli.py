@@ -20,19 +20,20 @@ from pyspark.sql import DataFrame, SparkSession
 from reelspark import plans
 from reelspark.operators.ordering import ascending, descending
 from reelspark.session import build_session, literal_rows
+from reelspark.sources.parquet_files import write_parquet
 from reelspark.sources.tables import DataFolder
 from reelspark.sources.warehouse import Warehouse
 from reelspark.sql_names import register_names
 
 
 def available_plans() -> dict[str, Callable[..., DataFrame]]:
-    """The functions of the modules in `reelspark.plans`, by name."""
+    """The public functions of the modules in `reelspark.plans`, by name."""
     found = {}
     for info in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
         module = importlib.import_module(info.name)
         functions = inspect.getmembers(module, inspect.isfunction)
         found |= {name: plan for name, plan in functions if plan.__module__ == info.name}
-    return dict(sorted(found.items()))
+    return {name: found[name] for name in sorted(found) if not name.startswith("_")}
 
 
 def show_table(spark: SparkSession, data_dir: str, *, table: str | None = None) -> DataFrame:
@@ -74,20 +75,24 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+    parser = build_parser()
+    options = vars(parser.parse_args(arguments))
     run, data_dir, output, show, order_by = (
         options.pop(name) for name in ("run", "data_dir", "output", "show", "order_by")
     )
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("reelspark").setLevel(logging.INFO)
-    result = run(build_session(), data_dir, **options)
+    try:
+        result = run(build_session(), data_dir, **options)
+    except ValueError as refusal:
+        parser.error(str(refusal))
     if order_by:
         keys = (key.partition(":") for key in order_by)
         result = result.orderBy(
             [(descending if way == "desc" else ascending)(column) for column, _, way in keys]
         )
     if output:
-        result.write.parquet(output)
+        write_parquet(result, output)
     else:
         result.show(show, truncate=False)
 

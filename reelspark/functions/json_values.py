@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # Splits compact JSON into strings, numbers and the text between them.
 _TOKENS = r'"(?:[^"\\]++|\\.)*+"|[-0-9][-0-9.E]*+|[^-0-9"]++'
-_MAY_HOLD_DOUBLE = r"[0-9]E|\.0(?![0-9])"
+_PART_OF_DOUBLE = r"[0-9]E|\.0(?![0-9])"
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -39,6 +39,11 @@ def with_json(df: DataFrame, text: str, name: str, objects_only: bool = False) -
     return df.withColumn("_sealed", sealed).withColumn(name, value).drop("_sealed")
 
 
+def literal(value: object) -> Column:
+    """A Python value as a JSON value."""
+    return F.parse_json(F.lit(json.dumps(value, default=float)))
+
+
 def members(value: Column) -> Column:
     """An object as a map from key to value; null for anything else."""
     return F.try_variant_get(value, "$", "map<string,variant>")
@@ -91,8 +96,17 @@ def patch(
     """An object with top-level keys set to the given Python values, and others removed."""
     assign = dict(assign or {})
     kept = F.map_filter(members(document), lambda key, _: ~key.isin([*assign, *drop]))
-    assigned = members(F.parse_json(F.lit(json.dumps(assign, default=float))))
-    return F.to_variant_object(F.map_concat(kept, assigned))
+    return F.to_variant_object(F.map_concat(kept, members(literal(assign))))
+
+
+def changed_by_patch(document: Column, assign: Mapping[str, object], drop: Collection[str]) -> Column:
+    """Whether `patch` gives another value, judged by the patched keys alone. Never null."""
+    differs = F.lit(False)
+    for key in sorted(set(drop) - assign.keys()):
+        differs |= member(document, key).isNotNull()
+    for key, value in assign.items():
+        differs |= ~json_text(member(document, key)).eqNullSafe(json_text(literal(value)))
+    return document.isNotNull() & differs
 
 
 def json_text(value: Column) -> Column:
@@ -128,7 +142,8 @@ def _keys_by_code_point(text: Column) -> Column:
     marker, misplaced = chr(0xD7FF), r"[\x{D7FF}\x{E000}-\x{FFFF}]"
     resorted = F.to_json(F.try_parse_json(F.regexp_replace(text, misplaced, f"{marker}$0")))
     restored = F.regexp_replace(resorted, f"{marker}(.)", "$1")
-    return F.when(text.rlike(misplaced), restored).otherwise(text)
+    beyond_ascii = F.length(text) < F.octet_length(text)
+    return F.when(beyond_ascii & text.rlike(misplaced), restored).otherwise(text)
 
 
 def _plain_numbers(text: Column) -> Column:
@@ -139,7 +154,8 @@ def _plain_numbers(text: Column) -> Column:
         .when(token == "-0.0", "0")
         .otherwise(F.regexp_replace(token, r"\.0\z", "")),
     )
-    return F.when(text.rlike(_MAY_HOLD_DOUBLE), F.array_join(tokens, "")).otherwise(text)
+    may_hold_double = text.contains(".") & text.rlike(_PART_OF_DOUBLE)
+    return F.when(may_hold_double, F.array_join(tokens, "")).otherwise(text)
 
 
 def _without_exponent(number: Column) -> Column:

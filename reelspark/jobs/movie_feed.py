@@ -9,6 +9,7 @@ from reelspark.functions.text import strip_space, tidy_genre_list
 from reelspark.operators.constraints import first_failure
 from reelspark.operators.ordering import number_rows
 from reelspark.operators.sampling import sample_rows
+from reelspark.session import fill_cores
 from reelspark.sources.warehouse import Changes, Warehouse
 
 # The fields of a feed line in order, and the text that marks a missing number or genre list.
@@ -69,7 +70,8 @@ def load_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
 
     Returns one row per non-empty line, saying whether it was `accepted` and as which movie.
     """
-    usable, unusable = warehouse.stage_split(parse_feed(feed), F.col("reason").isNull())
+    parsed = parse_feed(fill_cores(feed))
+    usable, unusable = warehouse.stage_split(parsed, F.col("reason").isNull())
     movies = number_rows(
         warehouse.read(usable.select("line_no", *MOVIE_COLUMNS)), ["line_no"], "movie_id"
     )

@@ -15,6 +15,7 @@ from reelspark.operators.constraints import first_failure
 from reelspark.operators.joins import flag_matches, lookup
 from reelspark.reports.preferences import patch_preferences, with_document
 from reelspark.schema import PREFERENCE_EDITS
+from reelspark.session import fill_cores
 from reelspark.sources.scratch import materialize
 from reelspark.sources.warehouse import Changes, Files, Warehouse
 
@@ -35,7 +36,7 @@ def backfill_documents(warehouse: Warehouse) -> DataFrame:
     }
     status, value = F.col("status"), F.col("value")
     judged = (
-        J.with_json(users, "preferences", "value")
+        J.with_json(fill_cores(users), "preferences", "value")
         .withColumn("key_count", F.array_size(F.map_keys(J.members(value))))
         .withColumn("status", first_failure(failures, "ok"))
         .withColumn("preferences_json", F.when(status == "ok", J.json_text(value)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -15,6 +16,8 @@ from reelspark.operators.joins import lookup
 from reelspark.sources.scratch import materialize
 from reelspark.sources.warehouse import Changes, Warehouse
 
+logger = logging.getLogger(__name__)
+
 COMPLETED_FROM = 90
 COMPLETION_MODEL = EffectsModel(
     "completion_model",
@@ -58,6 +61,7 @@ def predict_completion(
     quality = _quality(warehouse.read(scores))
     tables = {"completion_model_scores": scores, "completion_model_quality": quality}
     warehouse.commit(Changes(replace=tables))
+    logger.info("quality: %s", warehouse.read("completion_model_quality").first().asDict())
     return warehouse.read(scores)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,8 @@ from reelspark.operators.joins import lookup
 from reelspark.sources.scratch import materialize
 from reelspark.sources.warehouse import Changes, Warehouse
 
+logger = logging.getLogger(__name__)
+
 LOWEST, HIGHEST = 1, 10
 RATING_MODEL = EffectsModel(
     "rating_model", {"rating_band": 2.0, "user_id": 2.0, "movie_id": 5.0}, (LOWEST + HIGHEST) / 2
@@ -57,4 +60,5 @@ def predict_ratings(
     )
     tables = {"rating_model_scores": staged.select(*shown), "rating_model_quality": quality}
     warehouse.commit(Changes(replace=tables))
+    logger.info("quality: %s", warehouse.read("rating_model_quality").first().asDict())
     return warehouse.read("rating_model_scores")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelspark.functions.text import genre_set
@@ -27,9 +27,8 @@ def genre_profiles(views: DataFrame, movies: DataFrame) -> DataFrame:
         return listed.withColumn("genre", F.explode("genres")).groupBy("user_id", "genre").count()
 
     counts = per_key(views.select("user_id", "movie_id").dropna(), "user_id", genre_counts)
-    totals = counts.groupBy("user_id").agg(F.sum("count").alias("total"))
-    share = (F.col("count") / F.col("total")).alias("share")
-    return lookup(counts, totals, "user_id").select("user_id", "genre", share)
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("user_id"))
+    return counts.select("user_id", "genre", share.alias("share"))
 
 
 def segment_viewers(

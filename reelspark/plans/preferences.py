@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelspark.jobs.preferences import apply_edits, backfill_documents, store_patch
 from reelspark.plans import open_target
 from reelspark.reports import preferences
+from reelspark.session import fill_cores
 from reelspark.sources.tables import DataFolder
 
 DEFAULT_PATCH = MappingProxyType(
@@ -17,40 +18,45 @@ DEFAULT_PATCH = MappingProxyType(
 )
 
 
+def _users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fill_cores(DataFolder(spark, data_dir).users)
+
+
 def preference_notification_fragment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's notification settings as JSON."""
-    return preferences.notification_settings(DataFolder(spark, data_dir).users)
+    return preferences.notification_settings(_users(spark, data_dir))
 
 
 def preference_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's language, email notifications and first favourite genre."""
-    return preferences.preference_values(DataFolder(spark, data_dir).users)
+    return preferences.preference_values(_users(spark, data_dir))
 
 
 def preference_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each user has notification and push settings, and likes action."""
-    return preferences.preference_flags(DataFolder(spark, data_dir).users)
+    return preferences.preference_flags(_users(spark, data_dir))
 
 
 def preference_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per top-level key of each document."""
-    return preferences.preference_entries(DataFolder(spark, data_dir).users)
+    return preferences.preference_entries(_users(spark, data_dir))
 
 
 def preferences_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per setting, nested ones included."""
-    return preferences.flatten_preferences(DataFolder(spark, data_dir).users)
+    return preferences.flatten_preferences(_users(spark, data_dir))
 
 
 def favorite_genre_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per favourite genre of each user."""
-    return preferences.favorite_genre_rows(DataFolder(spark, data_dir).users)
+    return preferences.favorite_genre_rows(_users(spark, data_dir))
 
 
 def favorite_genre_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether users watch, and finish, the genres they call their favourites."""
     data = DataFolder(spark, data_dir)
-    return preferences.favorite_genre_match(data.users, data.movies, data.viewing_history)
+    users = _users(spark, data_dir)
+    return preferences.favorite_genre_match(users, data.movies, data.viewing_history)
 
 
 def preference_bulk_patch(
@@ -64,7 +70,7 @@ def preference_bulk_patch(
     """Every document with the same keys set and dropped; stored only if there is a target."""
     if target:
         return store_patch(open_target(spark, data_dir, target, ["users"]), assign, drop)
-    return preferences.patch_preferences(DataFolder(spark, data_dir).users, assign, drop)
+    return preferences.patch_preferences(_users(spark, data_dir), assign, drop)
 
 
 def preferences_column_backfill(

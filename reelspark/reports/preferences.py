@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from reelspark.functions import json_values as J
 from reelspark.functions.text import distinct_names, genre_set
+from reelspark.operators.hot_keys import split_hot
 from reelspark.operators.joins import lookup
+from reelspark.sources.scratch import materialize
 
 
 def with_document(users: DataFrame) -> DataFrame:
@@ -67,11 +69,10 @@ def patch_preferences(
 ) -> DataFrame:
     """Every document with some top-level keys set and others removed, and whether it changed."""
     document = F.col("document")
-    changed = ~F.col("preferences").eqNullSafe(J.json_text(document))
-    return (
-        with_document(users)
-        .withColumn("preferences", J.json_text(J.patch(document, assign, drop)))
-        .select("user_id", "preferences", changed.alias("changed"))
+    return with_document(users).select(
+        "user_id",
+        J.json_text(J.patch(document, assign, drop)).alias("preferences"),
+        J.changed_by_patch(document, assign, drop).alias("changed"),
     )
 
 
@@ -139,15 +140,20 @@ def flatten_preferences(users: DataFrame) -> DataFrame:
 def favorite_genre_match(users: DataFrame, movies: DataFrame, views: DataFrame) -> DataFrame:
     """For users with favourite genres: how many distinct views match one, and how far they get."""
     named = F.transform(J.elements(_setting("favorite_genres")), J.string_content)
-    # Unlike a filter, a generator is not pushed below the parsing, which would then run twice.
-    non_empty = F.filter(F.array(distinct_names(named)), lambda names: F.size(names) > 0)
-    tastes = with_document(users).select("user_id", F.explode(non_empty).alias("favorites"))
-
-    distinct_views = views.select("view_id", "user_id", "movie_id", "viewed_percentage").distinct()
+    parsed = with_document(users).select("user_id", distinct_names(named).alias("favorites"))
+    tastes = materialize(parsed).where(F.size("favorites") > 0)
     genres = movies.select("movie_id", genre_set("genres").alias("genres"))
     matches, percentage = F.col("matches"), F.col("viewed_percentage")
+
+    def in_one_shuffle(rows: DataFrame) -> DataFrame:
+        return rows.repartition("user_id").distinct().join(tastes, "user_id")
+
+    def kept_spread(rows: DataFrame) -> DataFrame:
+        return lookup(rows.distinct(), tastes, "user_id")
+
+    needed = views.select("view_id", "user_id", "movie_id", "viewed_percentage")
     viewing = (
-        lookup(lookup(distinct_views, genres, "movie_id"), tastes, "user_id")
+        lookup(split_hot(needed, "user_id", in_one_shuffle, kept_spread), genres, "movie_id")
         .withColumn("matches", F.arrays_overlap("genres", "favorites").eqNullSafe(True))
         .groupBy("user_id")
         .agg(

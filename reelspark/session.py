@@ -45,6 +45,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fill_cores(table: DataFrame) -> DataFrame:
+    """A stored table, dealt out to all cores if it is too small for its scan to occupy them.
+
+    This pays before work that is heavy per row, such as parsing text. A large table is left alone.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
+
+
 def literal_rows(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

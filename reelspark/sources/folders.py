@@ -13,7 +13,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._jvm = spark._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def holds(self, name: str) -> bool:
@@ -29,7 +29,7 @@ class Folder:
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._entry(name))
         try:
-            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            return getattr(self._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
         finally:
             stream.close()
 

@@ -188,12 +188,12 @@ class Warehouse:
         This keeps a stream's small files few, and rewrites no row more than once.
         """
         stored = self._tables[name]
-        appended = tuple(folder for folder in stored.folders if "=" not in folder)
+        older = tuple(folder for folder in stored.folders if "/compacted=" in folder)
+        appended = tuple(folder for folder in stored.folders if "/compacted=" not in folder)
         if len(appended) >= min_folders:
             rows = self.read(Files(stored.schema, appended))
             merged = self.stage(rows, Partitioning("compacted", F.lit(1)))
-            others = tuple(folder for folder in stored.folders if "=" in folder)
-            self.commit(Changes(replace={name: Files(stored.schema, others + merged.folders)}))
+            self.commit(Changes(replace={name: Files(stored.schema, older + merged.folders)}))
 
     def _paths(self, files: Files) -> list[str]:
         return [f"{self.root}/{folder}" for folder in files.folders]

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelspark.functions.times import instant
 from reelspark.jobs.deliveries import unhandled
 from reelspark.operators.joins import lookup
 from reelspark.reports.viewing import SESSION_PAUSE, view_spans, viewing_sessions
@@ -67,8 +66,7 @@ def _views_within(stored_views: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def _overlapping(rows: DataFrame, start: str, end: str, reach: DataFrame) -> DataFrame:
     """The rows that touch their user's span from `since` to `until`."""
-    earliest = reach.agg(F.min("since")).first()[0]
     # The overall bound reaches the scan, which then skips older files.
-    recent = rows.where(F.col(end) >= instant(earliest)) if earliest else rows.limit(0)
+    recent = rows.where(F.col(end) >= reach.agg(F.min("since")).scalar())
     touching = (F.col(end) >= F.col("since")) & (F.col(start) <= F.col("until"))
     return lookup(recent, reach, "user_id").where(touching).select(rows.columns)

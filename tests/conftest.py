@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
             # On tables this small, optimising the JVM's code takes longer than running it.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
+            "spark.stage.maxConsecutiveAttempts": "10",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # A zone with daylight saving time, to show that no result depends on it.
             "spark.sql.session.timeZone": "America/New_York",

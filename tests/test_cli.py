@@ -49,3 +49,9 @@ def test_sql_sees_plain_and_stored_tables(odd_dir, target, capsys):
     main(["sql", target, "--query", "SELECT max(movie_id) || ' is new' FROM movies"])
     printed = capsys.readouterr().out
     assert "60 accounts" in printed and "31 is new" in printed
+
+
+def test_a_refused_parameter_is_explained(odd_dir, capsys):
+    with pytest.raises(SystemExit):
+        main(["users_by_subscription", odd_dir, "--plan", "gold"])
+    assert "unknown plan 'gold'" in capsys.readouterr().err

@@ -181,7 +181,7 @@ def test_json_dump_and_csv_export_have_the_same_totals(spark, odd_dir):
 
 def test_reports_run_on_restored_tables(spark, odd_dir, tmp_path, target):
     transfers.json_array_dump(spark, odd_dir, target=str(tmp_path))
-    transfers.json_restore(spark, current_export(spark, str(tmp_path)), target=target)
+    transfers.json_restore(spark, str(tmp_path), target=target)
     for report in (genre_analysis, quality.schema_metadata):
         assert_same_rows(report(spark, target), report(spark, odd_dir))
     assert all(size > 0 for _, _, size, _ in rows(quality.dataset_size(spark, target)))

@@ -66,10 +66,13 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, target):
     assert len(upsert({3: 4}, buckets=3)) == 3
 
 
-def test_compaction_merges_each_appended_folder_once(spark, target):
+@pytest.mark.parametrize("split", [False, True])
+def test_compaction_merges_each_appended_folder_once(spark, target, split):
     warehouse, history = Warehouse(spark, target), []
     for number in range(7):
-        warehouse.commit(Changes(append={"a": spark.range(number, number + 1)}))
+        row = spark.range(number, number + 1)
+        staged = warehouse.stage_split(row, F.col("id") >= 0)[0] if split else row
+        warehouse.commit(Changes(append={"a": staged}))
         warehouse.compact("a", min_folders=3)
         history.append(warehouse.folders()["a"])
     assert [len(folders) for folders in history] == [1, 2, 1, 2, 3, 2, 3]
