@@ -99,7 +99,9 @@ def patch(
     return F.to_variant_object(F.map_concat(kept, members(literal(assign))))
 
 
-def changed_by_patch(document: Column, assign: Mapping[str, object], drop: Collection[str]) -> Column:
+def changed_by_patch(
+    document: Column, assign: Mapping[str, object], drop: Collection[str]
+) -> Column:
     """Whether `patch` gives another value, judged by the patched keys alone. Never null."""
     differs = F.lit(False)
     for key in sorted(set(drop) - assign.keys()):

@@ -42,7 +42,8 @@ SCALAR_FUNCTIONS = (
 # Functions that read a table or a view, by its name.
 QUERY_FUNCTIONS = {
     "director_ratings": """director_rating(wanted STRING) RETURNS DOUBLE
-        RETURN coalesce((SELECT max(avg_rating) FROM director_ratings WHERE director = wanted), 0)""",
+        RETURN coalesce((SELECT max(avg_rating) FROM director_ratings
+                         WHERE director = wanted), 0)""",
     "users": """users_on_plan(wanted STRING) RETURNS TABLE
         RETURN SELECT user_id, email, full_name, registration_date
                FROM users WHERE subscription_type = wanted""",

@@ -7,6 +7,9 @@ from reelspark.session import build_session
 from tests.odd_data import extreme_tables, odd_tables
 from tests.support import write_tables
 
+# Suited to thousands of tiny jobs, each of which compiles code of its own.
+JVM_OPTIONS = "-XX:+UseParallelGC -Xmn600m -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,8 +17,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            # On tables this small, optimising the JVM's code takes longer than running it.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.stage.maxConsecutiveAttempts": "10",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

@@ -1,4 +1,4 @@
-"""The JSON rules in plain Python, one document at a time, for the Spark results to be held against."""
+"""The JSON rules in plain Python, one document at a time, to hold the Spark results against."""
 
 import json
 from decimal import Decimal

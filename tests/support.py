@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -79,12 +80,35 @@ def assert_same_rows(actual, expected):
 
 
 def assert_matches_sql(result, data_dir, statement):
-    actual, expected = result.toArrow(), run_sql(data_dir, statement)
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_sql(data_dir, statement)
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)
 
 
+@contextmanager
+def started_together(request, spark, plans):
+    """Futures of the results that a module's selected tests need, by `name` and `folder` fixture.
+
+    On tables this small, one plan at a time would leave most cores idle.
+    """
+
+    def run(name, data_dir):
+        return plans[name](spark, data_dir).toArrow()
+
+    tests = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in tests if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(5)
+    try:
+        yield {
+            (name, folder): pool.submit(run, name, request.getfixturevalue(folder))
+            for name, folder in ((case["name"], case["folder"]) for case in cases)
+        }
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 @contextmanager
 def stopped_before_commit():
     """Make the job inside fail after it has written its files, just before it publishes them."""

@@ -21,7 +21,8 @@ def test_every_plan_is_a_documented_command():
 
 
 def test_a_sorted_report_is_printed(odd_dir, capsys):
-    main(["monthly_stats", odd_dir, "--year", "2023", "--order-by", "month_num:desc", "--show", "1"])
+    options = ["--year", "2023", "--order-by", "month_num:desc", "--show", "1"]
+    main(["monthly_stats", odd_dir, *options])
     printed = capsys.readouterr().out
     assert "December" in printed and "November" not in printed
 

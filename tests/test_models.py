@@ -86,7 +86,7 @@ def test_segments(spark, data_dir, target):
         if user_id is not None and genres.get(movie_id):
             counts[user_id].update(genres[movie_id])
     names = sorted(set().union(*counts.values()))
-    profiles = np.array([[c[name] / c.total() for name in names] for _, c in sorted(counts.items())])
+    profiles = np.array([[c[n] / c.total() for n in names] for _, c in sorted(counts.items())])
 
     users, tops, segments, distances = zip(
         *rows(models.viewer_segments(spark, data_dir, target=target))

@@ -117,7 +117,7 @@ def test_peak_overlap(spark, rng, slices, hot):
         spans.append((rng.choice([1, 1, 1, 2, 3]), rng.randrange(12), start, start + length))
 
     def running(key, moment):
-        return len({member for k, member, start, end in spans if k == key and start <= moment < end})
+        return len({who for k, who, start, end in spans if k == key and start <= moment < end})
 
     expected = []
     for key in (1, 2, 3):

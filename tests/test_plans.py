@@ -5,7 +5,7 @@ import pytest
 from reelspark.cli import available_plans
 from reelspark.plans import equivalent_sql
 from reelspark.schema import TABLES
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql, started_together, write_tables
 
 PLANS = available_plans()
 STATEMENTS = equivalent_sql()
@@ -35,21 +35,26 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(TABLES, []))
 
 
-@pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_plan_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(PLANS[name](spark, data_dir), data_dir, STATEMENTS[name])
+@pytest.fixture(scope="module")
+def results(request, spark):
+    with started_together(request, spark, PLANS) as futures:
+        yield futures
 
 
+@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "extreme_dir"])
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_plan_matches_its_sql_on_extreme_values(spark, extreme_dir, name):
-    assert_matches_sql(PLANS[name](spark, extreme_dir), extreme_dir, STATEMENTS[name])
+def test_plan_matches_its_sql(request, results, name, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_matches_sql(results[name, folder].result(), data_dir, STATEMENTS[name])
 
 
+@pytest.mark.parametrize("folder", ["extreme_dir"])
 @pytest.mark.parametrize("name", sorted(PLANS.keys() - STATEMENTS.keys() - READ_OTHER_FORMATS))
-def test_plan_without_sql_runs_on_extreme_values(spark, extreme_dir, name):
-    assert PLANS[name](spark, extreme_dir).toArrow().num_rows
+def test_plan_without_sql_gives_rows(results, name, folder):
+    assert results[name, folder].result().num_rows
 
 
+@pytest.mark.parametrize("folder", ["empty_dir"])
 @pytest.mark.parametrize("name", sorted(PLANS.keys() - READ_OTHER_FORMATS))
-def test_plan_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(PLANS[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_plan_runs_on_empty_tables(results, name, folder):
+    assert results[name, folder].result().num_rows == ROWS_WITHOUT_INPUT.get(name, 0)

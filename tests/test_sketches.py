@@ -30,7 +30,8 @@ def test_a_daily_sketch_does_not_grow_with_its_viewers(spark):
     views = spark.range(500_000).toDF("user_id").withColumn("start_time", F.lit(NOW.date()))
     daily = daily_viewer_sketches(views)
     assert len(daily.first().viewers) < 17_000
-    assert [row[-1] for row in rows(unique_viewers(daily))] == pytest.approx([500_000] * 3, rel=0.05)
+    estimates = [row[-1] for row in rows(unique_viewers(daily))]
+    assert estimates == pytest.approx([500_000] * 3, rel=0.05)
 
 
 def test_watch_time_quantiles(spark, data_dir):
