@@ -62,41 +62,56 @@ def count_violations(
     """One row per rule of the tables, or `only` of some, with the number of rows that break it.
 
     'unique' counts the rows beyond each value's first, and 'foreign_key' those whose value is not
-    in the parent, which must be among `tables`. Ids are taken to be present. All the row rules of
-    a table share one scan; the others read only their key, and count its values before any join.
+    in the parent, which must be among `tables`. Ids are taken to be present.
     """
-    return union_all(
-        part for name in only or tables for part in _violation_counts(TABLES[name], tables, now)
-    )
+    judged = [TABLES[name] for name in only or tables]
+    parts = [_row_violations(tables[table.name], table, now) for table in judged]
+    for name in tables:
+        for key in TABLES[name].unique_keys:
+            parts += _key_violations(tables, name, key, judged)
+    return union_all(parts)
 
 
-def _violation_counts(
-    table: Table, tables: Mapping[str, DataFrame], now: datetime
-) -> list[DataFrame]:
-    def line(column: str, kind: str, violations: Column) -> dict[str, Column]:
-        return {
-            "table_name": F.lit(table.name),
-            "column_name": F.lit(column),
-            "rule_kind": F.lit(kind),
-            "violations": or_zero(violations),
-        }
+def _line(table: str, column: str, kind: str, violations: Column) -> dict[str, Column]:
+    return {
+        "table_name": F.lit(table),
+        "column_name": F.lit(column),
+        "rule_kind": F.lit(kind),
+        "violations": violations,
+    }
 
-    def value_counts(*columns: str) -> DataFrame:
-        return tables[table.name].select(*columns).dropna().groupBy(*columns).count()
 
+def _row_violations(rows: DataFrame, table: Table, now: datetime) -> DataFrame:
+    """The counts for all of a table's `row_rules`, from one scan."""
     lines = [
-        line(rule.column, rule.kind, F.count_if(rule.broken))
+        _line(table.name, rule.column, rule.kind, F.count_if(rule.broken))
         for rule in row_rules(table, now)
         if rule.column != table.key
     ]
-    parts = [aggregate_to_rows(tables[table.name], lines)]
-    for key in table.unique_keys:
-        surplus = line(", ".join(key), "unique", F.sum(F.col("count") - 1))
-        parts.append(aggregate_to_rows(value_counts(*key), [surplus]))
-    for field in table.foreign_keys:
-        orphans = value_counts(field.name).join(tables[field.parent], field.name, "left_anti")
-        parts.append(aggregate_to_rows(orphans, [line(field.name, "foreign_key", F.sum("count"))]))
-    return parts
+    return aggregate_to_rows(rows, lines)
+
+
+def _key_violations(
+    tables: Mapping[str, DataFrame], owner: str, key: tuple[str, ...], judged: Sequence[Table]
+) -> list[DataFrame]:
+    """The counts for a unique key and all foreign keys to it, if any of them is to be judged.
+
+    No table is joined. One aggregation counts each value in the owner and in every child.
+    """
+    column, owned = ", ".join(key), F.col(owner)
+    sources, lines = [owner], []
+    if TABLES[owner] in judged:
+        lines.append(_line(owner, column, "unique", or_zero(F.sum(F.when(owned > 1, owned - 1)))))
+    for child in judged:
+        if any(field.parent == owner and field.name == column for field in child.foreign_keys):
+            orphans = or_zero(F.sum(F.when(owned == 0, F.col(child.name))))
+            lines.append(_line(child.name, column, "foreign_key", orphans))
+            sources.append(child.name)
+    if not lines:
+        return []
+    values = union_all(tables[name].select(*key, F.lit(name).alias("source")) for name in sources)
+    counts = [F.count_if(F.col("source") == name).alias(name) for name in sources]
+    return [aggregate_to_rows(values.dropna().groupBy(*key).agg(*counts), lines)]
 
 
 def with_broken_rules(
