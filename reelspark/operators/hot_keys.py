@@ -18,8 +18,8 @@ Work = Callable[[DataFrame], DataFrame]
 
 # A key with fewer rows than this is not worth extra steps, whatever its share.
 FEWEST_HOT_ROWS = 50_000
-
-_SAMPLED_SHARE = 0.002
+# The share of rows that is counted: a hundred of the smallest hot key.
+SAMPLED_SHARE = 0.002
 
 
 def hot_keys_by_column(facts: DataFrame, columns: Sequence[str]) -> dict[str, list]:
@@ -27,11 +27,11 @@ def hot_keys_by_column(facts: DataFrame, columns: Sequence[str]) -> dict[str, li
     most = 2 * shuffle_partitions(facts.sparkSession)
     fullest = (
         facts.select(*columns)
-        .sample(_SAMPLED_SHARE, seed=0)
+        .sample(SAMPLED_SHARE, seed=0)
         .unpivot([], list(columns), "column", "value")
         .groupingSets([["column"], ["column", "value"]], "column", "value")
         .agg(F.count("*").alias("rows"), F.grouping("value").alias("is_total"))
-        .where(F.col("rows") > FEWEST_HOT_ROWS * _SAMPLED_SHARE)
+        .where(F.col("rows") > FEWEST_HOT_ROWS * SAMPLED_SHARE)
         .orderBy(F.desc("rows"))
         .limit(most * len(columns))
         .collect()

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelspark.functions.numbers import exact_mean, or_zero, two_decimals
@@ -199,6 +199,13 @@ def per_user_averages(views: DataFrame) -> DataFrame:
     )
 
 
+def month_spine(spark: SparkSession) -> DataFrame:
+    """The twelve months, as `month_num` and English `month_name`."""
+    number = F.col("id").cast("int")
+    name = F.date_format(F.make_date(F.lit(2000), number, F.lit(1)), "MMMM")
+    return spark.range(1, 13, numPartitions=1).select(number, name).toDF("month_num", "month_name")
+
+
 def monthly_stats(users: DataFrame, views: DataFrame, year: int) -> DataFrame:
     """New users and views for all twelve months of a year.
 
@@ -212,11 +219,7 @@ def monthly_stats(users: DataFrame, views: DataFrame, year: int) -> DataFrame:
         in_year = df.where((df[moment] >= first.cast(kind)) & (df[moment] < beyond.cast(kind)))
         return count_by(in_year, F.month(moment).alias("month_num"), name)
 
-    number = F.col("id").cast("int")
-    months = users.sparkSession.range(1, 13, numPartitions=1).select(
-        number.alias("month_num"),
-        F.date_format(F.make_date(F.lit(year), number, F.lit(1)), "MMMM").alias("month_name"),
-    )
+    months = month_spine(users.sparkSession)
     return (
         months.join(per_month(users, "registration_date", "new_users"), "month_num", "left")
         .join(per_month(views, "start_time", "true_views"), "month_num", "left")

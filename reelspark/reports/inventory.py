@@ -51,7 +51,7 @@ def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def dataset_size(tables: Mapping[str, DataFrame], files: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows and stored bytes of each table and in 'total'. `files` holds each one's `data_files`."""
+    """Rows and stored bytes of each table and in 'total', given each file's `length`."""
     sizes = union_all(
         files[name].select(F.lit(name).alias("table_name"), "length") for name in tables
     )

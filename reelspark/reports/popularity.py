@@ -15,6 +15,7 @@ from reelspark.functions.numbers import exact_mean, or_zero, two_decimals
 from reelspark.functions.text import genre_set
 from reelspark.functions.times import month_start
 from reelspark.operators.duplicates import keep_first
+from reelspark.operators.hot_keys import per_key
 from reelspark.operators.ordering import top_per_group
 
 POPULAR_ABOVE = Decimal("7.0")
@@ -87,13 +88,15 @@ def best_movies(movies: DataFrame, views: DataFrame, min_views: int = 5) -> Data
 
 def genre_charts(movies: DataFrame, views: DataFrame, places: int = 3) -> DataFrame:
     """The most watched movies of each genre in each month. A repeated view counts once."""
-    monthly = (
-        views.where(F.col("start_time").isNotNull())
-        .select("view_id", "movie_id", month_start("start_time").alias("month_start"))
-        .distinct()
-        .groupBy("movie_id", "month_start")
-        .agg(F.count("*").alias("view_count"))
+
+    def monthly_counts(rows: DataFrame) -> DataFrame:
+        per_month = rows.distinct().groupBy("movie_id", "month_start")
+        return per_month.agg(F.count("*").alias("view_count"))
+
+    dated = views.where(F.col("start_time").isNotNull()).select(
+        "view_id", "movie_id", month_start("start_time").alias("month_start")
     )
+    monthly = per_key(dated, "movie_id", monthly_counts)
     genres = movies.select("movie_id", "title", F.explode(genre_set("genres")).alias("genre"))
     order = [F.desc("view_count"), "movie_id"]
     charts = top_per_group(

@@ -121,7 +121,7 @@ def viewing_sessions(
 
     A hot user's views are first aggregated by pause-long cells of the clock, since views that
     start in one cell are certainly in one sitting. What is then sorted in one task is a number of
-    cells that the calendar bounds.
+    cells that the calendar bounds. `hot` is as for `split_hot`.
     """
     if pause < timedelta(seconds=1):
         raise ValueError("the pause must be at least a second")

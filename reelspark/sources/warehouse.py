@@ -50,14 +50,18 @@ class Changes:
 
 
 class Partitioning(NamedTuple):
-    """How a table that takes upserts is divided: a name for the scheme, and each row's number."""
+    """How a table that takes upserts is divided: a name for the scheme, and each row's number.
+
+    With `many` partitions, rows are regrouped first, or every task would write a file to each.
+    """
 
     name: str
     number: Column
+    many: bool = False
 
 
 def by_hash(key: str, buckets: int) -> Partitioning:
-    return Partitioning(f"{key}_of_{buckets}", F.pmod(F.xxhash64(key), F.lit(buckets)))
+    return Partitioning(f"{key}_of_{buckets}", F.pmod(F.xxhash64(key), F.lit(buckets)), many=True)
 
 
 def by_month(moment: str) -> Partitioning:
@@ -120,7 +124,9 @@ class Warehouse:
         if partitioning is None:
             write_parquet(df, path)
             return Files(df.schema.toNullable(), (folder,))
-        write_parquet(df.withColumn(*partitioning), path, partitioning.name)
+        name, number, many = partitioning
+        numbered = df.withColumn(name, number)
+        write_parquet(numbered.hint("rebalance", name) if many else numbered, path, name)
         parts = Folder(self.spark, path).names()
         return Files(df.schema.toNullable(), tuple(f"{folder}/{part}" for part in parts))
 
@@ -152,8 +158,7 @@ class Warehouse:
                 outdated = outdated.union(deleted.select(*key, partitioning.number))
             affected, untouched = self._divide(name, partitioning, outdated.select("_partition"))
             rows = affected.join(outdated, list(key), "left_anti").select(rows.columns).union(rows)
-        clustered = rows.withColumn(*partitioning).hint("rebalance", partitioning.name)
-        staged = self.stage(clustered.drop(partitioning.name), partitioning)
+        staged = self.stage(rows, partitioning)
         return Files(staged.schema, untouched + staged.folders)
 
     def commit(self, changes: Changes, run: str | None = None) -> None:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelspark.operators.aggregates import merge_means, null_skipping_mean
+from reelspark.operators.cascades import Deletion, mark_cascade
 from reelspark.operators.changes import new_records, update_from
 from reelspark.operators.components import connected_components
 from reelspark.operators.intervals import intersect_periods, peak_overlap
@@ -84,6 +85,31 @@ def test_update_from_can_set_null(spark):
     assert_same_rows(update_from(df, updates, "key"), [(1, "a"), (2, None)])
 
 
+def test_a_cascade_blames_the_earliest_deletion_and_spares_orphans(spark):
+    links = [(1, 1, 1), (1, 2, 1), (2, 2, 1), (2, 2, 2), (None, 9, 9)]
+    columns = ("view_id", "user_id", "movie_id", "device_id")
+    views = [dict(zip(columns, (view_id, *ids))) for view_id, ids in enumerate(links)]
+    tables = {
+        "users": table(spark, "users", {"user_id": 1}, {"user_id": 2}),
+        "movies": table(spark, "movies", {"movie_id": 1}, {"movie_id": 2}),
+        "devices": table(spark, "devices", *({"device_id": n, "user_id": n} for n in (1, 2))),
+        "viewing_history": table(spark, "viewing_history", *views),
+    }
+    deletions = [
+        Deletion("movies", tables["movies"].where("movie_id = 1"), "withdrawn"),
+        Deletion("users", tables["users"].where("user_id = 1"), "closed"),
+    ]
+    causes = {
+        name: [row[-1] for row in rows(df)] for name, df in mark_cascade(tables, deletions).items()
+    }
+    assert causes == {
+        "movies": ["withdrawn", None],
+        "users": ["closed", None],
+        "devices": ["user", None],
+        "viewing_history": ["movie", "user", "device", None, None],
+    }
+
+
 @pytest.mark.parametrize("crowd", [0, 20, 1000])
 def test_intersect_periods(spark, rng, crowd):
     def day():
