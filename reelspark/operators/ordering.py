@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reelspark.functions.numbers import number_array, partition_of, place_in_partition
 from reelspark.operators.hot_keys import split_hot
+from reelspark.session import shuffle_partitions
 from reelspark.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -25,14 +26,24 @@ def descending(column: Column | str) -> Column:
     return F.desc_nulls_first(column)
 
 
-def number_rows(df: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
+def number_rows(
+    df: DataFrame, order: Order, name: str, start: int = 1, many_copies: bool = False
+) -> DataFrame:
     """Add bigint column `name`, counting the rows from `start` in the given order without gaps.
 
     The rows are range-sorted and stored, and each adds the sizes of the ranges before its own to
     its place in the range. The partition a row came from breaks ties, which lets a huge group of
     equal rows spread over several ranges.
+
+    Spark merges small ranges by their compressed size, which would bring masses of identical rows
+    together again. With `many_copies` the ranges are kept apart.
     """
-    ranged = df.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin")
+    tagged, keys = df.withColumn("_origin", F.spark_partition_id()), [*order, "_origin"]
+    if many_copies:
+        ranges = shuffle_partitions(df.sparkSession)
+        ranged = tagged.repartitionByRange(ranges, *keys).sortWithinPartitions(*keys)
+    else:
+        ranged = tagged.orderBy(*keys)
     placed = materialize(ranged.drop("_origin").withColumn(name, F.monotonically_increasing_id()))
     range_no = partition_of(F.col(name))
     # One row per shuffle partition, whatever the size of the table.

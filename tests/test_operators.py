@@ -31,12 +31,14 @@ def rng():
     return random.Random(5)
 
 
-def test_number_rows_counts_across_partitions(spark, rng):
+@pytest.mark.parametrize("many_copies", [False, True])
+def test_number_rows_counts_across_partitions(spark, rng, many_copies):
     values = [(rng.choice([None, *range(5)]), tag) for tag in range(300)]
     df = literal_rows(spark, values, "value int, tag int")
     in_order = sorted(values, key=lambda row: (row[0] is not None, -(row[0] or 0), row[1]))
     expected = [(*row, number) for number, row in enumerate(in_order, 2**40)]
-    assert_same_rows(number_rows(df, [descending("value"), "tag"], "n", start=2**40), expected)
+    numbered = number_rows(df, [descending("value"), "tag"], "n", 2**40, many_copies)
+    assert_same_rows(numbered, expected)
 
 
 @pytest.mark.parametrize("hot", [[1, 2, 3], [1], []])
