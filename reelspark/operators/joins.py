@@ -7,7 +7,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from reelspark.operators.hot_keys import hot_keys_by_column, is_hot
 from reelspark.session import shuffle_partitions
@@ -24,8 +23,8 @@ def lookup(
 
     Adaptive execution splits a skewed partition only if both sides come straight from a shuffle
     and no later step relies on the join's partitioning; an aggregate on the join key, before or
-    after, silently prevents it. So the join is given a partitioning of its own: an id is joined by
-    its bitwise complement, and any other key together with its hash.
+    after, silently prevents it. So the join is given a partitioning of its own, by adding one bit
+    of the key's hash to the key. Filters on the key itself still reach the scans of both sides.
 
     Adaptive execution also judges by compressed size, and so overlooks masses of identical rows.
     Where `facts` may hold such copies, pass the first key's `hot_keys` to have them salted.
@@ -41,10 +40,7 @@ def lookup(
         facts = facts.withColumn("_salt", F.spark_partition_id() % salts)
         entries = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return lookup(facts, entries, [*keys, "_salt"], how).drop("_salt")
-    if isinstance(facts.schema[keys[0]].dataType, IntegralType):
-        flip = {keys[0]: F.bitwise_not(keys[0])}
-        return facts.withColumns(flip).join(entries.withColumns(flip), keys, how).withColumns(flip)
-    route = {"_route": F.hash(*keys)}
+    route = {"_route": F.hash(*keys) < 0}
     joined = facts.withColumns(route).join(entries.withColumns(route), [*keys, *route], how)
     return joined.drop(*route)
 
