@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import re
-import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,13 +19,14 @@ _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=N
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under `spark.checkpoint.dir`, for as long as the application or `scratch_scope`.
 
-    Only a local session may leave the setting out; it then uses the machine's temporary folder.
+    Only a local session may leave the setting out. It then uses the folder that the environment
+    variable REELSPARK_SCRATCH_DIR names, or else Spark's warehouse folder.
     """
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        shared = Path(tempfile.gettempdir()).as_uri()
+        shared = os.getenv("REELSPARK_SCRATCH_DIR") or spark.conf.get("spark.sql.warehouse.dir")
     folder = TemporaryFolder(spark, shared)
     if cleanup := _cleanup.get():
         cleanup.callback(folder.remove)
