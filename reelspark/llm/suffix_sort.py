@@ -52,18 +52,24 @@ def sort_suffixes(
     """
     buckets = groups << 16 | data[starts].astype(np.int64) << 8 | data[starts + min(depth - 1, 1)]
     by_bucket = np.argsort(buckets)
-    order, buckets = starts[by_bucket], buckets[by_bucket]
+    starts, buckets = starts[by_bucket], buckets[by_bucket]
     bounds, hashes = run_bounds(buckets), PrefixHashes(data, depth, base)
-    firsts, ends, width = bounds[:-1], bounds[1:], 1
+    order, firsts, ends, width = starts, bounds[:-1], bounds[1:], 1
     while (unsorted := ends - firsts > width).any():
         firsts, ends = firsts[unsorted], ends[unsorted]
         order = _merge_runs(order, firsts, ends, width, hashes)
         width *= 2
 
-    prefixes = sliding_window_view(data, depth)[order].view(f"S{depth}").ravel()
-    if ((prefixes[1:] < prefixes[:-1]) & (buckets[1:] == buckets[:-1])).any():
-        by_bytes = np.lexsort((prefixes, buckets))
-        order, prefixes = order[by_bytes], prefixes[by_bytes]
+    def prefixes_at(places: np.ndarray) -> np.ndarray:
+        return sliding_window_view(data, depth)[places].view(f"S{depth}").ravel()
+
+    # A collision can misplace a suffix, or make two lanes take the same one and drop another.
+    prefixes, present = prefixes_at(order), np.zeros(len(data), bool)
+    present[order] = True
+    misplaced = (prefixes[1:] < prefixes[:-1]) & (buckets[1:] == buckets[:-1])
+    if misplaced.any() or not present[starts].all():
+        order = starts[np.lexsort((prefixes_at(starts), buckets))]
+        prefixes = prefixes_at(order)
     return order, run_bounds(buckets, prefixes)
 
 
