@@ -50,6 +50,14 @@ def store(df: DataFrame) -> DataFrame:
         return materialize(df)
 
 
+def per_partition(df: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join with texts or sets: it is hashed one partition at a time.
+
+    It grows with the corpus and so is never broadcast, and the wide rows need not be sorted.
+    """
+    return df.hint("shuffle_hash")
+
+
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of bounded size together with the code of its class."""
 

@@ -35,7 +35,7 @@ from reelspark.llm.arrays import (
     ranges,
     scramble,
 )
-from reelspark.llm.corpus import map_chunks, store, unique_texts
+from reelspark.llm.corpus import map_chunks, per_partition, store, unique_texts
 from reelspark.llm.shingles import shingle_hashes, split_words
 from reelspark.operators.components import connected_components
 from reelspark.operators.joins import lookup
@@ -155,7 +155,7 @@ def near_duplicate_classes(docs: DataFrame, method: MinHash = MinHash()) -> Data
     )
 
     members = store(_shared_buckets(originals))
-    candidates = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    candidates = texts.join(per_partition(members.select("doc_id").distinct()), "doc_id")
     schema = "doc_id long, signature binary, shingles binary"
     evidence = store(map_chunks(candidates, "text", method.evidence, schema))
     followed = store(_confirmed_links(_leader_groups(members), evidence, method))
@@ -175,7 +175,8 @@ def near_duplicate_classes(docs: DataFrame, method: MinHash = MinHash()) -> Data
 def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     """One row of each document that `near_duplicate_classes` keeps, with its columns as they are."""
     kept = near_duplicate_classes(docs, method).where("kept").select("doc_id")
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(kept, "doc_id", "left_semi")
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    rows = rows.join(per_partition(kept), "doc_id", "left_semi")
     rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text")))
     firsts = rows.withColumn("rank", rank).where("rank = 1").select("row.*")
     return firsts.union(docs.where("doc_id IS NULL"))
@@ -184,7 +185,8 @@ def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
 def _shared_buckets(originals: DataFrame) -> DataFrame:
     """The members of buckets of two or more; a document's `reach` adds up its buckets' sizes."""
     members = originals.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    shared = lookup(members, members.groupBy("bucket").count().where("count > 1"), "bucket")
+    sizes = members.groupBy("bucket").count().where("count > 1")
+    shared = lookup(members, per_partition(sizes), "bucket")
     reach = F.sum("count").over(Window.partitionBy("doc_id"))
     return shared.select("bucket", "doc_id", "n_shingles", reach.alias("reach"))
 
@@ -238,7 +240,7 @@ def _within_reach(groups: DataFrame, evidence: DataFrame, method: MinHash) -> Da
         )
         return shingles, chunk["doc_id"].take(np.searchsorted(bounds, 8 * first, "right") - 1), holders
 
-    sets = evidence.select("doc_id", "shingles").join(groups, "doc_id", "left_semi")
+    sets = evidence.select("doc_id", "shingles").join(per_partition(groups), "doc_id", "left_semi")
     counted = map_chunks(
         sets, "shingles", count_holders, "shingle long, doc_id long, holders long", size=1 << 23
     )
@@ -280,8 +282,7 @@ def _confirmed_links(groups: DataFrame, evidence: DataFrame, method: MinHash) ->
     dealt = F.pmod(F.xxhash64("doc_id"), F.when(is_probe, probe_blocks).otherwise(F.col("other_blocks")))
     partners = probe_blocks + F.when(is_probe, F.col("other_blocks")).otherwise(0)
     tiles = (
-        lookup(groups, shapes, "group")
-        .join(evidence, "doc_id")
+        evidence.join(per_partition(lookup(groups, shapes, "group")), "doc_id")
         .withColumn("block", dealt + F.when(is_probe, 0).otherwise(probe_blocks))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .where("probes > 1 OR block != partner")
