@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelspark.llm.arrays import GOLDEN
-from reelspark.llm.corpus import WORD, store
+from reelspark.llm.corpus import WORD, per_partition, store
 from reelspark.session import literal_rows, shuffle_partitions
 
 Source = str | None
@@ -54,7 +54,7 @@ class Mix:
         wanted = self._taken().where("words > 0").select("shuffle_key", "doc_id", times)
         keyed = self._docs.select(_shuffle_key(self._seed).alias("key"), F.struct("*").alias("row"))
         same = (keyed.key == wanted.shuffle_key) & keyed.row.doc_id.eqNullSafe(wanted.doc_id)
-        taken = keyed.join(wanted.where("times > 0"), same)
+        taken = keyed.join(per_partition(wanted.where("times > 0")), same)
         return taken.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 
     def _taken(self) -> DataFrame:
