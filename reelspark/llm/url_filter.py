@@ -23,6 +23,7 @@ from reelspark.llm.corpus import CHUNK_BYTES, chunks, map_chunks, share
 _SYMBOL_BITS = 9
 _SYMBOLS = 257
 _HIGHEST_ORDER = 5
+_SHORTER_WEIGHT = 200
 # One address in so many is held out for the calibration.
 _HELD_OUT_EVERY = 5
 
@@ -41,7 +42,11 @@ class UrlRule:
 
 
 class MarkovModel:
-    """A symbol's probability after contexts of any known length, with Witten-Bell smoothing."""
+    """A symbol's probability after contexts of any known length, with Witten-Bell smoothing.
+
+    The next shorter context weighs `_SHORTER_WEIGHT` observations more than that rule gives it, so
+    the ids and random names in URLs, which are seen once or twice, hardly sway a score.
+    """
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray):
         seen = np.flatnonzero(counts)
@@ -59,8 +64,8 @@ class MarkovModel:
             found, places = find_sorted(self._grams, grams)
             counts[found] = self._counts[places]
             found, places = find_sorted(self._contexts, grams >> _SYMBOL_BITS)
-            kinds = self._kinds[places]
-            chance[found] = (counts[found] + kinds * chance[found]) / (self._totals[places] + kinds)
+            trust = self._kinds[places] + _SHORTER_WEIGHT
+            chance[found] = (counts[found] + trust * chance[found]) / (self._totals[places] + trust)
         return np.log(chance)
 
 
