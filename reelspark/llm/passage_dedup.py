@@ -129,7 +129,7 @@ class CompactWindows:
                 source = data[offsets[first] : offsets[end]].view(np.uint32)
                 passages[row] += self._verify(own, source, source_ids[first])
             if passages[row]:
-                passages[row].sort()
+                passages[row] = _outermost(passages[row])
                 starts, ends = merge_spans(*np.array([passage[:2] for passage in passages[row]]).T)
                 removed[row], at = (ends - starts).sum(), words.bounds[row]
                 cut = words.starts[at + starts], words.ends[at + ends - 1]
@@ -277,6 +277,15 @@ def dedup_passages(docs: DataFrame, method: CompactWindows = CompactWindows()) -
     return cut.withColumn("text", F.col("text").cast("string"))
 
 
+def _outermost(passages: list[Passage]) -> list[Passage]:
+    """The passages that lie inside no other, by start; of equal ones, that of the first source."""
+    kept = []
+    for passage in sorted(passages, key=lambda one: (one.start, -one.end, one.source_id)):
+        if not kept or passage.end > kept[-1].end:
+            kept.append(passage)
+    return kept
+
+
 def _nearest_lower(values: np.ndarray, step: int, limits: np.ndarray) -> np.ndarray:
     """For each value, the place of the next lower one in direction `step`, or else its limit."""
     nearest, moving = np.arange(len(values)) + step, np.arange(len(values))
