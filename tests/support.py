@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
@@ -129,3 +130,23 @@ def stopped_after_commit():
     with mock.patch.object(Folder, "create_text", publish_and_stop):
         with pytest.raises(Exception, match="simulated stop"):
             yield
+
+
+@contextmanager
+def losing_shuffle_output(spark, times=6, every_seconds=0.6):
+    """Make Spark forget all shuffle output again and again, as it does when executors are lost."""
+    environment = spark.sparkContext._jsc.sc().env()
+    finished = threading.Event()
+
+    def forget():
+        for _ in range(times):
+            if not finished.wait(every_seconds):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = threading.Thread(target=forget)
+    thread.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        thread.join()

@@ -1,8 +1,5 @@
 """Results stay whole when finished work is lost and must be computed again."""
 
-import threading
-from contextlib import contextmanager
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +7,7 @@ from reelspark.cli import available_plans
 from reelspark.operators.joins import lookup
 from reelspark.operators.ordering import number_rows
 from reelspark.plans import equivalent_sql
-from tests.support import assert_matches_sql, rows
+from tests.support import assert_matches_sql, losing_shuffle_output, rows
 
 
 @pytest.fixture(autouse=True)
@@ -18,26 +15,6 @@ def every_join_shuffles(configure, many_partitions):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
-@contextmanager
-def losing_shuffle_output(spark, times=6, every_seconds=0.6):
-    """Make Spark forget all shuffle output again and again, as it does when executors are lost."""
-    environment = spark.sparkContext._jsc.sc().env()
-    finished = threading.Event()
-
-    def forget():
-        for _ in range(times):
-            if not finished.wait(every_seconds):
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    thread = threading.Thread(target=forget)
-    thread.start()
-    try:
-        yield
-    finally:
-        finished.set()
-        thread.join()
-
-
 def test_salted_and_numbered_rows_are_neither_lost_nor_doubled(spark):
     size = 400_000
     facts = spark.range(size, numPartitions=16).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
