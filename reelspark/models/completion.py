@@ -21,14 +21,19 @@ logger = logging.getLogger(__name__)
 COMPLETED_FROM = 90
 COMPLETION_MODEL = EffectsModel(
     "completion_model",
-    {"rating_band": 1.0, "device_type": 1.0, "user_id": 1.0, "movie_id": 5.0},
+    {"rating_band": 1.0, "device_type": 1.0, "plan": 1.0, "user_id": 1.0, "movie_id": 5.0},
     prior_mean=0.5,
     logistic=True,
 )
 
 
 def predict_completion(
-    warehouse: Warehouse, views: DataFrame, movies: DataFrame, devices: DataFrame, cutoff: datetime
+    warehouse: Warehouse,
+    views: DataFrame,
+    users: DataFrame,
+    movies: DataFrame,
+    devices: DataFrame,
+    cutoff: datetime,
 ) -> DataFrame:
     """Fit and save the model on the usable views before `cutoff`, and score the later ones.
 
@@ -50,7 +55,8 @@ def predict_completion(
     )
     rated = lookup(usable, movies.select("movie_id", rating_band()), "movie_id", "left")
     typed = lookup(rated, devices.select("device_id", "device_type"), "device_id", "left")
-    examples = materialize(typed.drop("device_id"))
+    plans = users.select("user_id", F.col("subscription_type").alias("plan"))
+    examples = materialize(lookup(typed, plans, "user_id", "left").drop("device_id"))
     COMPLETION_MODEL.fit(warehouse, examples.where("earlier"), "completed")
 
     scores = warehouse.stage(

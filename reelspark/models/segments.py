@@ -3,20 +3,19 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelspark.functions.text import genre_set
 from reelspark.operators.aggregates import count_by
 from reelspark.operators.hot_keys import per_key
 from reelspark.operators.joins import lookup
+from reelspark.operators.ordering import number_rows
 from reelspark.sources.scratch import materialize
 from reelspark.sources.warehouse import Changes, Warehouse
 
-# The most watched genres get a coordinate each for clustering; all others share one more.
-NAMED_GENRES = 63
-
 
 def genre_profiles(views: DataFrame, movies: DataFrame) -> DataFrame:
     """Per viewer and genre, its `share` of the genres of the distinct movies they watched."""
@@ -70,12 +69,17 @@ def segment_viewers(
 
 
 def _cluster(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
-    popularity = profiles.groupBy("genre").count().orderBy(F.desc("count"), "genre")
-    named = [row.genre for row in popularity.limit(NAMED_GENRES).collect()]
-    if not named:
+    """Every genre is a coordinate, and a viewer's vector holds only the genres that they have."""
+    genres = number_rows(profiles.select("genre").distinct(), ["genre"], "index", start=0)
+    size = genres.count()
+    if not size:
         return profiles.select("user_id", F.lit(0).alias("segment"))
-    slots = [F.col("genre") == genre for genre in named] + [~F.col("genre").isin(named)]
-    shares = F.array(*(F.sum(F.when(slot, F.col("share")).otherwise(0.0)) for slot in slots))
-    points = profiles.groupBy("user_id").agg(array_to_vector(shares).alias("features"))
+    entries = F.sort_array(F.collect_list(F.struct("index", "share")))
+    # Spark has no function that makes a sparse vector, but it reads one from its stored form.
+    parts = {"type": F.lit(0), "size": F.lit(size), "indices": entries.index, "values": entries.share}
+    stored = F.struct(F.struct(*(part.alias(name) for name, part in parts.items())).alias("vector"))
+    features = F.from_json(F.to_json(stored), StructType().add("vector", VectorUDT())).vector
+    indexed = lookup(profiles, genres, "genre")
+    points = materialize(indexed.groupBy("user_id").agg(features.alias("features")))
     model = KMeans(k=segments, seed=seed, maxIter=15, predictionCol="segment").fit(points)
     return model.transform(points).select("user_id", "segment")

@@ -34,7 +34,8 @@ def view_completion_model(
 ) -> DataFrame:
     """Predict which views from the cutoff on are watched to the end."""
     data, warehouse = DataFolder(spark, data_dir), open_target(spark, data_dir, target)
-    return predict_completion(warehouse, data.viewing_history, data.movies, data.devices, cutoff)
+    tables = data.viewing_history, data.users, data.movies, data.devices
+    return predict_completion(warehouse, *tables, cutoff)
 
 
 def viewer_segments(

@@ -100,3 +100,12 @@ def test_segments(spark, data_dir, target):
     for segment, viewers, genre, share in rows(Warehouse(spark, target).read("segment_profiles")):
         assert viewers == segments.count(segment)
         assert share == pytest.approx(means[segment, names.index(genre)])
+
+
+def test_segments_tell_rare_genres_apart(spark, tmp_path):
+    common = ", ".join(f"common {n}" for n in range(70))
+    movies = [{"movie_id": n, "genres": f"{common}, rare {n}"} for n in range(8)]
+    views = [{"user_id": n, "movie_id": n % 8} for n in range(400)]
+    folder = write_tables(tmp_path, {"movies": movies, "viewing_history": views})
+    groups = {(user_id % 8, segment) for user_id, _, segment, _ in rows(models.viewer_segments(spark, folder))}
+    assert len(groups) == len({segment for _, segment in groups}) == 8
