@@ -8,13 +8,18 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Collection, Mapping
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Splits compact JSON into strings, numbers and the text between them.
-_TOKENS = r'"(?:[^"\\]++|\\.)*+"|[-0-9][-0-9.E]*+|[^-0-9"]++'
-_PART_OF_DOUBLE = r"[0-9]E|\.0(?![0-9])"
+# Splits any text into strings, numbers and the rest. A number used as a key keeps its colon.
+_TOKENS = r'(?s)"(?:[^"\\]++|\\.)*+"?|[-0-9][-+.0-9eE]*+(?:\s*+:)?|[^-0-9"]++'
+# Spark would read numbers with an exponent or very many digits as doubles. They are held as strings
+# behind a mark instead. Exponents of over five digits are too large to write out.
+_MAY_BE_INEXACT = r"[0-9](?:[eE]|[.0-9]{37})"
+_NUMBER = r"\A(-?)(0|[1-9][0-9]*)(?:\.([0-9]+))?(?:[eE]([-+]?0*[0-9]{1,5}))?\z"
+_NUMBER_MARK = uuid4().hex
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -27,11 +32,15 @@ def with_json(df: DataFrame, text: str, name: str, objects_only: bool = False) -
 
     Spark's parser ignores whatever follows the first value. So the text is parsed as the first
     element of an array whose second element is the text's own hash: only a well-formed text
-    leaves that hash in second place. Turns on `allow_repeated_keys` for the session.
+    leaves that hash in second place. Numbers keep every digit.
+
+    This turns on `allow_repeated_keys` for the session: Spark reads that setting only when the
+    query runs, and offers it per expression nowhere.
     """
     allow_repeated_keys(df.sparkSession)
     seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    exact = _mark_inexact_numbers(F.col(text))
+    sealed = F.try_parse_json(F.concat(F.lit("["), exact, F.lit(","), seal, F.lit("]")))
     usable = F.try_variant_get("_sealed", "$[1]", "string") == seal
     if objects_only:
         usable &= F.col(text).rlike(r"\A\s*\{")
@@ -41,7 +50,7 @@ def with_json(df: DataFrame, text: str, name: str, objects_only: bool = False) -
 
 def literal(value: object) -> Column:
     """A Python value as a JSON value."""
-    return F.parse_json(F.lit(json.dumps(value, default=float)))
+    return F.parse_json(_mark_inexact_numbers(F.lit(json.dumps(value, default=float))))
 
 
 def members(value: Column) -> Column:
@@ -76,7 +85,8 @@ def is_scalar(value: Column) -> Column:
 
 def string_content(value: Column) -> Column:
     """The decoded content of a JSON string; null for anything else."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    text = value.cast("string")
+    return F.when((F.schema_of_variant(value) == "STRING") & ~text.startswith(_NUMBER_MARK), text)
 
 
 def holds_string(value: Column, wanted: str) -> Column:
@@ -117,7 +127,8 @@ def json_text(value: Column) -> Column:
     The text is compact, with keys in code point order, non-ASCII characters unescaped and numbers
     in their shortest form without an exponent.
     """
-    return _once(_once(F.to_json(value), _keys_by_code_point), _plain_numbers)
+    marked = _once(F.to_json(value), _keys_by_code_point)
+    return F.regexp_replace(marked, f'"{_NUMBER_MARK}([^"]*)"', "$1")
 
 
 def plain_text(value: Column) -> Column:
@@ -148,24 +159,25 @@ def _keys_by_code_point(text: Column) -> Column:
     return F.when(beyond_ascii & text.rlike(misplaced), restored).otherwise(text)
 
 
-def _plain_numbers(text: Column) -> Column:
-    """Rewrite the numbers that Spark prints as doubles, such as 100.0 and 1.5E-7."""
-    tokens = F.transform(
-        F.regexp_extract_all(text, F.lit(_TOKENS), 0),
-        lambda token: F.when(token.rlike(r"\A[-0-9.]+E"), _without_exponent(token))
-        .when(token == "-0.0", "0")
-        .otherwise(F.regexp_replace(token, r"\.0\z", "")),
-    )
-    may_hold_double = text.contains(".") & text.rlike(_PART_OF_DOUBLE)
-    return F.when(may_hold_double, F.array_join(tokens, "")).otherwise(text)
+def _mark_inexact_numbers(text: Column) -> Column:
+    def marked(token: Column) -> Column:
+        held = F.concat(F.lit(f'"{_NUMBER_MARK}'), _without_exponent(token), F.lit('"'))
+        inexact = token.rlike(r"\A[-0-9]") & token.rlike(_MAY_BE_INEXACT)
+        return F.when(~inexact, token).when(token.rlike(_NUMBER), held).otherwise("malformed")
+
+    tokens = F.transform(F.regexp_extract_all(text, F.lit(_TOKENS), 0), marked)
+    return F.when(text.rlike(_MAY_BE_INEXACT), F.array_join(tokens, "")).otherwise(text)
 
 
 def _without_exponent(number: Column) -> Column:
-    digits = F.regexp_replace(number, r"0*E.*|[-.]", "")
-    point = F.substring_index(number, "E", -1).cast("int") + 1
+    sign, whole, fraction, exponent = (F.regexp_extract(number, _NUMBER, n) for n in (1, 2, 3, 4))
+    from_first = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    digits = F.rtrim(from_first, F.lit("0"))
+    shift = F.coalesce(exponent.try_cast("int"), F.lit(0))
+    point = F.length(from_first) - F.length(fraction) + shift
     unsigned = (
         F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
         .when(point >= F.length(digits), F.rpad(digits, point, "0"))
         .otherwise(F.overlay(digits, F.lit("."), point + 1, 0))
     )
-    return F.concat(F.when(number.startswith("-"), "-").otherwise(""), unsigned)
+    return F.when(digits == "", "0").otherwise(F.concat(sign, unsigned))

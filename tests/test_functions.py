@@ -120,3 +120,18 @@ def test_json_is_parsed_strictly_and_printed_canonically(spark, values):
     df = json_values.with_json(literal_rows(spark, zip(texts), "text string"), "text", "value")
     for text, printed in df.select("text", json_values.json_text(F.col("value"))).collect():
         assert printed == (None if parse(text) is INVALID else canonical(parse(text)))
+
+
+def test_json_numbers_keep_every_digit(spark):
+    printed = {
+        "1e400": "1" + "0" * 400,
+        "-1E-400": "-0." + "0" * 399 + "1",
+        "[1.234567890123456789e3, 0.50e+01, -0e9, 1.50]": "[1234.567890123456789,5,0,1.5]",
+        f'{{"1e5": {"9" * 45}.10}}': f'{{"1e5":{"9" * 45}.1}}',
+        '"a \\" 1e5"': '"a \\" 1e5"',
+        # Malformed or unprintably large numbers, made up for the test.
+        **dict.fromkeys(["{1e5: 1}", "01e5", "1e", "1e5e5", "1e9999999"]),
+    }
+    df = json_values.with_json(literal_rows(spark, zip(printed), "text string"), "text", "value")
+    assert dict(df.select("text", json_values.json_text(F.col("value"))).collect()) == printed
+    assert df.where(json_values.string_content(F.col("value")).isNotNull()).count() == 1
