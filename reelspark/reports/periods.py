@@ -17,6 +17,8 @@ START, END = "valid_from_dttm", "valid_to_dttm"
 
 # A day number beyond that of any date, which stands for an open bound.
 _OPEN = 2**32
+# A user's turning days are dealt to tasks in slices of this many.
+_SLICE_TURNS = 128
 
 
 def plan_billing_overlap(plan_periods: DataFrame, billing_periods: DataFrame) -> DataFrame:
@@ -74,28 +76,41 @@ def plan_timeline(plan_periods: DataFrame) -> DataFrame:
 
     Among periods that hold a day, the latest start wins, then the lowest name. The winner can only
     change on a day on which a period starts or has just ended, so only those days are examined.
-    Periods are first reduced to one per start and plan, so the calendar bounds a user's work.
+    They are numbered and cut into slices. Of all the periods that span a whole slice only the best
+    goes on to its days, so the days of a user with many periods never meet all those periods.
     """
     first, beyond, day = F.col("first"), F.col("beyond"), F.col("day")
     day_after = F.coalesce(F.unix_date(END).cast("bigint") + 1, F.lit(_OPEN))
-    spans = (
+    by_day = Window.partitionBy("user_id").orderBy("day")
+    turns = (
         plan_periods.dropna(subset=["user_id", "plan_name"])
         .withColumn("first", F.coalesce(F.unix_date(START), F.lit(-_OPEN)))
         .groupBy("user_id", "first", "plan_name")
         .agg(F.max(day_after).alias("beyond"))
-        .repartition("user_id")
+        .where(first < beyond)
+        .withColumn("day", F.explode(F.array(first, beyond)))
+        .withColumn("turn", F.dense_rank().over(by_day))
+    )
+    low, high, slice_start = F.col("low"), F.col("high"), F.col("slice_start")
+    slice_starts = F.sequence(low - low % _SLICE_TURNS, high, F.lit(_SLICE_TURNS))
+    claims = (
+        turns.groupBy("user_id", "first", "plan_name")
+        .agg(F.min("turn").alias("low"), (F.max("turn") - 1).alias("high"))
+        .repartition("user_id", "low")
+        .withColumn("slice_start", F.explode(slice_starts))
+        .groupBy(
+            "user_id",
+            F.greatest(low, slice_start).alias("low"),
+            F.least(high, slice_start + _SLICE_TURNS - 1).alias("high"),
+        )
+        .agg(F.min(F.struct(-first, "plan_name")).alias("claim"))
+        .select("user_id", F.explode(F.sequence(low, high)).alias("turn"), "claim")
     )
-    turning_days = spans.select("user_id", F.explode(F.array(first, beyond)).alias("day"))
-    holds_day = (F.col("user_id") == F.col("holder")) & (first <= day) & (day < beyond)
-    by_day = Window.partitionBy("user_id").orderBy("day")
     next_change = F.lead("day").over(by_day)
     return (
-        turning_days.distinct()
-        .join(spans.withColumnRenamed("user_id", "holder"), holds_day, "left")
-        .groupBy("user_id", "day", "plan_name")
-        .agg(F.max(first).alias("first"))
-        .groupBy("user_id", "day")
-        .agg(F.min(F.struct(-first, "plan_name"))["plan_name"].alias("plan_name"))
+        claims.unionByName(turns.select("user_id", "turn", "day"), allowMissingColumns=True)
+        .groupBy("user_id", "turn")
+        .agg(F.max(day).alias("day"), F.min("claim")["plan_name"].alias("plan_name"))
         .withColumn("unchanged", F.col("plan_name").eqNullSafe(F.lag("plan_name").over(by_day)))
         .where(~F.col("unchanged"))
         .select(
@@ -113,18 +128,20 @@ def views_by_plan_in_force(
 ) -> DataFrame:
     """Distinct views per month and the plan that the `plan_timeline` has that day, or 'none'.
 
-    Views are reduced to one row per user and day before they meet the timeline. `hot` is as for
-    `split_hot`.
+    Views are reduced to one row per user and day, and sorted in among the days on which the user's
+    plan changes. The calendar thus bounds a user's work. `hot` is as for `split_hot`.
     """
-    day = F.col("day")
-    timeline = plan_timeline(plan_periods).withColumnRenamed("user_id", "holder")
-    in_force = (F.col("user_id") == F.col("holder")) & day.between(
-        F.coalesce(START, day), F.coalesce(END, day)
-    )
+    first = F.coalesce(F.unix_date(START), F.lit(-_OPEN)).alias("day_no")
+    beyond = F.coalesce(F.unix_date(END).cast("bigint") + 1, F.lit(_OPEN)).alias("day_no")
+    # On one day, a period's end comes before the next one's start, and both before the views.
+    ends = F.struct(beyond, F.lit(0).alias("step"), F.lit("none").alias("plan_name"))
+    starts = F.struct(first, F.lit(1).alias("step"), "plan_name")
+    changes = plan_timeline(plan_periods).select("user_id", F.inline(F.array(ends, starts)))
+    so_far = Window.partitionBy("user_id").orderBy("day_no", "step")
     group = ["month_start", "plan_name"]
     sums = [F.sum(name).alias(name) for name in ("view_count", "percent_sum", "percent_count")]
 
-    def per_viewer(rows: DataFrame) -> DataFrame:
+    def per_day(rows: DataFrame) -> DataFrame:
         return (
             rows.distinct()
             .groupBy("user_id", "day")
@@ -133,11 +150,6 @@ def views_by_plan_in_force(
                 F.sum("viewed_percentage").alias("percent_sum"),
                 F.count("viewed_percentage").alias("percent_count"),
             )
-            .join(timeline, in_force, "left")
-            .fillna("none", ["plan_name"])
-            .withColumn("month_start", month_start(day))
-            .groupBy("user_id", *group)
-            .agg(*sums)
         )
 
     dated = views.where(F.col("start_time").isNotNull()).select(
@@ -145,7 +157,15 @@ def views_by_plan_in_force(
     )
     completion = F.try_divide("percent_sum", "percent_count").alias("avg_completion")
     return (
-        per_key(dated, "user_id", per_viewer, hot)
+        per_key(dated, "user_id", per_day, hot)
+        .withColumns({"day_no": F.unix_date("day"), "step": F.lit(2)})
+        .unionByName(changes, allowMissingColumns=True)
+        .withColumn("plan_name", F.last("plan_name", ignorenulls=True).over(so_far))
+        .where(F.col("step") == 2)
+        .fillna("none", ["plan_name"])
+        .withColumn("month_start", month_start(F.col("day")))
+        .groupBy("user_id", *group)
+        .agg(*sums)
         .groupBy(group)
         .agg(*sums, F.count("user_id").alias("viewer_count"))
         .select(*group, "view_count", "viewer_count", completion)
