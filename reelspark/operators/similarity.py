@@ -7,8 +7,8 @@ has most items. Three things avoid that:
   give their share of an overlap exactly.
 * The other members hand each of their items a list of the rest. An item sorts its lists together
   and drops the partners that turn up too seldom to qualify, which is nearly all of them.
-* Neighbours that share nothing but busy members are found by a search of their own, which needs
-  only a few items per mask.
+* Neighbours that share nothing but busy members are found by a search of their own. It takes
+  an item's neighbours so far as a floor, and looks only at audience sizes that could rise above it.
 """
 
 from __future__ import annotations
@@ -39,6 +39,8 @@ class WorkLimits:
     list_size: int = 256
     # The most partners that an item sorts together; beyond that they are counted as plain rows.
     sorted_partners: int = 1_000_000
+    # About how many masks a task compares with how many others.
+    mask_block: int = 256
 
 
 def nearest_by_audience(
@@ -75,13 +77,16 @@ def nearest_by_audience(
     counts = _partner_counts(lists, min_shared, limits.sorted_partners // quiet_degree)
     pairs = _counted_pairs(counts, items, min_shared)
     if len(busy) >= min_shared:
-        # A pair found both ways has its full overlap where it was counted; the other is smaller.
-        pairs = (
-            _best(pairs, neighbours)
-            .unionByName(_best(_pairs_by_mask(items, neighbours, min_shared), neighbours))
-            .groupBy("item", "neighbour", "sizes")
-            .agg(F.max("shared").alias("shared"))
-        )
+        # One block of partners raises the floors, so that few pairs of the others become rows.
+        for pilot in (True, False):
+            known = materialize(_best(pairs, neighbours))
+            found = _pairs_by_mask(items, known, neighbours, min_shared, limits.mask_block, pilot)
+            # A pair found both ways has its full overlap where it was counted; the other is less.
+            pairs = (
+                known.unionByName(_best(found, neighbours))
+                .groupBy("item", "neighbour", "sizes")
+                .agg(F.max("shared").alias("shared"))
+            )
     return _best(pairs, neighbours).select("item", "rank", "neighbour", "shared", "similarity")
 
 
@@ -164,27 +169,58 @@ def _counted_pairs(counts: DataFrame, items: DataFrame, min_shared: int) -> Data
     return overlaps.select(both_ways, "sizes", "shared")
 
 
-def _pairs_by_mask(items: DataFrame, neighbours: int, min_shared: int) -> DataFrame:
-    """The pairs that could rank through their busy members alone, each once per direction.
+def _pairs_by_mask(
+    items: DataFrame, known: DataFrame, neighbours: int, min_shared: int, block: int, pilot: bool
+) -> DataFrame:
+    """The pairs that could outrank `known` ones through their busy members alone.
 
     Of the items with one mask only the smallest few can be such a neighbour: they have the same
-    overlap with any item and a smaller union. A pair is formed under the least busy member it
-    shares, who must come after `min_shared - 1` busier ones in both items. So the very busiest
-    members form no pairs.
+    overlap with any item and a smaller union. They are grouped into bands of audience size and
+    dealt into blocks; the `pilot` takes each band's first block, and the second search the rest.
+    An item meets the blocks of those bands in which a partner could reach its floor.
     """
     eligible = items.where(F.bit_count("mask") >= min_shared)
-    smallest = top_per_group(eligible, ["mask"], ["size", "item"], neighbours + 1, "_rank")
-
-    def under_members(df: DataFrame, name: str) -> DataFrame:
-        all_bits = F.sequence(F.lit(0), F.lit(MASK_BITS - 1))
-        bits = F.filter(all_bits, lambda bit: F.getbit("mask", bit) == 1)
-        return df.select(
-            _item().alias(name), F.explode(F.slice(bits, min_shared, MASK_BITS)).alias("bit")
+    partners = top_per_group(eligible, ["mask"], ["size", "item"], neighbours + 1, "_rank").select(
+        _item().alias("b"), F.floor(F.log2("size")).alias("band")
+    )
+    # One row for each power of two.
+    bands = (
+        partners.groupBy("band")
+        .agg(
+            F.ceil(F.count("*") / block).alias("blocks"),
+            F.min("b.size").alias("smallest"),
+            F.max(F.bit_count("b.mask")).alias("most_busy"),
         )
-
+        .agg(F.map_from_entries(F.collect_list(F.struct("band", F.struct("*")))))
+        .scalar()
+    )
+    dealt = F.pmod(F.xxhash64("b.item"), F.col("bands")[F.col("band")].blocks).alias("block")
+    blocks = partners.withColumn("bands", bands).groupBy("band", dealt)
+    blocks = blocks.agg(F.collect_list("b").alias("partners"))
+
+    floors = known.where(F.col("rank") == neighbours).select("item", "similarity")
+    floor, size = or_zero("similarity"), F.col("a.size")
+    at_most = F.least(F.bit_count("a.mask"), "most_busy")
+    seekers = (
+        eligible.join(floors, "item", "left")
+        .select(_item().alias("a"), "similarity", F.map_values(bands).alias("bands"))
+        .select("a", "similarity", F.inline("bands"))
+        .where(at_most / (size + F.greatest("smallest", at_most) - at_most) >= floor)
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .where((F.col("block") == 0) == pilot)
+        .groupBy("band", "block", F.pmod(F.xxhash64("a.item"), F.lit(eligible.count() // block + 1)))
+        .agg(F.collect_list(F.struct("a", "similarity")).alias("seekers"))
+    )
+    # A tile is small but stands for much work, so Spark must not merge their partitions by size.
+    tasks = shuffle_partitions(items.sparkSession)
+    shared = F.col("shared")
     return (
-        lookup(under_members(eligible, "a"), under_members(smallest, "b"), "bit")
-        .where("shiftrightunsigned(a.mask & b.mask, bit) = 1 AND a.item <> b.item")
-        .select("a.item", F.col("b.item").alias("neighbour"), *_pair_figures())
-        .where(F.col("shared") >= min_shared)
+        lookup(seekers, blocks, ["band", "block"])
+        .repartition(tasks, "band", "block", F.array_min("seekers.a.item"))
+        .select(F.inline("seekers"), "partners")
+        .select("a", "similarity", F.explode("partners").alias("b"))
+        .select("a.item", F.col("b.item").alias("neighbour"), "similarity", *_pair_figures())
+        .where((shared >= min_shared) & (shared / (F.col("sizes") - shared) >= floor))
+        .where(F.col("item") != F.col("neighbour"))
+        .drop("similarity")
     )

@@ -176,7 +176,16 @@ def test_connected_components(spark, rng):
     ],
 )
 def test_nearest_by_audience_is_exact(spark, rng, min_shared, limits):
-    reach = [1.0] * 3 + [0.6] * 3 + [0.04] * 80
+    assert_nearest_is_exact(spark, rng, [1.0] * 3 + [0.6] * 3 + [0.04] * 80, min_shared, limits)
+
+
+@pytest.mark.parametrize("heavy", [20, 100])
+def test_nearest_by_audience_with_many_heavy_members(spark, rng, heavy):
+    limits = WorkLimits(busy_above=15, mask_block=8)
+    assert_nearest_is_exact(spark, rng, [0.5] * heavy + [0.03] * 40, 3, limits)
+
+
+def assert_nearest_is_exact(spark, rng, reach, min_shared, limits):
     edges = [(i, m) for m, share in enumerate(reach) for i in range(70) if rng.random() < share]
     edges += [(70, 0), (70, 1), (71, 50)]
     audience = defaultdict(set)
