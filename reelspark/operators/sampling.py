@@ -17,10 +17,17 @@ def random_fraction(seed: int | str, *keys: Column | str) -> Column:
 
 
 def sample_rows(df: DataFrame, key: str, size: int, seed: int) -> DataFrame:
-    """`size` rows drawn without replacement, or all if there are fewer. `key` must be unique."""
+    """`size` rows drawn without replacement, or all if there are fewer. `key` must be unique.
+
+    The rows with the lowest random numbers are drawn. A threshold lets hardly more than those pass,
+    so the task that picks them does not get `size` rows from every partition.
+    """
     if size < 0:
         raise ValueError("the sample size must not be negative")
-    return df.orderBy(random_fraction(seed, key), key).limit(size)
+    drawn, share = random_fraction(seed, key), (size + 4 * math.sqrt(size) + 4) / max(df.count(), 1)
+    while share < 1 and df.where(drawn < share).count() < size:
+        share *= 2
+    return df.where(drawn < share).orderBy(drawn, key).limit(size)
 
 
 def sample_pairs(
