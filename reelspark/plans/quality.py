@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from reelspark.operators.constraints import count_violations
 from reelspark.plans import SNAPSHOT_TIME
 from reelspark.reports import inventory
+from reelspark.reports.catalogue import busiest_director
 from reelspark.schema import BASE_TABLES
 from reelspark.sources.tables import DataFolder
+from reelspark.sql_names import call_routines, register_names
 
 
 def constraint_report(
@@ -49,3 +51,16 @@ def dataset_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and stored bytes per table and in total."""
     data = DataFolder(spark, data_dir)
     return inventory.dataset_size(data.tables(), {name: data.files(name) for name in BASE_TABLES})
+
+
+def sql_routines_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Call every SQL routine and view by name, with control totals of what each returns."""
+    # A session of its own keeps the names from replacing the caller's views.
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    data = DataFolder(session, data_dir)
+    register_names(session, {**data.tables(), "signups": data.signups})
+    busiest = busiest_director(data.movies).first()
+    return call_routines(session, busiest and busiest.first_movie_id)

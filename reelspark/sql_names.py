@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelspark.functions.passwords import RULE_PATTERNS
 from reelspark.reports import catalogue, engagement, popularity, preferences
+from reelspark.reports.recommendations import PATH_SEPARATOR
 
 # Each view's report, with the tables it takes.
 VIEWS = {
@@ -39,8 +40,29 @@ SCALAR_FUNCTIONS = (
                     coalesce(clock_text(bigint(pair.viewing_duration)), 'None')), 'null')""",
 )
 
+# The hops are written out, since Spark's recursion stops at a million rows.
+MOST_HOPS = 6
+_HOPS = ", ".join(
+    f"""hop_{level} AS (
+        SELECT m.movie_id, m.title, m.director, {level} AS level,
+               concat(w.path, '{PATH_SEPARATOR}', m.title) AS path
+        FROM hop_{level - 1} AS w JOIN movies AS m
+        ON m.director = w.director AND m.movie_id != w.movie_id
+           AND NOT array_contains(split(w.path, '{PATH_SEPARATOR}'), m.title))"""
+    for level in range(1, MOST_HOPS + 1)
+)
+_WANTED_HOPS = " UNION ALL ".join(
+    f"SELECT * FROM hop_{level} WHERE depth >= {level}" for level in range(MOST_HOPS + 1)
+)
+
 # Functions that read a table or a view, by its name.
 QUERY_FUNCTIONS = {
+    "movies": f"""recommendations(start_id BIGINT, depth INT DEFAULT 3) RETURNS TABLE
+        RETURN WITH hop_0 AS (
+            SELECT movie_id, title, director, 0 AS level, title AS path FROM movies
+            WHERE movie_id = start_id
+              AND assert_true(depth <= {MOST_HOPS}, 'the depth must be at most {MOST_HOPS}') IS NULL
+        ), {_HOPS} {_WANTED_HOPS}""",
     "director_ratings": """director_rating(wanted STRING) RETURNS DOUBLE
         RETURN coalesce((SELECT max(avg_rating) FROM director_ratings
                          WHERE director = wanted), 0)""",
@@ -51,6 +73,23 @@ QUERY_FUNCTIONS = {
         RETURN SELECT * EXCEPT (user_id) FROM user_daily_activity WHERE user_id = wanted""",
 }
 
+# One use of every routine, by the report whose result it gives.
+ROUTINE_CALLS = {
+    "director_avg_rating": """SELECT director_rating(director) AS value
+        FROM (SELECT DISTINCT director FROM movies)""",
+    "director_filtered_avg": """SELECT null_skipping_mean(double(imdb_rating)) AS value
+        FROM movies GROUP BY director""",
+    "movie_recommendation_paths": "SELECT length(path) AS value FROM recommendations(:start_id)",
+    "users_by_subscription": "SELECT length(email) AS value FROM users_on_plan('premium')",
+    "user_viewing_stats": "SELECT total_watch_seconds AS value FROM user_viewing_stats",
+    "user_daily_activity": "SELECT avg_completion AS value FROM user_daily_activity",
+    "password_strength_check": "SELECT int(is_strong_password(password_text)) AS value FROM signups",
+    "viewing_time_labels": """SELECT length(viewing_time_text(nvl2(
+            start_time, viewing_time(date(start_time), end_time - start_time), NULL))) AS value
+        FROM (SELECT DISTINCT view_id, start_time, end_time FROM viewing_history)""",
+    "users_summary": "SELECT device_count + total_views AS value FROM users_summary",
+}
+
 
 def register_names(spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
     """Make the tables known to the session, with every view and function that they allow.
@@ -66,3 +105,18 @@ def register_names(spark: SparkSession, tables: Mapping[str, DataFrame]) -> None
     readable = [definition for name, definition in QUERY_FUNCTIONS.items() if name in known]
     for definition in (*SCALAR_FUNCTIONS, *readable):
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
+    # Spark's mean skips nulls and, unlike an aggregate written in Python, combines partial results.
+    functions = spark._jsparkSession.sessionState().functionRegistry()
+    mean = getattr(spark._jvm, "org.apache.spark.sql.catalyst.FunctionIdentifier")("avg")
+    builder = functions.lookupFunctionBuilder(mean).get()
+    functions.createOrReplaceTempFunction("null_skipping_mean", builder, "scala_udf")
+
+
+def call_routines(spark: SparkSession, start_movie_id: int | None) -> DataFrame:
+    """Call each of `ROUTINE_CALLS`: its number of rows, and the sum of its `value`."""
+    totals = [
+        f"""SELECT '{name}' AS routine_name, count(*) AS row_count,
+                   coalesce(sum(double(value)), 0) AS control_total FROM ({call})"""
+        for name, call in ROUTINE_CALLS.items()
+    ]
+    return spark.sql(" UNION ALL ".join(totals), {"start_id": start_movie_id})

@@ -2,7 +2,7 @@
 
 import pytest
 
-from reelspark.plans import equivalent_sql
+from reelspark.plans import equivalent_sql, movies, quality
 from reelspark.sources.tables import DataFolder
 from reelspark.sql_names import register_names
 from tests.support import assert_matches_sql, assert_same_rows, run_sql, table
@@ -44,6 +44,10 @@ def test_views(session, odd_dir, view):
             "SELECT * FROM users_on_plan('premium')",
             "SELECT * EXCLUDE list_position FROM ({users_by_subscription})",
         ),
+        (
+            "SELECT director, null_skipping_mean(double(imdb_rating)) FROM movies GROUP BY director",
+            "SELECT director, avg_rating FROM ({director_filtered_avg})",
+        ),
         (
             "SELECT * FROM days_of_user(1)",
             "SELECT * EXCLUDE user_id FROM ({user_daily_activity}) WHERE user_id = 1",
@@ -55,6 +59,34 @@ def test_functions(session, odd_dir, query, expected):
     assert_same_rows(result, run_sql(odd_dir, expected.format_map(STATEMENTS)))
 
 
+@pytest.mark.parametrize(("argument", "depth"), [("", 3), (", 0", 0), (", depth => 2", 2)])
+def test_recommendations(session, odd_dir, argument, depth):
+    start = movies.busiest_director(session, odd_dir).first().first_movie_id
+    result = session.sql(f"SELECT * FROM recommendations({start}{argument})")
+    assert_same_rows(result, movies.movie_recommendation_paths(session, odd_dir, depth=depth))
+    with pytest.raises(Exception, match="at most 6"):
+        session.sql(f"SELECT * FROM recommendations({start}, 7)").collect()
+
+
+def test_every_routine_has_the_totals_of_its_report(session, odd_dir):
+    summed = {
+        "director_avg_rating": "avg_rating",
+        "director_filtered_avg": "avg_rating",
+        "movie_recommendation_paths": "length(path)",
+        "users_by_subscription": "length(email)",
+        "user_viewing_stats": "total_watch_seconds",
+        "user_daily_activity": "avg_completion",
+        "password_strength_check": "is_strong::INT",
+        "viewing_time_labels": "length(label)",
+        "users_summary": "device_count + total_views",
+    }
+    expected = " UNION ALL ".join(
+        f"SELECT '{name}', count(*), sum({value})::DOUBLE FROM ({STATEMENTS[name]})"
+        for name, value in summed.items()
+    )
+    assert_same_rows(quality.sql_routines_run(session, odd_dir), run_sql(odd_dir, expected))
+
+
 def test_the_argument_of_a_table_function_reaches_the_scan(session, capsys):
     session.sql("SELECT * FROM days_of_user(1)").explain("formatted")
     assert "EqualTo(user_id,1)" in capsys.readouterr().out
