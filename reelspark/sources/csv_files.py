@@ -11,6 +11,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
+from reelspark.sources.strict_types import as_read, strictly_typed
+
 # A file with line breaks inside fields is read by one task, so no file may grow without limit.
 ROWS_PER_FILE = 1_000_000
 
@@ -34,17 +36,20 @@ def write_csv(df: DataFrame, path: str) -> None:
     ).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, line_breaks: bool = True
+) -> DataFrame:
     """Read a CSV file or folder; a wrong header or a field of the wrong type fails the job.
 
-    Only text can hold line breaks. The files of a table without any, such as the viewing history,
-    are split among tasks however large they are.
+    A file whose text fields may hold `line_breaks` is read by one task. All others are split among
+    tasks however large they are, and a line break inside a field then fails the job.
     """
-    return (
-        spark.read.schema(schema)
+    has_text = any(isinstance(column.dataType, StringType) for column in schema)
+    rows = (
+        spark.read.schema(as_read(schema))
         .options(
             **_DIALECT,
-            multiLine=any(isinstance(column.dataType, StringType) for column in schema),
+            multiLine=line_breaks and has_text,
             mode="FAILFAST",
             enforceSchema=False,
             unescapedQuoteHandling="RAISE_ERROR",
@@ -54,3 +59,4 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         )
         .csv(path)
     )
+    return strictly_typed(rows, schema)
