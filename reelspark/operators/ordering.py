@@ -36,10 +36,13 @@ def number_rows(
     equal rows spread over several ranges.
 
     Spark merges small ranges by their compressed size, which would bring masses of identical rows
-    together again. With `many_copies` the ranges are kept apart.
+    together again. With `many_copies` the ranges are kept apart. With an empty order the rows are
+    numbered where they lie, without a shuffle.
     """
     tagged, keys = df.withColumn("_origin", F.spark_partition_id()), [*order, "_origin"]
-    if many_copies:
+    if not order:
+        ranged = df
+    elif many_copies:
         ranges = shuffle_partitions(df.sparkSession)
         ranged = tagged.repartitionByRange(ranges, *keys).sortWithinPartitions(*keys)
     else:

@@ -1,5 +1,9 @@
-SELECT if(moves, 'archive', 'live') AS stored_in,
-       if(moves, row_number() OVER (PARTITION BY moves ORDER BY view_id), NULL) AS archive_id,
-       view_id, user_id, movie_id, device_id, start_time, end_time,
-       if(moves, TIMESTAMP '2025-02-28', NULL) AS archived_at
-FROM (SELECT *, date_trunc('month', start_time) = DATE '2024-04-01' AS moves FROM viewing_history)
+WITH views AS NOT MATERIALIZED (
+    SELECT view_id, user_id, movie_id, device_id, start_time, end_time FROM viewing_history
+)
+SELECT 'archive' AS stored_in, row_number() OVER () AS archive_id, *,
+       TIMESTAMP '2025-02-28' AS archived_at
+FROM views WHERE date_trunc('month', start_time) = DATE '2024-04-01'
+UNION ALL
+SELECT 'live', NULL, *, NULL
+FROM views WHERE date_trunc('month', start_time) IS DISTINCT FROM DATE '2024-04-01'

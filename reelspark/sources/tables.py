@@ -49,13 +49,17 @@ class DataFolder:
         return {name: self.table(name) for name in names}
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A plain table as a stream of the files it has and gains, `files_per_batch` at a time."""
+        """A table as a stream of its files, `files_per_batch` at a time.
+
+        A plain table's stream also gets the files that it gains, a warehouse's those committed now.
+        """
         reader = self.spark.readStream.schema(TABLES[name].schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source refuses a plain path to a single file, but takes a pattern for one.
         literal_path = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", str(self.path))
-        return reader.parquet(f"{literal_path}/{{{name}}}.parquet")
+        entries = [location.removeprefix(f"{self.path}/") for location in self.locations(name)]
+        return reader.parquet(f"{literal_path}/{{{','.join(entries) or f'{name}.parquet'}}}")
 
     def files(self, name: str) -> DataFrame:
         """The `path` and `length` of each of a table's data files. No file is opened."""

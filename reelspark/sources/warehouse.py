@@ -8,8 +8,9 @@ changed nothing, and nothing that a reader may be using is ever overwritten or r
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+import re
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -17,22 +18,33 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelspark.operators.joins import union_all
 from reelspark.session import concurrently, literal_rows
 from reelspark.sources.folders import Folder
 from reelspark.sources.parquet_files import write_parquet
 from reelspark.sources.scratch import materialize
 
+# A table is written anew, with its patches folded in, when it would get more than this many.
+MOST_PATCHES = 16
+# Folders that compaction leaves as they are.
+_SETTLED = re.compile("(compacted|_month)=")
+
 
 @dataclass(frozen=True)
 class Files:
-    """Written rows: their schema, and their folders relative to the warehouse."""
+    """Written rows: their schema, and their folders relative to the warehouse.
+
+    A row in one of the folders of `patches` takes the place of all earlier rows with its `key`.
+    """
 
     schema: StructType
     folders: tuple[str, ...]
+    key: str | None = None
+    patches: tuple[str, ...] = ()
 
     def select(self, *columns: str) -> Files:
         """The same rows, showing only some columns."""
-        return Files(StructType([self.schema[name] for name in columns]), self.folders)
+        return replace(self, schema=StructType([self.schema[name] for name in columns]))
 
 
 @dataclass(frozen=True)
@@ -50,18 +62,10 @@ class Changes:
 
 
 class Partitioning(NamedTuple):
-    """How a table that takes upserts is divided: a name for the scheme, and each row's number.
-
-    With `many` partitions, rows are regrouped first, or every task would write a file to each.
-    """
+    """How a table is divided into folders: a name for the scheme, and each row's number."""
 
     name: str
     number: Column
-    many: bool = False
-
-
-def by_hash(key: str, buckets: int) -> Partitioning:
-    return Partitioning(f"{key}_of_{buckets}", F.pmod(F.xxhash64(key), F.lit(buckets)), many=True)
 
 
 def by_month(moment: str) -> Partitioning:
@@ -86,15 +90,18 @@ class Warehouse:
         self._initial = dict(initial or {})
         self._manifests = Folder(spark, f"{root}/manifests")
         self._version = 0
+        # How often all tables have been loaded anew, and the run that made the latest commit.
+        self.reloads = 0
+        self.last_run: str | None = None
         self._tables: dict[str, Files] = {}
         self._runs: list[str] = []
         if versions := self._manifests.names():
             manifest = json.loads(self._manifests.read_text(versions[-1]))
             self._version, self._runs = manifest["version"], manifest["runs"]
-            self._tables = {
-                name: Files(StructType.fromJson(table["schema"]), tuple(table["folders"]))
-                for name, table in manifest["tables"].items()
-            }
+            self.reloads, self.last_run = manifest.get("reloads", 0), manifest.get("last_run")
+            for name, table in manifest["tables"].items():
+                schema, patches = StructType.fromJson(table["schema"]), table.get("patches", ())
+                self._tables[name] = Files(schema, (*table["folders"],), table.get("key"), (*patches,))
 
     def has(self, name: str) -> bool:
         return name in self._tables or name in self._initial
@@ -105,7 +112,7 @@ class Warehouse:
 
     def folders(self) -> dict[str, list[str]]:
         """The folders of each committed table. Any other folder under `data` is obsolete."""
-        return {name: self._paths(files) for name, files in self._tables.items()}
+        return {name: self._paths(t.folders + t.patches) for name, t in self._tables.items()}
 
     def read(self, table: str | Files) -> DataFrame:
         """A table as it is now, or staged rows. Later commits do not change the result."""
@@ -113,9 +120,11 @@ class Warehouse:
             if not self.has(table):
                 raise LookupError(f"no table {table!r} in {self.root}")
             return self.read(self._tables[table]) if table in self._tables else self._initial[table]
+        if table.patches:
+            return self._read_patched(table)
         if not table.folders:
             return literal_rows(self.spark, [], table.schema)
-        return self.spark.read.schema(table.schema).parquet(*self._paths(table))
+        return self.spark.read.schema(table.schema).parquet(*self._paths(table.folders))
 
     def stage(self, df: DataFrame, partitioning: Partitioning | None = None) -> Files:
         """Write rows to a new folder. They belong to no table until they are committed."""
@@ -124,9 +133,7 @@ class Warehouse:
         if partitioning is None:
             write_parquet(df, path)
             return Files(df.schema.toNullable(), (folder,))
-        name, number, many = partitioning
-        numbered = df.withColumn(name, number)
-        write_parquet(numbered.hint("rebalance", name) if many else numbered, path, name)
+        write_parquet(df.withColumn(*partitioning), path, partitioning.name)
         parts = Folder(self.spark, path).names()
         return Files(df.schema.toNullable(), tuple(f"{folder}/{part}" for part in parts))
 
@@ -161,8 +168,31 @@ class Warehouse:
         staged = self.stage(rows, partitioning)
         return Files(staged.schema, untouched + staged.folders)
 
-    def commit(self, changes: Changes, run: str | None = None) -> None:
-        """Write whatever is not staged yet, then make all the changes visible together."""
+    def stage_patch(self, name: str, rows: DataFrame, key: str) -> Files:
+        """Like `stage_upsert`, for changes that fall all over a table: only `rows` are written."""
+        stored = self._tables.get(name)
+        if stored and stored.key in (None, key) and len(stored.patches) < MOST_PATCHES:
+            patch = self.stage(rows.select(stored.schema.names))
+            return replace(stored, key=key, patches=stored.patches + patch.folders)
+        if self.has(name):
+            rows = materialize(rows)
+            rows = self.read(name).join(rows, key, "left_anti").select(rows.columns).union(rows)
+        return self.stage(rows)
+
+    def stage_without(self, name: str, condition: Column, partitioning: Partitioning) -> Files:
+        """Stage a table without the rows that meet a condition, rewriting only their partitions."""
+        numbers = self.read(name).where(condition).select(partitioning.number)
+        affected, untouched = self._divide(name, partitioning, numbers)
+        staged = self.stage(affected.where(~condition.eqNullSafe(True)), partitioning)
+        return Files(staged.schema, untouched + staged.folders)
+
+    def commit(
+        self, changes: Changes, run: str | None = None, keeping: Collection[str] | None = None
+    ) -> None:
+        """Write whatever is not staged yet, then make all the changes visible together.
+
+        With `keeping` this is a reload: all other tables, and all earlier runs, are forgotten.
+        """
         wanted = {**changes.replace, **changes.append}
         if len(wanted) < len(changes.replace) + len(changes.append):
             raise ValueError("a commit cannot both replace a table and append to it")
@@ -175,17 +205,18 @@ class Warehouse:
             earlier = self._tables.get(name) or self.stage(self._initial[name])
             if not _typed_columns(staged) <= _typed_columns(earlier):
                 raise ValueError(f"the rows to append do not fit the columns of {name}")
-            return Files(earlier.schema, earlier.folders + staged.folders)
-
-        tables = self._tables | concurrently(self.spark, content, wanted)
-        version, runs = self._version + 1, self._runs + ([run] if run else [])
-        listing = {
-            name: {"schema": files.schema.jsonValue(), "folders": files.folders}
-            for name, files in tables.items()
-        }
-        manifest = json.dumps({"version": version, "runs": runs, "tables": listing})
-        self._manifests.create_text(f"{version:012d}.json", manifest)
+            return replace(earlier, folders=earlier.folders + staged.folders)
+
+        is_reload = keeping is not None
+        tables = {name: t for name, t in self._tables.items() if not is_reload or name in keeping}
+        tables |= concurrently(self.spark, content, wanted)
+        version, reloads = self._version + 1, self.reloads + is_reload
+        runs = ([] if is_reload else self._runs) + ([run] if run else [])
+        listing = {name: vars(t) | {"schema": t.schema.jsonValue()} for name, t in tables.items()}
+        manifest = {"version": version, "reloads": reloads, "runs": runs, "last_run": run}
+        self._manifests.create_text(f"{version:012d}.json", json.dumps(manifest | {"tables": listing}))
         self._version, self._runs, self._tables = version, runs, tables
+        self.reloads, self.last_run = reloads, run
 
     def compact(self, name: str, min_folders: int) -> None:
         """Merge the folders appended to a table since it was last compacted, if there are enough.
@@ -193,15 +224,25 @@ class Warehouse:
         This keeps a stream's small files few, and rewrites no row more than once.
         """
         stored = self._tables[name]
-        older = tuple(folder for folder in stored.folders if "/compacted=" in folder)
-        appended = tuple(folder for folder in stored.folders if "/compacted=" not in folder)
+        older = tuple(folder for folder in stored.folders if _SETTLED.search(folder))
+        appended = tuple(folder for folder in stored.folders if folder not in older)
         if len(appended) >= min_folders:
             rows = self.read(Files(stored.schema, appended))
             merged = self.stage(rows, Partitioning("compacted", F.lit(1)))
-            self.commit(Changes(replace={name: Files(stored.schema, older + merged.folders)}))
-
-    def _paths(self, files: Files) -> list[str]:
-        return [f"{self.root}/{folder}" for folder in files.folders]
+            self.commit(Changes(replace={name: replace(stored, folders=older + merged.folders)}))
+
+    def _paths(self, folders: Sequence[str]) -> list[str]:
+        return [f"{self.root}/{folder}" for folder in folders]
+
+    def _read_patched(self, table: Files) -> DataFrame:
+        columns = table.schema.names
+        patches = union_all(
+            self.read(Files(table.schema, (folder,))).withColumn("_patch", F.lit(number))
+            for number, folder in enumerate(table.patches)
+        )
+        newest = patches.groupBy(table.key).agg(F.max_by(F.struct(*columns), "_patch").alias("row"))
+        others = self.read(replace(table, patches=())).join(patches, table.key, "left_anti")
+        return others.select(columns).union(newest.select("row.*"))
 
     def _divide(
         self, name: str, partitioning: Partitioning, numbers: DataFrame

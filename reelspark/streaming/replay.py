@@ -5,6 +5,9 @@ moment of its signup, the earliest form gets an email address and the earliest r
 stands. So deliveries in time order give the same tables however they are batched. An event that is
 older than some already applied is never dropped. A late plan request or preference edit takes its
 true place in its user's history; a late signup or review yields to those already accepted.
+
+The feeds need not keep pace with each other. An event that is rejected because its account is not
+known yet is judged again when the signup arrives.
 """
 
 from __future__ import annotations
@@ -22,15 +25,16 @@ from pyspark.sql.streaming import StreamingQuery
 from reelspark.functions.json_values import allow_repeated_keys
 from reelspark.jobs import preferences, reviews, signups
 from reelspark.jobs.deliveries import unhandled
-from reelspark.jobs.history import HISTORY
+from reelspark.jobs.history import ARCHIVE, HISTORY
 from reelspark.jobs.subscriptions import latest_plans
 from reelspark.operators.changes import update_from, update_where
 from reelspark.operators.joins import flag_matches, lookup, union_all
 from reelspark.schema import TABLES
 from reelspark.session import concurrently
-from reelspark.sources.warehouse import Changes, Files, Warehouse, by_hash
+from reelspark.sources.scratch import materialize
+from reelspark.sources.warehouse import Changes, Files, Warehouse
 from reelspark.streaming import subscriptions, views
-from reelspark.streaming.runner import DEFAULT_BUCKETS, follow
+from reelspark.streaming.runner import follow
 
 # Every account as it was before any request or edit, with the time from which it exists.
 OPENING_USERS = "opening_users"
@@ -61,7 +65,6 @@ def replay_changes(
     warehouse: Warehouse,
     now: datetime | None = None,
     every: str | None = None,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
     """Apply one stream per name in FEEDS to a warehouse that holds users, movies and devices.
 
@@ -78,7 +81,7 @@ def replay_changes(
     def changes_for(batch: DataFrame) -> Changes:
         batch.persist()
         try:
-            return _Batch(warehouse, batch, now or datetime.now(), buckets).changes()
+            return _Batch(warehouse, batch, now or datetime.now()).changes()
         finally:
             batch.unpersist()
 
@@ -89,7 +92,8 @@ def event_outcomes(warehouse: Warehouse) -> DataFrame:
     """One row per event applied so far: its feed, id, time, user and status."""
     parts = []
     for name, feed in FEEDS.items():
-        accepted = warehouse.read(feed.accepted).withColumn("status", F.lit(feed.success))
+        stored = views.accepted_views(warehouse) if name == HISTORY else warehouse.read(feed.accepted)
+        accepted = stored.withColumn("status", F.lit(feed.success))
         handled = accepted.unionByName(warehouse.read(feed.rejected), allowMissingColumns=True)
         parts.append(
             handled.select(
@@ -106,8 +110,9 @@ def event_outcomes(warehouse: Warehouse) -> DataFrame:
 class _Batch:
     """The work on one batch. Signups go first, as all other events need their accounts."""
 
-    def __init__(self, warehouse: Warehouse, events: DataFrame, now: datetime, buckets: int):
-        self.warehouse, self.events, self.now, self.buckets = warehouse, events, now, buckets
+    def __init__(self, warehouse: Warehouse, events: DataFrame, now: datetime):
+        self.warehouse, self.events, self.now = warehouse, events, now
+        self.reopened: dict[str, DataFrame] = {}
 
     def changes(self) -> Changes:
         forms = signups.stage_signups(
@@ -117,15 +122,35 @@ class _Batch:
         created = signups.as_users(accepted_forms, F.col("submitted_at"), self.now)
         opened = self._stage_opening_users(created)
         accounts = self._with_earlier(OPENING_USERS, opened)
+        self._reopen_events_of(created)
 
         steps = (self._requests, self._edits, self._views, self._reviews)
         results = concurrently(self.warehouse.spark, lambda step: step(accounts), steps)
-        changes = reduce(operator.or_, results.values())
+        changes = self._without_reopened(reduce(operator.or_, results.values()))
         return changes | Changes(
             replace={"users": self._stage_users(accounts, created, changes.append)},
             append={**forms, OPENING_USERS: opened},
         )
 
+    def _reopen_events_of(self, created: DataFrame) -> None:
+        """Find the events that were rejected only because they overtook their account's signup."""
+        for name, feed in FEEDS.items():
+            if name != "signups" and self.warehouse.has(feed.rejected):
+                rejected = self.warehouse.read(feed.rejected)
+                unknown = rejected.where(F.col("status").isin("unknown_user", "user_not_found"))
+                waiting = lookup(unknown, created.select("user_id"), "user_id", "left_semi")
+                if not waiting.isEmpty():
+                    self.reopened[name] = materialize(waiting.select(*TABLES[name].columns))
+
+    def _without_reopened(self, changes: Changes) -> Changes:
+        """The same changes, which now also withdraw the earlier rejections of reopened events."""
+        replaced, appended = dict(changes.replace), dict(changes.append)
+        for name, reopened in self.reopened.items():
+            table = FEEDS[name].rejected
+            standing = self.warehouse.read(table).join(reopened, TABLES[name].key, "left_anti")
+            replaced[table] = standing.unionByName(self.warehouse.read(appended.pop(table)))
+        return Changes(replaced, appended)
+
     def _stage_opening_users(self, created: DataFrame) -> Files:
         opened = created.withColumn("exists_from", F.col("created_at"))
         if not self.warehouse.has(OPENING_USERS):
@@ -148,7 +173,7 @@ class _Batch:
     def _views(self, accounts: DataFrame) -> Changes:
         staged = views.stage_views(self.warehouse, self._fresh(HISTORY, accounts), self.now)
         accepted = self.warehouse.read(staged[HISTORY])
-        devices = views.stage_logins(self.warehouse, accepted, self.now.date(), self.buckets)
+        devices = views.stage_logins(self.warehouse, accepted, self.now.date())
         return Changes(replace={"devices": devices}, append=staged)
 
     def _reviews(self, accounts: DataFrame) -> Changes:
@@ -182,8 +207,7 @@ class _Batch:
         )
         rows = update_from(changed, latest_plans(requests), "user_id")
         rows = preferences.with_documents(rows, documents)
-        partitioning = by_hash("user_id", self.buckets)
-        return self.warehouse.stage_upsert("users", rows, ["user_id"], partitioning)
+        return self.warehouse.stage_patch("users", rows, "user_id")
 
     def _delivered(self, name: str) -> DataFrame:
         return self.events.where(F.col(name).isNotNull()).select(f"{name}.*")
@@ -191,9 +215,10 @@ class _Batch:
     def _fresh(self, name: str, accounts: DataFrame) -> DataFrame:
         """A feed's unhandled events, with `user_known`: whether the account existed by then."""
         feed = FEEDS[name]
-        fresh = unhandled(
-            self.warehouse, self._delivered(name), TABLES[name].key, [feed.accepted, feed.rejected]
-        )
+        records = [feed.accepted, feed.rejected, *([ARCHIVE] if name == HISTORY else [])]
+        fresh = unhandled(self.warehouse, self._delivered(name), TABLES[name].key, records)
+        if name in self.reopened:
+            fresh = fresh.unionByName(self.reopened[name], allowMissingColumns=True)
         existing = accounts.select("user_id", "exists_from", F.lit(True).alias("exists"))
         too_early = (F.col(feed.time) < F.col("exists_from")).eqNullSafe(True)
         known = (F.col("exists").isNotNull() & ~too_early).alias("user_known")

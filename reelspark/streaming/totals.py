@@ -15,8 +15,8 @@ from reelspark.functions.times import seconds_between
 from reelspark.jobs.deliveries import unhandled
 from reelspark.operators.joins import lookup
 from reelspark.reports.popularity import POPULAR_ABOVE
-from reelspark.sources.warehouse import Changes, Warehouse, by_hash, by_month
-from reelspark.streaming.runner import DEFAULT_BUCKETS, follow
+from reelspark.sources.warehouse import Changes, Warehouse, by_month
+from reelspark.streaming.runner import follow
 
 POPULAR, DAILY = "popular_movies_live", "daily_activity"
 LATE_AFTER = timedelta(hours=1)
@@ -27,7 +27,6 @@ def track_popular_movies(
     warehouse: Warehouse,
     rated_above: Decimal = POPULAR_ABOVE,
     every: str | None = None,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
     """Keep `popular_movies_live`: views, completion and the last view of each well-rated movie."""
     counted = f"{POPULAR}_views"
@@ -52,7 +51,7 @@ def track_popular_movies(
             .join(well_rated.select("movie_id", "title"), "movie_id")
             .withColumn("avg_completion_rate", completion)
         )
-        table = warehouse.stage_upsert(POPULAR, rows, ["movie_id"], by_hash("movie_id", buckets))
+        table = warehouse.stage_patch(POPULAR, rows, "movie_id")
         return Changes(replace={POPULAR: table}, append={counted: fresh})
 
     return follow(needed, warehouse, POPULAR, changes_for, every)

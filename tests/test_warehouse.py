@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from reelspark.session import concurrently, literal_rows
 from reelspark.sources.scratch import materialize, scratch_folder, scratch_scope
-from reelspark.sources.warehouse import Changes, Warehouse, by_hash
+from reelspark.sources.warehouse import Changes, Partitioning, Warehouse
 from tests.support import rows, stopped_before_commit
 
 
@@ -52,7 +52,8 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, target):
 
     def upsert(values, buckets, deleted=None):
         changed = literal_rows(spark, values.items(), "id bigint, value int")
-        staged = warehouse.stage_upsert("a", changed, ["id"], by_hash("id", buckets), deleted)
+        partitioning = Partitioning(f"id_of_{buckets}", F.col("id") % buckets)
+        staged = warehouse.stage_upsert("a", changed, ["id"], partitioning, deleted)
         warehouse.commit(Changes(replace={"a": staged}))
         expected.update(values)
         assert rows(warehouse.read("a")) == sorted(expected.items())
@@ -66,6 +67,20 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, target):
     assert len(upsert({3: 4}, buckets=3)) == 3
 
 
+def test_patches_write_only_their_rows_until_they_are_folded(spark, target, monkeypatch):
+    monkeypatch.setattr("reelspark.sources.warehouse.MOST_PATCHES", 2)
+    Warehouse(spark, target).commit(Changes({"a": spark.range(100).withColumn("value", F.lit(0))}))
+    expected, written = dict.fromkeys(range(100), 0), []
+    for values in ({1: 1, 200: 1}, {1: 2}, {2: 3}, {1: None}):
+        warehouse = Warehouse(spark, target)
+        changed = literal_rows(spark, values.items(), "id bigint, value int")
+        warehouse.commit(Changes({"a": warehouse.stage_patch("a", changed, "id")}))
+        expected.update(values)
+        assert rows(Warehouse(spark, target).read("a")) == sorted(expected.items())
+        written.append([spark.read.parquet(folder).count() for folder in warehouse.folders()["a"]])
+    assert written == [[100, 2], [100, 2, 1], [101], [101, 1]]
+
+
 @pytest.mark.parametrize("split", [False, True])
 def test_compaction_merges_each_appended_folder_once(spark, target, split):
     warehouse, history = Warehouse(spark, target), []
