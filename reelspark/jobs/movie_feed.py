@@ -31,18 +31,24 @@ def sample_feed(feed: DataFrame, size: int, seed: int) -> DataFrame:
     return sample_rows(feed_lines(feed), "line_no", size, seed)
 
 
-def parse_feed(feed: DataFrame) -> DataFrame:
+def split_fields(line: Column) -> Column:
+    """A line's fields as they are written, as far as its quoting is sound."""
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+
+
+def parse_feed(
+    feed: DataFrame, places: Column | None = None, rating_type: str = "double"
+) -> DataFrame:
     """The non-empty lines with their cleaned fields and a `reason`, which is null for usable ones.
 
     A line is unusable for 'broken_quoting', 'too_few_fields' or a malformed number, as in
-    'bad_release_year'. Fields beyond the sixth are ignored, and no range is checked.
+    'bad_release_year'. `places` says where, from 0, each of `FEED_FIELDS` is if they are not the
+    first six. Other fields are ignored, and no range is checked.
     """
-    terminated = F.concat("csv_line", F.lit(","))
-    split = feed_lines(feed).withColumn(
-        "fields", F.regexp_extract_all(terminated, F.lit(_FIELD_AND_COMMA), 1)
-    )
+    places = F.lit(list(range(len(FEED_FIELDS)))) if places is None else places
+    split = feed_lines(feed).withColumn("fields", split_fields(F.col("csv_line")))
     raw = split.withColumns(
-        {f"raw_{name}": _unquoted(F.get("fields", index)) for index, name in enumerate(FEED_FIELDS)}
+        {f"raw_{name}": unquoted(F.get("fields", places[n])) for n, name in enumerate(FEED_FIELDS)}
     )
     genres = F.col("raw_genres")
     parsed = raw.withColumns(
@@ -51,18 +57,18 @@ def parse_feed(feed: DataFrame) -> DataFrame:
             "director": strip_space(F.col("raw_director")),
             "release_year": _whole_number(strip_space(F.col("raw_release_year"))),
             "duration_minutes": _whole_number(strip_space(F.col("raw_duration_minutes"))),
-            "imdb_rating": _decimal_number(strip_space(F.col("raw_imdb_rating"))),
+            "imdb_rating": _decimal_number(strip_space(F.col("raw_imdb_rating")), rating_type),
             "genres": F.when(genres != MISSING, tidy_genre_list(genres)),
         }
     )
     failures = {
         "broken_quoting": F.array_join("fields", ",") != F.col("csv_line"),
-        "too_few_fields": F.size("fields") < len(FEED_FIELDS),
+        "too_few_fields": F.size("fields") <= F.array_max(places),
     }
     for name in ("release_year", "duration_minutes", "imdb_rating"):
         failures[f"bad_{name}"] = F.col(name).isNull() & (F.col(f"raw_{name}") != MISSING)
     reason = first_failure(failures, otherwise=None).alias("reason")
-    return parsed.select("line_no", "csv_line", reason, *MOVIE_COLUMNS)
+    return parsed.select(*feed.columns, reason, *MOVIE_COLUMNS)
 
 
 def load_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
@@ -87,7 +93,7 @@ def load_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     return lines.select("line_no", accepted, "movie_id", *MOVIE_COLUMNS)
 
 
-def _unquoted(field: Column) -> Column:
+def unquoted(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)
 
@@ -96,7 +102,7 @@ def _whole_number(text: Column) -> Column:
     return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("int"))
 
 
-def _decimal_number(text: Column) -> Column:
+def _decimal_number(text: Column, kind: str) -> Column:
     well_formed = text.rlike(r"\A[+-]?[0-9]+(\.[0-9]+)?\z")
     fits = F.substring_index(text, ".", 1).try_cast("int").isNotNull()
-    return F.when(well_formed & fits, text.try_cast("double"))
+    return F.when(well_formed & fits, text.try_cast(kind))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.functions import json_values as J
-from reelspark.jobs.deliveries import unhandled
+from reelspark.jobs.deliveries import overtaken, unhandled
 from reelspark.operators.aggregates import count_by
 from reelspark.operators.changes import update_from
 from reelspark.operators.constraints import first_failure
@@ -20,6 +20,7 @@ from reelspark.sources.scratch import materialize
 from reelspark.sources.warehouse import Changes, Files, Warehouse
 
 ACCEPTED, REJECTED = "accepted_edits", "rejected_edits"
+EDIT_ORDER = ["edited_at", "edit_id"]
 
 
 def backfill_documents(warehouse: Warehouse) -> DataFrame:
@@ -76,7 +77,7 @@ def edited_documents(users: DataFrame, accepted: DataFrame) -> DataFrame:
     last 'set' or 'drop' of each key, so two aggregations reduce a log of any length. Setting and
     dropping leave a missing document missing.
     """
-    moment = F.struct("edited_at", "edit_id")
+    moment = F.struct(*EDIT_ORDER)
     is_replace = F.col("edit_type") == "replace"
     replacements = (
         accepted.where(is_replace)
@@ -142,12 +143,18 @@ def store_patch(
 def apply_edits(warehouse: Warehouse, edits: DataFrame) -> DataFrame:
     """Merge the edits not handled before into the documents in `users`.
 
+    The edits that follow a late one are applied again after it. That gives what applying them only
+    then would have given, since none depends on the value it replaces.
+
     Returns each user's final document with their numbers of accepted and rejected edits so far.
     """
     users = warehouse.read("users")
     fresh = unhandled(warehouse, edits, "edit_id", [ACCEPTED, REJECTED])
     staged = stage_edits(warehouse, flag_matches(fresh, users, "user_id", "user_known"))
-    documents = edited_documents(users, warehouse.read(staged[ACCEPTED]))
+    accepted = warehouse.read(staged[ACCEPTED])
+    if warehouse.has(ACCEPTED):
+        accepted = accepted.union(overtaken(warehouse.read(ACCEPTED), accepted, EDIT_ORDER))
+    documents = edited_documents(users, accepted)
     warehouse.commit(Changes(replace={"users": with_documents(users, documents)}, append=staged))
     return (
         warehouse.read("users")

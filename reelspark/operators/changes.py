@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelspark.operators.constraints import row_rules
 from reelspark.operators.joins import union_all
 from reelspark.operators.ordering import Order, number_rows
 from reelspark.schema import DEFAULTS, Field, Table
@@ -43,14 +44,21 @@ def new_rows(
 def new_records(
     existing: DataFrame, table: Table, records: Sequence[Mapping[str, object]], now: datetime
 ) -> DataFrame:
-    """Like `new_rows`, for a few records given as Python values by column name."""
+    """Like `new_rows`, for a few records given as Python values by column name.
+
+    Raises ValueError if a record breaks one of the table's `row_rules`.
+    """
     frames = []
     for row_id, record in enumerate(records, next_id(existing, table.key)):
         values = {**record, table.key: row_id}
         schema = StructType([table.schema[name] for name in values])
         row = literal_rows(existing.sparkSession, [list(values.values())], schema)
         frames.append(with_defaults(row, table, now))
-    return union_all(frames)
+    added = union_all(frames)
+    names = [F.when(rule.broken, f"{rule.column}:{rule.kind}") for rule in row_rules(table, now)]
+    if broken := {name for row in added.select(names).collect() for name in row if name}:
+        raise ValueError(f"a row for {table.name} breaks its rules: {', '.join(sorted(broken))}")
+    return added
 
 
 def update_where(df: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:

@@ -28,7 +28,7 @@ def open_target(
     spark: SparkSession, data_dir: str, target: str | None, starting_from: Iterable[str] = ()
 ) -> Warehouse:
     """The warehouse in `target`, in which the named tables start as those of the data folder."""
-    initial = DataFolder(spark, data_dir).tables(starting_from)
+    initial = DataFolder(spark, data_dir).tables(starting_from) if starting_from else {}
     return Warehouse(spark, target or scratch_folder(spark), initial)
 
 

@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelspark.jobs import exports, loads, movie_feed, publishing, reviews
+from reelspark.jobs import catalogue_files, exports, loads, movie_feed, publishing, reviews
 from reelspark.plans import SNAPSHOT_TIME, open_target
 from reelspark.sources.scratch import scratch_folder
 from reelspark.sources.tables import DataFolder
@@ -36,10 +36,28 @@ def json_array_dump(spark: SparkSession, data_dir: str, *, target: str | None =
 
 
 def csv_import(
-    spark: SparkSession, csv_dir: str, *, now: datetime = SNAPSHOT_TIME, target: str | None = None
+    spark: SparkSession,
+    csv_dir: str,
+    *,
+    line_breaks: bool = True,
+    now: datetime = SNAPSHOT_TIME,
+    target: str | None = None,
 ) -> DataFrame:
     """Load the base tables from a folder of CSV files, quarantining rows that break a rule."""
-    return loads.import_csv(open_target(spark, csv_dir, target), csv_dir, now)
+    return loads.import_csv(open_target(spark, csv_dir, target), csv_dir, now, line_breaks)
+
+
+def catalogue_append(
+    spark: SparkSession,
+    csv_path: str,
+    *,
+    movies_from: str | None = None,
+    now: datetime = SNAPSHOT_TIME,
+    target: str | None = None,
+) -> DataFrame:
+    """Add the movies in raw CSV files to those of the target, or else of another data folder."""
+    warehouse = open_target(spark, movies_from, target, ["movies"] if movies_from else [])
+    return catalogue_files.append_catalogue(warehouse, csv_path, now)
 
 
 def json_restore(

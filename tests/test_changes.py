@@ -1,5 +1,6 @@
 """What the table-changing jobs leave in their target, also when stopped or repeated."""
 
+import random
 from collections import Counter
 from datetime import datetime
 
@@ -25,6 +26,7 @@ def stored_tables(spark, target):
         changes.device_login_touch,
         changes.grant_cards,
         changes.maintenance_run,
+        changes.plan_history_merge,
         changes.signup_register_users,
         changes.subscription_change_apply,
         changes.subscription_net_changes,
@@ -73,6 +75,71 @@ def test_archive_ids_continue_over_ranges(spark, odd_dir, target):
     assert rows(warehouse.read(HISTORY)) == live
 
 
+def test_archiving_leaves_the_other_months_alone(spark, sample_dir, target):
+    warehouse = open_target(spark, sample_dir, target, [HISTORY])
+    archive_views(warehouse, datetime(2024, 1, 1), datetime(2024, 2, 1), NOW)
+    before = set(warehouse.folders()[HISTORY])
+    archive_views(warehouse, datetime(2024, 3, 1), datetime(2024, 3, 15), NOW)
+    assert {folder[-6:] for folder in before ^ set(warehouse.folders()[HISTORY])} == {"202403"}
+
+
+@pytest.mark.parametrize(
+    ("job", "events", "compared"),
+    [
+        (changes.subscription_change_apply, "subscription_requests", "users"),
+        (preferences.preference_edits_apply, "preference_edits", "users"),
+        (changes.plan_history_merge, "subscription_requests", "plan_periods"),
+    ],
+)
+def test_any_split_and_order_of_deliveries_equals_one_run(
+    spark, odd_dir, tmp_path, target, job, events, compared
+):
+    inbox = write_tables(tmp_path / "inbox", {n: records(odd_dir, n) for n in ("users", "plan_periods")})
+    shuffled = records(odd_dir, events)
+    random.Random(3).shuffle(shuffled)
+    for part in range(3):
+        write_tables(inbox, {events: shuffled[part::3]})
+        result = job(spark, inbox, target=target)
+    assert_same_rows(result, job(spark, odd_dir, target=str(tmp_path / "once")))
+    assert_same_rows(*(Warehouse(spark, str(root)).read(compared) for root in (target, tmp_path / "once")))
+
+
+def test_each_net_change_is_logged_once(spark, tmp_path, target):
+    def deliver(request_id, user_id, plan, day, now=NOW):
+        request = {"request_id": request_id, "user_id": user_id, "new_subscription": plan}
+        write_tables(inbox, {"subscription_requests": [request | {"requested_at": datetime(2024, 10, day)}]})
+        return [row[:4] for row in rows(changes.subscription_net_changes(spark, inbox, now=now, target=target))]
+
+    users = [{"user_id": n, "subscription_type": "basic"} for n in (1, 2)]
+    inbox = write_tables(tmp_path / "inbox", {"users": users})
+    log = [(1, 1, "basic", "premium"), (2, 2, "basic", "standard"), (3, 1, "premium", "basic")]
+    assert deliver(1, 1, "premium", 20) == log[:1]
+    assert deliver(2, 2, "standard", 20) == log[:2]
+    assert deliver(3, 1, "standard", 10, now=datetime(2025, 3, 1)) == log[:2]
+    assert deliver(4, 1, "basic", 21) == log
+
+
+def test_changed_parameters_are_never_ignored(spark, sample_dir, target):
+    def holders(above_views, **where):
+        return rows(changes.grant_cards(spark, sample_dir, above_views=above_views, **where)[["user_id"]])
+
+    assert len(holders(40, target=target)) < len(holders(10, target=target)) == len(holders(10))
+    assert rows(Warehouse(spark, target).read("granted_cards")[["user_id"]]) == holders(10)
+
+    for title in ("first", "second"):
+        changes.maintenance_run(spark, sample_dir, movie={"title": title, "director": "d", "imdb_rating": 5}, target=target)
+    assert [row[1] for row in stored_tables(spark, target)["movies"][-2:]] == ["first", "second"]
+    with pytest.raises(ValueError, match="have changed since"):
+        changes.maintenance_run(spark, sample_dir, movie={"title": "first", "director": "d", "imdb_rating": 5}, target=target)
+
+
+@pytest.mark.parametrize("job", [changes.movie_insert_defaults, changes.maintenance_run])
+def test_a_movie_that_breaks_a_rule_is_refused(spark, odd_dir, target, job):
+    with pytest.raises(ValueError, match="release_year:check, title:not_null"):
+        job(spark, odd_dir, movie={"director": "d", "release_year": 1800}, target=target)
+    assert stored_tables(spark, target) == {}
+
+
 def test_granted_cards_are_appended(spark, odd_dir, target):
     cards = rows(changes.grant_cards(spark, odd_dir, target=target))
     stored = stored_tables(spark, target)["payment_methods"]

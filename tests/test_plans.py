@@ -9,7 +9,7 @@ from tests.support import assert_matches_sql, started_together, write_tables
 
 PLANS = available_plans()
 STATEMENTS = equivalent_sql()
-READ_OTHER_FORMATS = {"csv_import", "json_restore"}
+READ_OTHER_FORMATS = {"catalogue_append", "csv_import", "json_restore"}
 
 ROWS_WITHOUT_INPUT = {
     "avg_release_year": 1,
@@ -26,7 +26,9 @@ ROWS_WITHOUT_INPUT = {
     "report_suite_run": 6,
     "review_constraint_report": 8,
     "schema_metadata": 40,
+    "sql_routines_run": 9,
     "table_counts": 1,
+    "warehouse_lifecycle_run": 64,
 }
 
 

@@ -12,11 +12,12 @@ from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelspark.functions.times import EPOCH
 from reelspark.jobs import publishing
 from reelspark.jobs.exports import current_export, export_tables
-from reelspark.jobs.movie_feed import sample_feed
+from reelspark.jobs.movie_feed import FEED_FIELDS, sample_feed
 from reelspark.jobs.reviews import SAMPLE_TEXTS, seed_reviews
 from reelspark.operators.constraints import count_violations, with_broken_rules
 from reelspark.plans import quality, transfers
@@ -131,11 +132,10 @@ def test_csv_with_windows_line_ends(spark, tmp_path):
     ("read", "content"),
     [
         (read_csv, ",".join(MOVIES.columns) + "\n1,t,d,recent,g,90,7.0,\n"),
-        (read_csv, ",".join(MOVIES.columns) + "\n1,t,d,2000,g,90,10.0,\n"),
+        (partial(read_csv, line_breaks=False), ",".join(MOVIES.columns) + '\n1,"t\nu",d,,,,,\n'),
         (read_csv, ",".join(reversed(MOVIES.columns)) + "\n,,,,,,,\n"),
         (partial(read_json, arrays=True), '[{"movie_id": 1, "release_year": "recent"}]'),
         (partial(read_json, arrays=True), '[{"movie_id": 1}, {"movie_id"'),
-        (partial(read_json, arrays=False), '{"movie_id": 1, "created_at": "noon"}'),
     ],
 )
 def test_a_file_that_does_not_fit_the_schema_fails(spark, tmp_path, read, content):
@@ -144,6 +144,78 @@ def test_a_file_that_does_not_fit_the_schema_fails(spark, tmp_path, read, conten
         read(spark, str(tmp_path / "movies"), MOVIES.schema).collect()
 
 
+# Malformed values made up for the test.
+@pytest.mark.parametrize("form", ["csv", "json lines", "json array"])
+@pytest.mark.parametrize(
+    ("kind", "text"),
+    [
+        ("decimal(2,1)", "0,7"),
+        ("decimal(2,1)", "7.55"),
+        ("decimal(2,1)", "10.0"),
+        ("decimal(4,0)", "12,34"),
+        ("date", "2024"),
+        ("date", "12"),
+        ("date", "2024-01-05 junk"),
+        ("date", "2023-02-29"),
+        ("timestamp_ntz", "2024"),
+        ("timestamp_ntz", "noon"),
+        ("timestamp_ntz", "2024-01-05 10:00:00+02:00"),
+    ],
+)
+def test_a_value_that_would_be_changed_fails(spark, tmp_path, form, kind, text):
+    file, record = tmp_path / "values", json.dumps({"value": text})
+    file.write_text({"csv": f'value\n"{text}"', "json lines": record, "json array": f"[{record}]"}[form])
+    read = read_csv if form == "csv" else partial(read_json, arrays=form == "json array")
+    with pytest.raises(Exception, match=re.escape(f"value does not fit {kind}: {text}")):
+        read(spark, str(file), StructType.fromDDL(f"value {kind}")).collect()
+
+
+def test_a_large_csv_file_without_line_breaks_is_split(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "16k"})
+    lines = [",".join(USERS.columns), *(f'{n},,,"a, ""{n}""",,,,' for n in range(5000))]
+    (tmp_path / "users.csv").write_text("\n".join(lines))
+    users = read_csv(spark, str(tmp_path / "users.csv"), USERS.schema, line_breaks=False)
+    assert users.rdd.getNumPartitions() > 4
+    assert [(row[0], row[3]) for row in rows(users)] == [(n, f'a, "{n}"') for n in range(5000)]
+
+
+def test_catalogue_files_are_appended_once_under_the_rules(spark, odd_dir, tmp_path, target):
+    # Catalogue lines made up for the test.
+    statuses = {
+        '" A, b ",D,1900,1,7.25,"Drama, ,X"': "inserted",
+        ",,\\N,\\N,-0.04,\\N": "inserted",
+        "t,d,2011.0,90,7,g": "unreadable",
+        f"{'😀' * 256},d,1800,90,7,g": "long_title",
+        "t,d,2031,0,7,g": "bad_year",
+        "t,d,2030,0,7,g": "bad_duration",
+        "t,d,2030,9,9.95,g": "bad_rating",
+        "t,d,2030,9,-0.05,g": "bad_rating",
+    }
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "1.csv").write_text("\n".join([",".join(FEED_FIELDS), *statuses]), encoding="utf-8")
+    append = partial(transfers.catalogue_append, spark, str(inbox), movies_from=odd_dir, target=target)
+    with stopped_before_commit():
+        append()
+    append()
+    header = ",".join(["note", *reversed(FEED_FIELDS)])
+    (inbox / "2.csv").write_text(f"{header}\r\n\r\nx,g,9.9{'4' + '9' * 50},5,2000,d,t\r\nx,g,1,5,2000,d")
+    result = rows(append())
+
+    assert [row[:2] for row in result] == list(enumerate([*statuses.values(), "inserted", "unreadable"], 1))
+    movies = rows(records(odd_dir, "movies"))
+    added = [
+        (movies[-1][0] + 1, "A, b", "D", 1900, "drama, x", 1, Decimal("7.3"), NOW),
+        (movies[-1][0] + 2, "", "", None, None, None, Decimal("0.0"), NOW),
+        (movies[-1][0] + 3, "t", "d", 2000, "g", 5, Decimal("9.9"), NOW),
+    ]
+    assert [row[2:] for row in result if any(row[2:])] == added
+    assert rows(Warehouse(spark, target).read("movies")) == movies + added
+    (inbox / "3.csv").write_text("t,d,2000,90,7,g")
+    with pytest.raises(ValueError, match="3.csv must name"):
+        append()
+
+
 def test_json_export_lines(spark, data_dir):
     def text(value):
         if isinstance(value, datetime) and value.microsecond:
