@@ -48,9 +48,14 @@ def with_json(df: DataFrame, text: str, name: str, objects_only: bool = False) -
     return df.withColumn("_sealed", sealed).withColumn(name, value).drop("_sealed")
 
 
+def parsed(text: Column) -> Column:
+    """Text that is known to be well-formed JSON, as a value whose numbers keep every digit."""
+    return F.parse_json(_mark_inexact_numbers(text))
+
+
 def literal(value: object) -> Column:
     """A Python value as a JSON value."""
-    return F.parse_json(_mark_inexact_numbers(F.lit(json.dumps(value, default=float))))
+    return parsed(F.lit(json.dumps(value, default=float)))
 
 
 def members(value: Column) -> Column:

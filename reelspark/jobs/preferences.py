@@ -116,7 +116,7 @@ def edited_documents(users: DataFrame, accepted: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(F.when(F.bool_or("has_document"), document).alias("preferences"))
     )
-    return assembled.withColumn("preferences", J.json_text(F.parse_json("preferences")))
+    return assembled.withColumn("preferences", J.json_text(J.parsed(F.col("preferences"))))
 
 
 def with_documents(users: DataFrame, documents: DataFrame) -> DataFrame:
