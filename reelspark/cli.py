@@ -25,8 +25,10 @@ from reelspark.sources.tables import DataFolder
 from reelspark.sources.warehouse import Warehouse
 from reelspark.sql_names import register_names
 
+Plan = Callable[..., DataFrame]
 
-def available_plans() -> dict[str, Callable[..., DataFrame]]:
+
+def available_plans() -> dict[str, Plan]:
     """The public functions of the modules in `reelspark.plans`, by name."""
     found = {}
     for info in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
@@ -52,11 +54,12 @@ def run_query(spark: SparkSession, data_dir: str, *, query: str = "SHOW VIEWS")
     return spark.sql(query)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Mapping[str, Plan] | None = None) -> argparse.ArgumentParser:
     """One command per plan, with an option for each of its keyword parameters."""
+    offered = offered or available_plans() | {"show": show_table, "sql": run_query}
     parser = argparse.ArgumentParser(prog="reelspark", description="Run a report or a job.")
     commands = parser.add_subparsers(required=True, metavar="plan")
-    for name, plan in (available_plans() | {"show": show_table, "sql": run_query}).items():
+    for name, plan in offered.items():
         command = commands.add_parser(name, help=plan.__doc__, description=plan.__doc__)
         command.set_defaults(run=plan)
         command.add_argument("data_dir", help="the folder to read")
@@ -74,8 +77,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Plan] | None = None) -> None:
+    parser = build_parser(offered)
     options = vars(parser.parse_args(arguments))
     run, data_dir, output, show, order_by = (
         options.pop(name) for name in ("run", "data_dir", "output", "show", "order_by")
