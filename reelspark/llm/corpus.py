@@ -23,6 +23,7 @@ from reelspark.sources.scratch import materialize
 WORD = r"[^\x20\x09-\x0D]+"
 # So much text is worked on at a time, which keeps its arrays in the processor's cache.
 CHUNK_BYTES = 1 << 19
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def valid_text(column: Column | str) -> Column:
@@ -46,7 +47,7 @@ def unique_texts(docs: DataFrame) -> DataFrame:
 
 def store(df: DataFrame) -> DataFrame:
     """`materialize`, and free the shuffle files that it took, which no later step can need."""
-    with setting(df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    with setting(df.sparkSession, _FREE_SHUFFLE_FILES, "true"):
         return materialize(df)
 
 

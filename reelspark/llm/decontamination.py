@@ -2,9 +2,9 @@
 
 Documents and items are joined on short runs of words that they share. Where these seeds could cover
 enough of an item, the longest common runs that do not overlap are marked one after another, by
-running Karp-Rabin matching (Wise, "String Similarity via Greedy String Tiling and Running Karp-Rabin
-Matching", 1993). Tiles may lie in any order, so an item is found with its sentences rearranged.
-Case and punctuation are ignored.
+running Karp-Rabin matching (Wise, "String Similarity via Greedy String Tiling and Running
+Karp-Rabin Matching", 1993). Tiles may lie in any order, so an item is found with its sentences
+rearranged. Case and punctuation are ignored.
 """
 
 from __future__ import annotations

@@ -45,10 +45,10 @@ _ENDS = {
 # Words in a class, id or role that speak for page furniture, and for the main text.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising alert alertdialog banner breadcrumb "
-    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog "
-    "discussion footer gdpr masthead menu modal nav navbar navigation newsletter notice overlay "
-    "pager pagination popup promo recommended related replies reply share sharing sidebar signup "
-    "social sponsor sponsored subscribe toolbar widget".split()
+    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
+    "dialog discussion footer gdpr masthead menu modal nav navbar navigation newsletter notice "
+    "overlay pager pagination popup promo recommended related replies reply share sharing sidebar "
+    "signup social sponsor sponsored subscribe toolbar widget".split()
 )
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 # Classes such as has-sidebar say what is around an element or what it is about, not what it is.
@@ -216,11 +216,12 @@ def _describe(tag: str, attributes: dict[str, str | None], parent: _Element) ->
         element.suspect |= not words.isdisjoint(_FURNITURE_WORDS)
         element.header |= "header" in words and tag in ("div", "section")
         element.promising |= not words.isdisjoint(_CONTENT_WORDS)
+        is_inline = tag in ("a", "ins", "span") and parent.tag not in ("code", "pre")
         element.unseen |= bool(
             "hidden" in attributes
             or attributes.get("aria-hidden") == "true"
             or _HIDING_STYLE.search(attributes.get("style") or "")
-            or (element.suspect and tag in ("a", "ins", "span") and parent.tag not in ("code", "pre"))
+            or (element.suspect and is_inline)
         )
     return element
 
@@ -287,6 +288,6 @@ def _with_siblings(best: _Element, elements: list[_Element]) -> list[_Element]:
     def belongs(sibling: _Element) -> bool:
         same_kind = best.names and (sibling.tag, sibling.names) == (best.tag, best.names)
         reads_on = same_kind or sibling.tag in _PROSE or sibling.tag == best.tag == "section"
-        return sibling is best or sibling.score >= enough or reads_on and sibling.link_density < 0.25
+        return sibling.score >= enough or (reads_on and sibling.link_density < 0.25)
 
-    return [element for element in elements if element.parent is best.parent and belongs(element)]
+    return [best, *(other for other in elements if other.parent is best.parent and belongs(other))]

@@ -97,7 +97,8 @@ class MinHash:
         np.cumsum([shingles, scramble(shingles)], axis=1, out=sums[:, 1:])
         rows = np.arange(len(bounds))
         fingerprints = binary_column(np.diff(sums[:, bounds]).T.ravel(), 2 * rows)
-        return chunk["doc_id"], np.diff(bounds), fingerprints, list_column(buckets, self.bands * rows)
+        by_document = list_column(buckets, self.bands * rows)
+        return chunk["doc_id"], np.diff(bounds), fingerprints, by_document
 
     def evidence(self, chunk: pa.RecordBatch) -> tuple:
         """Per document: its id, one byte of each minimum, and its full set."""
@@ -169,11 +170,13 @@ def near_duplicate_classes(docs: DataFrame, method: MinHash = MinHash()) -> Data
     classed = lookup(sketches.drop("buckets"), classes, "fingerprint", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("lowest", "doc_id"))
     kept = component.eqNullSafe(F.col("doc_id"))
-    return classed.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
+    return classed.select(
+        "doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept")
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
-    """One row of each document that `near_duplicate_classes` keeps, with its columns as they are."""
+    """One row of each document that `near_duplicate_classes` keeps, with all its columns."""
     kept = near_duplicate_classes(docs, method).where("kept").select("doc_id")
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     rows = rows.join(per_partition(kept), "doc_id", "left_semi")
@@ -238,7 +241,8 @@ def _within_reach(groups: DataFrame, evidence: DataFrame, method: MinHash) -> Da
         shingles, first, holders = np.unique(
             data.view(np.int64), return_index=True, return_counts=True
         )
-        return shingles, chunk["doc_id"].take(np.searchsorted(bounds, 8 * first, "right") - 1), holders
+        first_holder = np.searchsorted(bounds, 8 * first, "right") - 1
+        return shingles, chunk["doc_id"].take(first_holder), holders
 
     sets = evidence.select("doc_id", "shingles").join(per_partition(groups), "doc_id", "left_semi")
     counted = map_chunks(
@@ -279,7 +283,8 @@ def _confirmed_links(groups: DataFrame, evidence: DataFrame, method: MinHash) ->
         )
         .where("is_mixed")
     )
-    dealt = F.pmod(F.xxhash64("doc_id"), F.when(is_probe, probe_blocks).otherwise(F.col("other_blocks")))
+    own_blocks = F.when(is_probe, probe_blocks).otherwise(F.col("other_blocks"))
+    dealt = F.pmod(F.xxhash64("doc_id"), own_blocks)
     partners = probe_blocks + F.when(is_probe, F.col("other_blocks")).otherwise(0)
     tiles = (
         evidence.join(per_partition(lookup(groups, shapes, "group")), "doc_id")

@@ -176,7 +176,7 @@ def order_rules(docs: DataFrame, rules: Rules = RULES, sample_rows: int = 2000)
 
 
 def cascade(text: Column, rules: Rules, report: Sequence[str] = ()) -> Column:
-    """A struct of the measures in `report`, and `rejected_by`: the first rule to reject, or null."""
+    """A struct of the measures in `report` and `rejected_by`, the first rejecting rule or null."""
     text = F.coalesce(text, F.lit(""))
 
     def judge(words: Column) -> Column:

@@ -151,7 +151,9 @@ def write_and_check_tokens(
         return chunk["doc_id"], chunk["start"], counts, sums
 
     stored = read_token_files(docs.sparkSession, target)
-    return map_chunks(stored, "ids", check, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return map_chunks(
+        stored, "ids", check, "doc_id long, start long, n_tokens long, ids_crc32 long"
+    )
 
 
 def equivalent_sql(name: str) -> str:

@@ -38,30 +38,25 @@ class Mix:
     """
 
     schedule: DataFrame
-    _units: DataFrame
+    _taken: DataFrame
     _docs: DataFrame
     _seed: int
 
     def report(self) -> DataFrame:
         """Per input row: `doc_id`, `source`, `size`, `source_size`, `target` and words `taken`."""
-        rows = self._taken().withColumn("row", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)))
+        rows = self._taken.withColumn("row", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)))
         share = F.expr("(taken + row) DIV rows").alias("taken")
         return rows.select("doc_id", "source", "size", "source_size", "target", share)
 
     def documents(self) -> DataFrame:
         """The input's rows, whole and each as often as the mix takes it, to the nearest time."""
         times = F.expr("(2 * taken + words) DIV (2 * words)").alias("times")
-        wanted = self._taken().where("words > 0").select("shuffle_key", "doc_id", times)
+        wanted = self._taken.where("words > 0").select("shuffle_key", "doc_id", times)
         keyed = self._docs.select(_shuffle_key(self._seed).alias("key"), F.struct("*").alias("row"))
         same = (keyed.key == wanted.shuffle_key) & keyed.row.doc_id.eqNullSafe(wanted.doc_id)
         taken = keyed.join(per_partition(wanted.where("times > 0")), same)
         return taken.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 
-    def _taken(self) -> DataFrame:
-        taken = self.schedule.groupBy("source_no", "offset").agg(F.sum("n_words").alias("taken"))
-        joined = self._units.join(taken, ["source_no", "offset"], "left")
-        return joined.withColumn("taken", F.coalesce("taken", F.lit(0)))
-
 
 def capped_targets(
     sizes: Mapping[Source, int], weights: Mapping[Source, float], total: float, max_epochs: float
@@ -113,11 +108,15 @@ def mix_sources(
         raise ValueError(f"more than {MAX_SOURCES} sources; group them before mixing")
     sources = sorted(sizes, key=lambda source: (source is None, source))
     weights = weights(sources) if callable(weights) else weights
-    targets = capped_targets(sizes, weights, sum(sizes.values()) * Fraction(total_share), max_epochs)
+    total = sum(sizes.values()) * Fraction(total_share)
+    targets = capped_targets(sizes, weights, total, max_epochs)
     quotas = [round(targets[source]) for source in sources]
     plan = literal_rows(
         spark,
-        ((name, no, sizes[name], float(targets[name]), quotas[no]) for no, name in enumerate(sources)),
+        (
+            (name, no, sizes[name], float(targets[name]), quotas[no])
+            for no, name in enumerate(sources)
+        ),
         "name string, source_no int, source_size long, target double, quota long",
     )
 
@@ -127,9 +126,11 @@ def mix_sources(
     placed = store(_offsets(planned.where("words > 0"), progress, order, F.col("words"), "offset"))
     slots = _slots(spark, [-(-quota // block_words) for quota in quotas])
     schedule = _pieces(placed, block_words).join(slots, ["source_no", "block"])
-    # Wordless documents get a place outside their source, where nothing is taken.
-    wordless = planned.where("words = 0").withColumn("offset", F.expr("shuffle_key | (-1L << 63)"))
-    return Mix(schedule, placed.unionByName(wordless), docs, seed)
+    place = ["source_no", "offset"]
+    sums = schedule.groupBy(place).agg(F.sum("n_words").alias("taken"))
+    wordless = planned.where("words = 0")
+    taken = placed.join(sums, place, "left").unionByName(wordless, allowMissingColumns=True)
+    return Mix(schedule, taken.fillna(0, "taken"), docs, seed)
 
 
 def _shuffle_key(seed: int) -> Column:
@@ -148,7 +149,8 @@ def _offsets(
     ranged = df.withColumns({"range": F.floor(progress * count), "amount": amount})
 
     def before(window: Window) -> Column:
-        return F.sum("amount").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("amount")
+        so_far = window.rowsBetween(Window.unboundedPreceding, 0)
+        return F.sum("amount").over(so_far) - F.col("amount")
 
     totals = ranged.groupBy("source_no", "range").agg(F.sum("amount").alias("amount"))
     earlier = before(Window.partitionBy("source_no").orderBy("range")).alias("earlier")
@@ -194,5 +196,5 @@ def _slots(spark: SparkSession, blocks: Sequence[int]) -> DataFrame:
         points = slots.to_numpy().view(np.uint64) * np.uint64(GOLDEN)
         return pa.array(used[np.searchsorted(lower_edges, points, "right") - 1])
 
-    slots = spark.range(2 * total).select(F.col("id").alias("slot"), source_of("id").alias("source_no"))
+    slots = spark.range(2 * total).select("id", source_of("id")).toDF("slot", "source_no")
     return _offsets(store(slots), F.col("slot") / max(2 * total, 1), ["slot"], F.lit(1), "block")

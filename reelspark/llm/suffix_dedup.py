@@ -47,7 +47,9 @@ _ANCHORED_RUNS = f"{_RUNS}, anchor long, periodic boolean"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
-def dedup_exact_strings(docs: DataFrame, length: int = 100, bucket_bytes: int = 1 << 19) -> DataFrame:
+def dedup_exact_strings(
+    docs: DataFrame, length: int = 100, bucket_bytes: int = 1 << 19
+) -> DataFrame:
     """Per document: `doc_id`, `n_bytes`, the removed `spans`, and the bytes that are `kept`.
 
     A byte of the UTF-8 text is removed if a string of `length` bytes covers it that also starts in
@@ -70,7 +72,9 @@ def dedup_exact_strings(docs: DataFrame, length: int = 100, bucket_bytes: int =
         fragments = store(map_chunks(pieces, "data", partial(cut, seed=seed), schema))
         parts = F.ceil(F.sum(F.col("count") + length - 1) / bucket_bytes).alias("parts")
         may_split = F.lit(level < len(seeds))
-        crowded = store(fragments.groupBy("anchor").agg(parts).where(may_split & F.expr("parts > 1")))
+        crowded = store(
+            fragments.groupBy("anchor").agg(parts).where(may_split & F.expr("parts > 1"))
+        )
         survivors = store(_sort_buckets(fragments, crowded, length))
         earliest.append(survivors.where("data IS NULL"))
         if crowded.isEmpty():
@@ -81,7 +85,10 @@ def dedup_exact_strings(docs: DataFrame, length: int = 100, bucket_bytes: int =
     edges = union_all(
         [
             suspects.select("doc_id", F.concat("starts", "ends").alias("edges")),
-            *(runs.selectExpr("doc_id", "array(start, start + count) AS edges") for runs in earliest),
+            *(
+                runs.selectExpr("doc_id", "array(start, start + count) AS edges")
+                for runs in earliest
+            ),
         ]
     )
     by_document = edges.groupBy("doc_id").agg(F.flatten(F.collect_list("edges")).alias("edges"))
@@ -111,7 +118,9 @@ def _suspect_runs(texts: DataFrame, length: int, seed: int) -> DataFrame:
     )
 
 
-def _anchored_runs(data: np.ndarray, bounds: np.ndarray, length: int, seed: int) -> list[np.ndarray]:
+def _anchored_runs(
+    data: np.ndarray, bounds: np.ndarray, length: int, seed: int
+) -> list[np.ndarray]:
     """The runs of suffixes with one anchor of `seed` bytes: (row, first, count, anchor, periodic).
 
     Only in a periodic run, where the anchor recurs before it leaves, can two suffixes be equal.
@@ -131,7 +140,9 @@ def _anchored_runs(data: np.ndarray, bounds: np.ndarray, length: int, seed: int)
     return [np.concatenate(column) for column in zip(*found)]
 
 
-def _covered_bytes(data: np.ndarray, firsts: np.ndarray, counts: np.ndarray, length: int) -> pa.Array:
+def _covered_bytes(
+    data: np.ndarray, firsts: np.ndarray, counts: np.ndarray, length: int
+) -> pa.Array:
     sizes = counts + length - 1
     return binary_column(data[ranges(firsts, sizes)], bounds_of(sizes))
 

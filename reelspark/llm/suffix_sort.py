@@ -99,5 +99,5 @@ def _merge_runs(
         from_left[both] = hashes.in_order(order[left[both]], order[right[both]])
         merged[out] = order[np.where(from_left, left, right)]
         going = out + 1 < end
-        out, left, middle, end = out[going] + 1, (left + from_left)[going], middle[going], end[going]
+        out, left, middle, end = (lane[going] for lane in (out + 1, left + from_left, middle, end))
     return merged

@@ -118,7 +118,9 @@ def fit_url_model(examples: DataFrame, order: int = 4, max_grams: int = 500_000)
     """
     if not 0 <= order <= _HIGHEST_ORDER:
         raise ValueError(f"order must be from 0 to {_HIGHEST_ORDER}")
-    labelled = examples.where("accepted IS NOT NULL").select(_address().alias("address"), "accepted")
+    labelled = examples.where("accepted IS NOT NULL").select(
+        _address().alias("address"), "accepted"
+    )
     held_out = F.pmod(F.xxhash64("address"), F.lit(_HELD_OUT_EVERY)) == 0
 
     def count_grams(chunk: pa.RecordBatch) -> tuple[np.ndarray, ...]:

@@ -54,7 +54,7 @@ def as_text(text):
 
 
 def documents(spark, texts, partitions=3):
-    """Texts or lists of words, with ids from 0, or else (doc_id, text) or (doc_id, text, source)."""
+    """Texts or lists of words, numbered from 0, or else tuples (doc_id, text[, source])."""
     records = [text if isinstance(text, tuple) else (n, text) for n, text in enumerate(texts)]
     records = [(doc_id, as_text(text), *(source or ["web"])) for doc_id, text, *source in records]
     return literal_rows(spark, records, DOCUMENTS).repartition(partitions)

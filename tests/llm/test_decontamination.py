@@ -32,7 +32,9 @@ tokens = st.lists(st.integers(0, 2), max_size=25)
 
 
 def benchmark(spark, items):
-    return literal_rows(spark, [(n, as_text(text)) for n, text in items], "item_id long, text string")
+    return literal_rows(
+        spark, [(n, as_text(text)) for n, text in items], "item_id long, text string"
+    )
 
 
 @settings(deadline=None, database=None, max_examples=300)
@@ -70,8 +72,12 @@ def test_copied_reordered_and_edited_items_are_found(spark, block_bytes):
         (edited(ITEM, 1, 25), 0),
         (SHORT_ITEM[:5], 0),
     ]
-    texts = [prose(f"before {n}", 50) + middle + prose(n, 50) for n, (middle, _) in enumerate(covered)]
-    items = benchmark(spark, [(1, ITEM), (1, ITEM), (2, SHORT_ITEM), (3, None), (4, ""), (5, "a b")])
+    texts = [
+        prose(f"before {n}", 50) + middle + prose(n, 50) for n, (middle, _) in enumerate(covered)
+    ]
+    items = benchmark(
+        spark, [(1, ITEM), (1, ITEM), (2, SHORT_ITEM), (3, None), (4, ""), (5, "a b")]
+    )
     leaks = find_leaks(documents(spark, texts), items, block_bytes=block_bytes)
     expected = [(n, words) for n, (_, words) in enumerate(covered) if words]
     assert rows(leaks.select("doc_id", "covered_words")) == expected
@@ -98,6 +104,8 @@ def test_odd_rows(spark):
     leaks = find_leaks(docs, with_clashing_columns(benchmark(spark, [(None, ITEM), (7, ITEM)])))
     flagged = flag_contamination(docs, leaks).where("contaminated")
     assert rows(flagged) == [(doc_id, True, 2, 1.0, None) for doc_id, _ in leaky]
-    assert rows(drop_contaminated(docs, leaks)) == rows(with_clashing_columns(documents(spark, clean)))
+    assert rows(drop_contaminated(docs, leaks)) == rows(
+        with_clashing_columns(documents(spark, clean))
+    )
     assert rows(find_leaks(docs, benchmark(spark, []))) == []
     assert rows(find_leaks(documents(spark, []), benchmark(spark, [(1, ITEM)]))) == []

@@ -18,6 +18,10 @@ STORY = f"<h1>Title</h1><p>{ONE}</p><h2>Part</h2><p>{TWO}</p><ul><li>x<li>y</ul>
 STORY_TEXT = f"Title {ONE} Part {TWO} x y {THREE}"
 LINKS = "<ul>" + "<li><a href='/'>Some other page, elsewhere</a></li>" * 8 + "</ul>"
 TALK = f"<p>{NOISE}</p>" * 9
+SCRAPS = (
+    "<p> </p> <li> <td> <tr> <div> </div> <a> </a> <svg> </svg> <b> </b> <nav> <hr> </> <! <![ "
+    "<!-- &# & x , <p/> <script> <button> <div\thidden>"
+)
 
 
 @pytest.mark.parametrize(
@@ -34,7 +38,7 @@ TALK = f"<p>{NOISE}</p>" * 9
         f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>Imprint</table>",
         f"<head><title>{NOISE}</title><script>x = '</p>{TALK}'</script><body>{STORY}<!-- {TALK}",
         f"<article><header><h1>Title</h1><p>By A. Name</p></header>{STORY[14:]}</article>",
-        f"<h1>Title</h1><div><p>{ONE}</p><h2>Part</h2><p>{TWO}</p></div><div><p>x y<p>{THREE}</div>",
+        f"<h1>Title</h1><div><p>{ONE}</p><h2>Part</h2><p>{TWO}</div><div><p>x y<p>{THREE}</div>",
         f"<div>{LINKS}</div><div>Title<br>{ONE}<br>Part<br><br>{TWO}<hr>x y {THREE}</div>",
         f"<div class=c4ad7>{STORY}</div>",
         "<div>" * 20_000 + STORY,
@@ -63,8 +67,7 @@ def test_small_pages(page, text):
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <tr> <div> </div> <a> </a> <svg> </svg> <b> </b> "
-    "<nav> <hr> </> <! <![ <!-- &# & x , <p/> <script> <button> <div\thidden>".split(" "))))
+@given(st.lists(st.sampled_from(SCRAPS.split(" "))))
 def test_broken_markup_never_fails(pieces):
     text = main_text("".join(pieces))
     assert text == " ".join(text.split())

@@ -33,7 +33,7 @@ def brute_force(texts, percent):
 
 
 def hard_corpus():
-    """Groups around the threshold with and without their original, a chain, and a common passage."""
+    """Groups near the threshold with and without their original, a chain and a common passage."""
     texts = [prose("kept", 200)]
     for name in ("kept", "lost"):
         texts += [edited(prose(name, 200), f"{name} {n}", 1 + n % 6) for n in range(70)]

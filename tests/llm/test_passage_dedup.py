@@ -26,7 +26,9 @@ def removed_words(row):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.integers(0, 99), max_size=30, unique=True), max_size=4), st.integers(1, 8))
+@given(
+    st.lists(st.lists(st.integers(0, 99), max_size=30, unique=True), max_size=4), st.integers(1, 8)
+)
 def test_windows_are_the_wide_nodes_of_the_cartesian_tree(sequences, width):
     values = [value for sequence in sequences for value in sequence]
     bounds = bounds_of(np.array([len(sequence) for sequence in sequences], int))
@@ -37,7 +39,9 @@ def test_windows_are_the_wide_nodes_of_the_cartesian_tree(sequences, width):
         centre = min(range(start, end), key=values.__getitem__)
         return [*nodes(row, start, centre), (row, start, centre, end), *nodes(row, centre + 1, end)]
 
-    expected = [node for row in range(len(sequences)) for node in nodes(row, *bounds[row : row + 2])]
+    expected = [
+        node for row in range(len(sequences)) for node in nodes(row, *bounds[row : row + 2])
+    ]
     assert list(zip(*cartesian_windows(np.array(values, int), bounds, width))) == expected
 
 
@@ -51,7 +55,9 @@ def test_exact_and_near_repeats_go_and_the_rest_stays(spark):
         assert found[doc_id]["text"] == " ".join(texts[doc_id]) and not found[doc_id]["passages"]
     for n in range(1, 60):
         assert words(found[n]["text"]) == prose(n, 3 * n) + prose(f"end {n}", 80)
-        assert [tuple(one.values()) for one in found[n]["passages"]] == [(3 * n, 3 * n + 50, 0, 1.0)]
+        assert [
+            tuple(one.values()) for one in found[n]["passages"]
+        ] == [(3 * n, 3 * n + 50, 0, 1.0)]
     for n in range(61, 101):
         assert found[n]["n_removed"] >= 185
         assert removed_words(found[n]) <= set(range(3 * n, 3 * n + 200))
@@ -79,7 +85,9 @@ def test_sample_documents_lose_all_exact_repeats_and_only_similar_passages(spark
         seen.update(stretches)
         removed = removed_words(row)
         assert repeated <= removed and row["n_removed"] == len(removed)
-        assert lower_words(row["text"]) == [word for at, word in enumerate(own) if at not in removed]
+        assert lower_words(row["text"]) == [
+            word for at, word in enumerate(own) if at not in removed
+        ]
         for start, end, source_id, similarity in (one.values() for one in row["passages"]):
             ours = set(shingles(own[start:end], 5))
             assert source_id < doc_id and end - start >= 50

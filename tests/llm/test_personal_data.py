@@ -3,7 +3,6 @@
 import hashlib
 import re
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -91,7 +90,8 @@ def test_sample_documents(spark, sample_dir):
 
 
 def test_odd_rows_and_long_runs(spark):
-    runs = [unit * 300_000 for unit in ("a", "7", "7 ", "7-", "a.", "a:", "+1")] + ["+1" + " " * 300_000]
+    runs = [unit * 300_000 for unit in ("a", "7", "7 ", "7-", "a.", "a:", "+1")]
+    runs += ["+1" + " " * 300_000]
     texts = [*ODD_TEXTS, *(f"{run} x a@b.example" for run in runs)]
     docs = with_clashing_columns(documents(spark, [(None, text) for text in texts] * 2))
     expected = [(text,) for text in (*ODD_TEXTS, *(f"{run} x <EMAIL>" for run in runs))] * 2

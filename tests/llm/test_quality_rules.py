@@ -41,7 +41,9 @@ def measures(text):
 def test_measures_of_odd_random_and_long_texts(spark):
     rng = random.Random(1)
     texts = ODD_TEXTS + [" ".join(prose(1, 100_000) + prose(1, 7))]
-    texts += ["".join(rng.choices(["a ", "b ", "A\n", "#\r\n"], k=rng.randrange(60))) for _ in range(200)]
+    texts += [
+        "".join(rng.choices(["a ", "b ", "A\n", "#\r\n"], k=rng.randrange(60))) for _ in range(200)
+    ]
     judged = by_id(judge_documents(with_clashing_columns(documents(spark, texts)), report=REPORTED))
     for doc_id, text in enumerate(texts):
         assert tuple(judged[doc_id][name] for name in REPORTED) == measures(text)
@@ -74,7 +76,9 @@ def test_each_rule_rejects_its_kind_of_text(spark):
         "mostly_capitals": [word.upper() for word in clean],
         "few_letters": [str(7919 * n) for n in range(60)],
     }
-    judged = documents(spark, texts.values()).select("doc_id", cascade(F.col("text"), RULES).rejected_by)
+    judged = documents(spark, texts.values()).select(
+        "doc_id", cascade(F.col("text"), RULES).rejected_by
+    )
     assert rows(judged) == list(enumerate(texts))
 
 
@@ -97,7 +101,9 @@ def test_rules_are_ordered_by_new_rejections_per_cost(spark):
         "others_but_slow": lambda doc: slowly(doc, doc.text.startswith("1")),
         "cheap": lambda doc: doc.text.startswith("0"),
     }
-    docs = documents(spark, [["0012"[n % 4], *prose(n, 1000) * 2] for n in range(200)], partitions=1)
+    docs = documents(
+        spark, [["0012"[n % 4], *prose(n, 1000) * 2] for n in range(200)], partitions=1
+    )
     first, second, *rest = estimate_rules(docs, rules)
     assert (first.name, first.documents, first.rejected) == ("cheap", 200, 100)
     assert (second.name, second.documents, second.rejected) == ("others_but_slow", 100, 50)

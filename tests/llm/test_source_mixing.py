@@ -37,12 +37,16 @@ def test_every_stretch_of_the_schedule_has_the_target_weights(spark, corpus, man
         filled[slot] += n_words
         taken[source] += n_words
         progress = taken.total() / sum(targets.values())
-        assert all(abs(taken[name] - progress * target) < 5 * 16 for name, target in targets.items())
+        assert all(
+            abs(taken[name] - progress * target) < 5 * 16 for name, target in targets.items()
+        )
     assert taken == +Counter({source: round(target) for source, target in targets.items()})
     assert max(filled.values()) == 16 and sum(n < 16 for n in filled.values()) <= len(WEIGHTS)
 
     read = defaultdict(int)
-    for _, doc_id, epoch, first, n in rows(mix.schedule["slot", "doc_id", "epoch", "first_word", "n_words"]):
+    for _, doc_id, epoch, first, n in rows(
+        mix.schedule["slot", "doc_id", "epoch", "first_word", "n_words"]
+    ):
         assert first == read[doc_id, epoch] and first + n <= len(corpus[doc_id][1]) and epoch < 3
         read[doc_id, epoch] += n
 
@@ -67,7 +71,9 @@ def test_sample_sources_reach_their_targets(spark, sample_dir):
     for doc in docs:
         row, source = found[doc["doc_id"]], doc["source"]
         assert row["source_size"] == sizes[source] and abs(taken[source] - row["target"]) <= 0.5
-        assert row["target"] == pytest.approx(sizes.total() * weights[source] / sum(weights.values()))
+        assert row["target"] == pytest.approx(
+            sizes.total() * weights[source] / sum(weights.values())
+        )
 
 
 def test_odd_rows(spark):
@@ -82,7 +88,9 @@ def test_odd_rows(spark):
         (4, None, 300_000, 300_000, 299_990.0, 299_990),
     ]
     mixed = rows(mix.documents())
-    assert Counter(row[0] for row in mixed) == {None: 3, 1: 6, 4: 1} and set(mixed) < set(rows(docs))
+    assert Counter(
+        row[0] for row in mixed
+    ) == {None: 3, 1: 6, 4: 1} and set(mixed) < set(rows(docs))
 
 
 @pytest.mark.parametrize("texts", [[], [None, " "]])

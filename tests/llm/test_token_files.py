@@ -14,7 +14,14 @@ from tokenizers import Tokenizer
 
 from reelspark.llm.queries import TOKENIZER_NAME, token_checksums
 from reelspark.llm.token_files import TextEncoder, read_token_files, write_token_files
-from tests.llm.support import ODD_TEXTS, as_text, documents, prose, sample_texts, with_clashing_columns
+from tests.llm.support import (
+    ODD_TEXTS,
+    as_text,
+    documents,
+    prose,
+    sample_texts,
+    with_clashing_columns,
+)
 from tests.support import rows
 
 
@@ -31,7 +38,12 @@ def ids_of(tokenizer_file):
 
 @pytest.mark.parametrize("name", [TOKENIZER_NAME, "word_bpe_49k.json"])
 def test_encoding_distinct_words_once_changes_no_id(name):
-    pieces = [*"  \n\n\t\r\x00\x1c\x85\xa0\u1680\u2003\u2028\u3000aé7.'’日😀\u0301", "'s", "the", "<|endoftext|>"]
+    pieces = [
+        *"  \n\n\t\r\x00\x1c\x85\xa0\u1680\u2003\u2028\u3000aé7.'’日😀\u0301",
+        "'s",
+        "the",
+        "<|endoftext|>",
+    ]
     rng = random.Random(1)
     texts = ["".join(rng.choices(pieces, k=rng.randrange(25))) for _ in range(5000)]
     file = os.path.join(os.environ["TOKENIZER_DIR"], name)

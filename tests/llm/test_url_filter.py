@@ -43,7 +43,9 @@ def addresses(count, seed):
     rng = random.Random(seed)
     for name in prose(seed, count):
         accepted = rng.random() < 0.7
-        topic = rng.choice(["library", "news", "science"] if accepted else ["casino", "xxx", "pills"])
+        topic = rng.choice(
+            ["library", "news", "science"] if accepted else ["casino", "xxx", "pills"]
+        )
         yield f"{topic}-{name}.example", f"/{rng.randrange(10**rng.randint(1, 9))}", accepted
 
 
@@ -91,7 +93,9 @@ def test_unseen_urls_get_right_and_calibrated_verdicts(spark, max_grams):
     noisy = [(host, path, good != (rng.random() < 0.1)) for host, path, good in addresses(4000, 1)]
     model = fit_url_model(literal_rows(spark, noisy, EXAMPLES), max_grams=max_grams)
     unseen = list(addresses(500, seed=2))
-    judged = filter_urls(pages(spark, [f"http://{host}{path}" for host, path, _ in unseen]), [], model)
+    judged = filter_urls(
+        pages(spark, [f"http://{host}{path}" for host, path, _ in unseen]), [], model
+    )
     outcomes = [(row, unseen[page][2]) for page, row in by_id(judged, "page_id").items()]
     assert sum((row["verdict"] == "allow") == good for row, good in outcomes) >= 450
     sureness = sum(abs(row["probability"] - (not good)) for row, good in outcomes) / len(outcomes)
@@ -101,7 +105,9 @@ def test_unseen_urls_get_right_and_calibrated_verdicts(spark, max_grams):
 def test_without_both_kinds_of_example_only_the_rules_block(spark):
     urls = [f"http://site{n}.{'net' if n % 2 else 'org'}/" for n in range(40)]
     judged = filter_urls(pages(spark, urls), [UrlRule("net", "/", allow=False)])
-    assert Counter(rows(judged.select("rule", "verdict"))) == {("net/", "block"): 20, (None, "allow"): 20}
+    assert Counter(rows(judged.select("rule", "verdict"))) == {
+        ("net/", "block"): 20, (None, "allow"): 20
+    }
     assert rows(filter_urls(pages(spark, []), URL_RULES)) == []
 
 
