@@ -41,7 +41,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(docs, rotating_weights).documents()
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, target: str | None = None) -> DataFrame:
+def encode(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, target: str | None = None
+) -> DataFrame:
     """Write the token files, and return each document's place and checksum in them."""
     return write_and_check_tokens(docs, target)
 
