@@ -55,8 +55,8 @@ def append_catalogue(warehouse: Warehouse, csv_path: str, now: datetime) -> Data
     )
     good, refused = warehouse.stage_split(judged, F.col("status") == "inserted")
     first_id = next_id(warehouse.read("movies"), "movie_id") if warehouse.has("movies") else 1
-    unnumbered = warehouse.read(good).drop("csv_line", "reason").withColumn("created_at", instant(now))
-    inserted = warehouse.stage(number_rows(unnumbered, ["record_no"], "movie_id", first_id))
+    new = warehouse.read(good).drop("csv_line", "reason").withColumn("created_at", instant(now))
+    inserted = warehouse.stage(number_rows(new, ["record_no"], "movie_id", first_id))
     tables = {
         "movies": inserted.select(*MOVIES.columns),
         INSERTED: inserted,
@@ -71,7 +71,7 @@ def _handled(warehouse: Warehouse) -> DataFrame:
 
 
 def _file_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The non-empty lines, which `file`, `block` and `place` put in order however files are split."""
+    """The non-empty lines, in the order of `file`, `block` and `place` however they are read."""
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),

@@ -39,7 +39,8 @@ def with_requests(periods: DataFrame, requests: DataFrame) -> DataFrame:
     )
     cut = F.col("cut")
     cuts = requests.groupBy("user_id").agg(F.min(day).alias("cut"))
-    earlier = lookup(periods, cuts, "user_id", "left").where(~(F.col(START) >= cut).eqNullSafe(True))
+    superseded = (F.col(START) >= cut).eqNullSafe(True)
+    earlier = lookup(periods, cuts, "user_id", "left").where(~superseded)
     stored = update_where(
         earlier.withColumn("row_state", F.lit("kept")),
         F.coalesce(END, cut) >= cut,
@@ -61,7 +62,9 @@ def merge_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     if warehouse.has(OPENING):
         users = warehouse.read(fresh).select("user_id").distinct()
         opening, earlier = (
-            lookup(warehouse.read(name), users, "user_id", "left_semi") for name in (OPENING, MERGED)
+            lookup(
+                warehouse.read(name), users, "user_id", "left_semi"
+            ) for name in (OPENING, MERGED)
         )
         redone = with_requests(opening, earlier.unionByName(warehouse.read(fresh)))
         others = lookup(warehouse.read(PERIODS), users, "user_id", "left_anti")

@@ -76,7 +76,9 @@ def _cluster(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
         return profiles.select("user_id", F.lit(0).alias("segment"))
     entries = F.sort_array(F.collect_list(F.struct("index", "share")))
     # Spark has no function that makes a sparse vector, but it reads one from its stored form.
-    parts = {"type": F.lit(0), "size": F.lit(size), "indices": entries.index, "values": entries.share}
+    parts = {
+        "type": F.lit(0), "size": F.lit(size), "indices": entries.index, "values": entries.share
+    }
     stored = F.struct(F.struct(*(part.alias(name) for name, part in parts.items())).alias("vector"))
     features = F.from_json(F.to_json(stored), StructType().add("vector", VectorUDT())).vector
     indexed = lookup(profiles, genres, "genre")

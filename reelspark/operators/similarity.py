@@ -208,7 +208,9 @@ def _pairs_by_mask(
         .where(at_most / (size + F.greatest("smallest", at_most) - at_most) >= floor)
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .where((F.col("block") == 0) == pilot)
-        .groupBy("band", "block", F.pmod(F.xxhash64("a.item"), F.lit(eligible.count() // block + 1)))
+        .groupBy(
+            "band", "block", F.pmod(F.xxhash64("a.item"), F.lit(eligible.count() // block + 1))
+        )
         .agg(F.collect_list(F.struct("a", "similarity")).alias("seekers"))
     )
     # A tile is small but stands for much work, so Spark must not merge their partitions by size.

@@ -100,8 +100,9 @@ class Warehouse:
             self._version, self._runs = manifest["version"], manifest["runs"]
             self.reloads, self.last_run = manifest.get("reloads", 0), manifest.get("last_run")
             for name, table in manifest["tables"].items():
-                schema, patches = StructType.fromJson(table["schema"]), table.get("patches", ())
-                self._tables[name] = Files(schema, (*table["folders"],), table.get("key"), (*patches,))
+                schema = StructType.fromJson(table["schema"])
+                folders, patches = tuple(table["folders"]), tuple(table.get("patches", ()))
+                self._tables[name] = Files(schema, folders, table.get("key"), patches)
 
     def has(self, name: str) -> bool:
         return name in self._tables or name in self._initial
@@ -214,7 +215,9 @@ class Warehouse:
         runs = ([] if is_reload else self._runs) + ([run] if run else [])
         listing = {name: vars(t) | {"schema": t.schema.jsonValue()} for name, t in tables.items()}
         manifest = {"version": version, "reloads": reloads, "runs": runs, "last_run": run}
-        self._manifests.create_text(f"{version:012d}.json", json.dumps(manifest | {"tables": listing}))
+        self._manifests.create_text(
+            f"{version:012d}.json", json.dumps(manifest | {"tables": listing})
+        )
         self._version, self._runs, self._tables = version, runs, tables
         self.reloads, self.last_run = reloads, run
 

@@ -83,7 +83,8 @@ ROUTINE_CALLS = {
     "users_by_subscription": "SELECT length(email) AS value FROM users_on_plan('premium')",
     "user_viewing_stats": "SELECT total_watch_seconds AS value FROM user_viewing_stats",
     "user_daily_activity": "SELECT avg_completion AS value FROM user_daily_activity",
-    "password_strength_check": "SELECT int(is_strong_password(password_text)) AS value FROM signups",
+    "password_strength_check": """SELECT int(is_strong_password(password_text)) AS value
+        FROM signups""",
     "viewing_time_labels": """SELECT length(viewing_time_text(nvl2(
             start_time, viewing_time(date(start_time), end_time - start_time), NULL))) AS value
         FROM (SELECT DISTINCT view_id, start_time, end_time FROM viewing_history)""",

@@ -92,8 +92,8 @@ def event_outcomes(warehouse: Warehouse) -> DataFrame:
     """One row per event applied so far: its feed, id, time, user and status."""
     parts = []
     for name, feed in FEEDS.items():
-        stored = views.accepted_views(warehouse) if name == HISTORY else warehouse.read(feed.accepted)
-        accepted = stored.withColumn("status", F.lit(feed.success))
+        good = views.accepted_views(warehouse) if name == HISTORY else warehouse.read(feed.accepted)
+        accepted = good.withColumn("status", F.lit(feed.success))
         handled = accepted.unionByName(warehouse.read(feed.rejected), allowMissingColumns=True)
         parts.append(
             handled.select(

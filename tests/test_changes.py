@@ -94,21 +94,30 @@ def test_archiving_leaves_the_other_months_alone(spark, sample_dir, target):
 def test_any_split_and_order_of_deliveries_equals_one_run(
     spark, odd_dir, tmp_path, target, job, events, compared
 ):
-    inbox = write_tables(tmp_path / "inbox", {n: records(odd_dir, n) for n in ("users", "plan_periods")})
+    inbox = write_tables(
+        tmp_path / "inbox", {n: records(odd_dir, n) for n in ("users", "plan_periods")}
+    )
     shuffled = records(odd_dir, events)
     random.Random(3).shuffle(shuffled)
     for part in range(3):
         write_tables(inbox, {events: shuffled[part::3]})
         result = job(spark, inbox, target=target)
     assert_same_rows(result, job(spark, odd_dir, target=str(tmp_path / "once")))
-    assert_same_rows(*(Warehouse(spark, str(root)).read(compared) for root in (target, tmp_path / "once")))
+    assert_same_rows(
+        *(Warehouse(spark, str(root)).read(compared) for root in (target, tmp_path / "once"))
+    )
 
 
 def test_each_net_change_is_logged_once(spark, tmp_path, target):
     def deliver(request_id, user_id, plan, day, now=NOW):
         request = {"request_id": request_id, "user_id": user_id, "new_subscription": plan}
-        write_tables(inbox, {"subscription_requests": [request | {"requested_at": datetime(2024, 10, day)}]})
-        return [row[:4] for row in rows(changes.subscription_net_changes(spark, inbox, now=now, target=target))]
+        write_tables(
+            inbox, {"subscription_requests": [request | {"requested_at": datetime(2024, 10, day)}]}
+        )
+        return [
+            row[:4]
+            for row in rows(changes.subscription_net_changes(spark, inbox, now=now, target=target))
+        ]
 
     users = [{"user_id": n, "subscription_type": "basic"} for n in (1, 2)]
     inbox = write_tables(tmp_path / "inbox", {"users": users})
@@ -121,16 +130,22 @@ def test_each_net_change_is_logged_once(spark, tmp_path, target):
 
 def test_changed_parameters_are_never_ignored(spark, sample_dir, target):
     def holders(above_views, **where):
-        return rows(changes.grant_cards(spark, sample_dir, above_views=above_views, **where)[["user_id"]])
+        return rows(
+            changes.grant_cards(spark, sample_dir, above_views=above_views, **where)[["user_id"]]
+        )
 
     assert len(holders(40, target=target)) < len(holders(10, target=target)) == len(holders(10))
     assert rows(Warehouse(spark, target).read("granted_cards")[["user_id"]]) == holders(10)
 
-    for title in ("first", "second"):
-        changes.maintenance_run(spark, sample_dir, movie={"title": title, "director": "d", "imdb_rating": 5}, target=target)
+    def maintain(title):
+        movie = {"title": title, "director": "d", "imdb_rating": 5}
+        changes.maintenance_run(spark, sample_dir, movie=movie, target=target)
+
+    maintain("first")
+    maintain("second")
     assert [row[1] for row in stored_tables(spark, target)["movies"][-2:]] == ["first", "second"]
     with pytest.raises(ValueError, match="have changed since"):
-        changes.maintenance_run(spark, sample_dir, movie={"title": "first", "director": "d", "imdb_rating": 5}, target=target)
+        maintain("first")
 
 
 @pytest.mark.parametrize("job", [changes.movie_insert_defaults, changes.maintenance_run])

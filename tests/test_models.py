@@ -107,5 +107,8 @@ def test_segments_tell_rare_genres_apart(spark, tmp_path):
     movies = [{"movie_id": n, "genres": f"{common}, rare {n}"} for n in range(8)]
     views = [{"user_id": n, "movie_id": n % 8} for n in range(400)]
     folder = write_tables(tmp_path, {"movies": movies, "viewing_history": views})
-    groups = {(user_id % 8, segment) for user_id, _, segment, _ in rows(models.viewer_segments(spark, folder))}
+    groups = {
+        (user_id % 8, segment)
+        for user_id, _, segment, _ in rows(models.viewer_segments(spark, folder))
+    }
     assert len(groups) == len({segment for _, segment in groups}) == 8

@@ -172,13 +172,17 @@ def test_late_requests_and_edits_take_their_true_place(spark, odd_dir, target, d
 
 def test_feeds_that_advance_unevenly_give_the_same_tables(spark, odd_dir, tmp_path, target):
     events = in_time_order(odd_dir)
-    inbox = write_tables(tmp_path / "inbox", {name: records(odd_dir, name) for name in TABLES if name != "signups"})
+    inbox = write_tables(
+        tmp_path / "inbox", {name: records(odd_dir, name) for name in TABLES if name != "signups"}
+    )
     forms = [event for feed, event in events if feed == "signups"]
     for delivery in (forms[:1], forms[1:]):
         write_tables(inbox, {"signups": delivery})
         # Files are taken in the order of their modification times.
         time.sleep(0.05)
     result = service_change_replay_stream(spark, inbox, files_per_batch=1, target=target)
-    newcomers = result.where(result.user_id > max(user["user_id"] for user in records(odd_dir, "users")))
+    newcomers = result.where(
+        result.user_id > max(user["user_id"] for user in records(odd_dir, "users"))
+    )
     assert not newcomers.where("status IN ('applied', 'accepted', 'loaded')").isEmpty()
     assert_like_service(spark, result, target, odd_dir, events)

@@ -45,7 +45,7 @@ def test_views(session, odd_dir, view):
             "SELECT * EXCLUDE list_position FROM ({users_by_subscription})",
         ),
         (
-            "SELECT director, null_skipping_mean(double(imdb_rating)) FROM movies GROUP BY director",
+            "SELECT director, null_skipping_mean(double(imdb_rating)) FROM movies GROUP BY 1",
             "SELECT director, avg_rating FROM ({director_filtered_avg})",
         ),
         (

@@ -164,7 +164,9 @@ def test_a_file_that_does_not_fit_the_schema_fails(spark, tmp_path, read, conten
 )
 def test_a_value_that_would_be_changed_fails(spark, tmp_path, form, kind, text):
     file, record = tmp_path / "values", json.dumps({"value": text})
-    file.write_text({"csv": f'value\n"{text}"', "json lines": record, "json array": f"[{record}]"}[form])
+    file.write_text(
+        {"csv": f'value\n"{text}"', "json lines": record, "json array": f"[{record}]"}[form]
+    )
     read = read_csv if form == "csv" else partial(read_json, arrays=form == "json array")
     with pytest.raises(Exception, match=re.escape(f"value does not fit {kind}: {text}")):
         read(spark, str(file), StructType.fromDDL(f"value {kind}")).collect()
@@ -194,15 +196,21 @@ def test_catalogue_files_are_appended_once_under_the_rules(spark, odd_dir, tmp_p
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     (inbox / "1.csv").write_text("\n".join([",".join(FEED_FIELDS), *statuses]), encoding="utf-8")
-    append = partial(transfers.catalogue_append, spark, str(inbox), movies_from=odd_dir, target=target)
+    append = partial(
+        transfers.catalogue_append, spark, str(inbox), movies_from=odd_dir, target=target
+    )
     with stopped_before_commit():
         append()
     append()
     header = ",".join(["note", *reversed(FEED_FIELDS)])
-    (inbox / "2.csv").write_text(f"{header}\r\n\r\nx,g,9.9{'4' + '9' * 50},5,2000,d,t\r\nx,g,1,5,2000,d")
+    (inbox / "2.csv").write_text(
+        f"{header}\r\n\r\nx,g,9.9{'4' + '9' * 50},5,2000,d,t\r\nx,g,1,5,2000,d"
+    )
     result = rows(append())
 
-    assert [row[:2] for row in result] == list(enumerate([*statuses.values(), "inserted", "unreadable"], 1))
+    assert [row[:2] for row in result] == list(
+        enumerate([*statuses.values(), "inserted", "unreadable"], 1)
+    )
     movies = rows(records(odd_dir, "movies"))
     added = [
         (movies[-1][0] + 1, "A, b", "D", 1900, "drama, x", 1, Decimal("7.3"), NOW),
