@@ -133,7 +133,8 @@ def find_leaks(
     takes one scan of the corpus, which is never shuffled.
 
     Null and empty texts, and items shorter than a tile, match nothing. Repeated items count once.
-    Every row of `docs` is searched, whatever its id, and other columns are ignored.
+    Every row of `docs` is searched, whatever its id, and other columns are ignored. Texts of any
+    length are taken whole, and if either table is empty there are no leaks.
     """
     texts = docs.select(F.col("doc_id").cast("long"), valid_text("text").alias("text"))
     items = benchmark.select(F.col("item_id").cast("long"), valid_text("text").alias("text"))

@@ -166,7 +166,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """Every row with `text`, the `main_text` of its `html`, and `n_chars`, its length.
 
     Null, empty and textless pages give the empty text. Rows are independent, so nothing is
-    shuffled and repeated rows stay. Columns with the new names are replaced.
+    shuffled and repeated rows stay. Columns with the new names are replaced. Pages of any length
+    and depth are parsed whole, of equally good containers the first wins, and no rows give no rows.
     """
 
     @F.arrow_udf("string")

@@ -143,7 +143,7 @@ def near_duplicate_classes(docs: DataFrame, method: MinHash = MinHash()) -> Data
     Words are compared with A to Z in lower case. A text with fewer words than a shingle is one
     shingle, and a null or wordless text is linked with nothing. Rows that share an id are one
     document, as in `unique_texts`. Rows without an id are linked with nothing and kept. Other
-    columns are ignored.
+    columns are ignored, texts of any length are taken whole, and no rows give no rows.
     """
     texts = unique_texts(docs)
     schema = "doc_id long, n_shingles long, fingerprint binary, buckets array<long>"

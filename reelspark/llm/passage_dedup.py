@@ -63,8 +63,9 @@ class Passage(NamedTuple):
 class CompactWindows:
     """Passages of `min_words` or more repeat from a Jaccard similarity of `threshold_percent` on.
 
-    A passage is verified if `min_agreeing` of its `hashes` min-hashes have occurred before. By
+    A passage is examined if `min_agreeing` of its `hashes` min-hashes have occurred before. By
     default that holds for every exact repeat, and for 99.3% of the shortest ones at the threshold.
+    It can still be missed if all of them occurred first in versions that are less similar to it.
     """
 
     min_words: int = 50
@@ -241,7 +242,7 @@ def dedup_passages(docs: DataFrame, method: CompactWindows = CompactWindows()) -
     A passage stays in the document with the lowest id, and repeats within one document stay too.
     Words are compared with A to Z in lower case. A null text is an empty one. Rows that share an id
     are one document, as in `unique_texts`; rows without an id take no part and keep their text.
-    Other columns are ignored.
+    Other columns are ignored, texts of any length are taken whole, and no rows give no rows.
     """
     texts = unique_texts(docs)
     named = texts.where("doc_id IS NOT NULL")

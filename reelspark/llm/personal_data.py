@@ -220,7 +220,8 @@ def find_personal_data(
     """Every row with `spans`, the array of `find_spans` in its `text`.
 
     A null or empty text has none. Rows are independent, so nothing is shuffled and repeated rows
-    stay. A column called `spans` is replaced.
+    stay. A column called `spans` is replaced. Texts are searched whole, in time linear in their
+    length, and an empty table gives no rows.
     """
 
     @F.arrow_udf("array<struct<kind: string, start: int, end: int, score: int>>")

@@ -195,7 +195,8 @@ def judge_documents(docs: DataFrame, rules: Rules = RULES, report: Sequence[str]
     """Every row with the measures in `report`, `rejected_by` and `kept`.
 
     A null text is an empty one, which has too few words. Repeated rows are judged alike, a rule
-    whose condition is null does not reject, and columns with the new names are replaced.
+    whose condition is null does not reject, and columns with the new names are replaced. Texts are
+    measured whole however long they are, and an empty table gives no rows.
     """
     judged = cascade(F.col("text"), order_rules(docs, rules), report)
     # Unlike a projection, a generator is not copied into the filters that follow it.

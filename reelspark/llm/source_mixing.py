@@ -91,7 +91,8 @@ def mix_sources(
 
     Null is a source like any other. A null or empty text has size 0 and is not taken. Rows alike
     in `doc_id`, `source` and `text` are laid end to end and share what is taken of them. Other
-    columns are ignored, whatever their names.
+    columns are ignored, whatever their names. A long text spans many blocks, and a corpus without
+    rows or words has an empty schedule.
     """
     spark = docs.sparkSession
     sized = docs.select(

@@ -57,7 +57,8 @@ def dedup_exact_strings(
     and they may cut a character. `bucket_bytes` bounds a task's memory and does not change results.
 
     A null text is an empty one. Rows that share an id are one document, as in `unique_texts`; rows
-    without an id take no part and keep their text. Other columns are ignored.
+    without an id take no part and keep their text. Other columns are ignored, texts of any length
+    are taken whole, and no rows give no rows.
     """
     texts = unique_texts(docs).select("doc_id", F.col("text").cast("binary").alias("data"))
     named = texts.where("doc_id IS NOT NULL")

@@ -162,6 +162,7 @@ def filter_urls(
     The verdict, allow or block, is that of the rule or else of the model. Without a model, one is
     fitted on the URLs that the rules decide. A null or malformed URL is scored as the empty
     address. Repeated rows are judged alike, and columns with the new names or `accepted` give way.
+    URLs are scored whole however long they are, and an empty table gives no rows.
     """
     ruled = apply_rules(pages, rules)
     model = model or fit_url_model(ruled)
