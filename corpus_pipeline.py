@@ -22,29 +22,38 @@ from reelspark.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that no quality rule rejects."""
+    """The documents that no quality rule rejects; null and empty texts go, repeated rows stay."""
     return keep_good_documents(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group that similarities of 0.8 or more connect."""
+    """The first document of each group that similarities of 0.8 or more connect.
+
+    One row of each id stays. Rows without an id, and documents without words, are in no group.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents into which no benchmark item has leaked."""
+    """The documents into which no benchmark item has leaked; rows of one id go together."""
     return drop_contaminated(docs, find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as its source's weight calls for, from not at all to three times."""
+    """Each document as often as its source's weight calls for, from not at all to three times.
+
+    Null is a source like any other, and a document without words is not taken.
+    """
     return mix_sources(docs, rotating_weights).documents()
 
 
 def encode(
     spark: SparkSession, docs: DataFrame, sf_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Write the token files, and return each document's place and checksum in them."""
+    """Write the token files, and return each document's place and checksum in them.
+
+    Every row is written, repeats included, and a null text is the end id alone.
+    """
     return write_and_check_tokens(docs, target)
 
 
@@ -61,7 +70,8 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
     """Apply all stages to the folder's documents; the token files go to `target` or to scratch.
 
     Null and empty texts go in the first stage, and repeated rows in the second. Further columns are
-    carried along up to the last stage. An empty table gives an empty result.
+    carried along up to the last stage, whatever their names. No stage cuts a text, however long,
+    and each gives no rows for no rows.
     """
     docs = read_table(spark, sf_dir, "documents")
     *selecting, (_, write) = STAGES
