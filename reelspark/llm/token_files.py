@@ -89,8 +89,8 @@ def write_token_files(
 
     A null or empty text is the end id alone. Every row is written, so a repeated document is there
     repeatedly; rows with one `doc_id` follow in the order of their texts' hashes, and rows without
-    one come last. Other columns are ignored. Executors need no copy of the tokenizer's file. No text
-    is truncated, and an empty table gives files without rows.
+    one come last. Other columns are ignored. Executors need no copy of the tokenizer's file.
+    No text is truncated, and an empty table gives files without rows.
     """
     spark, fields = docs.sparkSession, arrow_schema(_TOKENS)
     encoder = share(spark, TextEncoder(tokenizer_file))
