@@ -96,12 +96,11 @@ class CompactWindows:
         matches = chunk["matches"]
         fields = [field.to_numpy() for field in matches.flatten().flatten()]
         bounds = bounds_of(matches.value_lengths().to_numpy())
-        wanted = [
-            (doc_id, *page)
-            for doc_id, (first, end) in zip(chunk["doc_id"].to_pylist(), pairwise(bounds))
-            for page in self._join_intervals(*(field[first:end] for field in fields))
-        ]
-        return list(np.array(wanted, np.int64).reshape(-1, 3).T)
+        wanted = []
+        for doc_id, (first, end) in zip(chunk["doc_id"].to_numpy(), pairwise(bounds)):
+            sources, pages = self._join_intervals(*(field[first:end] for field in fields))
+            wanted.append((np.full(len(pages), doc_id), sources, pages))
+        return [np.concatenate(column) for column in zip(*wanted)]
 
     def cut_pages(self, chunk: pa.RecordBatch) -> tuple:
         """The shingles on the listed `pages` of each document, as (source_id, page, shingles)."""
@@ -149,8 +148,8 @@ class CompactWindows:
         end: np.ndarray,
         source_id: np.ndarray,
         source_centre: np.ndarray,
-    ) -> set[tuple[int, int]]:
-        """The (source_id, page) opposite the regions where enough functions' windows overlap."""
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The sources and pages opposite the regions where enough functions' windows overlap."""
         steps = np.zeros((self.hashes, end.max() + 1), np.int32)
         np.add.at(steps, (function, start), 1)
         np.add.at(steps, (function, end - self.width + 1), -1)
@@ -163,12 +162,14 @@ class CompactWindows:
         shift, slack = (source_centre - centre)[inside], self.width // 2
         low = np.maximum(start[inside], firsts[earliest[inside]]) + shift - slack
         high = np.minimum(end[inside], region_ends[latest[inside]]) + shift + slack
-        reaches = (source_id[inside], np.maximum(low, 0) // _PAGE, high // _PAGE)
-        return {
-            (source, page)
-            for source, first, last in set(zip(*(column.tolist() for column in reaches)))
-            for page in range(first, last + 1)
-        }
+        # The sources' pages are numbered through, with a gap, to merge all their ranges at once.
+        sources, which = np.unique(source_id[inside], return_inverse=True)
+        apart = high.max(initial=0) // _PAGE + 2
+        froms, tos = merge_spans(
+            which * apart + np.maximum(low, 0) // _PAGE, which * apart + high // _PAGE + 1
+        )
+        which, pages = np.divmod(ranges(froms, tos - froms), apart)
+        return sources[which], pages
 
     def _verify(self, own: _IndexedText, source: np.ndarray, source_id: int) -> Iterator[Passage]:
         """From left to right, the longest chains of common runs that are similar enough."""

@@ -107,3 +107,9 @@ def test_odd_rows(spark):
         (2**62, len(long) - 7, ""),
     ]
     assert rows(dedup_passages(documents(spark, []))) == []
+
+
+def test_a_copy_of_a_text_that_repeats_itself(spark):
+    texts = [prose(1, 60) * 5000, ["same"] * 100_000]
+    found = by_id(dedup_passages(documents(spark, texts * 2)))
+    assert [found[n]["n_removed"] for n in range(4)] == [0, 0, 300_000, 100_000]
