@@ -11,6 +11,7 @@ from reelspark.plans import SNAPSHOT_TIME
 from reelspark.reports import inventory
 from reelspark.reports.catalogue import busiest_director
 from reelspark.schema import BASE_TABLES
+from reelspark.session import literal_rows
 from reelspark.sources.tables import DataFolder
 from reelspark.sql_names import call_routines, register_names
 
@@ -63,4 +64,5 @@ def sql_routines_run(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(session, data_dir)
     register_names(session, {**data.tables(), "signups": data.signups})
     busiest = busiest_director(data.movies).first()
-    return call_routines(session, busiest and busiest.first_movie_id)
+    totals = call_routines(session, busiest and busiest.first_movie_id)
+    return literal_rows(spark, totals.collect(), totals.schema)

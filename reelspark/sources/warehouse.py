@@ -252,8 +252,8 @@ class Warehouse:
     ) -> tuple[DataFrame, tuple[str, ...]]:
         """The rows that may lie in the numbered partitions, and the folders of all the others."""
         stored = self._tables.get(name)
-        if stored is None:
-            return self._initial[name], ()
+        if stored is None or stored.patches:
+            return self.read(name), ()
         # One value per partition, however many rows changed.
         touched = {str(number) for (number,) in numbers.distinct().collect()}
         affected, untouched = [], []
