@@ -28,12 +28,13 @@ def test_a_sorted_report_is_printed(odd_dir, capsys):
 
 
 def test_a_job_takes_typed_options(spark, odd_dir, target, tmp_path):
-    movie, output = '{"title": "new", "imdb_rating": 6.5}', str(tmp_path / "result")
+    movie = '{"title": "new", "director": "someone", "imdb_rating": 6.5}'
+    output, now = str(tmp_path / "result"), datetime(2025, 1, 2, 3, 4)
     options = ["--movie", movie, "--now", "2025-01-02T03:04", "--target", target]
     main(["movie_insert_defaults", odd_dir, *options, "--output", output])
     catalogue = rows(Warehouse(spark, target).read("movies"))
     assert catalogue == rows(spark.read.parquet(output))
-    assert catalogue[-1] == (31, "new", *[None] * 4, Decimal("6.5"), datetime(2025, 1, 2, 3, 4))
+    assert catalogue[-1] == (31, "new", "someone", *[None] * 3, Decimal("6.5"), now)
 
 
 def test_stored_tables_can_be_listed_and_shown(odd_dir, target, capsys):
