@@ -76,8 +76,9 @@ def test_means_can_be_merged(spark):
 
 def test_defaults_fill_absent_columns_but_not_nulls(spark):
     existing = table(spark, "devices", {"device_id": 41})
-    added = new_records(existing, DEVICES, [{"user_id": 1}, {"is_active": None}], NOW)
-    expected = [(42, 1, True, NOW), (43, None, None, NOW)]
+    device = {"user_id": 1, "device_type": "pc", "device_name": "desk", "app_version": "1"}
+    added = new_records(existing, DEVICES, [device, device | {"is_active": None}], NOW)
+    expected = [(42, 1, True, NOW), (43, 1, None, NOW)]
     assert_same_rows(added.select("device_id", "user_id", "is_active", "created_at"), expected)
 
 
