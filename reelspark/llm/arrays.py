@@ -64,6 +64,15 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts[apart[:-1]], ends[apart[1:]]
 
 
+def overlapping_pairs(
+    starts: np.ndarray, ends: np.ndarray, other_starts: np.ndarray, other_ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which of some half-open spans overlap which of the other, ascending and disjoint ones."""
+    firsts = np.searchsorted(other_ends, starts, "right")
+    counts = np.searchsorted(other_starts, ends) - firsts
+    return np.repeat(np.arange(len(counts)), counts), ranges(firsts, counts)
+
+
 def without_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> bytes:
     """The bytes outside ascending, disjoint spans."""
     return b"".join(data[start:end] for start, end in zip([0, *ends], [*starts, len(data)]))
@@ -99,6 +108,13 @@ def list_column(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def records_by_row(n_rows: int, names: str, row: np.ndarray, *fields: np.ndarray) -> pa.Array:
+    """Records in any order, each belonging to a `row`, as a column of lists of structs."""
+    order = np.argsort(row, kind="stable")
+    records = pa.StructArray.from_arrays([field[order] for field in fields], names.split())
+    return list_column(records, bounds_of(np.bincount(row, minlength=n_rows)))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one map of unsigned 64-bit numbers in which every bit depends on all others."""
     # The shifts and multipliers of the SplitMix64 generator.

@@ -9,6 +9,13 @@ Each window is matched with the first document that has a window of the same min
 with a million copies makes a million matches and not their square. Where the matched windows of
 enough hash functions overlap, that part of the earlier document is fetched, and passages are
 verified against it on their shingle sets.
+
+In a large corpus the first holder of a min-hash is often no repeat at all. Two steps see past it:
+
+1. Where min-hashes of one passage are first in different places, the passage is also matched with
+   the first one that has them together.
+2. The shortest passages that still stand, although every min-hash of theirs occurs elsewhere, are
+   compared by a hash of all their words. So none is left whole in two documents.
 """
 
 from __future__ import annotations
@@ -32,22 +39,30 @@ from reelspark.llm.arrays import (
     packed_bytes,
     random_odd,
     ranges,
+    records_by_row,
+    rolling_hash,
     run_bounds,
     runs_within,
     sliding_min,
     true_runs,
     without_spans,
 )
-from reelspark.llm.corpus import map_chunks, store, unique_texts
-from reelspark.llm.shingles import Words, shingle_hashes, split_words
+from reelspark.llm.corpus import map_chunks, per_partition, store, unique_texts
+from reelspark.llm.shingles import shingle_hashes, split_words
+from reelspark.llm.window_joins import SharedWindows
 from reelspark.operators.joins import lookup
 
 # Earlier documents are fetched in pages of so many shingles, at four bytes each.
 _PAGE = 64
-_RESULT = (
-    "doc_id long, n_words long, n_removed long, "
-    "passages array<struct<start: int, end: int, source_id: long, similarity: double>>, text binary"
+_WINDOWS = "doc_id long, function int, min_hash long, start int, centre int, end int, overhang int"
+_LEADS = (
+    "doc_id long, wanted array<struct<source_id: long, page: int>>, "
+    "joint array<struct<min_hash: long, start: int, centre: int, end: int>>, "
+    "familiar array<struct<start: int, end: int>>"
 )
+_PASSAGES = "passages array<struct<start: int, end: int, source_id: long, similarity: double>>"
+_VERIFIED = f"doc_id long, {_PASSAGES}, standing array<struct<start: int, content: long>>"
+_RESULT = f"doc_id long, n_words long, n_removed long, {_PASSAGES}, text binary"
 
 
 class Passage(NamedTuple):
@@ -65,7 +80,8 @@ class CompactWindows:
 
     A passage is examined if `min_agreeing` of its `hashes` min-hashes have occurred before. By
     default that holds for every exact repeat, and for 99.3% of the shortest ones at the threshold.
-    It can still be missed if all of them occurred first in versions that are less similar to it.
+    A near repeat, but no exact one, can still be missed if every such combination of its min-hashes
+    occurred first in a version that is less similar to it.
     """
 
     min_words: int = 50
@@ -80,31 +96,36 @@ class CompactWindows:
         """The shingles in the shortest passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def slack(self) -> int:
+        """How far insertions and deletions may move a passage's ends against its centre."""
+        return self.width // 2
+
     def windows(self, chunk: pa.RecordBatch) -> list[np.ndarray]:
-        """Per window: document, hash function, min-hash, and start, centre and end in shingles."""
-        _, shingles, bounds = self._shingles(chunk)
+        """Per window: document, hash function, min-hash, and its places in shingles."""
+        shingles, bounds = self._shingles(chunk)
         doc_ids, found = chunk["doc_id"].to_numpy(), []
         for function, multiplier in enumerate(random_odd(self.hashes, self.seed)):
-            row, *places = cartesian_windows(shingles * multiplier, bounds, self.width)
+            row, *places, overhang = cartesian_windows(shingles * multiplier, bounds, self.width)
             min_hash = (shingles[places[1]] + multiplier).view(np.int64)
-            functions = np.full(len(row), function)
-            found.append((doc_ids[row], functions, min_hash, *(at - bounds[row] for at in places)))
+            places = [at - bounds[row] for at in places]
+            found.append((doc_ids[row], np.full(len(row), function), min_hash, *places, overhang))
         return [np.concatenate(column) for column in zip(*found)]
 
-    def wanted_pages(self, chunk: pa.RecordBatch) -> list[np.ndarray]:
-        """For each document's matched windows, the (doc_id, source_id, page) to verify it by."""
-        matches = chunk["matches"]
-        fields = [field.to_numpy() for field in matches.flatten().flatten()]
-        bounds = bounds_of(matches.value_lengths().to_numpy())
-        wanted = []
-        for doc_id, (first, end) in zip(chunk["doc_id"].to_numpy(), pairwise(bounds)):
-            sources, pages = self._join_intervals(*(field[first:end] for field in fields))
-            wanted.append((np.full(len(pages), doc_id), sources, pages))
-        return [np.concatenate(column) for column in zip(*wanted)]
+    def leads(self, chunk: pa.RecordBatch) -> tuple:
+        """From each document's `matches`: pages to fetch, joint windows and familiar stretches."""
+        shared = SharedWindows(chunk["matches"], self.hashes, self.width)
+        joint = shared.joint_windows(self.min_agreeing)
+        return (
+            chunk["doc_id"],
+            records_by_row(len(chunk), "source_id page", *self._wanted_pages(chunk)),
+            records_by_row(len(chunk), "min_hash start centre end", *joint),
+            records_by_row(len(chunk), "start end", *shared.familiar_stretches()),
+        )
 
     def cut_pages(self, chunk: pa.RecordBatch) -> tuple:
         """The shingles on the listed `pages` of each document, as (source_id, page, shingles)."""
-        _, shingles, bounds = self._shingles(chunk)
+        shingles, bounds = self._shingles(chunk)
         pages = chunk["pages"].flatten().to_numpy()
         row = np.repeat(np.arange(len(chunk)), chunk["pages"].value_lengths().to_numpy())
         starts = bounds[row] + _PAGE * pages.astype(np.int64)
@@ -112,33 +133,71 @@ class CompactWindows:
         content = shingles[ranges(starts, sizes)].astype(np.uint32)
         return chunk["doc_id"].take(row), pages, binary_column(content, bounds_of(sizes))
 
-    def remove_passages(self, chunk: pa.RecordBatch) -> tuple:
-        """The rows of the result, from documents with their fetched `pages`."""
-        words, shingles, bounds = self._shingles(chunk)
+    def verify(self, chunk: pa.RecordBatch) -> tuple:
+        """Per document: the passages that its `pages` confirm, and the stretches that stand."""
+        shingles, bounds = self._shingles(chunk)
         source_ids, numbers, content = chunk["pages"].flatten().flatten()
         source_ids, (data, offsets) = source_ids.to_numpy(), packed_bytes(content)
-        stretch = numbers.to_numpy() - np.arange(len(numbers))
+        series = numbers.to_numpy() - np.arange(len(numbers))
         page_bounds = bounds_of(chunk["pages"].value_lengths().fill_null(0).to_numpy())
-        texts = chunk["text"].cast(pa.binary()).to_pylist()
-        removed, passages = np.zeros(len(chunk), np.int64), [[] for _ in texts]
+        passages, removed = [[] for _ in range(len(chunk))], np.zeros(len(shingles), bool)
         for row in np.flatnonzero(np.diff(page_bounds)):
             own = _IndexedText(shingles[bounds[row] : bounds[row + 1]].astype(np.uint32))
             fetched = slice(*page_bounds[row : row + 2])
-            adjoining = fetched.start + run_bounds(source_ids[fetched], stretch[fetched])
+            adjoining = fetched.start + run_bounds(source_ids[fetched], series[fetched])
             for first, end in pairwise(adjoining):
                 source = data[offsets[first] : offsets[end]].view(np.uint32)
-                passages[row] += self._verify(own, source, source_ids[first])
-            if passages[row]:
-                passages[row] = _outermost(passages[row])
+                passages[row] += self._similar_chains(own, source, source_ids[first])
+            passages[row] = _outermost(passages[row])
+            for start, end, *_ in passages[row]:
+                removed[bounds[row] + start : bounds[row] + end - self.min_words + 1] = True
+
+        starts, ends = (field.to_numpy() for field in chunk["familiar"].flatten().flatten())
+        rows = np.repeat(np.arange(len(chunk)), chunk["familiar"].value_lengths().to_numpy())
+        rows, starts = np.repeat(rows, ends - starts), ranges(starts, ends - starts)
+        stands = ~removed[bounds[rows] + starts]
+        rows, starts = rows[stands], starts[stands]
+        contents = rolling_hash(shingles, self.width)[bounds[rows] + starts].view(np.int64)
+        standing = records_by_row(len(chunk), "start content", rows, starts, contents)
+        return chunk["doc_id"], passages, standing
+
+    def remove_passages(self, chunk: pa.RecordBatch) -> tuple:
+        """The rows of the result, from documents with their `passages` and `copied` stretches."""
+        words, texts = split_words(chunk["text"]), chunk["text"].cast(pa.binary()).to_pylist()
+        removed, passages = np.zeros(len(chunk), np.int64), [[] for _ in texts]
+        found = zip(chunk["passages"].to_pylist(), chunk["copied"])
+        for row, (verified, copied) in enumerate(found):
+            own = [Passage(**passage) for passage in verified or ()]
+            if copied.is_valid:
+                own += self._copied_passages(*(part.to_numpy() for part in copied.values.flatten()))
+            if own:
+                passages[row] = _outermost(own)
                 starts, ends = merge_spans(*np.array([passage[:2] for passage in passages[row]]).T)
                 removed[row], at = (ends - starts).sum(), words.bounds[row]
                 cut = words.starts[at + starts], words.ends[at + ends - 1]
                 texts[row] = without_spans(texts[row], *cut)
         return chunk["doc_id"], np.diff(words.bounds), removed, passages, texts
 
-    def _shingles(self, chunk: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray]:
-        words = split_words(pc.ascii_lower(chunk["text"]))
-        return words, *shingle_hashes(words, self.shingle_words)
+    def _shingles(self, chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        return shingle_hashes(split_words(pc.ascii_lower(chunk["text"])), self.shingle_words)
+
+    def _copied_passages(self, starts: np.ndarray, source_ids: np.ndarray) -> Iterator[Passage]:
+        """One passage for each run of ascending stretches that are first in the same document."""
+        for first, end in pairwise(run_bounds(starts - np.arange(len(starts)), source_ids)):
+            yield Passage(starts[first], starts[end - 1] + self.min_words, source_ids[first], 1.0)
+
+    def _wanted_pages(self, chunk: pa.RecordBatch) -> list[np.ndarray]:
+        """The (row, source_id, page) to verify each document's matches with earlier ones by."""
+        matches = chunk["matches"].flatten()
+        rows = np.repeat(np.arange(len(chunk)), chunk["matches"].value_lengths().to_numpy())
+        earlier = matches.field("source_id").to_numpy() < chunk["doc_id"].to_numpy()[rows]
+        names = ("function", "start", "centre", "end", "source_id", "source_centre")
+        rows, fields = rows[earlier], [matches.field(name).to_numpy()[earlier] for name in names]
+        wanted = [(rows[:0],) * 3]
+        for first, end in pairwise(run_bounds(rows)):
+            sources, pages = self._join_intervals(*(field[first:end] for field in fields))
+            wanted.append((np.full(len(pages), rows[first]), sources, pages))
+        return [np.concatenate(column) for column in zip(*wanted)]
 
     def _join_intervals(
         self,
@@ -158,10 +217,9 @@ class CompactWindows:
         earliest = np.searchsorted(region_ends, centre, "right")
         latest = np.searchsorted(firsts, centre, "right") - 1
         inside = earliest <= latest
-        # Insertions and deletions move a passage's ends against its centre.
-        shift, slack = (source_centre - centre)[inside], self.width // 2
-        low = np.maximum(start[inside], firsts[earliest[inside]]) + shift - slack
-        high = np.minimum(end[inside], region_ends[latest[inside]]) + shift + slack
+        shift = (source_centre - centre)[inside]
+        low = np.maximum(start[inside], firsts[earliest[inside]]) + shift - self.slack
+        high = np.minimum(end[inside], region_ends[latest[inside]]) + shift + self.slack
         # The sources' pages are numbered through, with a gap, to merge all their ranges at once.
         sources, which = np.unique(source_id[inside], return_inverse=True)
         apart = high.max(initial=0) // _PAGE + 2
@@ -171,7 +229,9 @@ class CompactWindows:
         which, pages = np.divmod(ranges(froms, tos - froms), apart)
         return sources[which], pages
 
-    def _verify(self, own: _IndexedText, source: np.ndarray, source_id: int) -> Iterator[Passage]:
+    def _similar_chains(
+        self, own: _IndexedText, source: np.ndarray, source_id: int
+    ) -> Iterator[Passage]:
         """From left to right, the longest chains of common runs that are similar enough."""
         places, source_places = own.occurrences(source)
         if 100 * len(places) < self.threshold_percent * self.width:
@@ -224,17 +284,19 @@ class _IndexedText:
 def cartesian_windows(values: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
     """The nodes of each sequence's Cartesian tree whose subtree has `width` values or more.
 
-    They are given as (sequence, start, centre, end). These nodes are exactly the minima of the
-    sliding windows of that width, and a subtree ends at the nearest lower one of them on each side.
+    They are given as (sequence, start, centre, end, overhang). These nodes are exactly the minima
+    of the sliding windows of that width, and a subtree ends at the nearest lower one on each side.
+    A minimum that recurs is one node, whose sliding windows start up to `overhang` after it.
     """
     minima = sliding_min(values, width)
     row, first, end = runs_within(minima, bounds[:-1], bounds[1:] - width + 1)
     if not len(row):
-        return row, row, row, row
+        return row, row, row, row, row
     centre = first + sliding_window_view(values, width)[first].argmin(axis=1)
     left = _nearest_lower(minima[first], -1, np.searchsorted(row, row) - 1)
     right = _nearest_lower(minima[first], 1, np.searchsorted(row, row, "right"))
-    return row, first[left + 1], centre, end[right - 1] + width - 1
+    overhang = np.maximum(end - 1 - centre, 0)
+    return row, first[left + 1], centre, end[right - 1] + width - 1, overhang
 
 
 def dedup_passages(docs: DataFrame, method: CompactWindows = CompactWindows()) -> DataFrame:
@@ -247,36 +309,64 @@ def dedup_passages(docs: DataFrame, method: CompactWindows = CompactWindows()) -
     """
     texts = unique_texts(docs)
     named = texts.where("doc_id IS NOT NULL")
-    schema = "doc_id long, function int, min_hash long, start int, centre int, end int"
-    windows = map_chunks(named, "text", method.windows, schema)
-    firsts = (
-        windows.groupBy("min_hash")
-        .agg(F.min(F.struct("doc_id", "centre")).alias("source"), F.max("doc_id").alias("last_id"))
-        .where("source.doc_id < last_id")
-        .selectExpr("min_hash", "source.doc_id AS source_id", "source.centre AS source_centre")
-    )
-    match = F.struct("function", "start", "centre", "end", "source_id", "source_centre")
-    matches = (
-        lookup(windows, firsts, "min_hash")
+    windows = map_chunks(named, "text", method.windows, _WINDOWS)
+    shared = _with_first_holder(windows, "min_hash", "centre")
+    match = F.struct(*shared.drop("doc_id").columns)
+    matches = shared.groupBy("doc_id").agg(F.collect_list(match).alias("matches"))
+    leads = store(map_chunks(matches, "matches", method.leads, _LEADS))
+
+    fetched = _fetch_pages(named, store(_pages_to_fetch(leads, method)), method)
+    suspects = leads.select("doc_id", "familiar")
+    examined = named.join(per_partition(suspects), "doc_id").join(fetched, "doc_id", "left")
+    verified = store(map_chunks(examined, "text", method.verify, _VERIFIED))
+
+    standing = verified.select("doc_id", F.inline("standing"))
+    copied = store(
+        _with_first_holder(standing, "content", "start")
         .where("source_id < doc_id")
         .groupBy("doc_id")
-        .agg(F.collect_list(match).alias("matches"))
+        .agg(F.sort_array(F.collect_list(F.struct("start", "source_id"))).alias("copied"))
     )
-    schema = "doc_id long, source_id long, page int"
-    wanted = store(map_chunks(matches, "matches", method.wanted_pages, schema))
+    found = verified.select("doc_id", "passages").join(copied, "doc_id", "left")
+    marked = texts.join(per_partition(found), "doc_id", "left")
+    cut = map_chunks(marked, "text", method.remove_passages, _RESULT)
+    return cut.withColumn("text", F.col("text").cast("string"))
 
+
+def _with_first_holder(rows: DataFrame, key: str, place: str) -> DataFrame:
+    """The rows whose `key` is in several documents, with where it is first instead of the key."""
+    firsts = (
+        rows.groupBy(key)
+        .agg(F.min(F.struct("doc_id", place)).alias("source"), F.max("doc_id").alias("last_id"))
+        .where("source.doc_id < last_id")
+        .selectExpr(key, "source.doc_id AS source_id", f"source.{place} AS source_{place}")
+    )
+    return lookup(rows, firsts, key).drop(key)
+
+
+def _pages_to_fetch(leads: DataFrame, method: CompactWindows) -> DataFrame:
+    """Each (`doc_id`, `source_id`, `page`) that single or joint windows point to, once."""
+    joint = _with_first_holder(leads.select("doc_id", F.inline("joint")), "min_hash", "centre")
+    shift = F.col("source_centre") - F.col("centre")
+    low = F.greatest(F.col("start") + shift - method.slack, F.lit(0))
+    high = F.col("end") + shift + method.slack
+    page = F.explode(F.sequence((low / _PAGE).cast("int"), (high / _PAGE).cast("int")))
+    opposite = joint.where("source_id < doc_id").select("doc_id", "source_id", page.alias("page"))
+    return leads.select("doc_id", F.inline("wanted")).unionByName(opposite).distinct()
+
+
+def _fetch_pages(texts: DataFrame, wanted: DataFrame, method: CompactWindows) -> DataFrame:
+    """Per document, the `pages` that it wants with their shingles, by source and number."""
     by_source = wanted.groupBy(F.col("source_id").alias("doc_id"))
-    sources = named.join(by_source.agg(F.collect_set("page").alias("pages")), "doc_id")
+    sources = texts.join(by_source.agg(F.collect_set("page").alias("pages")), "doc_id")
     schema = "source_id long, page int, shingles binary"
     pages = store(map_chunks(sources, "text", method.cut_pages, schema))
     page = F.struct("source_id", "page", "shingles")
-    fetched = (
+    return (
         lookup(wanted, pages, ["source_id", "page"])
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(page)).alias("pages"))
     )
-    cut = map_chunks(texts.join(fetched, "doc_id", "left"), "text", method.remove_passages, _RESULT)
-    return cut.withColumn("text", F.col("text").cast("string"))
 
 
 def _outermost(passages: list[Passage]) -> list[Passage]:

@@ -1,5 +1,8 @@
 """Compact windows against a real Cartesian tree, and repeated passages against brute force."""
 
+import random
+from collections import Counter
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -37,7 +40,8 @@ def test_windows_are_the_wide_nodes_of_the_cartesian_tree(sequences, width):
         if end - start < width:
             return []
         centre = min(range(start, end), key=values.__getitem__)
-        return [*nodes(row, start, centre), (row, start, centre, end), *nodes(row, centre + 1, end)]
+        node = (row, start, centre, end, 0)
+        return [*nodes(row, start, centre), node, *nodes(row, centre + 1, end)]
 
     expected = [
         node for row in range(len(sequences)) for node in nodes(row, *bounds[row : row + 2])
@@ -45,6 +49,18 @@ def test_windows_are_the_wide_nodes_of_the_cartesian_tree(sequences, width):
     assert list(zip(*cartesian_windows(np.array(values, int), bounds, width))) == expected
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 5), max_size=40), st.integers(1, 8))
+def test_each_stretch_lies_in_one_window_also_where_minima_recur(values, width):
+    windows = cartesian_windows(np.array(values, int), np.array([0, len(values)]), width)
+    found = [
+        (at, values[centre])
+        for _, start, centre, end, overhang in zip(*windows)
+        for at in range(max(start, centre - width + 1), min(centre + overhang, end - width) + 1)
+    ]
+    assert found == [(at, min(values[at : at + width])) for at in range(len(values) - width + 1)]
+
+
 def test_exact_and_near_repeats_go_and_the_rest_stays(spark):
     exact, near = prose("exact", 50), prose("near", 200)
     middles = [exact] * 60 + [near] + [edited(near, n, 3) for n in range(40)]
@@ -113,3 +129,42 @@ def test_a_copy_of_a_text_that_repeats_itself(spark):
     texts = [prose(1, 60) * 5000, ["same"] * 100_000]
     found = by_id(dedup_passages(documents(spark, texts * 2)))
     assert [found[n]["n_removed"] for n in range(4)] == [0, 0, 300_000, 100_000]
+
+
+def test_copies_are_found_although_a_part_too_short_to_count_came_first(spark):
+    texts = []
+    for n in range(30):
+        passage = prose(f"passage {n}", 51)
+        texts.append(prose(f"before {n}", 50) + passage[:49] + prose(f"after {n}", 50))
+        texts += [prose(f"{n} {k}", 9 * k) + passage for k in range(3)]
+    found = by_id(dedup_passages(documents(spark, texts)))
+    for n in range(0, len(texts), 4):
+        assert [found[n + k]["n_removed"] for k in range(4)] == [0, 0, 51, 51]
+        (last,) = found[n + 3]["passages"]
+        assert tuple(last.values()) in [(18, 69, source_id, 1.0) for source_id in (n + 1, n + 2)]
+
+
+def test_near_repeats_are_found_although_all_their_phrases_are_common(spark):
+    passages = [prose(f"passage {n}", 81) for n in range(20)]
+    phrases = [passage[at : at + 5] for passage in passages for at in range(77)]
+    texts = [(phrase + prose(f"between {n}", 1)) * 10 for n, phrase in enumerate(phrases)]
+    first = len(texts)
+    texts += passages + [[*passage[:40], "changed", *passage[41:]] for passage in passages]
+    found = by_id(dedup_passages(documents(spark, texts)))
+    assert [found[n]["n_removed"] for n in range(len(texts))] == [0] * (first + 20) + [81] * 20
+
+
+def test_no_fifty_words_stay_in_two_documents_even_if_every_shingle_is_everywhere(spark):
+    rng = random.Random(1)
+    texts = [rng.choices("abc", k=rng.randint(40, 200)) for _ in range(120)]
+    for text in texts[40:]:
+        at = rng.randrange(len(text))
+        text[at:at] = rng.choice(texts[20:40])[: rng.randint(45, 60)]
+    found = by_id(dedup_passages(documents(spark, texts)))
+    holders = Counter()
+    for doc_id, text in enumerate(texts):
+        removed = removed_words(found[doc_id])
+        whole = (at for at in range(len(text) - 49) if removed.isdisjoint(range(at, at + 50)))
+        holders.update({tuple(text[at : at + 50]) for at in whole})
+    assert set(holders.values()) == {1}
+    assert not any(found[doc_id]["passages"] for doc_id in range(40))
