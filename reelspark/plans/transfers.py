@@ -61,10 +61,15 @@ def catalogue_append(
 
 
 def json_restore(
-    spark: SparkSession, dump_dir: str, *, arrays: bool = True, target: str | None = None
+    spark: SparkSession,
+    dump_dir: str,
+    *,
+    arrays: bool = True,
+    split: bool = False,
+    target: str | None = None,
 ) -> DataFrame:
     """Replace the base tables by a folder of JSON files."""
-    return loads.restore_json(open_target(spark, dump_dir, target), dump_dir, arrays)
+    return loads.restore_json(open_target(spark, dump_dir, target), dump_dir, arrays, split)
 
 
 def initial_load_remap(
