@@ -28,6 +28,20 @@ _SUPPORT, _DOUBT = 35, 20
 # Words that suggest that a number identifies a thing and not a person.
 _DOUBTING_WORDS = frozenset("build dummy invoice isbn order sample serial sku version".split())
 _CONTEXT_WORD = re.compile(r"[^\W\d_]+")
+# The countries whose account numbers (ISO 13616) fill their last group of four, by length. Only
+# the length tells such a number from a year or a currency that follows it.
+_IBAN_COUNTRIES = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    32: "LC",
+}
+_IBAN_FORMS = (
+    *(f"(?:{codes})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}" for n, codes in _IBAN_COUNTRIES.items()),
+    "[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}",
+    "[A-Z]{2}[0-9]{2}(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?",
+)
 
 
 class Span(NamedTuple):
@@ -155,7 +169,7 @@ RECOGNISERS = (
     ),
     Recogniser(
         "iban",
-        pattern=r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)\b",
+        pattern=rf"\b(?:{'|'.join(_IBAN_FORMS)})\b",
         clue="[A-Z]{2}[0-9]{2}",
         confirms=_is_iban,
         score=85,

@@ -3,6 +3,7 @@
 import hashlib
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -74,6 +75,23 @@ def test_checksums_and_context_decide_what_is_masked(spark):
     assert rows(masked.select("doc_id", "text")) == list(enumerate(MASKED.values()))
 
 
+# Specimen numbers, made up to show each country's format.
+@pytest.mark.parametrize(
+    "account",
+    [
+        "BE68 5390 0754 7034",
+        "ES91 2100 0418 4502 0005 1332",
+        "DE89 3704 0044 0532 0130 00",
+        "MU17 BOMM 0101 1010 3030 0200 000M UR",
+        "AT611904300234573201",
+    ],
+)
+def test_an_account_number_is_found_whatever_follows_it(account):
+    for after in ("", ".", " 2024", " 12 euros", " EUR", " BANK"):
+        found = [span[1:3] for span in find_spans(account + after) if span.kind == "iban"]
+        assert found == [(0, len(account))]
+
+
 def test_context_words_move_the_score():
     scores = [find_spans(f"{word} 192.0.2.1")[0].score for word in ("version", "see", "server")]
     assert scores == [50, 70, 100]
