@@ -10,7 +10,6 @@ rearranged. Case and punctuation are ignored.
 from __future__ import annotations
 
 import string
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -107,19 +106,21 @@ def greedy_tiles(item: np.ndarray, text: np.ndarray, shortest: int) -> list[Tile
     Of equally long runs, the earliest in the item and then in the text comes first. The search
     starts with long windows, of which few match, and halves them when none does.
     """
+    # One marked token at the end, which index -1 also reaches, stops a run on either side.
+    item, text = np.pad(item, (0, 1)), np.pad(text, (0, 1))
     free_item, free_text = np.ones(len(item), bool), np.ones(len(text), bool)
+    free_item[-1] = free_text[-1] = False
     tiles, window = [], 4 * shortest
     while window >= shortest and free_item.any():
-        matches = list(_maximal_matches(item, text, free_item, free_text, window))
+        length, matches = _longest_matches(item, text, free_item, free_text, window)
         if not matches:
             window //= 2
-        longest = max((match.length for match in matches), default=0)
-        for match in sorted(match for match in matches if match.length == longest):
-            in_item = free_item[match.item_start : match.item_start + longest]
-            in_text = free_text[match.text_start : match.text_start + longest]
-            if in_item.all() and in_text.all():
-                in_item[:] = in_text[:] = False
-                tiles.append(match)
+        for start, places in matches:
+            if free_item[start : start + length].all():
+                at = next((at for at in places if free_text[at : at + length].all()), None)
+                if at is not None:
+                    free_item[start : start + length] = free_text[at : at + length] = False
+                    tiles.append(Tile(start, int(at), length))
     return tiles
 
 
@@ -187,24 +188,34 @@ def _plain_words(texts: pa.Array) -> Words:
     return split_words(plain, _SEPARATORS)
 
 
-def _maximal_matches(
+def _longest_matches(
     item: np.ndarray, text: np.ndarray, free_item: np.ndarray, free_text: np.ndarray, window: int
-) -> Iterator[Tile]:
-    """The common runs of at least `window` free tokens that cannot be extended."""
+) -> tuple[int, list[tuple[int, np.ndarray]]]:
+    """The length of the longest common runs of `window` free tokens or more, and where they start.
+
+    Each start in the item comes with all its places in the text. Those are extended together, so a
+    text that repeats a phrase a million times takes no more steps than one that has it once.
+    """
+
+    def agree(start: int, places: np.ndarray) -> np.ndarray:
+        return free_item[start] & free_text[places] & (text[places] == item[start])
+
     item_hashes, text_hashes = rolling_hash(item, window), rolling_hash(text, window)
-    open_starts = np.flatnonzero(sliding_min(free_item, window))
-    starts_by_hash = defaultdict(list)
-    for start in open_starts.tolist():
-        starts_by_hash[item_hashes[start]].append(start)
-    hits = np.isin(text_hashes, item_hashes[open_starts]) & sliding_min(free_text, window)
-    for at in np.flatnonzero(hits).tolist():
-        for start in starts_by_hash[text_hashes[at]]:
-            extends_back = start and at and item[start - 1] == text[at - 1]
-            if extends_back and free_item[start - 1] and free_text[at - 1]:
-                continue
-            room = min(len(item) - start, len(text) - at)
-            ours, theirs = slice(start, start + room), slice(at, at + room)
-            same = (item[ours] == text[theirs]) & free_item[ours] & free_text[theirs]
-            length = room if same.all() else int(same.argmin())
-            if length >= window:
-                yield Tile(start, at, length)
+    starts = np.flatnonzero(sliding_min(free_item, window))
+    wanted = item_hashes[starts]
+    hits = np.flatnonzero(np.isin(text_hashes, wanted) & sliding_min(free_text, window))
+    hits = hits[np.argsort(text_hashes[hits], kind="stable")]
+    firsts, ends = (np.searchsorted(text_hashes[hits], wanted, side) for side in ("left", "right"))
+
+    longest, matches = window, []
+    for start, first, end in np.column_stack([starts, firsts, ends])[firsts < ends].tolist():
+        if start + longest >= len(item):
+            break
+        places, length = hits[first:end][~agree(start - 1, hits[first:end] - 1)], 0
+        while (goes_on := agree(start + length, places + length)).any():
+            places, length = places[goes_on], length + 1
+        if length > longest:
+            longest, matches = length, []
+        if length == longest:
+            matches.append((start, places))
+    return longest, matches

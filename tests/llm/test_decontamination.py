@@ -1,6 +1,7 @@
 """Greedy tiling against its definition, and leaks that are planted in made-up documents."""
 
 import re
+import time
 
 import numpy as np
 import pytest
@@ -56,6 +57,13 @@ def test_tiles_are_the_longest_free_runs_one_after_another(item, text, shortest)
     assert found == expected
 
 
+def test_a_phrase_repeated_throughout_a_long_text_is_tiled_quickly():
+    item, text = (np.tile(np.array([1, 2], np.uint64), times) for times in (100, 250_000))
+    began = time.thread_time()
+    assert greedy_tiles(item, text[1:], 4) == [(0, 1, 200)]
+    assert time.thread_time() - began < 15
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 23, 200])
 def test_copied_reordered_and_edited_items_are_found(spark, block_bytes):
     scattered = [word for at in range(35, -1, -5) for word in ITEM[at : at + 5] + prose(at, 3)]
