@@ -3,21 +3,27 @@
 One variable-order Markov model learns from accepted URLs and one from rejected ones. A URL's score
 is the difference of its log-likelihoods per character, which a logistic curve, fitted on held-out
 examples, turns into the probability that it is acceptable.
+
+The models are a table of all n-grams seen, which grows with the examples. To score, the most
+frequent n-grams are sent to the tasks and the others are joined, so no common one is a hot key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.llm.arrays import bounds_of, find_sorted, packed_bytes, ranges
-from reelspark.llm.corpus import CHUNK_BYTES, chunks, map_chunks, share
+from reelspark.llm.corpus import CHUNK_BYTES, chunks, map_chunks, per_partition, share, store
+from reelspark.operators.joins import lookup
 
 # A symbol is a byte plus one, or zero outside the URL; six of them and a length mark fit a long.
 _SYMBOL_BITS = 9
@@ -26,6 +32,10 @@ _HIGHEST_ORDER = 5
 _SHORTER_WEIGHT = 200
 # One address in so many is held out for the calibration.
 _HELD_OUT_EVERY = 5
+# Gains are multiples of this, so that they add up to the same in any order.
+_GAIN_STEP = 2.0**-32
+# At most so many n-grams, of 16 bytes each, are sent to the tasks.
+BROADCAST_GRAMS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -41,50 +51,19 @@ class UrlRule:
         return self.host + self.path
 
 
-class MarkovModel:
-    """A symbol's probability after contexts of any known length, with Witten-Bell smoothing.
-
-    The next shorter context weighs `_SHORTER_WEIGHT` observations more than that rule gives it, so
-    the ids and random names in URLs, which are seen once or twice, hardly sway a score.
-    """
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        seen = np.flatnonzero(counts)
-        seen = seen[np.argsort(grams[seen])]
-        self._grams, self._counts = grams[seen], counts[seen]
-        self._contexts, context_of, self._kinds = np.unique(
-            self._grams >> _SYMBOL_BITS, return_inverse=True, return_counts=True
-        )
-        self._totals = np.bincount(context_of, self._counts)
-
-    def log_probabilities(self, grams_by_order: Sequence[np.ndarray]) -> np.ndarray:
-        chance = np.full(len(grams_by_order[0]), 1 / _SYMBOLS)
-        for grams in grams_by_order:
-            counts = np.zeros(len(grams))
-            found, places = find_sorted(self._grams, grams)
-            counts[found] = self._counts[places]
-            found, places = find_sorted(self._contexts, grams >> _SYMBOL_BITS)
-            trust = self._kinds[places] + _SHORTER_WEIGHT
-            chance[found] = (counts[found] + trust * chance[found]) / (self._totals[places] + trust)
-        return np.log(chance)
-
-
 @dataclass(frozen=True)
 class UrlModel:
-    """The two character models, and the line that maps their score to log-odds."""
+    """The two character models, and the line that maps their score to log-odds.
 
-    accepted: MarkovModel
-    rejected: MarkovModel
+    `counts` says how often each `gram`, a symbol with up to `order` before it, occurs in `accepted`
+    and in `rejected` addresses.
+    """
+
+    counts: DataFrame
     order: int
     slope: float = 0.0
     intercept: float = 0.0
 
-    def scores(self, addresses: pa.Array) -> np.ndarray:
-        """How much likelier each address is as an accepted one, in nats per character."""
-        grams, bounds = _grams(addresses, self.order)
-        gain = self.accepted.log_probabilities(grams) - self.rejected.log_probabilities(grams)
-        return np.add.reduceat(gain, bounds[:-1]) / np.diff(bounds)
-
 
 def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     """Set `host`, `path`, the longest `rule` that fits `url`, and whether it is `accepted` by it.
@@ -109,48 +88,77 @@ def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     return pages.withColumns(parts).withColumns({"rule": best.rule, "accepted": best.accepted})
 
 
-def fit_url_model(examples: DataFrame, order: int = 4, max_grams: int = 500_000) -> UrlModel:
+def fit_url_model(
+    examples: DataFrame, order: int = 4, broadcast_grams: int = BROADCAST_GRAMS
+) -> UrlModel:
     """Learn from all rows of `host` and `path` whose `accepted` is not null.
 
-    Contexts have up to `order` bytes. The models are pruned to the `max_grams` most frequent
-    n-grams, which bounds their size and leaves long contexts only where they are well attested.
-    Unless both kinds of example occur, the model has no opinion: every probability is one half.
+    Contexts have up to `order` bytes, and none is pruned. Unless both kinds of example occur, the
+    model has no opinion: every probability is one half. `broadcast_grams` is as in `score_urls`.
     """
     if not 0 <= order <= _HIGHEST_ORDER:
         raise ValueError(f"order must be from 0 to {_HIGHEST_ORDER}")
-    labelled = examples.where("accepted IS NOT NULL").select(
-        _address().alias("address"), "accepted"
-    )
-    held_out = F.pmod(F.xxhash64("address"), F.lit(_HELD_OUT_EVERY)) == 0
+    labelled = examples.where("accepted IS NOT NULL").select("host", "path", "accepted")
+    held_out = F.pmod(F.xxhash64(_address()), F.lit(_HELD_OUT_EVERY)) == 0
 
     def count_grams(chunk: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         grams, bounds = _grams(chunk["address"], order)
         accepted = np.repeat(chunk["accepted"].to_numpy(zero_copy_only=False), np.diff(bounds))
-        distinct, which, seen = np.unique(np.hstack(grams), return_inverse=True, return_counts=True)
-        in_accepted = np.bincount(which[np.tile(accepted, len(grams))], minlength=len(distinct))
-        return distinct, seen, in_accepted
-
-    partial_counts = map_chunks(
-        labelled.where(~held_out), "address", count_grams, "gram long, seen long, accepted long"
-    )
-    counts = (
-        partial_counts.groupBy("gram")
-        .agg(F.sum("seen").alias("seen"), F.sum("accepted").alias("accepted"))
-        .orderBy(F.desc("seen"), "gram")
-        .limit(max_grams)
-        .toArrow()
+        distinct, which, seen = np.unique(grams, return_inverse=True, return_counts=True)
+        in_accepted = np.bincount(which[accepted], minlength=len(distinct))
+        return distinct, in_accepted, seen - in_accepted
+
+    training = labelled.where(~held_out).select(_address().alias("address"), "accepted")
+    counts = store(
+        map_chunks(training, "address", count_grams, "gram long, accepted long, rejected long")
+        .withColumn("gram", F.explode(_endings(order)))
+        .groupBy("gram")
+        .agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"))
     )
-    grams, seen, accepted = (column.to_numpy() for column in counts.columns)
-    model = UrlModel(MarkovModel(grams, accepted), MarkovModel(grams, seen - accepted), order)
-    if not 0 < accepted.sum() < seen.sum():
+    model = UrlModel(counts, order)
+    if not all(counts.agg(F.sum("accepted"), F.sum("rejected")).first()):
         return model
+    scored = score_urls(labelled.where(held_out), model, broadcast_grams)
     # Smoothing bounds the scores, and so the number of these bins.
-    score = F.round(_score(examples.sparkSession, model, F.col("address")), 2).alias("score")
-    bins = labelled.where(held_out).groupBy(score, "accepted").count().collect()
+    bins = scored.groupBy(F.round("score", 2), "accepted").count().collect()
     slope, intercept = _logistic_fit(np.array(sorted(bins), float).reshape(-1, 3))
     return replace(model, slope=slope, intercept=intercept)
 
 
+def score_urls(
+    urls: DataFrame, model: UrlModel, broadcast_grams: int = BROADCAST_GRAMS
+) -> DataFrame:
+    """Set `score`: how much likelier `host` and `path` are as accepted ones, in nats per byte.
+
+    `broadcast_grams` bounds the memory of a task and has no effect on the result. The rows are
+    shuffled only if they hold more distinct n-grams than that.
+    """
+    order = model.order
+
+    def count_grams(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        return np.unique(_grams(chunk["address"], order)[0], return_counts=True)
+
+    addresses = urls.select(_address().alias("address"))
+    counted = map_chunks(addresses, "address", count_grams, "gram long, seen long")
+    gains = store(_gains(store(counted.groupBy("gram").agg(F.sum("seen").alias("seen"))), model))
+
+    # N-grams are sent by the binary digits of their frequency, so there are at most 63 of these.
+    digits = F.length(F.bin("seen"))
+    tiers = dict(sorted(gains.groupBy(digits).count().collect(), reverse=True))
+    sent = [tier for tier, n in zip(tiers, accumulate(tiers.values())) if n <= broadcast_grams]
+    table = gains.where(digits.isin(sent)).select("gram", "gain").toArrow().sort_by("gram")
+    frequent = share(urls.sparkSession, [column.to_numpy() for column in table.columns])
+
+    gain, symbols = _frequent_gain(frequent, order), F.octet_length(_address()) + 1
+    if len(sent) == len(tiers):
+        return urls.withColumn("score", gain / symbols)
+    rest = _rare_gains(addresses, gains.where(~digits.isin(sent)), frequent, order)
+    keyed = urls.withColumn("_address", F.sha2(_address(), 256))
+    joined = lookup(keyed, per_partition(rest.toDF("_address", "_gain")), "_address", "left")
+    score = (gain + F.coalesce("_gain", F.lit(0.0))) / symbols
+    return joined.withColumn("score", score).drop("_address", "_gain")
+
+
 def filter_urls(
     pages: DataFrame,
     rules: Sequence[UrlRule],
@@ -169,7 +177,7 @@ def filter_urls(
     log_odds = F.col("score") * model.slope + model.intercept
     allowed = F.coalesce("accepted", F.col("probability") >= min_probability)
     return (
-        ruled.withColumn("score", _score(pages.sparkSession, model, _address()))
+        score_urls(ruled, model)
         .withColumn("probability", 1 / (1 + F.exp(-log_odds)))
         .withColumn("verdict", F.when(allowed, "allow").otherwise("block"))
         .drop("accepted")
@@ -180,33 +188,99 @@ def _address() -> Column:
     return F.concat_ws("", "host", "path")
 
 
-def _grams(addresses: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """Each symbol, and each address's end, packed with 0 to `order` symbols before it."""
+def _grams(addresses: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each symbol, and each address's end, packed with the `order` symbols before it."""
     data, bounds = packed_bytes(addresses)
     sizes = np.diff(bounds)
     padded = bounds_of(order + sizes + 1)
     symbols = np.zeros(padded[-1], np.int64)
     symbols[ranges(padded[:-1] + order, sizes)] = data.astype(np.int64) + 1
     places = ranges(padded[:-1] + order, sizes + 1)
-    grams, packed = [], 0
-    for back in range(order + 1):
-        packed = packed | symbols[places - back] << _SYMBOL_BITS * back
-        grams.append(packed | 1 << _SYMBOL_BITS * (back + 1))
+    grams = np.ones(len(places), np.int64)
+    for back in range(order, -1, -1):
+        grams = grams << _SYMBOL_BITS | symbols[places - back]
     return grams, bounds_of(sizes + 1)
 
 
-def _score(spark: SparkSession, model: UrlModel, address: Column) -> Column:
-    shared = share(spark, model)
+def _endings(order: int) -> Column:
+    """The last symbol of `gram` with 0 to `order` symbols before it; longer ones are greater."""
+    marks = [1 << _SYMBOL_BITS * length for length in range(1, order + 2)]
+    return F.array(*(F.col("gram") % mark + mark for mark in marks))
+
+
+def _gains(grams: DataFrame, model: UrlModel) -> DataFrame:
+    """Add `gain` to rows of `gram` and `seen`: the log-ratio of its last symbol's probabilities.
+
+    By Witten-Bell smoothing, a context has a probability of its `own` and `lends` the rest to the
+    next shorter one. That weighs `_SHORTER_WEIGHT` observations more than the rule gives it, so the
+    ids and random names in URLs, which are seen once or twice, hardly sway a score.
+    """
+    sides, context = ("accepted", "rejected"), F.shiftright("gram", _SYMBOL_BITS)
+    contexts = model.counts.groupBy(context.alias("context")).agg(
+        *(F.sum(side).alias(f"{side}_total") for side in sides),
+        *(F.count_if(F.col(side) > 0).alias(f"{side}_kinds") for side in sides),
+    )
+
+    def step(side: str) -> Column:
+        trust = F.col(f"{side}_kinds") + _SHORTER_WEIGHT
+        whole = F.col(f"{side}_total") + trust
+        return F.struct((F.col(side) / whole).alias("own"), (trust / whole).alias("lends"))
+
+    def chance(side: str) -> Column:
+        uniform = F.lit(1 / _SYMBOLS)
+        return F.aggregate(f"steps.{side}", uniform, lambda last, one: one.own + one.lends * last)
+
+    endings = grams.select(
+        F.col("gram").alias("longest"), "seen", F.explode(_endings(model.order)).alias("gram")
+    )
+    steps = (
+        endings.select("gram")
+        .distinct()
+        .join(per_partition(model.counts), "gram", "left")
+        .withColumn("context", context)
+        .join(per_partition(contexts), "context", "left")
+        .fillna(0)
+        .select("gram", *(step(side).alias(side) for side in sides))
+    )
+    gain = F.rint(F.log(chance("accepted") / chance("rejected")) / _GAIN_STEP) * _GAIN_STEP
+    return (
+        lookup(endings, per_partition(steps), "gram")
+        .groupBy("longest", "seen")
+        .agg(F.sort_array(F.collect_list(F.struct("gram", *sides))).alias("steps"))
+        .select(F.col("longest").alias("gram"), "seen", gain.alias("gain"))
+    )
 
-    def parts(addresses: pa.Array) -> Iterator[np.ndarray]:
-        for chunk in chunks(pa.record_batch({"address": addresses}), "address", CHUNK_BYTES):
-            yield shared.value.scores(chunk["address"])
+
+def _frequent_gain(frequent: Broadcast, order: int) -> Column:
+    """What the broadcast n-grams add to a row's score."""
 
     @F.arrow_udf("double")
-    def score(addresses: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([np.empty(0), *parts(addresses)]))
+    def total(addresses: pa.Array) -> pa.Array:
+        (known, known_gains), sums = frequent.value, [np.empty(0)]
+        for chunk in chunks(pa.record_batch({"address": addresses}), "address", CHUNK_BYTES):
+            grams, bounds = _grams(chunk["address"], order)
+            found, places = find_sorted(known, grams)
+            gains = np.zeros(len(grams))
+            gains[found] = known_gains[places]
+            sums.append(np.add.reduceat(gains, bounds[:-1]))
+        return pa.array(np.concatenate(sums))
+
+    return total(_address())
+
+
+def _rare_gains(
+    addresses: DataFrame, gains: DataFrame, frequent: Broadcast, order: int
+) -> DataFrame:
+    """What the other n-grams add, by the SHA-256 of each address that has any."""
+
+    def rare_grams(chunk: pa.RecordBatch) -> tuple:
+        grams, bounds = _grams(chunk["address"], order)
+        rare = np.delete(np.arange(len(grams)), find_sorted(frequent.value[0], grams)[0])
+        return chunk["key"].take(np.searchsorted(bounds, rare, "right") - 1), grams[rare]
 
-    return score(address)
+    keyed = addresses.distinct().withColumn("key", F.sha2("address", 256))
+    held = map_chunks(keyed, "address", rare_grams, "key string, gram long")
+    return lookup(held, per_partition(gains), "gram").groupBy("key").sum("gain")
 
 
 def _logistic_fit(bins: np.ndarray) -> tuple[float, float]:

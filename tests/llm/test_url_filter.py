@@ -4,11 +4,10 @@ import math
 import random
 from collections import Counter, defaultdict
 
-import pyarrow as pa
 import pytest
 
 from reelspark.llm.queries import URL_RULES, url_verdicts
-from reelspark.llm.url_filter import UrlRule, filter_urls, fit_url_model
+from reelspark.llm.url_filter import UrlRule, filter_urls, fit_url_model, score_urls
 from reelspark.session import literal_rows
 from tests.llm.support import by_id, prose, with_clashing_columns
 from tests.support import records, rows
@@ -58,7 +57,8 @@ def test_hosts_paths_and_the_longest_rule(spark):
         assert row["verdict"] in ("allow", "block") and row["shard"] == "other"
 
 
-def test_scores_equal_a_plain_interpolated_model(spark):
+@pytest.mark.parametrize("broadcast_grams", [500_000, 10, 0])
+def test_scores_equal_a_plain_interpolated_model(spark, broadcast_grams):
     examples = literal_rows(spark, addresses(300, seed=1), EXAMPLES).repartition(3)
     training = rows(examples.where("pmod(xxhash64(concat(host, path)), 5) != 0"))
 
@@ -84,14 +84,25 @@ def test_scores_equal_a_plain_interpolated_model(spark):
 
     probes = ["", "casino-é.example/1", "news.example/"]
     expected = [log_likelihood(probe, True) - log_likelihood(probe, False) for probe in probes]
-    assert fit_url_model(examples, order=3).scores(pa.array(probes)) == pytest.approx(expected)
+    urls = literal_rows(spark, [(probe, None, None) for probe in probes], EXAMPLES)
+    scored = by_id(score_urls(urls, fit_url_model(examples, order=3), broadcast_grams), "host")
+    assert [scored[probe]["score"] for probe in probes] == pytest.approx(expected)
 
 
-@pytest.mark.parametrize("max_grams", [500_000, 400])
-def test_unseen_urls_get_right_and_calibrated_verdicts(spark, max_grams):
+def test_joined_and_broadcast_grams_give_the_same_rows(spark):
+    odd = [(None, None, None), ("", "", True), ("long", "/".join(prose(3, 3000)), None)]
+    urls = literal_rows(spark, [*addresses(200, seed=1), *odd * 2], EXAMPLES)
+    urls, model = with_clashing_columns(urls), fit_url_model(urls)
+    joined, sent = (score_urls(urls, model, bound) for bound in (100, 500_000))
+    assert joined.columns == sent.columns == urls.columns
+    assert rows(joined) == rows(sent)
+
+
+@pytest.mark.parametrize("broadcast_grams", [500_000, 400])
+def test_unseen_urls_get_right_and_calibrated_verdicts(spark, broadcast_grams):
     rng = random.Random(0)
     noisy = [(host, path, good != (rng.random() < 0.1)) for host, path, good in addresses(4000, 1)]
-    model = fit_url_model(literal_rows(spark, noisy, EXAMPLES), max_grams=max_grams)
+    model = fit_url_model(literal_rows(spark, noisy, EXAMPLES), broadcast_grams=broadcast_grams)
     unseen = list(addresses(500, seed=2))
     judged = filter_urls(
         pages(spark, [f"http://{host}{path}" for host, path, _ in unseen]), [], model
