@@ -11,7 +11,8 @@ The pairs of a bucket are never listed, and none that could join two classes is
 2. Each document is compared with one leader, the best connected document in its buckets. That
    settles a group of near copies in linear time, whatever its size.
 3. In buckets that still hold several classes, documents with too many shingles of their own are
-   ruled out. The others outside the leading class are compared with the rest, block by block.
+   ruled out. A crowd that remains is split by the rare shingles that its links would need.
+4. Those outside the leading class are compared with the rest of their group, block by block.
 """
 
 from __future__ import annotations
@@ -38,7 +39,13 @@ from reelspark.llm.arrays import (
 from reelspark.llm.corpus import map_chunks, per_partition, store, unique_texts
 from reelspark.llm.shingles import shingle_hashes, split_words
 from reelspark.operators.components import connected_components
-from reelspark.operators.joins import lookup
+from reelspark.operators.hot_keys import split_hot
+from reelspark.operators.joins import lookup, union_all
+
+# A group is crowded if its probes fill more blocks than this. Neither number affects the result.
+_CROWDED_BLOCKS = 4
+# A shingle is rare in a group if at most one member in so many holds it.
+_RARE_ONE_IN = 32
 
 
 @dataclass(frozen=True)
@@ -161,7 +168,8 @@ def near_duplicate_classes(docs: DataFrame, method: MinHash = MinHash()) -> Data
     evidence = store(map_chunks(candidates, "text", method.evidence, schema))
     followed = store(_confirmed_links(_leader_groups(members), evidence, method))
     unsettled = store(_unsettled_groups(members, followed))
-    rest = _confirmed_links(store(_within_reach(unsettled, evidence, method)), evidence, method)
+    possible = store(_within_reach(unsettled, evidence, method))
+    rest = _confirmed_links(_split_crowds(possible, evidence, method), evidence, method)
     components = connected_components(followed.union(rest), "probe", "target")
 
     classes = originals.join(components, originals.doc_id == components.node, "left").select(
@@ -177,12 +185,17 @@ def near_duplicate_classes(docs: DataFrame, method: MinHash = MinHash()) -> Data
 
 def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     """One row of each document that `near_duplicate_classes` keeps, with all its columns."""
+
+    def firsts(rows: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text")))
+        return rows.withColumn("rank", rank).where("rank = 1").drop("rank")
+
     kept = near_duplicate_classes(docs, method).where("kept").select("doc_id")
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    rows = rows.join(per_partition(kept), "doc_id", "left_semi")
-    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text")))
-    firsts = rows.withColumn("rank", rank).where("rank = 1").select("row.*")
-    return firsts.union(docs.where("doc_id IS NULL"))
+    # Ranked before the join, a mass of rows with one id leaves each task as a single row.
+    rows = split_hot(rows, "doc_id", lambda ordinary: ordinary, firsts)
+    staying = firsts(rows.join(per_partition(kept), "doc_id")).select("row.*")
+    return staying.union(docs.where("doc_id IS NULL"))
 
 
 def _shared_buckets(originals: DataFrame) -> DataFrame:
@@ -253,16 +266,77 @@ def _within_reach(groups: DataFrame, evidence: DataFrame, method: MinHash) -> Da
         .agg(F.min("doc_id").alias("doc_id"), F.sum("holders").alias("holders"))
         .where("holders = 1")
         .groupBy("doc_id")
-        .agg(F.count("*").alias("private"))
+        .agg(F.count("*").alias("own"))
     )
+    return _linkable_without_own(groups, private, method)
+
+
+def _linkable_without_own(groups: DataFrame, counts: DataFrame, method: MinHash) -> DataFrame:
+    """The members that could be linked with one that lacks as many of their shingles as `own`."""
     smallest = groups.groupBy("group").agg(F.min("n_shingles").alias("smallest"))
-    known = lookup(groups.join(private, "doc_id", "left"), smallest, "group")
-    own = F.coalesce("private", F.lit(0))
+    known = lookup(groups.join(counts, counts.drop("own").columns, "left"), smallest, "group")
+    own = F.coalesce("own", F.lit(0))
     shared = F.col("n_shingles") - own
     possible = 100 * shared >= method.threshold_percent * (own + F.greatest(shared, "smallest"))
     return known.where(possible).select(*groups.columns)
 
 
+def _split_crowds(groups: DataFrame, evidence: DataFrame, method: MinHash) -> DataFrame:
+    """The groups, with each crowded one replaced by smaller ones that hold all its links.
+
+    Two members that share a rare shingle meet in the `circle` of its holders. Any other two owe
+    their link to common shingles alone, so only members with enough of those stay in the group.
+    """
+    load = F.sum(F.when(F.col("is_probe"), F.col("n_shingles"))).alias("load")
+    sizes = groups.groupBy("group").agg(F.count("*").alias("members"), load)
+    crowds = sizes.where(F.col("load") > _CROWDED_BLOCKS * method.block_shingles)
+    if crowds.isEmpty():
+        return groups
+
+    def one_row_each(chunk: pa.RecordBatch) -> tuple:
+        data, bounds = packed_bytes(chunk["shingles"])
+        row = np.repeat(np.arange(len(chunk)), np.diff(bounds) // 8)
+        return chunk["group"].take(row), chunk["doc_id"].take(row), data.view(np.int64)
+
+    crowds = store(crowds)
+    groups = store(_not_inside_crowds(groups, crowds))
+    crowded = store(lookup(groups, crowds, "group", "left_semi"))
+    sets = evidence.select("doc_id", "shingles").join(per_partition(crowded), "doc_id")
+    held = map_chunks(sets, "shingles", one_row_each, "group long, doc_id long, shingle long")
+    # Shingles with the same holders, such as those of one edit, make one circle.
+    circle = F.bit_xor(F.xxhash64("group", "doc_id")).alias("circle")
+    counted = held.groupBy("group", "shingle").agg(F.count("*").alias("holders"), circle)
+    rare = lookup(counted, crowds, "group").where(f"{_RARE_ONE_IN} * holders <= members")
+    seats = store(
+        lookup(held, per_partition(rare), ["group", "shingle"])
+        .groupBy("group", "doc_id", "circle", "holders")
+        .count()
+    )
+
+    own = seats.groupBy("group", "doc_id").agg(F.sum("count").alias("own"))
+    circles = crowded.join(seats.where("holders > 1"), ["group", "doc_id"])
+    parts = [
+        lookup(groups, crowds, "group", "left_anti"),
+        _linkable_without_own(crowded, own, method),
+        circles.withColumn("group", F.col("circle")).select(*groups.columns),
+    ]
+    return store(union_all(parts))
+
+
+def _not_inside_crowds(groups: DataFrame, crowds: DataFrame) -> DataFrame:
+    """The groups but those whose members all have their home, their largest crowd, in one other."""
+    largest = F.max(F.struct("members", "group"))["group"].alias("home")
+    homes = lookup(groups, crowds, "group").groupBy("doc_id").agg(largest)
+    home = F.coalesce("home", "group")
+    inside = (
+        groups.join(homes, "doc_id", "left")
+        .groupBy("group")
+        .agg(F.min(home).alias("lowest"), F.max(home).alias("highest"))
+        .where((F.col("lowest") == F.col("highest")) & (F.col("lowest") != F.col("group")))
+    )
+    return lookup(groups, inside, "group", "left_anti")
+
+
 def _confirmed_links(groups: DataFrame, evidence: DataFrame, method: MinHash) -> DataFrame:
     """Links between labels, from comparing each group's probes with all its members.
 

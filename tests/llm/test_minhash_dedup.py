@@ -5,7 +5,9 @@ from itertools import combinations
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from reelspark.llm import minhash_dedup
 from reelspark.llm.minhash_dedup import MinHash, drop_near_duplicates, near_duplicate_classes
 from tests.llm.support import (
     ODD_TEXTS,
@@ -51,6 +53,25 @@ def test_classes_are_exact(spark, many_partitions, method):
     assert rows(found) == brute_force(texts, method.threshold_percent)
 
 
+def test_a_crowd_whose_edits_recur_is_classed_without_comparing_its_pairs(spark, monkeypatch):
+    rng, original = random.Random(2), prose("crowd", 200)
+    edits = [(rng.randrange(200), word) for word in prose("edits", 500)]
+    chosen = [rng.sample(edits, 2 if n % 20 == 0 else 4) for n in range(500)]
+    chosen += [[*some[1:], rng.choice(edits)] for some in chosen[:100]]
+    variants = [[dict(own).get(at, word) for at, word in enumerate(original)] for own in chosen]
+    texts, pairs, confirm = [original, *variants], [], minhash_dedup._confirmed_links
+
+    def counting(groups, *others):
+        work = groups.groupBy("group").agg(F.count("*") * F.count_if("is_probe"))
+        pairs.extend(count for _, count in work.collect())
+        return confirm(groups, *others)
+
+    monkeypatch.setattr(minhash_dedup, "_confirmed_links", counting)
+    found = near_duplicate_classes(documents(spark, texts), MinHash(85, block_shingles=5000))
+    assert rows(found) == brute_force(texts, 85)
+    assert sum(pairs) < len(texts) ** 2 / 10
+
+
 @pytest.mark.parametrize("shift", [100, 500, 1000])
 def test_signatures_agree_as_often_as_sets_overlap(shift):
     method, text = MinHash(bands=400), prose(1, 2004)
@@ -67,5 +88,11 @@ def test_one_row_of_each_class_stays_untouched(spark):
     assert rows(kept) == rows(with_clashing_columns(documents(spark, staying)))
 
 
+def test_a_mass_of_rows_with_one_id_leaves_one(spark):
+    docs = documents(spark, [prose(n, 8) for n in range(3)])
+    copy = F.explode(F.sequence(F.lit(1), F.when(F.col("doc_id") == 1, 120_000).otherwise(1)))
+    assert rows(drop_near_duplicates(docs.withColumn("copy", copy).drop("copy"))) == rows(docs)
+
+
 def test_an_empty_table(spark):
     assert rows(near_duplicate_classes(documents(spark, []))) == []
