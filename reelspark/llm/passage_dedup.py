@@ -10,17 +10,21 @@ with a million copies makes a million matches and not their square. Where the ma
 enough hash functions overlap, that part of the earlier document is fetched, and passages are
 verified against it on their shingle sets.
 
-In a large corpus the first holder of a min-hash is often no repeat at all. Two steps see past it:
+In a large corpus the first holder of a min-hash is often no repeat at all. Three steps see past it:
 
 1. Where min-hashes of one passage are first in different places, the passage is also matched with
    the first one that has them together.
 2. The shortest passages that still stand, although every min-hash of theirs occurs elsewhere, are
    compared by a hash of all their words. So none is left whole in two documents.
+3. What still stands where min-hashes are shared is compared with all earlier versions that could
+   be similar. Their crowd is split into circles, the holders of rare shingles; versions that
+   differ only in shingles of their own count once, and a circle is compared block by block.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextvars import copy_context
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -35,6 +39,7 @@ from pyspark.sql import functions as F
 from reelspark.llm.arrays import (
     binary_column,
     bounds_of,
+    list_column,
     merge_spans,
     packed_bytes,
     random_odd,
@@ -43,25 +48,36 @@ from reelspark.llm.arrays import (
     rolling_hash,
     run_bounds,
     runs_within,
+    scramble,
     sliding_min,
     true_runs,
     without_spans,
 )
-from reelspark.llm.corpus import map_chunks, per_partition, store, unique_texts
+from reelspark.llm.corpus import CHUNK_BYTES, map_chunks, per_partition, store, unique_texts
+from reelspark.llm.passage_bounds import anchors, could_match, within_reach
 from reelspark.llm.shingles import shingle_hashes, split_words
 from reelspark.llm.window_joins import SharedWindows
-from reelspark.operators.joins import lookup
+from reelspark.operators.joins import lookup, union_all
+from reelspark.sources.scratch import scratch_scope
 
 # Earlier documents are fetched in pages of so many shingles, at four bytes each.
 _PAGE = 64
+# Versions are sent to their circles in sections of about so many shingles.
+_SECTION = 1024
+# A shingle with at most so many holders shares its circle with those around it.
+_FEW_HOLDERS = 512
+# Shingles are counted in so many passes, each of which frees its shuffle files before the next.
+_PASSES = 4
 _WINDOWS = "doc_id long, function int, min_hash long, start int, centre int, end int, overhang int"
 _LEADS = (
     "doc_id long, wanted array<struct<source_id: long, page: int>>, "
     "joint array<struct<min_hash: long, start: int, centre: int, end: int>>, "
-    "familiar array<struct<start: int, end: int>>"
+    "familiar array<struct<start: int, end: int>>, regions array<struct<start: int, end: int>>"
 )
 _PASSAGES = "passages array<struct<start: int, end: int, source_id: long, similarity: double>>"
 _VERIFIED = f"doc_id long, {_PASSAGES}, standing array<struct<start: int, content: long>>"
+_REGIONS = "doc_id long, start int, shingles array<long>, standing binary"
+_EXCERPTS = "circle long, doc_id long, start int, shingles binary"
 _RESULT = f"doc_id long, n_words long, n_removed long, {_PASSAGES}, text binary"
 
 
@@ -80,8 +96,7 @@ class CompactWindows:
 
     A passage is examined if `min_agreeing` of its `hashes` min-hashes have occurred before. By
     default that holds for every exact repeat, and for 99.3% of the shortest ones at the threshold.
-    A near repeat, but no exact one, can still be missed if every such combination of its min-hashes
-    occurred first in a version that is less similar to it.
+    `block_versions` bounds the work of a task and has no effect on which words are removed.
     """
 
     min_words: int = 50
@@ -90,6 +105,7 @@ class CompactWindows:
     hashes: int = 5
     min_agreeing: int = 2
     seed: int = 0
+    block_versions: int = 512
 
     @property
     def width(self) -> int:
@@ -113,14 +129,16 @@ class CompactWindows:
         return [np.concatenate(column) for column in zip(*found)]
 
     def leads(self, chunk: pa.RecordBatch) -> tuple:
-        """From each document's `matches`: pages to fetch, joint windows and familiar stretches."""
+        """From each document's `matches`: pages to fetch, joint windows and parts to revisit."""
         shared = SharedWindows(chunk["matches"], self.hashes, self.width)
         joint = shared.joint_windows(self.min_agreeing)
+        regions = shared.regions(self.min_agreeing, self.slack)
         return (
             chunk["doc_id"],
             records_by_row(len(chunk), "source_id page", *self._wanted_pages(chunk)),
             records_by_row(len(chunk), "min_hash start centre end", *joint),
             records_by_row(len(chunk), "start end", *shared.familiar_stretches()),
+            records_by_row(len(chunk), "start end", *regions),
         )
 
     def cut_pages(self, chunk: pa.RecordBatch) -> tuple:
@@ -161,15 +179,75 @@ class CompactWindows:
         standing = records_by_row(len(chunk), "start content", rows, starts, contents)
         return chunk["doc_id"], passages, standing
 
+    def cut_regions(self, chunk: pa.RecordBatch) -> tuple:
+        """A row for each of the `regions`, with its shingles and which of its words still stand."""
+        shingles, bounds = self._shingles(chunk)
+        overlap = self.shingle_words - 1
+        word_bounds = bounds + overlap * np.arange(len(bounds))
+        standing = np.ones(word_bounds[-1], bool)
+        for at, passages in zip(word_bounds, self._found_passages(chunk)):
+            for start, end, *_ in passages:
+                standing[at + start : at + end] = False
+        starts, ends = (field.to_numpy() for field in chunk["regions"].flatten().flatten())
+        row = np.repeat(np.arange(len(chunk)), chunk["regions"].value_lengths().to_numpy())
+        sizes = np.minimum(ends, np.diff(bounds)[row]) - starts
+        flags = standing[ranges(word_bounds[row] + starts, sizes + overlap)]
+        return (
+            chunk["doc_id"].take(row),
+            starts,
+            list_column(
+                shingles[ranges(bounds[row] + starts, sizes)].view(np.int64), bounds_of(sizes)
+            ),
+            binary_column(flags.view(np.uint8), bounds_of(sizes + overlap)),
+        )
+
+    def cut_probes(self, chunk: pa.RecordBatch) -> tuple:
+        """Excerpts around the anchors of the stretches that stand and could repeat earlier ones."""
+        found, bound = [], (self.width, self.threshold_percent)
+        for region in _regions(chunk):
+            unsettled = self._unsettled(region.standing)
+            unsettled &= within_reach(region.holders > 0, *bound)
+            if unsettled.any():
+                places = anchors(region.shingles, region.holders, np.flatnonzero(unsettled), *bound)
+                for circle, low, high in self._around(region, places, region.holders > 0, _PAGE):
+                    standing = region.standing[low : high + self.shingle_words - 1]
+                    found.append((circle, *region.excerpt(low, high), standing.tobytes()))
+        return _columns(found, 5)
+
+    def cut_versions(self, chunk: pa.RecordBatch) -> tuple:
+        """Excerpts around the shingles of `wanted` circles, with a hash of what they can share."""
+        found = []
+        for region, wanted in zip(_regions(chunk), chunk["wanted"]):
+            is_wanted = region.recurs & np.isin(region.circles, wanted.values.to_numpy())
+            shared = (region.shingles * region.recurs).astype(np.uint64) << 32
+            places = np.flatnonzero(is_wanted)
+            for circle, *whole in self._around(region, places, region.recurs, _SECTION):
+                for low, high in (whole, *self._repeat_free_parts(region.shingles, *whole)):
+                    placed = scramble(shared[low:high] + np.arange(high - low, dtype=np.uint64))
+                    found.append((circle, *region.excerpt(low, high), placed.view(np.int64).sum()))
+        return _columns(found, 5)
+
+    def compare_blocks(self, chunk: pa.RecordBatch) -> tuple:
+        """The passages of each block's probes that repeat one of its versions, by document."""
+        found = []
+        for block in chunk["excerpts"].to_pylist():
+            versions = [one for one in block if one["standing"] is None]
+            source_ids = np.array([one["doc_id"] for one in versions], np.int64)
+            sources = [np.frombuffer(one["shingles"], np.uint32) for one in versions]
+            if not sources:
+                continue
+            index = _IndexedSources(sources)
+            for probe in block:
+                if probe["standing"] is not None and source_ids[0] < probe["doc_id"]:
+                    passages = list(self._repeats_among(probe, index, source_ids))
+                    found += [(probe["doc_id"], passages)] if passages else []
+        return _columns(found, 2)
+
     def remove_passages(self, chunk: pa.RecordBatch) -> tuple:
         """The rows of the result, from documents with their `passages` and `copied` stretches."""
         words, texts = split_words(chunk["text"]), chunk["text"].cast(pa.binary()).to_pylist()
         removed, passages = np.zeros(len(chunk), np.int64), [[] for _ in texts]
-        found = zip(chunk["passages"].to_pylist(), chunk["copied"])
-        for row, (verified, copied) in enumerate(found):
-            own = [Passage(**passage) for passage in verified or ()]
-            if copied.is_valid:
-                own += self._copied_passages(*(part.to_numpy() for part in copied.values.flatten()))
+        for row, own in enumerate(self._found_passages(chunk)):
             if own:
                 passages[row] = _outermost(own)
                 starts, ends = merge_spans(*np.array([passage[:2] for passage in passages[row]]).T)
@@ -181,6 +259,64 @@ class CompactWindows:
     def _shingles(self, chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         return shingle_hashes(split_words(pc.ascii_lower(chunk["text"])), self.shingle_words)
 
+    def _found_passages(self, chunk: pa.RecordBatch) -> Iterator[list[Passage]]:
+        """Each document's `passages`, and those that its `copied` stretches make."""
+        for verified, copied in zip(chunk["passages"].to_pylist(), chunk["copied"]):
+            own = [Passage(**passage) for passage in verified or ()]
+            if copied.is_valid:
+                own += self._copied_passages(*(part.to_numpy() for part in copied.values.flatten()))
+            yield own
+
+    def _unsettled(self, standing: np.ndarray) -> np.ndarray:
+        """Which stretches have a word that stands."""
+        return ~sliding_min(~standing, self.min_words)
+
+    def _around(
+        self, region: _Region, places: np.ndarray, held: np.ndarray, step: int
+    ) -> Iterator[tuple]:
+        """What is within reach of some places, as one (circle, low, high) per circle and `step`."""
+        lows, highs = true_runs(within_reach(held, self.width, self.threshold_percent))
+        lows, highs = merge_spans(lows, highs + self.width - 1)
+        span = np.searchsorted(highs, places, "right")
+        inside = span < np.searchsorted(lows, places, "right")
+        order = np.argsort(region.circles[places[inside]], kind="stable")
+        places, span = places[inside][order], span[inside][order]
+        for first, end in pairwise(run_bounds(region.circles[places], span, places // step)):
+            low = max(places[first] - 2 * self.width, lows[span[first]])
+            high = min(places[end - 1] + 2 * self.width, highs[span[first]])
+            yield region.circles[places[first]], low, high
+
+    def _repeat_free_parts(self, shingles: np.ndarray, low: int, high: int) -> list[tuple]:
+        """A source cut wherever it repeats itself, lest its first version hide the later ones."""
+        order = low + np.argsort(shingles[low:high], kind="stable")
+        again = np.flatnonzero(np.diff(shingles[order]) == 0)
+        cuts = [low]
+        for place, before in sorted(zip(order[again + 1].tolist(), order[again].tolist())):
+            if before >= cuts[-1]:
+                cuts.append(place)
+        least = self.threshold_percent * self.width / 100
+        return [part for part in pairwise([*cuts, high]) if least <= part[1] - part[0] < high - low]
+
+    def _repeats_among(
+        self, probe: dict, index: _IndexedSources, source_ids: np.ndarray
+    ) -> Iterator[Passage]:
+        """Verify a probe against each earlier source, closest first, that could take more words."""
+        own = _IndexedText(np.frombuffer(probe["shingles"], np.uint32))
+        standing = np.frombuffer(probe["standing"], bool).copy()
+        places = index.first_places(own.shingles, np.searchsorted(source_ids, probe["doc_id"]))
+        common = (places >= 0).sum(axis=1)
+        waiting = np.argsort(-common, kind="stable")
+        waiting = waiting[100 * common[waiting] >= self.threshold_percent * self.width]
+        stretches = could_match(places[waiting], self.width, self.threshold_percent)
+        while (useful := (stretches & self._unsettled(standing)).any(axis=1)).any():
+            source = waiting[useful][0]
+            waiting, stretches = waiting[useful][1:], stretches[useful][1:]
+            chains = self._similar_chains(own, index.sources[source], source_ids[source])
+            for start, end, *rest in chains:
+                if standing[start:end].any():
+                    standing[start:end] = False
+                    yield Passage(probe["start"] + start, probe["start"] + end, *rest)
+
     def _copied_passages(self, starts: np.ndarray, source_ids: np.ndarray) -> Iterator[Passage]:
         """One passage for each run of ascending stretches that are first in the same document."""
         for first, end in pairwise(run_bounds(starts - np.arange(len(starts)), source_ids)):
@@ -281,6 +417,47 @@ class _IndexedText:
         return places[ascending], np.repeat(source_places, counts)[ascending]
 
 
+class _IndexedSources:
+    """The shingles of many sources, sorted once to be looked up by many texts."""
+
+    def __init__(self, sources: list[np.ndarray]):
+        self.sources = sources
+        sizes, shingles = np.array([len(source) for source in sources]), np.concatenate(sources)
+        numbers = np.repeat(np.arange(len(sources)), sizes)
+        order = np.argsort(shingles, kind="stable")
+        order = order[run_bounds(shingles[order], numbers[order])[:-1]]
+        self._numbers, self._places = numbers[order], order - bounds_of(sizes)[numbers[order]]
+        self._keys = shingles[order].astype(np.int64) * len(sources) + self._numbers
+
+    def first_places(self, shingles: np.ndarray, count: int) -> np.ndarray:
+        """For each of the first `count` sources, where each shingle first is there, or else -1."""
+        keys = shingles.astype(np.int64) * len(self.sources)
+        firsts = np.searchsorted(self._keys, keys)
+        counts = np.searchsorted(self._keys, keys + count) - firsts
+        hits, places = ranges(firsts, counts), np.full((count, len(keys)), -1)
+        places[self._numbers[hits], np.repeat(np.arange(len(keys)), counts)] = self._places[hits]
+        return places
+
+
+class _Region(NamedTuple):
+    """A part of a document, from shingle `start` on. `standing` has a flag per word.
+
+    Per shingle: whether it `recurs` anywhere, its circle, and how many `holders` it has if an
+    earlier document is among them.
+    """
+
+    doc_id: int
+    start: int
+    shingles: np.ndarray
+    standing: np.ndarray
+    recurs: np.ndarray
+    circles: np.ndarray
+    holders: np.ndarray
+
+    def excerpt(self, low: int, high: int) -> tuple[int, int, bytes]:
+        return self.doc_id, self.start + low, self.shingles[low:high].tobytes()
+
+
 def cartesian_windows(values: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
     """The nodes of each sequence's Cartesian tree whose subtree has `width` values or more.
 
@@ -328,6 +505,13 @@ def dedup_passages(docs: DataFrame, method: CompactWindows = CompactWindows()) -
         .agg(F.sort_array(F.collect_list(F.struct("start", "source_id"))).alias("copied"))
     )
     found = verified.select("doc_id", "passages").join(copied, "doc_id", "left")
+
+    sharing = leads.select("doc_id", "regions").where("size(regions) > 0").join(found, "doc_id")
+    revisited = named.join(per_partition(sharing), "doc_id")
+    regions = _with_recurring(map_chunks(revisited, "text", method.cut_regions, _REGIONS), method)
+    further = store(_passages_of_other_versions(regions, method))
+    both = F.flatten(F.array_compact(F.array("passages", "further")))
+    found = found.join(further, "doc_id", "left").withColumn("passages", both).drop("further")
     marked = texts.join(per_partition(found), "doc_id", "left")
     cut = map_chunks(marked, "text", method.remove_passages, _RESULT)
     return cut.withColumn("text", F.col("text").cast("string"))
@@ -369,6 +553,120 @@ def _fetch_pages(texts: DataFrame, wanted: DataFrame, method: CompactWindows) ->
     )
 
 
+def _with_recurring(regions: DataFrame, method: CompactWindows) -> DataFrame:
+    """The regions with enough `recurring` shingles for a passage, stored with a list of those.
+
+    Shingles are shortened to the four bytes that verification needs.
+    """
+    outside = copy_context()
+    with scratch_scope():
+        regions = store(regions)
+        recurring = (
+            union_all(store(_recurring_shingles(regions, part)) for part in range(_PASSES))
+            .groupBy("doc_id", "start")
+            .agg(F.flatten(F.collect_list("recurring")).alias("recurring"))
+            .where(F.size("recurring") >= method.threshold_percent * method.width // 100)
+        )
+        short = F.transform("shingles", lambda shingle: F.shiftright(shingle, 32).cast("int"))
+        joined = regions.withColumn("shingles", short).join(
+            recurring.hint("merge"), ["doc_id", "start"]
+        )
+        # Only the result outlives the scope.
+        return outside.run(store, joined)
+
+
+def _recurring_shingles(regions: DataFrame, part: int) -> DataFrame:
+    """Per region, those of one pass's shingles that occur again, as (place, circle, holders)."""
+    held = regions.select("doc_id", "start", F.posexplode("shingles").alias("place", "shingle"))
+    held = held.where(F.pmod("shingle", _PASSES) == part)
+    counted = held.groupBy("shingle").agg(
+        F.min("doc_id").alias("first_id"),
+        F.count("*").alias("holders"),
+        F.min(F.floor((F.col("start") + F.col("place")) / _SECTION)).alias("section"),
+        F.sum(F.hash("doc_id")).alias("crowd"),
+    )
+    # Shingles with the same holders make one circle. So do the rare ones of a section of their
+    # first holder, or near copies would be sent to a circle for each edit. No pair is lost by it.
+    nearby = F.when(F.col("holders") <= _FEW_HOLDERS, F.xxhash64("first_id", "section"))
+    circle = nearby.otherwise(F.col("crowd")).alias("circle")
+    circles = counted.where("holders > 1").select("shingle", "first_id", "holders", circle)
+    holders = F.when(F.col("first_id") < F.col("doc_id"), F.col("holders")).otherwise(0)
+    return (
+        lookup(held, per_partition(circles), "shingle")
+        .groupBy("doc_id", "start")
+        .agg(F.collect_list(F.struct("place", "circle", holders)).alias("recurring"))
+    )
+
+
+def _passages_of_other_versions(regions: DataFrame, method: CompactWindows) -> DataFrame:
+    """Per document, the `further` passages that any earlier version in its circles confirms."""
+    size = CHUNK_BYTES // 8
+    schema = f"{_EXCERPTS}, standing binary"
+    probes = store(map_chunks(regions, "shingles", method.cut_probes, schema, size))
+    asking = probes.groupBy("circle").agg(F.max("doc_id").alias("last_id"))
+    circle = F.explode(F.array_distinct("recurring.circle")).alias("circle")
+    wanted = (
+        lookup(regions.select("doc_id", "start", circle), per_partition(asking), "circle")
+        .where("doc_id < last_id")
+        .groupBy("doc_id", "start")
+        .agg(F.collect_list("circle").alias("wanted"))
+    )
+    sources = regions.join(per_partition(wanted), ["doc_id", "start"])
+    versions = store(
+        map_chunks(sources, "shingles", method.cut_versions, f"{_EXCERPTS}, version long", size)
+        .groupBy("circle", "version")
+        .agg(F.min(F.struct("doc_id", "start", "shingles")).alias("first"))
+        .select("circle", "first.*")
+    )
+    blocks = _block_pairs(probes, versions, method.block_versions)
+    schema = f"doc_id long, {_PASSAGES}"
+    found = map_chunks(blocks, "excerpts", method.compare_blocks, schema, method.block_versions)
+    distinct = found.select("doc_id", F.explode("passages").alias("passage")).groupBy("doc_id")
+    return distinct.agg(F.sort_array(F.collect_set("passage")).alias("further"))
+
+
+def _block_pairs(probes: DataFrame, versions: DataFrame, size: int) -> DataFrame:
+    """The `excerpts` of each block of a circle's probes with each of its versions, by document."""
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("circle").agg(F.ceil(F.count("*") / size).alias(name))
+
+    shapes = blocks(probes, "probe_block").join(blocks(versions, "version_block"), "circle")
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            lookup(rows, per_partition(shapes), "circle")
+            .withColumn(own, F.pmod(F.xxhash64("doc_id", "start"), F.col(own)))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        )
+
+    excerpt = F.struct("doc_id", "start", "shingles", "standing")
+    return (
+        dealt(probes, "probe_block", "version_block")
+        .unionByName(dealt(versions, "version_block", "probe_block"), allowMissingColumns=True)
+        .groupBy("circle", "probe_block", "version_block")
+        .agg(F.sort_array(F.collect_list(excerpt)).alias("excerpts"))
+    )
+
+
+def _regions(chunk: pa.RecordBatch) -> Iterator[_Region]:
+    """The rows of a chunk, with the list of `recurring` shingles laid out along all of them."""
+    shingles = chunk["shingles"].flatten().to_numpy().astype(np.uint32)
+    bounds = bounds_of(chunk["shingles"].value_lengths().to_numpy())
+    places, *values = (field.to_numpy() for field in chunk["recurring"].flatten().flatten())
+    places = places + np.repeat(bounds[:-1], chunk["recurring"].value_lengths().to_numpy())
+    recurs, laid_out = np.zeros(len(shingles), bool), np.zeros((2, len(shingles)), np.int64)
+    recurs[places], laid_out[:, places] = True, values
+    rows = zip(*(chunk[name].to_pylist() for name in ("doc_id", "start", "standing")))
+    for (doc_id, start, standing), (low, high) in zip(rows, pairwise(bounds)):
+        own, standing = slice(low, high), np.frombuffer(standing, bool)
+        yield _Region(doc_id, start, shingles[own], standing, recurs[own], *laid_out[:, own])
+
+
+def _columns(rows: list[tuple], count: int) -> tuple:
+    return tuple([row[column] for row in rows] for column in range(count))
+
+
 def _outermost(passages: list[Passage]) -> list[Passage]:
     """The passages that lie inside no other, by start; of equal ones, that of the first source."""
     kept = []

@@ -43,6 +43,15 @@ class SharedWindows:
         lows, highs = merge_spans(lows, highs)
         return lows // _APART, lows % _APART, highs % _APART
 
+    def regions(self, size: int, margin: int) -> tuple[np.ndarray, ...]:
+        """The shingles around stretches with `size` shared min-hashes, as (row, start, end)."""
+        choices = combinations(range(len(self._by_function)), size)
+        spans = [self._join(functions)[1:] for functions in choices]
+        lows, highs = (np.concatenate(column) for column in zip(*spans))
+        lows -= np.minimum(lows % _APART, margin)
+        lows, highs = merge_spans(lows, highs + self._width - 1 + margin)
+        return lows // _APART, lows % _APART, highs % _APART
+
     def joint_windows(self, size: int) -> list[np.ndarray]:
         """Windows under `size` functions at once, as (row, min-hash, start, centre, end).
 

@@ -4,11 +4,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelspark.llm.arrays import bounds_of
-from reelspark.llm.passage_dedup import cartesian_windows, dedup_passages
+from reelspark.llm.passage_dedup import CompactWindows, cartesian_windows, dedup_passages
 from reelspark.llm.queries import repeated_passages
 from tests.llm.support import (
     ODD_TEXTS,
@@ -168,3 +169,48 @@ def test_no_fifty_words_stay_in_two_documents_even_if_every_shingle_is_everywher
         holders.update({tuple(text[at : at + 50]) for at in whole})
     assert set(holders.values()) == {1}
     assert not any(found[doc_id]["passages"] for doc_id in range(40))
+
+
+def template_versions(count, choices):
+    """A made-up notice of 60 words, of which three vary."""
+    rng, template = random.Random(choices), prose("template", 60)
+    return [
+        [
+            f"{word}{rng.randrange(choices)}" if at in (15, 30, 45) else word
+            for at, word in enumerate(template)
+        ]
+        for _ in range(count)
+    ]
+
+
+@pytest.mark.parametrize("choices", [5, 25])
+def test_near_repeats_among_the_versions_of_a_template_equal_brute_force(spark, choices):
+    versions = template_versions(400, choices)
+    sets = [{tuple(version[at : at + 5]) for at in range(56)} for version in versions]
+    texts = [prose(n, n % 70) + one + prose(f"end {n}", n % 40) for n, one in enumerate(versions)]
+    found = by_id(dedup_passages(documents(spark, texts)))
+    wrong = []
+    for n, ours in enumerate(sets):
+        repeats = any(len(ours & theirs) >= 0.8 * len(ours | theirs) for theirs in sets[:n])
+        if removed_words(found[n]) != set(range(n % 70, n % 70 + 60 * repeats)):
+            wrong.append(n)
+        for passage in found[n]["passages"]:
+            theirs = sets[passage["source_id"]]
+            assert passage["source_id"] < n and len(ours & theirs) >= 0.8 * len(ours | theirs)
+    assert len(wrong) == 0
+
+
+def test_the_size_of_blocks_does_not_change_what_is_removed(spark):
+    docs = documents(spark, template_versions(200, 8))
+    whole, small = (
+        rows(dedup_passages(docs, method).select("doc_id", "text"))
+        for method in (CompactWindows(), CompactWindows(block_versions=7))
+    )
+    assert small == whole
+
+
+def test_a_near_repeat_of_a_later_version_in_one_document(spark):
+    listed = template_versions(8, 1000)
+    texts = [sum(listed, []), *([*one[:15], f"new{n}", *one[16:]] for n, one in enumerate(listed))]
+    found = by_id(dedup_passages(documents(spark, texts)))
+    assert [found[n]["n_removed"] for n in range(9)] == [0] + [60] * 8
