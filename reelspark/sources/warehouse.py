@@ -16,9 +16,8 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from reelspark.operators.joins import union_all
 from reelspark.session import concurrently, literal_rows
 from reelspark.sources.folders import Folder
 from reelspark.sources.parquet_files import write_parquet
@@ -26,6 +25,8 @@ from reelspark.sources.scratch import materialize
 
 # A table is written anew, with its patches folded in, when it would get more than this many.
 MOST_PATCHES = 16
+# The column that numbers changed rows by their batch, from 1. Other rows lack it or have null.
+BATCH = "_batch"
 # Folders that compaction leaves as they are.
 _SETTLED = re.compile("(compacted|_month)=")
 
@@ -34,13 +35,13 @@ _SETTLED = re.compile("(compacted|_month)=")
 class Files:
     """Written rows: their schema, and their folders relative to the warehouse.
 
-    A row in one of the folders of `patches` takes the place of all earlier rows with its `key`.
+    Where `batches` of changed rows were appended, a `key` has the row with the highest `BATCH`.
     """
 
     schema: StructType
     folders: tuple[str, ...]
     key: str | None = None
-    patches: tuple[str, ...] = ()
+    batches: int = 0
 
     def select(self, *columns: str) -> Files:
         """The same rows, showing only some columns."""
@@ -76,6 +77,20 @@ def _typed_columns(files: Files) -> set[tuple[str, str]]:
     return {(column.name, column.dataType.simpleString()) for column in files.schema}
 
 
+def _as_written(files: Files) -> Files:
+    """All rows in the folders, outdated ones too, with their batch numbers if there are any."""
+    numbers = [StructField(BATCH, IntegerType())] if files.batches else []
+    return Files(StructType([*files.schema, *numbers]), files.folders)
+
+
+def _newest_rows(rows: DataFrame, key: str) -> DataFrame:
+    """Each key's row of the highest batch. Only changed rows are grouped, as they are few."""
+    columns, changed = rows.drop(BATCH).columns, rows.where(F.col(BATCH).isNotNull())
+    newest = changed.groupBy(key).agg(F.max_by(F.struct(*columns), BATCH).alias("row"))
+    others = rows.where(F.col(BATCH).isNull()).join(changed.select(key), key, "left_anti")
+    return others.select(columns).union(newest.select("row.*"))
+
+
 class Warehouse:
     """The tables under `root`, for one writer at a time.
 
@@ -100,9 +115,11 @@ class Warehouse:
             self._version, self._runs = manifest["version"], manifest["runs"]
             self.reloads, self.last_run = manifest.get("reloads", 0), manifest.get("last_run")
             for name, table in manifest["tables"].items():
+                if table.get("patches"):
+                    raise ValueError(f"{name} in {root} has changed rows without batch numbers")
                 schema = StructType.fromJson(table["schema"])
-                folders, patches = tuple(table["folders"]), tuple(table.get("patches", ()))
-                self._tables[name] = Files(schema, folders, table.get("key"), patches)
+                folders, batches = tuple(table["folders"]), table.get("batches", 0)
+                self._tables[name] = Files(schema, folders, table.get("key"), batches)
 
     def has(self, name: str) -> bool:
         return name in self._tables or name in self._initial
@@ -113,7 +130,7 @@ class Warehouse:
 
     def folders(self) -> dict[str, list[str]]:
         """The folders of each committed table. Any other folder under `data` is obsolete."""
-        return {name: self._paths(t.folders + t.patches) for name, t in self._tables.items()}
+        return {name: self._paths(t.folders) for name, t in self._tables.items()}
 
     def read(self, table: str | Files) -> DataFrame:
         """A table as it is now, or staged rows. Later commits do not change the result."""
@@ -121,8 +138,8 @@ class Warehouse:
             if not self.has(table):
                 raise LookupError(f"no table {table!r} in {self.root}")
             return self.read(self._tables[table]) if table in self._tables else self._initial[table]
-        if table.patches:
-            return self._read_patched(table)
+        if table.batches:
+            return _newest_rows(self.read(_as_written(table)), table.key)
         if not table.folders:
             return literal_rows(self.spark, [], table.schema)
         return self.spark.read.schema(table.schema).parquet(*self._paths(table.folders))
@@ -170,11 +187,12 @@ class Warehouse:
         return Files(staged.schema, untouched + staged.folders)
 
     def stage_patch(self, name: str, rows: DataFrame, key: str) -> Files:
-        """Like `stage_upsert`, for changes that fall all over a table: only `rows` are written."""
+        """Like `stage_upsert`, for changes all over a table: `rows` are appended with a `BATCH`."""
         stored = self._tables.get(name)
-        if stored and stored.key in (None, key) and len(stored.patches) < MOST_PATCHES:
-            patch = self.stage(rows.select(stored.schema.names))
-            return replace(stored, key=key, patches=stored.patches + patch.folders)
+        if stored and stored.key in (None, key) and stored.batches < MOST_PATCHES:
+            batch = stored.batches + 1
+            patch = self.stage(rows.select(*stored.schema.names, F.lit(batch).alias(BATCH)))
+            return Files(stored.schema, stored.folders + patch.folders, key, batch)
         if self.has(name):
             rows = materialize(rows)
             rows = self.read(name).join(rows, key, "left_anti").select(rows.columns).union(rows)
@@ -230,29 +248,19 @@ class Warehouse:
         older = tuple(folder for folder in stored.folders if _SETTLED.search(folder))
         appended = tuple(folder for folder in stored.folders if folder not in older)
         if len(appended) >= min_folders:
-            rows = self.read(Files(stored.schema, appended))
+            rows = self.read(_as_written(replace(stored, folders=appended)))
             merged = self.stage(rows, Partitioning("compacted", F.lit(1)))
             self.commit(Changes(replace={name: replace(stored, folders=older + merged.folders)}))
 
     def _paths(self, folders: Sequence[str]) -> list[str]:
         return [f"{self.root}/{folder}" for folder in folders]
 
-    def _read_patched(self, table: Files) -> DataFrame:
-        columns = table.schema.names
-        patches = union_all(
-            self.read(Files(table.schema, (folder,))).withColumn("_patch", F.lit(number))
-            for number, folder in enumerate(table.patches)
-        )
-        newest = patches.groupBy(table.key).agg(F.max_by(F.struct(*columns), "_patch").alias("row"))
-        others = self.read(replace(table, patches=())).join(patches, table.key, "left_anti")
-        return others.select(columns).union(newest.select("row.*"))
-
     def _divide(
         self, name: str, partitioning: Partitioning, numbers: DataFrame
     ) -> tuple[DataFrame, tuple[str, ...]]:
         """The rows that may lie in the numbered partitions, and the folders of all the others."""
         stored = self._tables.get(name)
-        if stored is None or stored.patches:
+        if stored is None or stored.batches:
             return self.read(name), ()
         # One value per partition, however many rows changed.
         touched = {str(number) for (number,) in numbers.distinct().collect()}

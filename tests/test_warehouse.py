@@ -1,3 +1,4 @@
+import json
 from pathlib import Path
 from unittest import mock
 
@@ -81,6 +82,32 @@ def test_patches_write_only_their_rows_until_they_are_folded(spark, target, monk
     assert written == [[100, 2], [100, 2, 1], [101], [101, 1]]
 
 
+@pytest.mark.parametrize("compacted", [False, True])
+def test_plain_spark_reads_a_patched_table(spark, target, compacted):
+    warehouse = Warehouse(spark, target)
+    warehouse.commit(Changes({"a": spark.range(3).withColumn("value", F.lit(0))}))
+    for values in ({1: 5, 7: 1}, {1: 2, 2: None}):
+        changed = literal_rows(spark, values.items(), "id bigint, value int")
+        warehouse.commit(Changes({"a": warehouse.stage_patch("a", changed, "id")}))
+    warehouse.commit(Changes(append={"a": spark.range(8, 9)}))
+    if compacted:
+        warehouse.compact("a", min_folders=2)
+    written = spark.read.option("mergeSchema", True).parquet(*warehouse.folders()["a"])
+    newest = F.expr("max_by(struct(*), coalesce(_batch, 0)) AS row")
+    current = written.groupBy("id").agg(newest).select("row.*").drop("_batch")
+    expected = [(0, 0), (1, 2), (2, None), (7, 1), (8, None)]
+    assert rows(current) == rows(Warehouse(spark, target).read("a")) == expected
+
+
+def test_changed_rows_without_batch_numbers_are_refused(spark, target):
+    manifests = Path(target, "manifests")
+    manifests.mkdir(parents=True)
+    manifest = {"version": 1, "runs": [], "tables": {"a": {"patches": ["data/changed"]}}}
+    (manifests / "000000000001.json").write_text(json.dumps(manifest))
+    with pytest.raises(ValueError, match="without batch numbers"):
+        Warehouse(spark, target)
+
+
 @pytest.mark.parametrize("split", [False, True])
 def test_compaction_merges_each_appended_folder_once(spark, target, split):
     warehouse, history = Warehouse(spark, target), []
