@@ -23,7 +23,7 @@ In a large corpus the first holder of a min-hash is often no repeat at all. Thre
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextvars import copy_context
 from dataclasses import dataclass
 from itertools import pairwise
@@ -55,9 +55,10 @@ from reelspark.llm.arrays import (
 )
 from reelspark.llm.corpus import CHUNK_BYTES, map_chunks, per_partition, store, unique_texts
 from reelspark.llm.passage_bounds import anchors, could_match, within_reach
+from reelspark.llm.shingle_holders import map_with_holders
 from reelspark.llm.shingles import shingle_hashes, split_words
 from reelspark.llm.window_joins import SharedWindows
-from reelspark.operators.joins import lookup, union_all
+from reelspark.operators.joins import lookup
 from reelspark.sources.scratch import scratch_scope
 
 # Earlier documents are fetched in pages of so many shingles, at four bytes each.
@@ -66,9 +67,11 @@ _PAGE = 64
 _SECTION = 1024
 # A shingle with at most so many holders shares its circle with those around it.
 _FEW_HOLDERS = 512
-# Shingles are counted in so many passes, each of which frees its shuffle files before the next.
-_PASSES = 4
-_WINDOWS = "doc_id long, function int, min_hash long, start int, centre int, end int, overhang int"
+# So many of a block's versions are tried before the others.
+_CLOSEST = 8
+_WINDOW_FIELDS = ("function", "start", "centre", "end", "overhang")
+_WINDOW = np.dtype([("min_hash", "u8"), *((name, "i4") for name in _WINDOW_FIELDS)])
+_WINDOWS = "doc_id long, size int, windows binary"
 _LEADS = (
     "doc_id long, wanted array<struct<source_id: long, page: int>>, "
     "joint array<struct<min_hash: long, start: int, centre: int, end: int>>, "
@@ -76,7 +79,11 @@ _LEADS = (
 )
 _PASSAGES = "passages array<struct<start: int, end: int, source_id: long, similarity: double>>"
 _VERIFIED = f"doc_id long, {_PASSAGES}, standing array<struct<start: int, content: long>>"
-_REGIONS = "doc_id long, start int, shingles array<long>, standing binary"
+# A shingle is four bytes in `shingles`, which is enough to verify by, and two more in `tails`.
+# Should two shingles agree in all six, their holders count together, which loses no pair.
+_REGION = "doc_id long, start int, shingles binary, standing binary"
+_REGIONS = f"{_REGION}, tails binary, size int"
+_MARKED = f"{_REGION}, recurring array<struct<place: int, size: int, circle: long, holders: long>>"
 _EXCERPTS = "circle long, doc_id long, start int, shingles binary"
 _RESULT = f"doc_id long, n_words long, n_removed long, {_PASSAGES}, text binary"
 
@@ -117,19 +124,34 @@ class CompactWindows:
         """How far insertions and deletions may move a passage's ends against its centre."""
         return self.width // 2
 
-    def windows(self, chunk: pa.RecordBatch) -> list[np.ndarray]:
-        """Per window: document, hash function, min-hash, and its places in shingles."""
+    def windows(self, chunk: pa.RecordBatch) -> tuple:
+        """Per document, its windows: min-hash, hash function, and places in shingles."""
         shingles, bounds = self._shingles(chunk)
-        doc_ids, found = chunk["doc_id"].to_numpy(), []
+        found = []
         for function, multiplier in enumerate(random_odd(self.hashes, self.seed)):
             row, *places, overhang = cartesian_windows(shingles * multiplier, bounds, self.width)
-            min_hash = (shingles[places[1]] + multiplier).view(np.int64)
+            min_hash = shingles[places[1]] + multiplier
             places = [at - bounds[row] for at in places]
-            found.append((doc_ids[row], np.full(len(row), function), min_hash, *places, overhang))
-        return [np.concatenate(column) for column in zip(*found)]
-
-    def leads(self, chunk: pa.RecordBatch) -> tuple:
-        """From each document's `matches`: pages to fetch, joint windows and parts to revisit."""
+            found.append((row, min_hash, np.full(len(row), function), *places, overhang))
+        rows, *fields = (np.concatenate(column) for column in zip(*found))
+        windows = np.rec.fromarrays(fields, _WINDOW).take(np.argsort(rows, kind="stable"))
+        sizes = np.bincount(rows, minlength=len(chunk))
+        return chunk["doc_id"], sizes, binary_column(windows, bounds_of(sizes))
+
+    def leads(self, sheet: pa.Table, totals: np.ndarray) -> tuple | None:
+        """From each document's shared windows: pages to fetch, joint windows, parts to revisit."""
+        is_shared = totals["span"] != 0
+        if not is_shared.any():
+            return None
+        doc_ids, windows, totals = (one[is_shared] for one in (*_windows(sheet), totals))
+        matches = pa.StructArray.from_arrays(
+            [*(windows[one] for one in _WINDOW_FIELDS), totals["first_id"], totals["first_place"]],
+            [*_WINDOW_FIELDS, "source_id", "source_centre"],
+        )
+        bounds = run_bounds(doc_ids)
+        chunk = pa.record_batch(
+            {"doc_id": doc_ids[bounds[:-1]], "matches": list_column(matches, bounds)}
+        )
         shared = SharedWindows(chunk["matches"], self.hashes, self.width)
         joint = shared.joint_windows(self.min_agreeing)
         regions = shared.regions(self.min_agreeing, self.slack)
@@ -192,19 +214,49 @@ class CompactWindows:
         row = np.repeat(np.arange(len(chunk)), chunk["regions"].value_lengths().to_numpy())
         sizes = np.minimum(ends, np.diff(bounds)[row]) - starts
         flags = standing[ranges(word_bounds[row] + starts, sizes + overlap)]
+        shingles = shingles[ranges(bounds[row] + starts, sizes)]
         return (
             chunk["doc_id"].take(row),
             starts,
-            list_column(
-                shingles[ranges(bounds[row] + starts, sizes)].view(np.int64), bounds_of(sizes)
-            ),
+            binary_column((shingles >> 32).astype(np.uint32), bounds_of(sizes)),
             binary_column(flags.view(np.uint8), bounds_of(sizes + overlap)),
+            binary_column(shingles.astype(np.uint16), bounds_of(sizes)),
+            sizes,
         )
 
+    def mark_recurring(self, sheet: pa.Table, totals: np.ndarray) -> list:
+        """The regions with enough `recurring` shingles for a passage, with the runs of those.
+
+        A run has a circle, and the number of its holders if an earlier document is among them.
+        """
+        first_ids, holders = totals["first_id"], totals["holders"]
+        # Shingles with the same first and last holder make one circle, as do the rare ones of a
+        # section of their first holder. Otherwise each of a crowd of near copies would be sent to
+        # a circle for every edit in the crowd. No pair is lost by it.
+        sections, last_ids = totals["first_place"] // _SECTION, first_ids + totals["span"]
+        marks = np.where(holders <= _FEW_HOLDERS, sections, ~last_ids)
+        sizes = sheet["size"].to_numpy()
+        rows = np.repeat(np.arange(len(sheet)), sizes)
+        runs = run_bounds(rows, first_ids, holders, marks)
+        recurs = holders[runs[:-1]] > 1
+        places, lengths = runs[:-1][recurs], np.diff(runs)[recurs]
+        rows, first_ids, holders, marks = (one[places] for one in (rows, first_ids, holders, marks))
+        circles = scramble(scramble(first_ids.view(np.uint64)) + marks.view(np.uint64))
+        holders *= first_ids < sheet["doc_id"].to_numpy()[rows]
+        fields = places - bounds_of(sizes)[rows], lengths, circles.view(np.int64), holders
+        recurring = records_by_row(len(sheet), "place size circle holders", rows, *fields)
+        marked = sheet.select(["doc_id", "start", "shingles", "standing"])
+        fewest = self.threshold_percent * self.width // 100
+        enough = np.bincount(rows, lengths, len(sheet)) >= fewest
+        return marked.append_column("recurring", recurring).filter(enough).columns
+
     def cut_probes(self, chunk: pa.RecordBatch) -> tuple:
         """Excerpts around the anchors of the stretches that stand and could repeat earlier ones."""
         found, bound = [], (self.width, self.threshold_percent)
         for region in _regions(chunk):
+            too_new = 100 * np.count_nonzero(region.holders) < self.threshold_percent * self.width
+            if too_new or not region.standing.any():
+                continue
             unsettled = self._unsettled(region.standing)
             unsettled &= within_reach(region.holders > 0, *bound)
             if unsettled.any():
@@ -307,15 +359,21 @@ class CompactWindows:
         common = (places >= 0).sum(axis=1)
         waiting = np.argsort(-common, kind="stable")
         waiting = waiting[100 * common[waiting] >= self.threshold_percent * self.width]
-        stretches = could_match(places[waiting], self.width, self.threshold_percent)
-        while (useful := (stretches & self._unsettled(standing)).any(axis=1)).any():
-            source = waiting[useful][0]
-            waiting, stretches = waiting[useful][1:], stretches[useful][1:]
-            chains = self._similar_chains(own, index.sources[source], source_ids[source])
-            for start, end, *rest in chains:
-                if standing[start:end].any():
-                    standing[start:end] = False
-                    yield Passage(probe["start"] + start, probe["start"] + end, *rest)
+        bound = self.width, self.threshold_percent
+        # The closest few mostly take all that any could, and the rest then need no closer look.
+        for turn in filter(len, np.split(waiting, [_CLOSEST])):
+            held = (places[turn] >= 0).any(axis=0)
+            if not (within_reach(held, *bound) & self._unsettled(standing)).any():
+                continue
+            stretches = could_match(places[turn], *bound)
+            while (useful := (stretches & self._unsettled(standing)).any(axis=1)).any():
+                source = turn[useful][0]
+                turn, stretches = turn[useful][1:], stretches[useful][1:]
+                chains = self._similar_chains(own, index.sources[source], source_ids[source])
+                for start, end, *rest in chains:
+                    if standing[start:end].any():
+                        standing[start:end] = False
+                        yield Passage(probe["start"] + start, probe["start"] + end, *rest)
 
     def _copied_passages(self, starts: np.ndarray, source_ids: np.ndarray) -> Iterator[Passage]:
         """One passage for each run of ascending stretches that are first in the same document."""
@@ -487,10 +545,7 @@ def dedup_passages(docs: DataFrame, method: CompactWindows = CompactWindows()) -
     texts = unique_texts(docs)
     named = texts.where("doc_id IS NOT NULL")
     windows = map_chunks(named, "text", method.windows, _WINDOWS)
-    shared = _with_first_holder(windows, "min_hash", "centre")
-    match = F.struct(*shared.drop("doc_id").columns)
-    matches = shared.groupBy("doc_id").agg(F.collect_list(match).alias("matches"))
-    leads = store(map_chunks(matches, "matches", method.leads, _LEADS))
+    leads = _store_by_holders(windows, _min_hashes, method.leads, _LEADS)
 
     fetched = _fetch_pages(named, store(_pages_to_fetch(leads, method)), method)
     suspects = leads.select("doc_id", "familiar")
@@ -508,7 +563,8 @@ def dedup_passages(docs: DataFrame, method: CompactWindows = CompactWindows()) -
 
     sharing = leads.select("doc_id", "regions").where("size(regions) > 0").join(found, "doc_id")
     revisited = named.join(per_partition(sharing), "doc_id")
-    regions = _with_recurring(map_chunks(revisited, "text", method.cut_regions, _REGIONS), method)
+    regions = map_chunks(revisited, "text", method.cut_regions, _REGIONS)
+    regions = _store_by_holders(regions, _region_shingles, method.mark_recurring, _MARKED)
     further = store(_passages_of_other_versions(regions, method))
     both = F.flatten(F.array_compact(F.array("passages", "further")))
     found = found.join(further, "doc_id", "left").withColumn("passages", both).drop("further")
@@ -553,54 +609,38 @@ def _fetch_pages(texts: DataFrame, wanted: DataFrame, method: CompactWindows) ->
     )
 
 
-def _with_recurring(regions: DataFrame, method: CompactWindows) -> DataFrame:
-    """The regions with enough `recurring` shingles for a passage, stored with a list of those.
-
-    Shingles are shortened to the four bytes that verification needs.
-    """
+def _store_by_holders(rows: DataFrame, listed: Callable, work: Callable, schema: str) -> DataFrame:
+    """The stored result of `map_with_holders`, for rows that have a `size`."""
     outside = copy_context()
     with scratch_scope():
-        regions = store(regions)
-        recurring = (
-            union_all(store(_recurring_shingles(regions, part)) for part in range(_PASSES))
-            .groupBy("doc_id", "start")
-            .agg(F.flatten(F.collect_list("recurring")).alias("recurring"))
-            .where(F.size("recurring") >= method.threshold_percent * method.width // 100)
-        )
-        short = F.transform("shingles", lambda shingle: F.shiftright(shingle, 32).cast("int"))
-        joined = regions.withColumn("shingles", short).join(
-            recurring.hint("merge"), ["doc_id", "start"]
-        )
+        result = map_with_holders(store(rows), F.col("size"), listed, work, schema)
         # Only the result outlives the scope.
-        return outside.run(store, joined)
-
-
-def _recurring_shingles(regions: DataFrame, part: int) -> DataFrame:
-    """Per region, those of one pass's shingles that occur again, as (place, circle, holders)."""
-    held = regions.select("doc_id", "start", F.posexplode("shingles").alias("place", "shingle"))
-    held = held.where(F.pmod("shingle", _PASSES) == part)
-    counted = held.groupBy("shingle").agg(
-        F.min("doc_id").alias("first_id"),
-        F.count("*").alias("holders"),
-        F.min(F.floor((F.col("start") + F.col("place")) / _SECTION)).alias("section"),
-        F.sum(F.hash("doc_id")).alias("crowd"),
-    )
-    # Shingles with the same holders make one circle. So do the rare ones of a section of their
-    # first holder, or near copies would be sent to a circle for each edit. No pair is lost by it.
-    nearby = F.when(F.col("holders") <= _FEW_HOLDERS, F.xxhash64("first_id", "section"))
-    circle = nearby.otherwise(F.col("crowd")).alias("circle")
-    circles = counted.where("holders > 1").select("shingle", "first_id", "holders", circle)
-    holders = F.when(F.col("first_id") < F.col("doc_id"), F.col("holders")).otherwise(0)
-    return (
-        lookup(held, per_partition(circles), "shingle")
-        .groupBy("doc_id", "start")
-        .agg(F.collect_list(F.struct("place", "circle", holders)).alias("recurring"))
-    )
+        return outside.run(store, result)
+
+
+def _windows(sheet: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The document of each window of a sheet, and the windows."""
+    doc_ids = np.repeat(sheet["doc_id"].to_numpy(), sheet["size"].to_numpy())
+    return doc_ids, packed_bytes(sheet["windows"])[0].view(_WINDOW)
+
+
+def _min_hashes(sheet: pa.Table) -> tuple[np.ndarray, ...]:
+    """The min-hash, document and centre of each window of a sheet."""
+    doc_ids, windows = _windows(sheet)
+    return windows["min_hash"], doc_ids, windows["centre"]
+
+
+def _region_shingles(sheet: pa.Table) -> tuple[np.ndarray, ...]:
+    """All six bytes, the document and the place of each shingle of a sheet of regions."""
+    heads = packed_bytes(sheet["shingles"])[0].view(np.uint32).astype(np.uint64)
+    tails = packed_bytes(sheet["tails"])[0].view(np.uint16)
+    doc_ids, starts, sizes = (sheet[name].to_numpy() for name in ("doc_id", "start", "size"))
+    return heads << 32 | tails, np.repeat(doc_ids, sizes), ranges(starts, sizes)
 
 
 def _passages_of_other_versions(regions: DataFrame, method: CompactWindows) -> DataFrame:
     """Per document, the `further` passages that any earlier version in its circles confirms."""
-    size = CHUNK_BYTES // 8
+    size = CHUNK_BYTES // 2
     schema = f"{_EXCERPTS}, standing binary"
     probes = store(map_chunks(regions, "shingles", method.cut_probes, schema, size))
     asking = probes.groupBy("circle").agg(F.max("doc_id").alias("last_id"))
@@ -651,12 +691,13 @@ def _block_pairs(probes: DataFrame, versions: DataFrame, size: int) -> DataFrame
 
 def _regions(chunk: pa.RecordBatch) -> Iterator[_Region]:
     """The rows of a chunk, with the list of `recurring` shingles laid out along all of them."""
-    shingles = chunk["shingles"].flatten().to_numpy().astype(np.uint32)
-    bounds = bounds_of(chunk["shingles"].value_lengths().to_numpy())
-    places, *values = (field.to_numpy() for field in chunk["recurring"].flatten().flatten())
-    places = places + np.repeat(bounds[:-1], chunk["recurring"].value_lengths().to_numpy())
+    data, offsets = packed_bytes(chunk["shingles"])
+    shingles, bounds = data.view(np.uint32), offsets // 4
+    firsts, lengths, *values = (one.to_numpy() for one in chunk["recurring"].flatten().flatten())
+    firsts = firsts + np.repeat(bounds[:-1], chunk["recurring"].value_lengths().to_numpy())
+    places = ranges(firsts, lengths)
     recurs, laid_out = np.zeros(len(shingles), bool), np.zeros((2, len(shingles)), np.int64)
-    recurs[places], laid_out[:, places] = True, values
+    recurs[places], laid_out[:, places] = True, np.repeat(values, lengths, axis=1)
     rows = zip(*(chunk[name].to_pylist() for name in ("doc_id", "start", "standing")))
     for (doc_id, start, standing), (low, high) in zip(rows, pairwise(bounds)):
         own, standing = slice(low, high), np.frombuffer(standing, bool)

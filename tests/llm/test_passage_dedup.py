@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from reelspark.llm import passage_dedup, shingle_holders
 from reelspark.llm.arrays import bounds_of
 from reelspark.llm.passage_dedup import CompactWindows, cartesian_windows, dedup_passages
 from reelspark.llm.queries import repeated_passages
@@ -214,3 +215,19 @@ def test_a_near_repeat_of_a_later_version_in_one_document(spark):
     texts = [sum(listed, []), *([*one[:15], f"new{n}", *one[16:]] for n, one in enumerate(listed))]
     found = by_id(dedup_passages(documents(spark, texts)))
     assert [found[n]["n_removed"] for n in range(9)] == [0] + [60] * 8
+
+
+def test_a_crowd_of_near_copies_makes_few_circles(spark, monkeypatch):
+    template, circles = prose("crowd", 200), []
+    texts = [[*template[: n % 200], f"new{n}", *template[n % 200 + 1 :]] for n in range(700)]
+    search = passage_dedup._passages_of_other_versions
+
+    def watched(regions, method):
+        circles.extend(rows(regions.selectExpr("size(array_distinct(recurring.circle))")))
+        return search(regions, method)
+
+    monkeypatch.setattr(passage_dedup, "_passages_of_other_versions", watched)
+    monkeypatch.setattr(shingle_holders, "SHEET_SHINGLES", 2000)
+    found = by_id(dedup_passages(documents(spark, texts)))
+    assert len(circles) == 700 and max(circles) <= (4,)
+    assert found[0]["n_removed"] == 0 and all(found[n]["n_removed"] >= 194 for n in range(1, 700))
