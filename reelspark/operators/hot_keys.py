@@ -7,6 +7,7 @@ only decides how work is spread; it never changes a result.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,8 @@ Work = Callable[[DataFrame], DataFrame]
 FEWEST_HOT_ROWS = 50_000
 # The share of rows that is counted: a hundred of the smallest hot key.
 SAMPLED_SHARE = 0.002
+# So many narrow rows can be sorted and grouped several times over in a few hundred megabytes.
+ROWS_PER_TASK = 500_000
 
 
 def hot_keys_by_column(facts: DataFrame, columns: Sequence[str]) -> dict[str, list]:
@@ -65,9 +68,22 @@ def split_hot(
     return ordinary(df.where(~is_hot(key, hot))).unionByName(spread(df.where(is_hot(key, hot))))
 
 
+def gather_by(df: DataFrame, key: str, rows: int | None = None) -> DataFrame:
+    """Bring each key's rows together, in tasks that do not grow with the table.
+
+    Adaptive execution sizes tasks by compressed bytes, and so gives one task millions of narrow
+    rows, of which every sort and grouping that follows holds its own copy. Here the number of tasks
+    follows the number of `rows`, which are counted unless given. A small table is left to Spark.
+    """
+    tasks = math.ceil((df.count() if rows is None else rows) / ROWS_PER_TASK)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    is_small = tasks <= min(cores, shuffle_partitions(df.sparkSession))
+    return df.repartition(key) if is_small else df.repartition(tasks, key)
+
+
 def per_key(df: DataFrame, key: str, work: Work, hot: Sequence | None = None) -> DataFrame:
     """Apply `work`, whose successive groupings all include `key`, with one shuffle for all of them.
 
     Hot keys keep a shuffle per grouping instead, and so are reduced before they come together.
     """
-    return split_hot(df, key, lambda rows: work(rows.repartition(key)), work, hot)
+    return split_hot(df, key, lambda rows: work(gather_by(rows, key)), work, hot)

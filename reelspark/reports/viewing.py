@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelspark.functions.times import second_number, viewing_time, viewing_time_text
 from reelspark.operators.duplicates import keep_first
-from reelspark.operators.hot_keys import hot_keys, split_hot
+from reelspark.operators.hot_keys import gather_by, hot_keys, split_hot
 from reelspark.operators.joins import lookup, union_all
 from reelspark.sources.scratch import materialize
 
@@ -127,7 +127,8 @@ def viewing_sessions(
         raise ValueError("the pause must be at least a second")
 
     def view_by_view(rows: DataFrame) -> DataFrame:
-        return _session_figures(_with_session_start(rows, pause).withColumn("views", F.lit(1)))
+        placed = _with_session_start(gather_by(rows, "user_id"), pause)
+        return _session_figures(placed.withColumn("views", F.lit(1)))
 
     def cell_by_cell(rows: DataFrame) -> DataFrame:
         cell = F.floor(second_number(F.col("start_time")) / int(pause.total_seconds()))
