@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelspark.functions import json_values as J
 from reelspark.functions.text import distinct_names, genre_set
-from reelspark.operators.hot_keys import split_hot
+from reelspark.operators.hot_keys import gather_by, split_hot
 from reelspark.operators.joins import lookup
 from reelspark.sources.scratch import materialize
 
@@ -146,7 +146,7 @@ def favorite_genre_match(users: DataFrame, movies: DataFrame, views: DataFrame)
     matches, percentage = F.col("matches"), F.col("viewed_percentage")
 
     def in_one_shuffle(rows: DataFrame) -> DataFrame:
-        return rows.repartition("user_id").distinct().join(tastes, "user_id")
+        return gather_by(rows, "user_id").distinct().join(tastes, "user_id")
 
     def kept_spread(rows: DataFrame) -> DataFrame:
         return lookup(rows.distinct(), tastes, "user_id")

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from reelspark.reports.preferences import favorite_genre_match
 from reelspark.reports.viewing import view_spans, viewing_sessions
+from tests.support import table
 
 
 @pytest.fixture(params=[10_000_000, 40_000_000])
@@ -29,3 +31,10 @@ def tasks_by_user(df, capsys):
 
 def test_sessions_are_formed_in_tasks_of_bounded_size(views, capsys):
     assert views.count() / tasks_by_user(viewing_sessions(view_spans(views)), capsys) <= 500_000
+
+
+def test_views_meet_favourite_genres_in_tasks_of_bounded_size(spark, views, capsys):
+    users = table(spark, "users", {"user_id": 1, "preferences": '{"favorite_genres": ["drama"]}'})
+    movies = table(spark, "movies", {"movie_id": 1, "genres": "Drama"})
+    matched = favorite_genre_match(users, movies, views)
+    assert views.count() / tasks_by_user(matched, capsys) <= 500_000
