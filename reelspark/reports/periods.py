@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelspark.functions.numbers import or_zero
 from reelspark.functions.times import month_start
-from reelspark.operators.hot_keys import per_key
+from reelspark.operators.hot_keys import gather_by, split_hot
 from reelspark.operators.intervals import intersect_periods
 
 START, END = "valid_from_dttm", "valid_to_dttm"
@@ -128,8 +128,8 @@ def views_by_plan_in_force(
 ) -> DataFrame:
     """Distinct views per month and the plan that the `plan_timeline` has that day, or 'none'.
 
-    Views are reduced to one row per user and day, and sorted in among the days on which the user's
-    plan changes. The calendar thus bounds a user's work. `hot` is as for `split_hot`.
+    Views are sorted in among the days on which their user's plan changes. Those of a hot user are
+    first reduced to one row per day, so that the calendar bounds them. `hot` is as for `split_hot`.
     """
     first = F.coalesce(F.unix_date(START), F.lit(-_OPEN)).alias("day_no")
     beyond = F.coalesce(F.unix_date(END).cast("bigint") + 1, F.lit(_OPEN)).alias("day_no")
@@ -141,6 +141,16 @@ def views_by_plan_in_force(
     group = ["month_start", "plan_name"]
     sums = [F.sum(name).alias(name) for name in ("view_count", "percent_sum", "percent_count")]
 
+    def per_view(rows: DataFrame) -> DataFrame:
+        percentage = F.col("viewed_percentage")
+        return rows.withColumns(
+            {
+                "view_count": F.lit(1),
+                "percent_sum": percentage,
+                "percent_count": percentage.isNotNull().cast("int"),
+            }
+        ).drop("viewed_percentage")
+
     def per_day(rows: DataFrame) -> DataFrame:
         return (
             rows.distinct()
@@ -150,16 +160,23 @@ def views_by_plan_in_force(
                 F.sum("viewed_percentage").alias("percent_sum"),
                 F.count("viewed_percentage").alias("percent_count"),
             )
+            .withColumn("view_id", F.lit(None))
         )
 
     dated = views.where(F.col("start_time").isNotNull()).select(
         "view_id", "user_id", F.to_date("start_time").alias("day"), "viewed_percentage"
     )
     completion = F.try_divide("percent_sum", "percent_count").alias("avg_completion")
-    return (
-        per_key(dated, "user_id", per_day, hot)
+    days = (
+        split_hot(dated, "user_id", per_view, per_day, hot)
         .withColumns({"day_no": F.unix_date("day"), "step": F.lit(2)})
         .unionByName(changes, allowMissingColumns=True)
+    )
+    # A period can cut another in two, and each part has a start and an end.
+    most_rows = views.count() + 4 * plan_periods.count()
+    return (
+        gather_by(days, "user_id", most_rows)
+        .distinct()
         .withColumn("plan_name", F.last("plan_name", ignorenulls=True).over(so_far))
         .where(F.col("step") == 2)
         .fillna("none", ["plan_name"])

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from reelspark.reports.periods import views_by_plan_in_force
 from reelspark.reports.preferences import favorite_genre_match
 from reelspark.reports.viewing import view_spans, viewing_sessions
 from tests.support import table
@@ -33,6 +34,11 @@ def test_sessions_are_formed_in_tasks_of_bounded_size(views, capsys):
     assert views.count() / tasks_by_user(viewing_sessions(view_spans(views)), capsys) <= 500_000
 
 
+def test_views_get_their_plans_in_tasks_of_bounded_size(spark, views, capsys):
+    periods = table(spark, "plan_periods", {"user_id": 1, "plan_name": "basic"})
+    assert views.count() / tasks_by_user(views_by_plan_in_force(views, periods), capsys) <= 500_000
+
+
 def test_views_meet_favourite_genres_in_tasks_of_bounded_size(spark, views, capsys):
     users = table(spark, "users", {"user_id": 1, "preferences": '{"favorite_genres": ["drama"]}'})
     movies = table(spark, "movies", {"movie_id": 1, "genres": "Drama"})
