@@ -229,5 +229,6 @@ def test_a_crowd_of_near_copies_makes_few_circles(spark, monkeypatch):
     monkeypatch.setattr(passage_dedup, "_passages_of_other_versions", watched)
     monkeypatch.setattr(shingle_holders, "SHEET_SHINGLES", 2000)
     found = by_id(dedup_passages(documents(spark, texts)))
-    assert len(circles) == 700 and max(circles) <= (4,)
+    # Beside the crowd's circle: one shingle that the first copy lacks, and five that the last does.
+    assert len(circles) == 700 and max(circles) == (7,)
     assert found[0]["n_removed"] == 0 and all(found[n]["n_removed"] >= 194 for n in range(1, 700))
